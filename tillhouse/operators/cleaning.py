@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.columns import Names, as_list, column, quoted, wall_time
 from tillhouse.functions.money import AMOUNT_TYPE, TAX_PERCENT, Number, exact, tax_on
-from tillhouse.functions.parsing import SALES_DATE_FORMATS, parse_as
+from tillhouse.functions.parsing import ISO_DATE, SALES_DATE_FORMATS, parse_as
 
 COMPLETED = "Completed"
 
@@ -76,9 +76,9 @@ def coerce_dates(rows: DataFrame, names: Names, formats: Sequence[str] = SALES_D
     return coerce_columns(rows, dict.fromkeys(as_list(names), "date"), formats)
 
 
-def fails_to_convert(name: str, data_type: str, **options: Any) -> Column:
+def fails_to_convert(name: str, data_type: str, date_formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """Whether a column holds a value that can't be read as ``data_type``. A null converts, to null."""
-    return column(name).isNotNull() & parse_as(name, data_type, **options).isNull()
+    return column(name).isNotNull() & parse_as(name, data_type, date_formats).isNull()
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, stack_rows
+from tillhouse.functions.parsing import ISO_DATE
 from tillhouse.operators.cleaning import fails_to_convert
 
 
@@ -29,7 +30,7 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows
 
 
-def schema_drift(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
+def schema_drift(rows: DataFrame, expected: Mapping[str, str], date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """How a table differs from the ``expected`` types by column name: 'missing', 'extra' or 'wrong_type'.
 
     For a column stored with another type, ``bad_values`` counts the values that wouldn't convert.
@@ -40,7 +41,8 @@ def schema_drift(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
         if name not in expected:
             findings.append(("extra", name, no_count))
         elif kind != expected[name]:
-            findings.append(("wrong_type", name, F.count_if(fails_to_convert(name, expected[name]))))
+            is_bad = fails_to_convert(name, expected[name], date_formats)
+            findings.append(("wrong_type", name, F.count_if(is_bad)))
     names = ["issue", "column_name", "bad_values"]
     if not findings:
         return rows.limit(0).select(stack_rows(names, [("", "", no_count)]))

@@ -70,7 +70,7 @@ def validator_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored sales feed differs from the mandatory columns and types of its data contract."""
-    return schema_drift(read_stored(spark, data_dir, SALES_FEED), DAILY_SALES.columns)
+    return schema_drift(read_stored(spark, data_dir, SALES_FEED), DAILY_SALES.columns, DAILY_SALES.date_formats)
 
 
 def duplicate_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:

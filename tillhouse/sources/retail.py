@@ -102,6 +102,7 @@ ORDER_ITEMS = TableSpec(
 
 WAREHOUSE_SOURCES = (SRC_ORDERS, SRC_CUSTOMERS, SRC_PRODUCTS, SRC_STORES)
 SHOP_TABLES = (SHOP_ORDERS, SHOP_CUSTOMERS, ORDER_ITEMS)
+ALL_TABLES = (*WAREHOUSE_SOURCES, POS_LINES, SALES_FEED, LAKE_OBJECTS, *SHOP_TABLES)
 # What a sales file itself says, without the place and the day in which it said it.
 FEED_DATA_COLUMNS = [name for name in SALES_FEED.columns if name not in ("row_no", "file_date")]
 
