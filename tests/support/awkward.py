@@ -88,7 +88,7 @@ def _csv_file(pick: random.Random) -> bytes:
     values = {"OrderId": ids, "CustomerId": ids, "OrderDate": DATES, "Amount": NUMERALS}
     ending = pick.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=ending, quoting=pick.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL]))
-    text.write(pick.choice(["", "", "﻿", ending]))
+    text.write(pick.choice(["", "", "\N{BYTE ORDER MARK}", ending]))
     writer.writerow(header)
     for _ in range(pick.choice([0, 1, 8, 15])):
         record = [pick.choice(values.get(heading, TEXTS)) or "" for heading in header]

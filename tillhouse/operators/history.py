@@ -7,7 +7,7 @@ cut into slices that are ordered on their own, and only a row or two per slice m
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slice
@@ -27,36 +27,42 @@ def version_periods(
     but not including, ``effective_to``, which is null while ``is_current``. Shorten ``slice_length`` if one key can
     change millions of times a day; ``None`` saves a shuffle when no key has more than a few rows.
     """
-    state, moment = F.struct(*tracked), F.col(at)
-    is_first, next_change, opens = F.col("_is_first"), F.col("_next_change"), F.col("_opens")
-
-    # Within a slice, all rows but the first know whether they are a change, and all but the last when they end.
+    state = F.struct(*tracked)
     in_slice = Window.partitionBy(key, "_slice").orderBy(at)
-    sliced = (
-        changes.withColumn("_slice", F.lit(0) if slice_length is None else time_slice(at, slice_length))
+    versions = (
+        changes.withColumn("_slice", time_slice(at, slice_length) if slice_length else F.lit(0))
         .withColumn("_before", F.lag(state).over(in_slice))
         .where(~state.eqNullSafe(F.col("_before")))
-        .withColumns({"_is_first": F.col("_before").isNull(), "_next_change": F.lead(at).over(in_slice)})
-    )
-
-    # The first and last rows of a key's slices meet to settle the rest. Inner rows stay apart, by slice.
-    at_edges = Window.partitionBy(key, "_inner_slice").orderBy(at)
-    next_version = F.lead(F.when(opens, moment).otherwise(next_change)).over(at_edges)
-    versions = (
-        sliced.withColumn("_inner_slice", F.when(~is_first & next_change.isNotNull(), F.col("_slice")))
-        .withColumn("_opens", ~is_first | ~state.eqNullSafe(F.lag(state).over(at_edges)))
-        .where(opens | next_change.isNotNull())
-        .withColumn("effective_to", F.coalesce(next_change, next_version))
-        .where(opens)
+        .withColumns({"_is_first": F.col("_before").isNull(), "effective_to": F.lead(at).over(in_slice)})
     )
+    if slice_length:
+        versions = _join_slices(versions, key, state, at)
     return versions.select(
         *(name for name in changes.columns if name != at),
-        moment.alias("effective_from"),
+        F.col(at).alias("effective_from"),
         "effective_to",
         F.col("effective_to").isNull().alias("is_current"),
     )
 
 
+def _join_slices(versions: DataFrame, key: str, state: Column, at: str) -> DataFrame:
+    """Settle what a slice can't know alone: whether its first row is a change, and when its last version ends.
+
+    Only those first and last rows of a key meet in one window. Inner rows stay apart, by slice, and pass through.
+    """
+    is_first, ends_at, opens = F.col("_is_first"), F.col("effective_to"), F.col("_opens")
+    at_edges = Window.partitionBy(key, "_inner_slice").orderBy(at)
+    # A first row that merely continues a version still tells when that version ends.
+    next_change = F.lead(F.when(opens, F.col(at)).otherwise(ends_at)).over(at_edges)
+    return (
+        versions.withColumn("_inner_slice", F.when(~is_first & ends_at.isNotNull(), F.col("_slice")))
+        .withColumn("_opens", ~is_first | ~state.eqNullSafe(F.lag(state).over(at_edges)))
+        .where(opens | ends_at.isNotNull())
+        .withColumn("effective_to", F.coalesce(ends_at, next_change))
+        .where(opens)
+    )
+
+
 def carry_forward(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
     """Add to each row the other columns of the version of its ``keys`` that last started at or before ``at``.
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_list, column, constant
 from tillhouse.operators.dedup import Ordering
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, in_parallel
 
 # monotonically_increasing_id holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Ordering = (), start: int = 1) -> DataFrame:
-    """Add the column ``name``, counting up from ``start`` in the order of ``order_by``, or in any order.
+def number_rows(rows: DataFrame, name: str, order_by: Ordering = ()) -> DataFrame:
+    """Add the column ``name``, counting up from 1 in the order of ``order_by``, or in any order.
 
     ``row_number`` over a whole table runs in one task. Here every partition numbers its own rows and adds the
     sizes of the partitions before it, and only those sizes are collected. The partitions are checkpointed first,
@@ -27,7 +27,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Ordering = (), start: int
     placed = checkpointed(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     number = constant(list(firsts), "array<bigint>")[partition] + F.col("_place") % (1 << _PLACE_BITS)
     return placed.withColumn(name, number).drop("_place")
 
@@ -39,12 +39,15 @@ def assign_surrogate_keys(
 
     If ``rows`` already has that column, the keys in it stay and only its nulls are filled.
     """
-    start = 1 if after is None else highest(after, name) + 1
-    if name not in rows.columns:
-        return number_rows(rows, name, order_by, start)
-    unkeyed_first = [column(name).isNotNull(), *as_list(order_by)]
-    numbered = number_rows(rows, "_new_key", unkeyed_first, start)
-    return numbered.withColumn(name, F.coalesce(column(name), "_new_key")).drop("_new_key")
+    keyed = name in rows.columns
+    unkeyed_first = [column(name).isNotNull(), *as_list(order_by)] if keyed else order_by
+    numbered, last_key = in_parallel(
+        rows.sparkSession,
+        lambda: number_rows(rows, "_number", unkeyed_first),
+        lambda: 0 if after is None else highest(after, name),
+    )
+    new_key = F.col("_number") + last_key
+    return numbered.withColumn(name, F.coalesce(column(name), new_key) if keyed else new_key).drop("_number")
 
 
 def highest(rows: DataFrame, name: str) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import stack_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.profiling import labelled
+from tillhouse.operators.profiling import union_all
 
 
 def _sum(term: str | Column) -> Column:
@@ -21,7 +21,9 @@ def _sum(term: str | Column) -> Column:
 
 def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``table_name`` with its ``record_count``."""
-    return labelled({name: rows.agg(F.count("*").alias("record_count")) for name, rows in tables.items()})
+    rows = union_all(table.selectExpr(f"{place} AS place") for place, table in enumerate(tables.values()))
+    counts = [(name, F.expr(f"count_if(place = {place})")) for place, name in enumerate(tables)]
+    return rows.agg(stack_rows(["table_name", "record_count"], counts))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The audit log: what each layer of each run took in, wrote and rejected."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -41,6 +42,37 @@ class LayerResult:
     comments: str | None = None
 
 
+class RunProgress:
+    """How far each layer of a run got. A layer has a known number of steps, which may run side by side."""
+
+    def __init__(self, steps_per_layer: Mapping[str, int]):
+        self._expected = steps_per_layer
+        self._outcomes: dict[str, list[Exception | None]] = {layer: [] for layer in steps_per_layer}
+
+    @contextmanager
+    def step(self, layer: str) -> Iterator[None]:
+        """Note the outcome of one step of a layer. A failure is passed on."""
+        try:
+            yield
+        except Exception as error:
+            self._outcomes[layer].append(error)
+            raise
+        self._outcomes[layer].append(None)
+
+    def results(self, counts: Mapping[str, Sequence[int]]) -> list[LayerResult]:
+        """The layers that were reached, given each one's input, output and rejected counts.
+
+        A layer is FAILED if one of its steps raised, and PARTIAL if a failure elsewhere kept some from running.
+        """
+        results = []
+        for layer, outcomes in self._outcomes.items():
+            errors = "; ".join(repr(error) for error in outcomes if error is not None)
+            status = FAILED if errors else SUCCESS if len(outcomes) == self._expected[layer] else PARTIAL
+            if outcomes:
+                results.append(LayerResult(layer, *counts[layer], status=status, comments=errors or None))
+        return results
+
+
 def audit_log(
     table: AppendTable, pipeline_name: str, load_no: int, results: Sequence[LayerResult], run_time: datetime
 ) -> None:

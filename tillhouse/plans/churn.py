@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import stack_rows
 from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.cleaning import filter_status
-from tillhouse.runtime import cached, in_parallel, logged, materialized
+from tillhouse.runtime import checkpointed, in_parallel, logged, materialized
 from tillhouse.sources.folders import matching_paths
 from tillhouse.sources.tables import AppendTable
 from tillhouse.specs import TableSpec, fields
@@ -59,10 +59,9 @@ def train_churn_model(standings: DataFrame) -> LogisticRegressionModel:
     # One imagined customer of each outcome keeps the fit defined when history is short or one-sided.
     prior = standings.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(_FEATURES)), "id", F.lit(1))
     # In one fixed order, the same history always gives the very same model.
-    examples = kinds.union(prior).repartition(1).sortWithinPartitions("kind", "churned", "customers")
-    regression = LogisticRegression(labelCol="churned", weightCol="customers", regParam=_REGULARIZATION, family="binomial")
-    with cached(examples):
-        return regression.fit(examples.withColumn("features", array_to_vector(F.col("kind"))))
+    examples = checkpointed(kinds.union(prior).repartition(1).sortWithinPartitions("kind", "churned", "customers"))
+    regression = LogisticRegression(labelCol="churned", weightCol="customers", regParam=_REGULARIZATION)
+    return regression.fit(examples.withColumn("features", array_to_vector(F.col("kind"))))
 
 
 def score_customers(standings: DataFrame, model: LogisticRegressionModel) -> DataFrame:

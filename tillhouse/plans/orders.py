@@ -10,9 +10,9 @@ from tillhouse.functions.columns import all_of, first_label
 from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.data_contracts import quarantine
 from tillhouse.operators.dimensions import superseding_rows
-from tillhouse.operators.joins import lookup_each, narrowed, without_keys
+from tillhouse.operators.joins import fits_broadcast, lookup_each, narrowed, without_keys
 from tillhouse.operators.numbering import assign_surrogate_keys
-from tillhouse.runtime import cached, in_parallel
+from tillhouse.runtime import checkpointed, in_parallel
 from tillhouse.sources.retail import SRC_ORDERS, Sources
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import Field, TableSpec, fields, required
@@ -20,7 +20,7 @@ from tillhouse.specs import Field, TableSpec, fields, required
 # The reason for rejecting an order whose id in this column is unknown.
 NOT_FOUND = {"customer_id": "Customer not found", "product_id": "Product not found", "store_id": "Store not found"}
 
-_RAW_FIELDS = tuple(Field(field.name, field.data_type) for field in SRC_ORDERS.fields)
+_RAW_FIELDS = tuple(Field(field.name, field.data_type, field.name == "order_id") for field in SRC_ORDERS.fields)
 
 ACCEPTED_ORDERS = TableSpec(
     "accepted_orders", tuple(Field("order_date", "date") if f.name == "order_date" else f for f in _RAW_FIELDS)
@@ -54,7 +54,9 @@ def examine_orders(orders: DataFrame, members: Mapping[str, DataFrame]) -> DataF
     ``members`` gives, by id column, a table with one row per known id. Its other columns are added to the orders.
     """
     flagged = {key: table.withColumn(f"_has_{key}", F.lit(True)) for key, table in members.items()}
-    return lookup_each(orders, flagged, "left").withColumn("_date", parse_date("order_date"))
+    examined = lookup_each(orders, flagged, "left").withColumn("_date", parse_date("order_date"))
+    # Both halves of the split read this. Repeating broadcast joins is cheaper than storing it; shuffles are not.
+    return examined if all(map(fits_broadcast, flagged.values())) else checkpointed(examined)
 
 
 def split_orders(examined: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
@@ -89,13 +91,12 @@ class OrderQuarantine:
 
     def load(self, orders: DataFrame, masters: Mapping[str, DataFrame], run_time: datetime, batch_no: int) -> None:
         """Check one batch of orders against ``Sources.masters``. Running a batch again completes it."""
-        with cached(examine_orders(orders, known_ids(masters))) as examined:
-            accepted, rejected = split_orders(examined, run_time)
-            in_parallel(
-                self.spark,
-                lambda: self.accepted.append(accepted, batch_no),
-                lambda: append_rejects(self.rejected, rejected, batch_no),
-            )
+        accepted, rejected = split_orders(examine_orders(orders, known_ids(masters)), run_time)
+        in_parallel(
+            self.spark,
+            lambda: self.accepted.append(accepted, batch_no),
+            lambda: append_rejects(self.rejected, rejected, batch_no),
+        )
 
 
 class WaitingRoom:
@@ -110,7 +111,7 @@ class WaitingRoom:
         self.waiting = UpsertTable(spark, target, WAITING_ORDERS)
 
     def replay(self, sources: Sources) -> None:
-        """Judge the new orders, and again all that wait, against the complete customers, products and stores.
+        """Check the new orders, and again all that wait, against the complete customers, products and stores.
 
         A distinct order row is admitted once, however often it is sent or this is run.
         """
@@ -120,16 +121,18 @@ class WaitingRoom:
         undecided = without_keys(candidates.distinct(), admitted, orders.columns)
 
         since = {key: f"_{key}_since" for key in NOT_FOUND}
-        arrivals = {key: rows.groupBy(key).agg(F.min("updated_at").alias(since[key])) for key, rows in sources.masters.items()}
-        judged = lookup_each(well_formed(undecided.dropna(subset=list(NOT_FOUND))), arrivals, "left", candidates)
+        arrivals = {
+            key: rows.groupBy(key).agg(F.min("updated_at").alias(since[key])) for key, rows in sources.masters.items()
+        }
+        timed = lookup_each(well_formed(undecided.dropna(subset=list(NOT_FOUND))), arrivals, "left", candidates)
         reason = first_label({NOT_FOUND[key]: F.expr(f"({since[key]} <= updated_at) IS NOT TRUE") for key in since})
         all_known = all_of(F.col(name).isNotNull() for name in since.values())
         released_at = F.when(all_known & reason.isNotNull(), F.greatest(*since.values()))
+        judged = checkpointed(timed).withColumns({"rejection_reason": reason, "released_at": released_at})
 
-        with cached(judged.withColumns({"rejection_reason": reason, "released_at": released_at})) as judged:
-            # Admitting first means that a stop in between loses no order.
-            self.admitted.append(judged.where(all_known))
-            self.waiting.replace(judged.where(~all_known))
+        # Admitting first means that a stop in between loses no order.
+        self.admitted.append(judged.where(all_known))
+        self.waiting.replace(judged.where(~all_known))
 
     def ever_waited(self) -> DataFrame:
         """The orders that were released and those that still wait."""

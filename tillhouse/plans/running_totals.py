@@ -13,6 +13,24 @@ from tillhouse.specs import TableSpec, fields
 Contribution = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _sums(totals: UpsertTable) -> list[str]:
+    return [name for name in totals.spec.columns if name not in totals.spec.primary_key]
+
+
+def add_to_totals(totals: UpsertTable, changes: DataFrame, batch_no: int) -> None:
+    """Add one batch's sums per group to a table of totals, once.
+
+    The table's primary key names the groups. Its other columns are sums, and a group is removed when the first of
+    them, its number of rows, falls to zero.
+    """
+    groups, sums = totals.spec.primary_key, _sums(totals)
+    changes = changes.select(*groups, F.struct(*sums).alias("change"))
+    adjusted = join_null_safe(changes, totals.read(), groups, "left").selectExpr(
+        *groups, *(f"coalesce({name} + change.{name}, {name}, change.{name}) AS {name}" for name in sums)
+    )
+    totals.merge(adjusted, batch_no, delete_when=F.col(sums[0]) == 0)
+
+
 class RunningTotals:
     """A table of totals in the folder ``target``, beside the latest state of every order that it sums.
 
@@ -20,12 +38,13 @@ class RunningTotals:
     the stored one added and adds its own share. Only the groups that a batch touches are written, and a group
     whose last order leaves is removed.
 
-    The primary key of ``totals`` names the groups. Its other columns are sums, the first being the number of
-    orders. ``contribution`` takes the orders that changed and the batch they came in, and gives each order a struct
-    ``added`` with the columns of ``totals``, or null if the order doesn't count.
+    ``totals`` is laid out as for ``add_to_totals``. ``contribution`` takes the orders that changed and the batch they
+    came in, and gives each order a struct ``added`` with the columns of ``totals``, or null if it doesn't count.
     """
 
-    def __init__(self, spark: SparkSession, target: str, orders: TableSpec, totals: TableSpec, contribution: Contribution):
+    def __init__(
+        self, spark: SparkSession, target: str, orders: TableSpec, totals: TableSpec, contribution: Contribution
+    ):
         share = "struct<" + ", ".join(f"{field.name}: {field.data_type}" for field in totals.fields) + ">"
         states = orders.extended(f"{totals.name}_orders", *fields(added=share, taken_back=share))
         self.totals = UpsertTable(spark, target, totals)
@@ -48,14 +67,9 @@ class RunningTotals:
             self._adjust_totals(pending)
 
     def _adjust_totals(self, batch_no: int) -> None:
-        groups = self.totals.spec.primary_key
-        sums = [name for name in self.totals.spec.columns if name not in groups]
+        groups, sums = self.totals.spec.primary_key, _sums(self.totals)
         moves = self.states.read_batch(batch_no).where("NOT (added <=> taken_back)")
-        signed = moves.selectExpr("stack(2, 1, added, -1, taken_back) AS (sign, share)").dropna().select("sign", "share.*")
-        changes = signed.groupBy(*groups).agg(
-            F.struct(*(F.expr(f"sum(if(sign > 0, {name}, -{name})) AS {name}") for name in sums)).alias("change")
-        )
-        adjusted = join_null_safe(changes, self.totals.read(), groups, "left").selectExpr(
-            *groups, *(f"coalesce({name} + change.{name}, {name}, change.{name}) AS {name}" for name in sums)
-        )
-        self.totals.merge(adjusted, batch_no, delete_when=F.col(sums[0]) == 0)
+        signed = moves.selectExpr("stack(2, 1, added, -1, taken_back) AS (sign, share)").dropna()
+        per_group = signed.select("sign", "share.*").groupBy(*groups)
+        changes = per_group.agg(*(F.expr(f"sum(if(sign > 0, {name}, -{name})) AS {name}") for name in sums))
+        add_to_totals(self.totals, changes, batch_no)

@@ -18,8 +18,8 @@ from tillhouse.operators.data_contracts import (
 from tillhouse.operators.dedup import dedup_keep_first, distinct_rows
 from tillhouse.operators.validation import require_columns
 from tillhouse.plans.feed_reports import with_amounts
-from tillhouse.plans.landing import SALES_HEADINGS
-from tillhouse.runtime import cached, in_parallel, logged
+from tillhouse.plans.landing import SALES_FIELDS, SALES_HEADINGS
+from tillhouse.runtime import checkpointed, in_parallel, logged
 from tillhouse.sources.csv_objects import read_csv_objects, set_aside, usable
 from tillhouse.sources.csv_tables import csv_sink
 from tillhouse.sources.folders import parquet_sink
@@ -61,7 +61,11 @@ def bronze_to_silver(
 
 
 def sales_etl(
-    spark: SparkSession, source: ObjectSource, target: str, minimum_amount: Number = 0, tax_percent: Number = TAX_PERCENT
+    spark: SparkSession,
+    source: ObjectSource,
+    target: str,
+    minimum_amount: Number = 0,
+    tax_percent: Number = TAX_PERCENT,
 ) -> DataFrame:
     """Clean the CSV sales files of a folder or table of objects into ``target/sales``, and return that CSV.
 
@@ -71,16 +75,16 @@ def sales_etl(
     """
     with logged("Sales file ETL"):
         files = objects_under(read_objects(spark, source), suffixes=".csv")
-        with cached(read_csv_objects(files, SALES_HEADINGS, required=("OrderId", "CustomerId", "Amount"))) as records:
-            typed = coerce_columns(usable(records), {"order_id": "bigint", "customer_id": "bigint", "amount": AMOUNT_TYPE})
-            typed = typed.withColumns({name: null_if_word(name, [""]) for name in ("order_date", "city")})
-            first = dedup_keep_first(typed, "order_id", ["object_key", "record_no"])
-            sales = add_tax(filter_min_amount(first, minimum=minimum_amount), percent=tax_percent)
-            written, _ = in_parallel(
-                spark,
-                lambda: csv_sink(sales.select(*SALES_HEADINGS, "tax_amount", "object_key"), f"{target}/sales"),
-                lambda: parquet_sink(set_aside(records), f"{target}/set_aside"),
-            )
+        records = checkpointed(read_csv_objects(files, SALES_HEADINGS, required=("OrderId", "CustomerId", "Amount")))
+        typed = coerce_columns(usable(records), {name: data_type for name, (_, data_type) in SALES_FIELDS.items()})
+        typed = typed.withColumns({name: null_if_word(name, [""]) for name in ("order_date", "city")})
+        first = dedup_keep_first(typed, "order_id", ["object_key", "record_no"])
+        sales = add_tax(filter_min_amount(first, minimum=minimum_amount), percent=tax_percent)
+        written, _ = in_parallel(
+            spark,
+            lambda: csv_sink(sales.select(*SALES_HEADINGS, "tax_amount", "object_key"), f"{target}/sales"),
+            lambda: parquet_sink(set_aside(records), f"{target}/set_aside"),
+        )
     return written
 
 
@@ -90,14 +94,15 @@ def load_silver(sales: DataFrame, contract: DataContract, target: str) -> tuple[
     Nothing is written after a critical failure. Otherwise ``target/silver`` gets the accepted rows, typed,
     ``target/exceptions`` the others, raw and with their broken rules, and ``target/rule_counts`` the count per rule.
     """
-    with logged("Data contract enforcement"), cached(apply_contract(sales, contract)) as verdicts:
+    with logged("Data contract enforcement"):
+        verdicts = checkpointed(apply_contract(sales, contract))
         accepted, exceptions = enforce_contract(verdicts, contract)
-        accepted, exceptions, _ = in_parallel(
+        accepted, exceptions = in_parallel(
             sales.sparkSession,
             lambda: parquet_sink(accepted, f"{target}/silver"),
             lambda: parquet_sink(exceptions, f"{target}/exceptions"),
-            lambda: parquet_sink(rule_counts(verdicts, contract), f"{target}/rule_counts"),
         )
+        parquet_sink(rule_counts(exceptions, contract), f"{target}/rule_counts")
     return accepted, exceptions
 
 

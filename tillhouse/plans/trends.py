@@ -1,26 +1,32 @@
 """Each city's sales trend with its weekly and yearly pattern, and the days that depart from it."""
 
 from datetime import date, timedelta
+from operator import add, mul
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant
-from tillhouse.functions.money import AMOUNT_TYPE, TOTAL_TYPE
+from tillhouse.functions.money import AMOUNT_TYPE, total
 from tillhouse.operators.cleaning import coerce_columns
 
 # A departure must pass the limit by a cent, so that floating-point noise on a perfect fit flags nothing.
 _MARGIN = 0.01
 
 
-def seasonal_basis(first_day: date, last_day: date) -> np.ndarray:
-    """Orthonormal columns, one row per day, that span a constant, a linear trend, weekday and month effects."""
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    weekdays, months = np.eye(7)[[day.weekday() for day in days]], np.eye(12)[[day.month - 1 for day in days]]
-    design = np.column_stack([np.linspace(-1, 1, len(days)), weekdays, months])
-    directions, _, _ = np.linalg.svd(design, full_matrices=False)
-    return directions[:, : np.linalg.matrix_rank(design)]
+def _trend(day_no, days: int):
+    """Time, running from -1 to 1 over the period."""
+    return day_no * 2 / max(days - 1, 1) - 1
+
+
+def _inverse_normal_matrix(first_day: date, days: int) -> np.ndarray:
+    """The pseudo-inverse of X'X, where X has a row per day: the trend, seven weekday flags and twelve month flags."""
+    calendar = [first_day + timedelta(days=day_no) for day_no in range(days)]
+    weekdays = np.eye(7)[[day.weekday() for day in calendar]]
+    months = np.eye(12)[[day.month - 1 for day in calendar]]
+    design = np.column_stack([_trend(np.arange(days), days), weekdays, months])
+    return np.linalg.pinv(design.T @ design, rcond=1e-10, hermitian=True)
 
 
 def sales_trend_anomalies(
@@ -31,30 +37,35 @@ def sales_trend_anomalies(
     Days without sales count as zero. A day is unusual if it departs from the fit by more than ``deviations`` times
     the key's root mean square residual.
 
-    All keys share one calendar, so the fit needs no solver per key: it is the projection on ``seasonal_basis``,
-    whose coefficients are plain sums. Sales are summed per day first, so a key has one row per day however large.
+    All keys share one calendar, so the normal equations are solved once, and a key's coefficients follow from twenty
+    plain sums. Sales are summed per day first, which leaves a key one row per day however large it is.
     """
-    basis = seasonal_basis(first_day, last_day)
-    day_no, terms = F.col("day_no"), range(basis.shape[1])
-    weights = constant(basis.tolist(), "array<array<double>>")[day_no]
+    days, day, sold = (last_day - first_day).days + 1, F.col("sales_date"), F.col("total_sales").cast("double")
+    trend = _trend(F.datediff(day, F.lit(first_day)), days)
+    terms = {"weekday_term": F.weekday(day) + 1, "month_term": F.month(day) + 7}
 
     typed = coerce_columns(sales.dropna(subset=key), {"amount": AMOUNT_TYPE, "order_date": "date"})
-    counted = F.when((F.col("amount") > 0) & F.col("order_date").between(first_day, last_day), F.col("amount"))
-    per_day = typed.groupBy(key, "order_date").agg(F.sum(counted).alias("sales")).dropna(subset="sales")
-    per_day = per_day.withColumn("day_no", F.datediff("order_date", F.lit(first_day))).withColumn("weights", weights)
-
-    coefficients = ", ".join(f"sum(double(sales) * weights[{term}])" for term in terms)
-    models = per_day.groupBy(key).agg(
-        F.expr(f"array({coefficients})").alias("coefficients"),
-        F.map_from_entries(F.collect_list(F.struct("day_no", "sales"))).alias("sales_by_day"),
+    counted = F.when((F.col("amount") > 0) & day.between(first_day, last_day), F.col("amount"))
+    per_day = typed.withColumnRenamed("order_date", "sales_date").groupBy(key, day).agg(total(counted).alias("total_sales"))
+
+    flagged = ", ".join(f"sum(if({term} IN (weekday_term, month_term), double(total_sales), 0))" for term in range(1, 20))
+    per_key = per_day.dropna(subset="total_sales").withColumns(terms).groupBy(key)
+    per_key = per_key.agg(
+        F.array_prepend(F.expr(f"array({flagged})"), F.sum(sold * trend)).alias("sums"),
+        F.map_from_entries(F.collect_list(F.struct(day, "total_sales"))).alias("sales_by_day"),
     )
-    calendar = models.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(len(basis) - 1))))
-    fitted = calendar.withColumn("weights", weights).select(
-        key,
-        F.date_add(F.lit(first_day), day_no).alias("sales_date"),
-        F.coalesce(F.try_element_at("sales_by_day", day_no), F.lit(0)).cast(TOTAL_TYPE).alias("total_sales"),
-        F.expr(" + ".join(f"coefficients[{term}] * weights[{term}]" for term in terms)).alias("expected_sales"),
+
+    solver = constant(_inverse_normal_matrix(first_day, days).tolist(), "array<array<double>>")
+    effects = F.transform(solver, lambda row: F.aggregate(F.zip_with(row, "sums", mul), F.lit(0.0), add))
+    zeros = F.map_from_arrays(F.sequence(F.lit(first_day), F.lit(last_day)), F.array_repeat(F.lit(0), days))
+    every_day = F.map_zip_with("sales_by_day", zeros, lambda _, amount, zero: F.coalesce(amount, zero))
+    calendar = per_key.withColumn("effects", effects).select(
+        key, "effects", F.explode(every_day).alias("sales_date", "total_sales")
     )
-    residual = F.col("total_sales").cast("double") - F.col("expected_sales")
+
+    effect = F.col("effects")
+    expected = effect[0] * trend + effect[terms["weekday_term"]] + effect[terms["month_term"]]
+    fitted = calendar.select(key, day, "total_sales", expected.alias("expected_sales"))
+    residual = sold - F.col("expected_sales")
     spread = F.sqrt(F.avg(residual * residual).over(Window.partitionBy(key)))
     return fitted.withColumn("is_unusual", F.abs(residual) > deviations * spread + _MARGIN)

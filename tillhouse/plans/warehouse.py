@@ -1,6 +1,7 @@
 """The retail warehouse: sources go through staging, quarantine and dimensions to an audited sales fact table."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
 from typing import Any
@@ -12,17 +13,17 @@ from tillhouse.operators.constraints import integrity_report
 from tillhouse.operators.dimensions import Dimension, load_fact, raw_name, scd1, scd2
 from tillhouse.operators.reconciliation import layer_counts
 from tillhouse.operators.validation import require_columns
-from tillhouse.plans.audit import FAILED, PIPELINE_AUDIT, LayerResult, audit_log
+from tillhouse.plans.audit import PIPELINE_AUDIT, RunProgress, audit_log
 from tillhouse.plans.orders import REJECTED_ORDERS, append_rejects, examine_orders, split_orders
 from tillhouse.plans.star import CUSTOMER, PRODUCT, STORE, Star, order_calendar, with_calendar_keys
 from tillhouse.plans.star_reports import publish_sales_detail
-from tillhouse.runtime import cached, in_parallel, logged
+from tillhouse.runtime import in_parallel, logged
 from tillhouse.sources.retail import SRC_CUSTOMERS, SRC_ORDERS, SRC_PRODUCTS, SRC_STORES, WAREHOUSE_SOURCES, Sources
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import RUN_TIME, Field, TableSpec, fields, required
 
 PIPELINE_NAME = "retail warehouse"
-LAYERS = ("Source", "Staging", "Rejected", "Dimensions", "Fact")
+STEPS_PER_LAYER = {"Source": 1, "Staging": 4, "Rejected": 2, "Dimensions": 4, "Fact": 1}
 
 
 def _staging(source: TableSpec, kind: Dimension | None = None) -> TableSpec:
@@ -89,6 +90,13 @@ def extend_calendar(table: AppendTable, orders: DataFrame, batch_no: int | None
     table.append(order_calendar(orders).join(table.read(), "date_key", "left_anti"), batch_no)
 
 
+@dataclass(frozen=True)
+class _Run:
+    batch_no: int
+    time: datetime
+    progress: RunProgress
+
+
 class Warehouse:
     """The warehouse stored in the folder ``target``. Each table is created, with its types, by its first batch."""
 
@@ -117,42 +125,31 @@ class Warehouse:
         Running a batch again writes whichever of its tables are missing and leaves the others as they are. Every
         run, whether or not it succeeds, appends its layers to the audit log.
         """
-        if not 1 <= batch_no <= self.fct_sales.next_batch():
-            raise ValueError(f"Batch {self.fct_sales.next_batch()} is the next to load, not batch {batch_no}")
-        errors: dict[str, Exception | None] = {}
-
-        def layer(name: str, step: Callable[[], Any]) -> Any:
-            try:
-                result = step()
-            except Exception as error:
-                errors[name] = error
-                raise
-            errors[name] = None
-            return result
-
+        if not 1 <= batch_no <= self.next_batch():
+            raise ValueError(f"Batch {self.next_batch()} is the next to load, not batch {batch_no}")
+        run = _Run(batch_no, run_time, RunProgress(STEPS_PER_LAYER))
         with logged(f"Warehouse batch {batch_no}"):
             try:
-                layer("Source", lambda: self._check(sources))
-                layer("Staging", lambda: self._stage(sources, batch_no, run_time))
+                self._check(sources, run)
                 # Dimensions come first, so that one lookup per id both validates an order and finds its key.
-                layer("Dimensions", lambda: self._load_dimensions(batch_no))
-                with cached(layer("Rejected", lambda: self._examine(batch_no))) as examined:
-                    accepted, rejected = split_orders(examined, run_time)
-                    in_parallel(
-                        self.spark,
-                        partial(layer, "Rejected", lambda: append_rejects(self.rejected_orders, rejected, batch_no)),
-                        partial(layer, "Fact", lambda: self._load_facts(accepted, batch_no)),
-                    )
+                self._stage_and_load_dimensions(sources, run)
+                self._load_orders(run)
             finally:
-                audit_log(self.audit, PIPELINE_NAME, batch_no, self._results(sources, batch_no, errors), run_time)
+                results = run.progress.results(self._written_counts(sources, batch_no))
+                audit_log(self.audit, PIPELINE_NAME, batch_no, results, run_time)
+
+    def next_batch(self) -> int:
+        """The number of the first batch that isn't finished."""
+        return min(self.fct_sales.next_batch(), self.rejected_orders.next_batch())
 
     def star(self) -> Star:
         """The star after the last finished batch, for reports. A load that is under way doesn't show."""
-        return _StoredStar(self, through=self.fct_sales.next_batch() - 1)
+        return _StoredStar(self, through=self.next_batch() - 1)
 
     def tables(self) -> dict[str, AppendTable | UpsertTable]:
         """Every table of every layer, by name."""
-        return {table.spec.name: table for table in vars(self).values() if isinstance(table, (AppendTable, UpsertTable))}
+        tables = (each for each in vars(self).values() if isinstance(each, (AppendTable, UpsertTable)))
+        return {table.spec.name: table for table in tables}
 
     def register_views(self) -> None:
         """Offer every table under its name, and ``vw_sales_detail``, to ``spark.sql``."""
@@ -171,48 +168,60 @@ class Warehouse:
         return integrity_report([table.spec for table in star], {table.spec.name: table.read() for table in star})
 
     @staticmethod
-    def _check(sources: Sources) -> None:
-        for table, spec in zip(sources.tables, WAREHOUSE_SOURCES):
-            require_columns(table, spec.columns)
-
-    def _stage(self, sources: Sources, batch_no: int, run_time: datetime) -> None:
-        in_parallel(
-            self.spark,
-            lambda: self.stg_orders.append(stage_clean(sources.orders, run_time=run_time), batch_no),
-            lambda: self.stg_customers.append(CUSTOMER.staged(sources.customers, run_time), batch_no),
-            lambda: self.stg_products.append(PRODUCT.staged(sources.products, run_time), batch_no),
-            lambda: self.stg_stores.append(STORE.staged(sources.stores, run_time), batch_no),
-        )
-
-    def _load_dimensions(self, batch_no: int) -> None:
-        def merge(table: UpsertTable, staging: AppendTable, kind: Dimension, changed: Callable[..., DataFrame]) -> None:
-            if not table.has_batch(batch_no):
-                table.merge(changed(table.read(), staging.read_batch(batch_no), kind), batch_no)
+    def _check(sources: Sources, run: _Run) -> None:
+        with run.progress.step("Source"):
+            for table, spec in zip(sources.tables, WAREHOUSE_SOURCES):
+                require_columns(table, spec.columns)
+
+    def _stage_and_load_dimensions(self, sources: Sources, run: _Run) -> None:
+        def stage(rows: DataFrame, staging: AppendTable) -> DataFrame:
+            with run.progress.step("Staging"):
+                return staging.read_batch(staging.append(rows, run.batch_no))
+
+        def members(kind: Dimension, staging: AppendTable, table: UpsertTable, changed: Callable) -> None:
+            staged = stage(kind.staged(sources.masters[kind.natural_key], run.time), staging)
+            with run.progress.step("Dimensions"):
+                if not table.has_batch(run.batch_no):
+                    table.merge(changed(table.read(), staged, kind), run.batch_no)
+
+        def dates() -> None:
+            staged = stage(stage_clean(sources.orders, run_time=run.time), self.stg_orders)
+            with run.progress.step("Dimensions"):
+                extend_calendar(self.dim_date, staged, run.batch_no)
 
         in_parallel(
             self.spark,
-            lambda: merge(self.dim_customer, self.stg_customers, CUSTOMER, partial(scd2, every_change=False)),
-            lambda: merge(self.dim_product, self.stg_products, PRODUCT, scd1),
-            lambda: merge(self.dim_store, self.stg_stores, STORE, scd1),
-            lambda: extend_calendar(self.dim_date, self.stg_orders.read_batch(batch_no), batch_no),
+            lambda: members(CUSTOMER, self.stg_customers, self.dim_customer, partial(scd2, every_change=False)),
+            lambda: members(PRODUCT, self.stg_products, self.dim_product, scd1),
+            lambda: members(STORE, self.stg_stores, self.dim_store, scd1),
+            dates,
         )
 
-    def _examine(self, batch_no: int) -> DataFrame:
-        members = {
-            "customer_id": self.dim_customer.read(batch_no).where("is_current").select("customer_id", "customer_key"),
-            "product_id": self.dim_product.read(batch_no).select("product_id", "product_key"),
-            "store_id": self.dim_store.read(batch_no).select("store_id", "store_key"),
-        }
-        return examine_orders(self.stg_orders.read_batch(batch_no).select(*SRC_ORDERS.columns), members)
-
-    def _load_facts(self, accepted: DataFrame, batch_no: int) -> None:
-        if not self.fct_sales.has_batch(batch_no):
-            staged = self.stg_orders.read_batch(batch_no)
-            facts = load_fact(self.fct_sales.read(), accepted, "order_id", "sales_key", sample_from=staged)
-            self.fct_sales.append(with_calendar_keys(facts), batch_no)
-
-    def _results(self, sources: Sources, batch_no: int, errors: dict[str, Exception | None]) -> list[LayerResult]:
-        """The layers that were reached, with the rows that the batch really has in each table."""
+    def _load_orders(self, run: _Run) -> None:
+        with run.progress.step("Rejected"):
+            staged = self.stg_orders.read_batch(run.batch_no).select(*SRC_ORDERS.columns)
+            star = _StoredStar(self, through=run.batch_no)
+            members = {
+                "customer_id": star.customers.where("is_current").select("customer_id", "customer_key"),
+                "product_id": star.products.select("product_id", "product_key"),
+                "store_id": star.stores.select("store_id", "store_key"),
+            }
+            accepted, rejected = split_orders(examine_orders(staged, members), run.time)
+
+        def rejects() -> None:
+            with run.progress.step("Rejected"):
+                append_rejects(self.rejected_orders, rejected, run.batch_no)
+
+        def facts() -> None:
+            with run.progress.step("Fact"):
+                if not self.fct_sales.has_batch(run.batch_no):
+                    new = load_fact(self.fct_sales.read(), accepted, "order_id", "sales_key", sample_from=staged)
+                    self.fct_sales.append(with_calendar_keys(new), run.batch_no)
+
+        in_parallel(self.spark, rejects, facts)
+
+    def _written_counts(self, sources: Sources, batch_no: int) -> dict[str, tuple[int, int, int]]:
+        """Each layer's input, output and rejected rows, as the batch really has them in the stored tables."""
         staging = (self.stg_orders, self.stg_customers, self.stg_products, self.stg_stores)
         written = {
             table.spec.name: table.read_batch(batch_no)
@@ -223,18 +232,15 @@ class Warehouse:
 
         staged, rejects = count["stg_orders"], count["rejected_orders"]
         received = staged if self.stg_orders.has_batch(batch_no) else _count_if_readable(sources.orders)
-        counts = {
-            "Source": (received, received),
-            "Staging": (received, staged),
-            "Rejected": (staged, 0 if errors.get("Rejected") else staged - rejects, rejects),
-            "Dimensions": (
-                count["stg_customers"] + count["stg_products"] + count["stg_stores"],
-                count["dim_customer"] + count["dim_product"] + count["dim_store"],
-            ),
+        accepted = staged - rejects if self.rejected_orders.has_batch(batch_no) else 0
+        member_rows = count["stg_customers"] + count["stg_products"] + count["stg_stores"]
+        return {
+            "Source": (received, received, 0),
+            "Staging": (received, staged, 0),
+            "Rejected": (staged, accepted, rejects),
+            "Dimensions": (member_rows, count["dim_customer"] + count["dim_product"] + count["dim_store"], 0),
             "Fact": (staged, count["fct_sales"], rejects),
         }
-        failures = {name: {"status": FAILED, "comments": repr(error)} for name, error in errors.items() if error}
-        return [LayerResult(name, *counts[name], **failures.get(name, {})) for name in LAYERS if name in errors]
 
 
 def _count_if_readable(rows: DataFrame) -> int:

@@ -37,7 +37,7 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. Partitions and row order are then fixed for good."""
+    """Compute ``rows`` once into the shared folder, for several readers. Partitions and row order are then fixed."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -49,16 +49,6 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written from them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that a small one doesn't leave the cluster idle.
 

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs hundreds of generated classes, mostly the same for every batch; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # A class loader per session slows every compilation, and these jobs add no classes of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

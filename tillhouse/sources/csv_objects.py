@@ -40,7 +40,8 @@ def csv_files(objects: DataFrame) -> DataFrame:
     as_text = F.col("body").cast("string")
     # UTF-16 without a byte-order mark is valid UTF-8, but gives itself away by its zero bytes.
     is_text = F.is_valid_utf8(as_text) & ~as_text.contains("\0")
-    decoded = objects.select("object_key", F.when(is_text, F.ltrim(as_text, F.lit("﻿"))).alias("text"))
+    unmarked = F.ltrim(as_text, F.lit("\N{BYTE ORDER MARK}"))
+    decoded = objects.select("object_key", F.when(is_text, unmarked).alias("text"))
 
     text, lines, header = F.col("text"), F.col("lines"), F.col("header")
     split = decoded.withColumn("lines", F.when(text.rlike(_WELL_FORMED), F.regexp_extract_all(text, F.lit(_RECORD), 0)))
@@ -72,14 +73,19 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 
 def read_csv_objects(
-    objects: DataFrame, headings: Mapping[str, str], required: Sequence[str] = (), any_spelling: bool = False
+    objects: DataFrame,
+    headings: Mapping[str, str],
+    required: Sequence[str] = (),
+    any_spelling: bool = False,
+    keep_raw_text: bool = False,
 ) -> DataFrame:
     """The records of many CSV files as one text table, with a row for everything that has to be set aside.
 
     ``headings`` maps each output column to its heading; a file without it gives nulls, unless the heading is
     ``required``. With ``any_spelling``, headings match by their letters and digits alone, whatever the case. Rows
     have ``object_key``, ``record_no`` (from 1), the columns, and a ``problem`` with the ``raw_text`` if they are
-    unusable. A file that is unusable as a whole gives one such row, without a record number.
+    unusable. A file that is unusable as a whole gives one such row, without a record number. ``keep_raw_text``
+    keeps the text of usable records too, for callers that may yet reject them.
     """
     files, header = csv_files(objects), F.col("header")
     if any_spelling:
@@ -103,7 +109,7 @@ def read_csv_objects(
         F.when(is_record, F.col("record_no")).cast("bigint").alias("record_no"),
         *(_value(place).alias(name) for place, name in enumerate(headings)),
         "problem",
-        "raw_text",
+        F.when(is_unusable | keep_raw_text, F.col("raw_text")).alias("raw_text"),
     )
 
 

@@ -25,7 +25,7 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
 
     ``wanted`` maps each output column to its field and type. Numbers may be bare or quoted, while text must be a
     JSON string; any other value is null and spoils nothing else. Rows have ``object_key``, ``line_no`` (from 1,
-    empty lines counted), the columns, ``raw_text``, and ``is_corrupt`` if the line isn't exactly one JSON object.
+    empty lines counted), the columns, and ``is_corrupt`` with the ``raw_text`` unless the line is one JSON object.
     """
     pieces = F.posexplode(F.split(F.decode("body", _BYTES), "\n")).alias("place", "piece")
     lines = objects.select("object_key", pieces).where(F.col("piece") != "")
@@ -49,7 +49,7 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
         (F.col("place") + 1).cast("bigint").alias("line_no"),
         F.col("record").isNull().alias("is_corrupt"),
         *(_typed(F.col("record")[field], kind).alias(name) for name, (field, kind) in wanted.items()),
-        F.make_valid_utf8(line).alias("raw_text"),
+        F.when(F.col("record").isNull(), F.make_valid_utf8(line)).alias("raw_text"),
     )
 
 

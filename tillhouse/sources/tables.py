@@ -135,7 +135,8 @@ class UpsertTable:
         key = self.spec.primary_key
         changes = self._changes.read_numbered(pending)
         newest = changes if len(pending) == 1 else dedup_keep_latest(changes, key, BATCH_NO)
-        return without_keys(base, changes, key).unionByName(newest.where(~F.col(_DELETED)).drop(_DELETED, BATCH_NO))
+        live = newest.where(~F.col(_DELETED)).drop(_DELETED, BATCH_NO)
+        return without_keys(base, changes, key).unionByName(live)
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one merge inserted or replaced."""

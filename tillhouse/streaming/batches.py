@@ -24,17 +24,13 @@ def arriving_rows(spark: SparkSession, path: str, spec: TableSpec, files_per_bat
 
 
 def for_each_batch(
-    stream: DataFrame,
-    target: str,
-    apply: Callable[[DataFrame, int], object],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, target: str, apply: Callable[[DataFrame, int], object], every: str | None = None
 ) -> StreamingQuery:
     """Start calling ``apply`` with each micro-batch and its number from 1. Progress is kept in ``target``.
 
     The query works off what has arrived and ends, unless ``every`` gives an interval, such as '5 minutes', at which
     to keep going.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/stream_progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{target}/stream_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda rows, batch_id: apply(rows, batch_id + 1)).start()

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import first_label
-from tillhouse.functions.money import AMOUNT_TYPE
 from tillhouse.operators.cleaning import coerce_columns
 from tillhouse.plans.landing import SALES_HEADINGS
+from tillhouse.plans.running_totals import add_to_totals
 from tillhouse.plans.sales_cleaning import DAILY_SALES
-from tillhouse.runtime import cached, in_parallel
+from tillhouse.runtime import checkpointed, in_parallel
 from tillhouse.sources.csv_objects import read_csv_objects, set_aside, usable
 from tillhouse.sources.objects import SALES_PREFIX, objects_under
 from tillhouse.sources.tables import AppendTable, UpsertTable
@@ -38,14 +38,16 @@ FILE_QUALITY = TableSpec(
 
 def curate(objects: DataFrame) -> DataFrame:
     """The records of CSV sales files, typed. Those without a usable id, date and amount get a ``problem``."""
-    records = read_csv_objects(objects, {name: SALES_HEADINGS[name] for name in DAILY_SALES.columns})
+    headings = {name: SALES_HEADINGS[name] for name in DAILY_SALES.columns}
+    records = read_csv_objects(objects, headings, keep_raw_text=True)
     faults = {
         "Invalid order id": F.col("order_id").isNull(),
         "Invalid order date": F.col("order_date").isNull(),
         "Invalid amount": F.expr("(amount >= 0) IS NOT TRUE"),
     }
     typed = coerce_columns(records, DAILY_SALES.columns, DAILY_SALES.date_formats)
-    return typed.withColumn("problem", F.coalesce("problem", first_label(faults)))
+    judged = typed.withColumn("problem", F.coalesce("problem", first_label(faults)))
+    return judged.withColumn("raw_text", F.when(F.col("problem").isNotNull(), F.col("raw_text")))
 
 
 class CuratedZone:
@@ -65,39 +67,30 @@ class CuratedZone:
         return self.sales.read()
 
     def _apply(self, records: DataFrame, batch_no: int) -> None:
-        with cached(records):
-            in_parallel(
-                records.sparkSession,
-                lambda: self.sales.append(usable(records), batch_no),
-                lambda: self.quarantine.append(set_aside(records), batch_no),
-            )
+        records = checkpointed(records)
+        in_parallel(
+            records.sparkSession,
+            lambda: self.sales.append(usable(records), batch_no),
+            lambda: self.quarantine.append(set_aside(records), batch_no),
+        )
 
 
 class QualityMonitor:
-    """The quality counts of each daily sales file at ``target``.
-
-    There is no watermark, so no row is ever too late; the stream's state is one row per file date.
-    """
+    """The quality counts of each daily sales file at ``target``. No row is ever too late to be counted."""
 
     def __init__(self, spark: SparkSession, target: str):
         self._target = target
         self.counts = UpsertTable(spark, target, FILE_QUALITY)
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Store the counts of the files that each micro-batch adds rows to."""
-        typed = coerce_columns(sales, DAILY_SALES.columns, DAILY_SALES.date_formats)
-        counts = typed.groupBy("file_date").agg(
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in QUALITY_COUNTS.items())
-        )
-        return for_each_batch(counts, self._target, self._apply, every, output_mode="update")
+        """Add each micro-batch's counts to the stored ones."""
+        return for_each_batch(sales, self._target, self._apply, every)
 
     def read(self) -> DataFrame:
         """The stored counts."""
         return self.counts.read()
 
-    def _apply(self, counts: DataFrame, batch_no: int) -> None:
-        if self.counts.has_batch(batch_no):
-            # Spark saves the stream's state only for a batch that has been computed.
-            counts.write.format("noop").mode("append").save()
-        else:
-            self.counts.merge(counts, batch_no)
+    def _apply(self, sales: DataFrame, batch_no: int) -> None:
+        typed = coerce_columns(sales, DAILY_SALES.columns, DAILY_SALES.date_formats)
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in QUALITY_COUNTS.items())
+        add_to_totals(self.counts, typed.groupBy("file_date").agg(*counts), batch_no)
