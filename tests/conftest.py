@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.rows import Stopped
 from tillhouse.session import build_session
+from tillhouse.sources.tables import AppendTable
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
@@ -53,8 +56,41 @@ def target(tmp_path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Plan as if no table were small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Plan as if no table were small enough to broadcast or to fit in one partition."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Makes a job fail once at its next write to a table, just before it or just after, as if it had been killed."""
+    append = AppendTable.append
+
+    def arrange(table_path: str, after_writing: bool = False) -> None:
+        stops = [Stopped(table_path)]
+
+        def stopping_append(table, rows, batch_no=None):
+            if not (table.path.endswith(table_path) and stops):
+                return append(table, rows, batch_no)
+            if after_writing:
+                append(table, rows, batch_no)
+            raise stops.pop()
+
+        monkeypatch.setattr(AppendTable, "append", stopping_append)
+
+    return arrange

@@ -26,10 +26,12 @@ GOOD_DATES = ["2024-02-29", "2025-01-31", "2025-06-30", "2025-07-01", "2025-07-0
 DATES = GOOD_DATES * 8 + [None, "", "2025", "2025-02-29", "2025-1-05", " 2025-01-05", "2025-01-05\n", "0000-01-01"]
 DATES += ["2025-01-05T10:00", "01/02/2025", "13/02/2025", "02/13/2025", "03/03/2025", "31/04/2025", "1/2/2025"]
 DATES += ["2026-01-01", "1999-12-31", "２０２５-01-05"]
-NUMERALS = ["1", "2.50", "19.99", "19.99", "120", "7.125"] * 5 + [None, "", " ", "0", "-0.001", "0.005", "-3.20", " 4.5 "]
-NUMERALS += ["+8", ".5", "5.", "1e2", "15E-1", "1e", ".", "NaN", "Infinity", "1,200.00", "$5", "\t5", "5\n", "1d", "0x10"]
+NUMERALS = ["1", "2.50", "19.99", "19.99", "120", "7.125"] * 5
+NUMERALS += [None, "", " ", "0", "-0.001", "0.005", "-3.20", " 4.5 ", "+8", ".5", "5.", "1e2", "15E-1"]
+NUMERALS += ["1e", ".", "NaN", "Infinity", "1,200.00", "$5", "\t5", "5\n", "1d", "0x10"]
 NUMERALS += ["99999999.99", "99999999.995", "999999999999.99", "999999999999.995", "1e30", "١٢", "1_0"]
-COUNTS = ["1", "2", "3"] * 8 + [None, "", "0", "-2", " 4 ", "+5", "007", "2.0", "two", "2147483647", "2147483648", "\t1"]
+COUNTS = ["1", "2", "3"] * 8
+COUNTS += [None, "", "0", "-2", " 4 ", "+5", "007", "2.0", "two", "2147483647", "2147483648", "\t1"]
 STATUSES = ["Completed"] * 6 + ["Pending", "Cancelled", "completed", "Completed ", None, "x" * 51]
 MONEY = [Decimal(text) for text in ("10.00", "10.00", "25.50", "0.01", "99999999.99")] * 3
 MONEY += [None, Decimal("0.00"), Decimal("-1.00")]
@@ -50,10 +52,12 @@ HEADERS = [["OrderId", "CustomerId", "OrderDate", "Amount", "City"]] * 6 + [
 DAMAGED_CSV = [b"", b"\n\r\n", b"\xef\xbb\xbf", b"OrderId,Amount\n1,\xff\n", b'OrderId,Amount\n1,"2\n']
 DAMAGED_CSV += [b'OrderId,Amount\n1,2"3\n', b'OrderId,Amount\n"1"x,2\n', b"OrderId,Amount\r1,2\r"]
 DAMAGED_CSV += ["OrderId,Amount\n1,2\n".encode(encoding) for encoding in ("utf-16", "utf-16-le")]
-ODD_JSON = [b"", b" ", b"\r", b"[]", b"5", b"null", b"{}", b'{"OrderId": 1', b'{"OrderId": 1} x', b"{},{}", b"{}{}", b"{}]"]
+ODD_JSON = [b"", b" ", b"\r", b"[]", b"5", b"null", b"{}"]
+ODD_JSON += [b'{"OrderId": 1', b'{"OrderId": 1} x', b"{},{}", b"{}{}", b"{}]"]
 ODD_JSON += [b"{'OrderId': 1}", b'{"Amount": NaN}', b'{"OrderId": 01}', b'{"City": "\xff"}', b'[{"OrderId": 1}]']
-ODD_JSON += [b' {"OrderId": 1, "OrderId": 2}\r', b'{"Amount": 1.005e0, "OrderId": 1.0}', b'{"orderid": 3, "_seal": "x"}']
-ODD_JSON += [b'{"Amount": 0.00499999999999999999999999999999999999999999}', b'{"City": "a\\u00e9\\n", "Till": {"City": 1}}']
+ODD_JSON += [b' {"OrderId": 1, "OrderId": 2}\r', b'{"Amount": 1.005e0, "OrderId": 1.0}']
+ODD_JSON += [b'{"orderid": 3, "_seal": "x"}', b'{"Amount": 0.00499999999999999999999999999999999999999999}']
+ODD_JSON += [b'{"City": "a\\u00e9\\n", "Till": {"City": 1}}']
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -98,7 +102,8 @@ def _csv_file(pick: random.Random) -> bytes:
 
 def _json_file(pick: random.Random) -> bytes:
     ids = [1, 2, -3, "4", "+5", " 6", None, "NA", 2**63 - 1, 2**63, 1.5, True, [1], {"a": 1}]
-    values = {"OrderId": ids, "CustomerId": ids, "OrderDate": [*DATES, 20250101], "Amount": [*NUMERALS, 7, 2.345, 1e30, False]}
+    values = {"OrderId": ids, "CustomerId": ids, "OrderDate": [*DATES, 20250101]}
+    values |= {"Amount": [*NUMERALS, 7, 2.345, 1e30, False]}
     values |= {"City": [*TEXTS, 5, ["x"]], "Till": [{"lane": [1, {"OrderId": 9}]}]}
     records = ({key: pick.choice(each) for key, each in values.items() if pick.random() < 0.9} for _ in range(20))
     lines = [json.dumps(record, ensure_ascii=pick.random() < 0.5).encode() for record in records] + ODD_JSON
@@ -107,13 +112,16 @@ def _json_file(pick: random.Random) -> bytes:
 
 def _lake(pick: random.Random) -> list[tuple]:
     bodies = [(".csv", _csv_file(pick)) for _ in range(70)] + [(".csv", body) for body in DAMAGED_CSV]
-    bodies += [(".json", _json_file(pick)) for _ in range(6)] + [(".json", b""), (".CSV", b"OrderId\n1\n"), (".txt", b"\0")]
+    bodies += [(".json", _json_file(pick)) for _ in range(6)]
+    bodies += [(".json", b""), (".CSV", b"OrderId\n1\n"), (".txt", b"\0")]
     objects = []
     for number, (suffix, body) in enumerate(bodies):
         day = date(2025, 12, 21) + timedelta(days=pick.randrange(12))
-        arrived = datetime(day.year, day.month, day.day) + timedelta(hours=25, seconds=pick.choice([-4000, -1, -1, 0, 9000]))
+        delay = timedelta(hours=25, seconds=pick.choice([-4000, -1, -1, 0, 9000]))
+        arrived = datetime(day.year, day.month, day.day) + delay
         objects.append((f"raw/sales/{pick.choice(['a', 'a', 'b', 'é %'])}/{day}/_f{number}{suffix}", arrived, body))
-    strays = ["raw/sales/", "raw/sales/a/", "raw/sales", "raw/sales_old/a.csv", "RAW/sales/a.csv", "old/raw/sales/a.csv"]
+    strays = ["raw/sales/", "raw/sales/a/", "raw/sales"]
+    strays += ["raw/sales_old/a.csv", "RAW/sales/a.csv", "old/raw/sales/a.csv"]
     strays += [f"raw/sales/{rest}.csv" for rest in ("top", "/2025-12-22/x", "c/2025-02-30/x", "d/2025-12-22/y/x")]
     strays += ["raw/sales/idle/2020-01-01/x.json"]
     return objects + [(key, TIMES[0], _csv_file(pick)) for key in strays]
@@ -132,7 +140,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     orders = [-5, 2**62, *range(250), *[3] * 40]
     till_ids = [None, "", "A", "A", "A", "a", "B", "C", "D", "E"]
     shop_dates = [None, *map(date.fromisoformat, GOOD_DATES)]
-    feed = rows(400, [*orders, *[None] * 9], customer, DATES, NUMERALS, CITIES, TEXTS[:5], TEXTS[:5], [True, False, None])
+    labels, flags = TEXTS[:5], [True, False, None]
+    feed = rows(400, [*orders, *[None] * 9], customer, DATES, NUMERALS, CITIES, labels, labels, flags)
     late_starters = [(number, "Late", None, "Avon", None, time) for number, time in zip(range(40, 60), TIMES)]
     customer += range(40, 60)
     return _write(
@@ -142,10 +151,12 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             "src_customers": rows(60, customers, TEXTS, EMAILS, CITIES, TEXTS, TIMES)
             + rows(120, customers, ["Ana", " Ana"], ["no-at-sign", "NO-AT-SIGN"], ["Avon", "Avon", None], [None], TIMES)
             + late_starters,
-            "src_products": rows(40, products, TEXTS, CITIES, MONEY, TIMES) + [(20, "Late", "Avon", MONEY[0], TIMES[11])],
+            "src_products": rows(40, products, TEXTS, CITIES, MONEY, TIMES)
+            + [(20, "Late", "Avon", MONEY[0], TIMES[11])],
             "src_stores": rows(25, stores, TEXTS, CITIES, TEXTS, TIMES),
             "pos_lines": rows(
-                *(300, till_ids, DATES, till_ids, TEXTS, [*till_ids, *map(str, range(60))], TEXTS[:4], CITIES, TEXTS[:4]),
+                *(300, till_ids, DATES, till_ids, TEXTS),
+                *([*till_ids, *map(str, range(60))], TEXTS[:4], CITIES, TEXTS[:4]),
                 *(till_ids, TEXTS, CITIES, COUNTS, NUMERALS, NUMERALS, NUMERALS, TIMES),
             ),
             "sales_feed": [(3 * place - 10, pick.choice(shop_dates[1:]), *row) for place, row in enumerate(feed)][::-1],

@@ -37,6 +37,11 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         )
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as database:

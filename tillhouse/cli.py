@@ -46,7 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.query} stores no tables, so it takes no --target")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = query(build_session(options.master), options.data, **({"target": options.target} if options.target else {}))
+    folders = [options.data, options.target] if options.target else [options.data]
+    result = query(build_session(options.master), *folders)
     if options.output:
         parquet_sink(result, options.output)
     else:

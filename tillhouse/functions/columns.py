@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -49,6 +49,13 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def literal(value: Any) -> Column:
+    """Like ``lit``, but times have no zone, and dates of any year pass, such as the placeholder 0001-01-01."""
+    if isinstance(value, datetime):
+        return wall_time(value)
+    return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or mapping as one literal, instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

@@ -63,10 +63,11 @@ def parse_integer(text: str | Column, data_type: str = "bigint", padded: bool =
 def parse_decimal(text: str | Column, data_type: str = "decimal(14,2)", padded: bool = True) -> Column:
     """A decimal numeral that fits ``data_type`` once rounded half up. Separators and currency signs don't convert."""
     text = column(text)
-    # Zero with a large exponent would overflow the cast, and a vanishing number would take it minutes to scale.
-    with_exponent = F.when(text.try_cast("double") == 0, "0").otherwise(text)
-    numeral = F.when(_is_spelled(text, _FIXED_POINT, padded), text).when(is_decimal_numeral(text, padded), with_exponent)
-    return numeral.try_cast(data_type)
+    # An extreme exponent makes the decimal cast fail or take minutes, so such numbers are sized up as doubles first.
+    size = F.abs(text.try_cast("double"))
+    with_exponent = F.when(size == 0, "0").when(size < 1e39, text)
+    is_plain = _is_spelled(text, _FIXED_POINT, padded)
+    return F.when(is_plain, text).when(is_decimal_numeral(text, padded), with_exponent).try_cast(data_type)
 
 
 def parse_date(text: str | Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:

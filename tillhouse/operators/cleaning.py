@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.columns import Names, as_list, column, quoted, wall_time
+from tillhouse.functions.columns import Names, as_list, column, literal, quoted, wall_time
 from tillhouse.functions.money import AMOUNT_TYPE, TAX_PERCENT, Number, exact, tax_on
 from tillhouse.functions.parsing import ISO_DATE, SALES_DATE_FORMATS, parse_as
 
@@ -76,6 +76,15 @@ def coerce_dates(rows: DataFrame, names: Names, formats: Sequence[str] = SALES_D
     return coerce_columns(rows, dict.fromkeys(as_list(names), "date"), formats)
 
 
+def where_converted(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on freshly converted columns.
+
+    Spark pushes a filter below a conversion by repeating the conversion inside it, which nearly doubles the cost of
+    a scan. Exploding an array that only the wanted rows have keeps the filter where it is.
+    """
+    return rows.withColumn("_wanted", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_wanted")
+
+
 def fails_to_convert(name: str, data_type: str, date_formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """Whether a column holds a value that can't be read as ``data_type``. A null converts, to null."""
     return column(name).isNotNull() & parse_as(name, data_type, date_formats).isNull()
@@ -93,7 +102,7 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def fill_nulls(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
     """Replace nulls by a default per column. Unlike ``fillna``, this also takes dates, decimals and expressions."""
-    return rows.withColumns({name: F.coalesce(column(name), F.lit(value)) for name, value in defaults.items()})
+    return rows.withColumns({name: F.coalesce(column(name), literal(value)) for name, value in defaults.items()})
 
 
 def line_totals(
@@ -123,7 +132,7 @@ def filter_status(rows: DataFrame, status: str = COMPLETED, name: str = "order_s
 
 def filter_min_amount(rows: DataFrame, name: str = "amount", minimum: Number = 0) -> DataFrame:
     """The rows whose amount lies strictly above ``minimum``; missing amounts, NaN included, don't."""
-    return rows.where((column(name) > exact(minimum)) & _is_number(rows, name))
+    return where_converted(rows, (column(name) > exact(minimum)) & _is_number(rows, name))
 
 
 def _is_number(rows: DataFrame, name: str) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_labels, first_label, wall_time
 from tillhouse.functions.dates import date_key, each_day
-from tillhouse.operators.cleaning import stage_clean
+from tillhouse.operators.cleaning import stage_clean, where_converted
 from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.history import DAY, version_periods
+from tillhouse.operators.history import DAY, lookup_as_of, version_periods
 from tillhouse.operators.joins import lookup, lookup_each, narrowed
 from tillhouse.operators.numbering import assign_surrogate_keys
 
@@ -93,7 +93,7 @@ def build_date_dim(rows: DataFrame, day: str, fill_gaps: bool = False) -> DataFr
         span = rows.agg(F.min(day).alias("first"), F.max(day).alias("last"))
         days = span.select(each_day(F.col("first"), F.col("last")).alias("full_date"))
     else:
-        days = rows.select(F.col(day).alias("full_date")).distinct().dropna()
+        days = where_converted(rows, F.col(day).isNotNull()).select(F.col(day).alias("full_date")).distinct()
     return days.select(
         date_key("full_date").alias("date_key"),
         "full_date",
@@ -127,6 +127,14 @@ def flag_stale(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> D
     return lookup(changes, starts, key, "left").withColumn("is_stale", is_stale).drop("_since")
 
 
+def contradictions(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The ``changes``, cleaned, that differ from the version which the stored history has for their time."""
+    key, state = dimension.natural_key, F.struct(*dimension.attributes)
+    history = narrowed(stored, changes, key).select(key, "effective_from", state.alias("_stored"))
+    compared = lookup_as_of(dimension.moments(changes), history, key, dimension.changed_at)
+    return compared.where(~state.eqNullSafe(F.col("_stored"))).drop("effective_from", "_stored")
+
+
 def scd2(stored: DataFrame, changes: DataFrame, dimension: Dimension, every_change: bool = True) -> DataFrame:
     """The versions to merge into a dimension with full history: those now closed, and the new ones.
 
@@ -231,13 +239,15 @@ def map_unknown_member(rows: DataFrame, members: DataFrame, dimension: Dimension
     )
 
 
-def resolve_keys(rows: DataFrame, members: Mapping[Dimension, DataFrame], how: str = "inner") -> DataFrame:
+def resolve_keys(
+    rows: DataFrame, members: Mapping[Dimension, DataFrame], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add the surrogate key of each dimension, given with one row per natural key.
 
     An inner join drops the rows that match no member; a left join keeps them with a null key.
     """
     pairs = {kind.natural_key: table.select(kind.natural_key, kind.surrogate_key) for kind, table in members.items()}
-    return lookup_each(rows, pairs, how)
+    return lookup_each(rows, pairs, how, sample_from)
 
 
 def load_fact(

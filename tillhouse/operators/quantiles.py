@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import column
 from tillhouse.functions.money import Number
 from tillhouse.functions.parsing import FLOAT_TYPES
+from tillhouse.operators.cleaning import where_converted
 
 # The first histogram is logarithmic: under 15,000 bars for any decimal(14,2), and under 400,000 for any double.
 _BARS_PER_LOG_UNIT = 256
@@ -123,7 +124,7 @@ def describe_numeric(rows: DataFrame, name: str) -> DataFrame:
 def above_quantile(rows: DataFrame, name: str, level: Number = 0.95) -> DataFrame:
     """The rows whose value lies strictly above a quantile, which is added as ``threshold``."""
     [threshold] = exact_quantiles(rows, name, [level])
-    return rows.where(_finite(rows, name) > F.lit(threshold)).withColumn("threshold", _double(threshold))
+    return where_converted(rows, _finite(rows, name) > F.lit(threshold)).withColumn("threshold", _double(threshold))
 
 
 def iqr_outliers(rows: DataFrame, name: str, reach: Number = 1.5) -> DataFrame:
@@ -133,4 +134,4 @@ def iqr_outliers(rows: DataFrame, name: str, reach: Number = 1.5) -> DataFrame:
     value = _finite(rows, name)
     side = F.when(value < F.lit(lower), "low").when(value > F.lit(upper), "high")
     limits = {"lower_limit": _double(lower), "upper_limit": _double(upper)}
-    return rows.withColumns({"side": side, **limits}).dropna(subset="side")
+    return where_converted(rows, side.isNotNull()).withColumns({"side": side, **limits})

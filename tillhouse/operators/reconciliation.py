@@ -44,7 +44,7 @@ class Match:
 
 
 def count_funnel(base: DataFrame, name: str, steps: Sequence[Keep | Match], entity: str) -> DataFrame:
-    """The ``row_count`` of a base table and after each step, with the ``entity_count`` of distinct ``entity`` values."""
+    """The ``row_count`` of a base table and after each step, and the ``entity_count`` of distinct ``entity`` ids."""
     # weightN is the number of rows that a base row has become after N steps.
     weighted = base.withColumn("weight0", F.lit(1).cast("bigint"))
     for done, step in enumerate(steps):
@@ -67,7 +67,7 @@ def count_funnel(base: DataFrame, name: str, steps: Sequence[Keep | Match], enti
 def join_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row that tells how many rows an inner join on ``key`` would give, lose on each side, and multiply."""
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    per_key = sides.groupBy(key).agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
+    per_key = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     lefts, rights = F.col("lefts"), F.col("rights")
     matched = F.col(key).isNotNull() & (lefts > 0) & (rights > 0)
     return per_key.agg(

@@ -7,6 +7,7 @@ proposed when nearly all of them keep to it.
 
 import json
 import math
+import re
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -61,14 +62,14 @@ def draft_column_clauses(rows: DataFrame, tolerance: float = 0.05) -> DataFrame:
     typed = profile.withColumn("type", F.when(is_typed, best_type).otherwise("string"))
 
     kind, formats_seen = F.col("type"), F.array_intersect(F.lit(list(SALES_DATE_FORMATS)), "formats")
-    has_categories = (kind == "string") & (F.size("categories") <= _MOST_CATEGORIES)
+    has_categories = (kind == "string") & F.size("categories").between(1, _MOST_CATEGORIES)
     clauses = [
         ("type", kind, F.when(is_typed, best).otherwise(filled), filled),
         ("date_formats", F.when(kind == "date", F.to_json(formats_seen)), F.col("dates"), filled),
         ("required", F.when(filled > 0, "true"), filled, F.col("rows")),
         ("unique", F.when(kind.isin("bigint", "string") & (filled > 1), "true"), F.col("different"), filled),
         ("minimum", F.when(kind == AMOUNT_TYPE, "0"), F.col("non_negative"), F.col("numbers")),
-        ("allowed_values", F.when(has_categories & (filled > 0), F.to_json("categories")), F.col("categorised"), filled),
+        ("allowed_values", F.when(has_categories, F.to_json("categories")), F.col("categorised"), filled),
     ]
     drafted = typed.select("column_name", stack_rows(_CLAUSE, clauses)).dropna(subset="proposal")
     return drafted.where(F.col("conforming") >= F.col("checked") * (1 - tolerance))
@@ -77,7 +78,7 @@ def draft_column_clauses(rows: DataFrame, tolerance: float = 0.05) -> DataFrame:
 def draft_arrival_clauses(deliveries: DataFrame, punctuality: float = 0.8) -> DataFrame:
     """When a day's first file usually comes, and the first full hour by which ``punctuality`` of them have come.
 
-    'usual_arrival' and 'deadline' are given in minutes after the start of the business date.
+    'usual_arrival' and 'deadline' read like '01:00 on day +1', with days counted from the business date.
     """
     delay = (F.min("arrived_at") - F.col("business_date").cast("timestamp_ntz")).cast("bigint")
     delays = deliveries.groupBy("feed", "business_date").agg(F.floor(delay / 60).alias("minutes"))
@@ -87,10 +88,14 @@ def draft_arrival_clauses(deliveries: DataFrame, punctuality: float = 0.8) -> Da
         "usual_arrival": F.col("minutes") <= proposals["usual_arrival"],
         "deadline": F.col("minutes") < proposals["deadline"],
     }
-    clauses = [("*", name, str(minutes), F.count_if(in_time[name]), F.count("*")) for name, minutes in proposals.items()]
+    clauses = [("*", name, _clock(proposals[name]), F.count_if(met), F.count("*")) for name, met in in_time.items()]
     return delays.agg(stack_rows(["column_name", *_CLAUSE], clauses)).where("checked > 0")
 
 
+def _clock(minutes: int) -> str:
+    return f"{minutes // 60 % 24:02}:{minutes % 60:02} on day {minutes // (24 * 60):+}"
+
+
 def draft_contract(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The clauses on a source's columns together with those on its arrival."""
     return draft_column_clauses(rows).unionByName(draft_arrival_clauses(deliveries))
@@ -114,5 +119,6 @@ def adopt_draft(draft: DataFrame, order_by: str = "row_no") -> DataContract:
         elif clause == "date_formats":
             terms["date_formats"] = tuple(dict.fromkeys((*terms.get("date_formats", ()), *json.loads(proposal))))
         elif clause == "deadline":
-            terms["deadline"] = timedelta(minutes=int(proposal))
+            hours, minutes, days = map(int, re.findall(r"[+-]?\d+", proposal))
+            terms["deadline"] = timedelta(days=days, hours=hours, minutes=minutes)
     return DataContract(columns=types, rules=tuple(rules), order_by=order_by, **terms)

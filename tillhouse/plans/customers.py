@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dimensions import flag_stale, scd1, scd2, scd3, with_unknown_member
+from tillhouse.operators.dimensions import contradictions, flag_stale, scd1, scd2, scd3, with_unknown_member
 from tillhouse.operators.joins import without_keys
 from tillhouse.operators.matching import linked_groups
 from tillhouse.plans.star import CUSTOMER
 from tillhouse.plans.warehouse import DIM_CUSTOMER
+from tillhouse.runtime import materialized
 from tillhouse.sources.retail import SRC_CUSTOMERS
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import TableSpec, fields, required
@@ -47,14 +48,16 @@ def load_current_customers(changes: DataFrame, target: str, unknown_member: bool
 def load_customer_history(changes: DataFrame, target: str) -> DataFrame:
     """Close the current version and add one for every real change.
 
-    Rows no newer than their customer's current version are set aside, once, in the table ``STALE_CHANGES``.
+    Rows no newer than their customer's current version are never applied. Unless the stored history already agrees
+    with them, they are set aside, once, in the table ``STALE_CHANGES``.
     """
     table = UpsertTable(changes.sparkSession, target, DIM_CUSTOMER)
     stored = table.read()
-    if table.next_batch() > 1:
+    stale = flag_stale(stored, changes, CUSTOMER).where("is_stale")
+    if table.next_batch() > 1 and not stale.isEmpty():
         aside = AppendTable(changes.sparkSession, target, STALE_CHANGES)
-        stale = STALE_CHANGES.conform(flag_stale(stored, changes, CUSTOMER).where("is_stale")).distinct()
-        aside.append(without_keys(stale, aside.read(), STALE_CHANGES.columns))
+        conflicting = contradictions(stored, materialized(stale, "stale-changes"), CUSTOMER)
+        aside.append(without_keys(conflicting, aside.read(), STALE_CHANGES.columns))
     table.merge(scd2(stored, changes, CUSTOMER))
     return table.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import Names, as_list
 from tillhouse.functions.dates import is_weekend
 from tillhouse.functions.money import AMOUNT_TYPE, total_or_zero
-from tillhouse.operators.cleaning import coerce_columns, coerce_dates
+from tillhouse.operators.cleaning import coerce_columns, coerce_dates, where_converted
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ranking import sort_order, sort_rows, top_rows
 from tillhouse.sources.csv_tables import csv_sink
@@ -25,9 +25,7 @@ def _totals(sales: DataFrame, keys: list[str]) -> DataFrame:
 def _totals_per_day(sales: DataFrame, *keys: str) -> DataFrame:
     """Totals per valid ``order_date``. Rows are summed per spelling first, so that each is parsed only once."""
     spelled = coerce_dates(_totals(sales, ["order_date", *keys]), "order_date")
-    # A filter on the date would be pushed below the sum and parse every row after all.
-    valid_dates = F.explode(F.array_compact(F.array("order_date")))
-    return spelled.withColumn("order_date", valid_dates)
+    return where_converted(spelled, F.col("order_date").isNotNull())
 
 
 def sales_by(sales: DataFrame, keys: Names) -> DataFrame:
@@ -73,7 +71,8 @@ def top_customers(sales: DataFrame, n: int = 10) -> DataFrame:
 def export_sorted(sales: DataFrame, target: str, tiebreak: str = "row_no") -> DataFrame:
     """Write all rows as CSV files that, in name order, run from the largest amount to the missing ones.
 
-    Returns the export, in which each row starts with its ``sort_position``.
+    Returns the export, in which each row starts with its ``sort_position``. Spark pads file numbers to five
+    digits, so names sort as long as there are at most 100,000 shuffle partitions.
     """
     ordered = number_rows(with_amounts(sales), "sort_position", sort_order(["amount", tiebreak], [False, True]))
     return csv_sink(ordered.select("sort_position", *sales.columns), target)

@@ -22,7 +22,11 @@ from tillhouse.specs import RUN_TIME, Field, TableSpec, fields
 MONTHLY_TOTALS = TableSpec(
     "monthly_sales_summary",
     fields(
-        sales_month="date", region="string", total_orders="bigint", priced_orders="bigint", total_sales=RUNNING_TOTAL_TYPE
+        sales_month="date",
+        region="string",
+        total_orders="bigint",
+        priced_orders="bigint",
+        total_sales=RUNNING_TOTAL_TYPE,
     ),
     primary_key=MONTH_AND_REGION,
 )

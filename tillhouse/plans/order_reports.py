@@ -17,7 +17,8 @@ MONTH_AND_REGION = ("sales_month", "region")
 
 def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order row of a known customer, with that customer's name."""
-    named = lookup(orders.select("order_id", "customer_id"), customers.select("customer_id", "customer_name"), "customer_id")
+    names = customers.select("customer_id", "customer_name")
+    named = lookup(orders.select("order_id", "customer_id"), names, "customer_id")
     return named.select("order_id", "customer_name")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import AMOUNT_TYPE, TAX_PERCENT, Number
 from tillhouse.functions.parsing import null_if_word
-from tillhouse.operators.cleaning import add_tax, coerce_columns, filter_min_amount
+from tillhouse.operators.cleaning import add_tax, coerce_columns, filter_min_amount, standardize_columns
 from tillhouse.operators.data_contracts import (
     DataContract,
     Rule,
@@ -21,8 +21,8 @@ from tillhouse.plans.feed_reports import with_amounts
 from tillhouse.plans.landing import SALES_FIELDS, SALES_HEADINGS
 from tillhouse.runtime import checkpointed, in_parallel, logged
 from tillhouse.sources.csv_objects import read_csv_objects, set_aside, usable
-from tillhouse.sources.csv_tables import csv_sink
-from tillhouse.sources.folders import parquet_sink
+from tillhouse.sources.csv_tables import csv_scan, csv_sink
+from tillhouse.sources.folders import parquet_sink, require_apart
 from tillhouse.sources.objects import ObjectSource, objects_under, read_objects
 
 # What the sales system promises about its daily file. Only a refund may be negative.
@@ -53,11 +53,19 @@ def clean_sales(sales: DataFrame, minimum_amount: Number = 0, tax_percent: Numbe
 
 
 def bronze_to_silver(
-    source: DataFrame, target: str, minimum_amount: Number = 0, tax_percent: Number = TAX_PERCENT
+    spark: SparkSession,
+    source: DataFrame | str,
+    target: str,
+    minimum_amount: Number = 0,
+    tax_percent: Number = TAX_PERCENT,
 ) -> DataFrame:
-    """Write ``clean_sales`` of the source as CSV, replacing the target, and return it as read back."""
+    """Replace the target with ``clean_sales`` of a table, or of the CSV at a path. Returns the CSV as read back."""
     with logged("Bronze to silver"):
-        return csv_sink(clean_sales(require_columns(source, ["amount"]), minimum_amount, tax_percent), target)
+        if isinstance(source, str):
+            require_apart(spark, source, target)
+            source = csv_scan(spark, source, null_words=[""], multiline=True, infer_types=False)
+        bronze = require_columns(standardize_columns(source, ["amount"]), ["amount"])
+        return csv_sink(clean_sales(bronze, minimum_amount, tax_percent), target)
 
 
 def sales_etl(

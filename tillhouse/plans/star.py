@@ -15,7 +15,11 @@ from tillhouse.plans.orders import known_ids, well_formed
 from tillhouse.sources.retail import Sources
 
 CUSTOMER = Dimension(
-    "customer_id", "customer_key", ("customer_name", "email", "city", "country"), trim=("customer_name",), lower=("email",)
+    "customer_id",
+    "customer_key",
+    ("customer_name", "email", "city", "country"),
+    trim=("customer_name",),
+    lower=("email",),
 )
 PRODUCT = Dimension("product_id", "product_key", ("product_name", "category", "price"), trim=("product_name",))
 STORE = Dimension("store_id", "store_key", ("store_name", "region", "city"), trim=("store_name",))

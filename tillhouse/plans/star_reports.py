@@ -24,7 +24,9 @@ def sales_detail(star: Star, current_only: bool = True) -> DataFrame:
     """
     customers = star.customers.where("is_current") if current_only else star.customers
     described = [
-        customers.selectExpr("customer_key", "customer_id", "customer_name", "email", "city AS customer_city", "country"),
+        customers.selectExpr(
+            "customer_key", "customer_id", "customer_name", "email", "city AS customer_city", "country"
+        ),
         star.products.selectExpr("product_key", "product_id", "product_name", "category", "price AS unit_price"),
         star.stores.selectExpr("store_key", "store_id", "store_name", "region", "city AS store_city"),
     ]

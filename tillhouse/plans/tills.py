@@ -10,7 +10,7 @@ from tillhouse.functions.columns import all_of, wall_time
 from tillhouse.functions.dates import date_key, month_start, since_epoch
 from tillhouse.functions.money import PRICE_TYPE, TAX_PERCENT, Number, tax_on, total
 from tillhouse.functions.parsing import ISO_DATE, parse_as
-from tillhouse.operators.cleaning import cast_columns, coerce_columns, land_raw, line_totals
+from tillhouse.operators.cleaning import cast_columns, coerce_columns, land_raw, line_totals, where_converted
 from tillhouse.operators.data_contracts import quarantine
 from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.dimensions import Dimension, load_dimension, resolve_keys
@@ -69,6 +69,11 @@ def _loads() -> Column:
     return all_of(F.col(name).isNotNull() for name in (*LINE_IDS, *LINE_TYPES))
 
 
+def loaded_lines(lines: DataFrame, *prices: str) -> DataFrame:
+    """The ``typed_lines`` that load."""
+    return where_converted(typed_lines(lines, *prices), _loads())
+
+
 def append_new_products(lines: DataFrame, target: str, run_time: datetime) -> DataFrame:
     """Append every distinct description of a product id that isn't stored yet, and return the dimension."""
     table = dimension_table(lines.sparkSession, target, TILL_PRODUCT)
@@ -84,7 +89,8 @@ class TillStar:
         self.staging = AppendTable(spark, target, POS_LINES.extended("stg_sales_orders"))
         stamps = required(rejection_reason="string", rejected_at="timestamp_ntz")
         self.unconverted = AppendTable(spark, target, POS_LINES.extended("unconverted_lines", *stamps))
-        self.members = {kind: dimension_table(spark, target, kind) for kind in (TILL_CUSTOMER, TILL_PRODUCT, TILL_STORE)}
+        kinds = TILL_CUSTOMER, TILL_PRODUCT, TILL_STORE
+        self.members = {kind: dimension_table(spark, target, kind) for kind in kinds}
         self.dates = AppendTable(spark, target, DIM_DATE)
         self.facts = AppendTable(spark, target, TILL_SALES)
 
@@ -105,14 +111,15 @@ class TillStar:
     def sales(self) -> DataFrame:
         """The stored facts with the date, ids and category that their keys lead to."""
         described = {
-            kind.surrogate_key: table.read().select(kind.surrogate_key, kind.natural_key, *more)
-            for (kind, table), more in zip(self.members.items(), [(), ("category",), ()])
+            "store_key": self.members[TILL_STORE].read().select("store_key", "store_id"),
+            "product_key": self.members[TILL_PRODUCT].read().select("product_key", "product_id", "category"),
+            "customer_key": self.members[TILL_CUSTOMER].read().select("customer_key", "customer_id"),
         }
         # A calendar has one short row per date, however many sales there are.
         dates = F.broadcast(self.dates.read().selectExpr("date_key", "full_date AS order_date"))
         sales = lookup_each(self.facts.read().drop("load_date"), described).join(dates, "date_key")
-        measures = "quantity", "unit_price", "sales_amount"
-        return sales.select("sales_key", "order_id", "order_date", "customer_id", "product_id", "category", "store_id", *measures)
+        found = "order_date", "customer_id", "product_id", "category", "store_id"
+        return sales.select("sales_key", "order_id", *found, "quantity", "unit_price", "sales_amount")
 
     def _unstaged(self, lines: DataFrame) -> DataFrame:
         """Lines have no key and may repeat, so those of a night seen before are compared copy by copy."""
@@ -138,8 +145,9 @@ class TillStar:
             table.append(load_dimension(table.read(), earliest, kind, run_time), batch_no)
 
     def _add_facts(self, lines: DataFrame, batch_no: int, run_time: datetime) -> None:
-        loaded = typed_lines(lines.select("order_id", *LINE_IDS, *LINE_TYPES)).where(_loads())
-        keyed = resolve_keys(loaded, {kind: table.read() for kind, table in self.members.items()}).drop(*LINE_IDS)
+        loaded = loaded_lines(lines.select("order_id", *LINE_IDS, *LINE_TYPES))
+        members = {kind: table.read() for kind, table in self.members.items()}
+        keyed = resolve_keys(loaded, members, sample_from=lines).drop(*LINE_IDS)
         facts = assign_surrogate_keys(keyed, "sales_key", after=self.facts.read())
         stamps = {"date_key": date_key("order_date"), "load_date": wall_time(run_time)}
         self.facts.append(facts.withColumns(stamps), batch_no)
@@ -199,7 +207,7 @@ def monthly_measures(lines: DataFrame, tax_percent: Number = TAX_PERCENT) -> Dat
     for name, (value, data_type) in measures.items():
         figures.append(F.sum(value).cast(data_type).alias(f"total_{name}"))
         figures.append(F.try_divide(F.sum(value).cast("double"), F.count(value)).alias(f"avg_{name}"))
-    loaded = typed_lines(lines, "discount").where(_loads())
+    loaded = loaded_lines(lines, "discount")
     return loaded.groupBy(month_start("order_date").alias("sales_month")).agg(*figures)
 
 
@@ -207,7 +215,7 @@ def profit_by_region(lines: DataFrame, cost: str = "unit_cost") -> DataFrame:
     """Sales, cost and profit per region, over the loaded lines whose ``cost`` per unit can be read."""
     is_costed = F.col(cost).isNotNull()
     sales, costs = F.when(is_costed, F.col("sales_amount")), F.col("quantity") * F.col(cost)
-    per_region = typed_lines(lines, cost).where(_loads()).groupBy("region")
+    per_region = loaded_lines(lines, cost).groupBy("region")
     return per_region.agg(
         F.count_if(is_costed).alias("costed_lines"),
         F.count_if(~is_costed).alias("uncosted_lines"),

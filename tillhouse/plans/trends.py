@@ -46,9 +46,11 @@ def sales_trend_anomalies(
 
     typed = coerce_columns(sales.dropna(subset=key), {"amount": AMOUNT_TYPE, "order_date": "date"})
     counted = F.when((F.col("amount") > 0) & day.between(first_day, last_day), F.col("amount"))
-    per_day = typed.withColumnRenamed("order_date", "sales_date").groupBy(key, day).agg(total(counted).alias("total_sales"))
+    per_day = typed.withColumnRenamed("order_date", "sales_date").groupBy(key, day)
+    per_day = per_day.agg(total(counted).alias("total_sales"))
 
-    flagged = ", ".join(f"sum(if({term} IN (weekday_term, month_term), double(total_sales), 0))" for term in range(1, 20))
+    flag_sum = "sum(if({} IN (weekday_term, month_term), double(total_sales), 0))"
+    flagged = ", ".join(flag_sum.format(term) for term in range(1, 20))
     per_key = per_day.dropna(subset="total_sales").withColumns(terms).groupBy(key)
     per_key = per_key.agg(
         F.array_prepend(F.expr(f"array({flagged})"), F.sum(sold * trend)).alias("sums"),

@@ -11,7 +11,7 @@ from tillhouse.queries.settings import FIRST_DELIVERY_DAY, LAST_DAY, RUN_TIME
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.csv_objects import infer_file_schemas
 from tillhouse.sources.objects import SALES_PREFIX, deliveries, objects_under, prefix_ingest, prefix_manifest, raw_store
-from tillhouse.sources.retail import LAKE_OBJECTS, SALES_FEED, WAREHOUSE_SOURCES, read_table
+from tillhouse.sources.retail import LAKE_OBJECTS, SALES_FEED, WAREHOUSE_SOURCES, read_table, read_tables
 
 
 def _sales_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def json_files_landing(spark: SparkSession, data_dir: str, target: str | None =
     target = target or new_workspace(spark, "json-landing")
     staged, corrupt = landing.land_json_files(spark, _sales_objects(spark, data_dir), target, RUN_TIME)
     lines = staged.unionByName(corrupt, allowMissingColumns=True)
-    return lines.select("object_key", "line_no", F.col("raw_text").isNotNull().alias("is_corrupt"), *landing.SALES_FIELDS)
+    is_corrupt = F.col("raw_text").isNotNull().alias("is_corrupt")
+    return lines.select("object_key", "line_no", is_corrupt, *landing.SALES_FIELDS)
 
 
 def sales_file_etl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str, target: str | None =
 
 def layer_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the source layer as CSV snapshots, and describe what reads back to show that nothing was lost."""
-    layer = {spec.name: read_table(spark, data_dir, spec) for spec in WAREHOUSE_SOURCES}
+    layer = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
     return landing.export_layer(spark, layer, target or new_workspace(spark, "export"))
 
 

@@ -21,6 +21,7 @@ from tillhouse.sources.retail import (
     WAREHOUSE_SOURCES,
     read_stored,
     read_table,
+    read_tables,
 )
 
 _INSPECTED = ("row_no", "order_id", "customer_id", "order_date", "amount", "city")
@@ -58,7 +59,8 @@ def column_profile_report(spark: SparkSession, data_dir: str, target: str | None
 
 def source_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and duplicates of each warehouse source, with the nulls and data volume of its columns."""
-    return labelled({spec.name: profiling.quality_summary(read_table(spark, data_dir, spec)) for spec in WAREHOUSE_SOURCES})
+    tables = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
+    return labelled({name: profiling.quality_summary(rows) for name, rows in tables.items()})
 
 
 def till_column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +72,9 @@ def till_column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest order date of each source, and how many days it is behind."""
-    dated = (SRC_ORDERS, POS_LINES, SALES_FEED, SHOP_ORDERS)
+    dated = read_tables(spark, data_dir, [SRC_ORDERS, POS_LINES, SALES_FEED, SHOP_ORDERS])
     today = RUN_TIME.date()
-    return labelled({spec.name: profiling.date_range(read_table(spark, data_dir, spec), "order_date", today) for spec in dated})
+    return labelled({name: profiling.date_range(rows, "order_date", today) for name, rows in dated.items()})
 
 
 def first_and_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +122,8 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values in every column of the large sources."""
-    large = (SRC_ORDERS, SALES_FEED, POS_LINES)
-    return labelled({spec.name: sketches.approx_distinct(read_table(spark, data_dir, spec)) for spec in large})
+    large = read_tables(spark, data_dir, [SRC_ORDERS, SALES_FEED, POS_LINES])
+    return labelled({name: sketches.approx_distinct(rows) for name, rows in large.items()})
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tillhouse.sources.retail import (
     Sources,
     read_stored,
     read_table,
+    read_tables,
 )
 
 
@@ -34,13 +35,14 @@ def standardize_sales_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales row with a typed date and amount, and with defaults for missing descriptions."""
     feed = read_table(spark, data_dir, SALES_FEED).drop("file_date")
     typed = cleaning.coerce_numeric(cleaning.coerce_dates(feed, "order_date"), "amount")
-    return cleaning.fill_nulls(typed, {**dict.fromkeys(["city", "payment_mode", "channel"], "Unknown"), "is_refund": False})
+    defaults = {"city": "Unknown", "payment_mode": "Unknown", "channel": "Unknown", "is_refund": False}
+    return cleaning.fill_nulls(typed, defaults)
 
 
 def bronze_to_silver_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the distinct sales rows with a positive amount as CSV, with tax added."""
     bronze = read_table(spark, data_dir, SALES_FEED).select(*FEED_DATA_COLUMNS)
-    return bronze_to_silver(bronze, target or new_workspace(spark, "silver"))
+    return bronze_to_silver(spark, bronze, target or new_workspace(spark, "silver"))
 
 
 def gold_sales_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -94,23 +96,21 @@ def pos_strict_cast_gate(spark: SparkSession, data_dir: str, target: str | None
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that break each not-null, length and value constraint."""
-    return labelled(
-        {spec.name: constraints.check_constraints(read_table(spark, data_dir, spec), spec) for spec in WAREHOUSE_SOURCES}
-    )
+    tables = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
+    return labelled({spec.name: constraints.check_constraints(tables[spec.name], spec) for spec in WAREHOUSE_SOURCES})
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that repeat where they should be unique, telling copies from conflicts."""
     keyed = (*WAREHOUSE_SOURCES, SHOP_ORDERS)
-    return labelled(
-        {spec.name: constraints.repeated_keys(read_table(spark, data_dir, spec), *spec.primary_key) for spec in keyed}
-    )
+    tables = read_tables(spark, data_dir, keyed)
+    return labelled({spec.name: constraints.repeated_keys(tables[spec.name], *spec.primary_key) for spec in keyed})
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that orders and order lines use but that their parent tables lack."""
     specs = (*WAREHOUSE_SOURCES, *SHOP_TABLES)
-    return constraints.foreign_key_orphans(specs, {spec.name: read_table(spark, data_dir, spec) for spec in specs})
+    return constraints.foreign_key_orphans(specs, read_tables(spark, data_dir, specs))
 
 
 def orders_of_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:

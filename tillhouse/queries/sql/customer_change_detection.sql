@@ -6,7 +6,8 @@ WITH sides AS (
 compared AS (
     SELECT customer_id,
            concat_ws(',', if(s.customer_name IS DISTINCT FROM w.customer_name, 'customer_name', NULL),
-                     if(s.email IS DISTINCT FROM w.email, 'email', NULL), if(s.city IS DISTINCT FROM w.city, 'city', NULL),
+                     if(s.email IS DISTINCT FROM w.email, 'email', NULL),
+                     if(s.city IS DISTINCT FROM w.city, 'city', NULL),
                      if(s.country IS DISTINCT FROM w.country, 'country', NULL)) AS differing,
            CASE WHEN w.updated_at IS NULL THEN 'new' WHEN s.updated_at IS NULL THEN 'absent'
                 WHEN differing = '' THEN 'unchanged' ELSE 'changed' END AS change_type

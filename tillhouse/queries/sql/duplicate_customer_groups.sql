@@ -6,7 +6,8 @@ WITH RECURSIVE holders AS (
 links(here, there) AS (FROM holders UNION SELECT first_holder, customer_id FROM holders),
 -- Only an id without a smaller neighbour can be the smallest of its group.
 reached(customer_id, origin) AS (
-    SELECT customer_id, customer_id FROM src_customers WHERE customer_id NOT IN (SELECT here FROM links WHERE there < here)
+    SELECT customer_id, customer_id
+    FROM src_customers WHERE customer_id NOT IN (SELECT here FROM links WHERE there < here)
     UNION
     SELECT there, origin FROM reached JOIN links ON customer_id = here WHERE origin < there
 )

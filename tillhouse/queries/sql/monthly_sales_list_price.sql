@@ -1,5 +1,7 @@
 WITH $members
-SELECT date_trunc('month', order_date)::DATE AS sales_month, region, sum(quantity::DECIMAL(19, 0) * price) AS total_sales
-FROM shop_orders JOIN shop_customers USING (customer_id) JOIN order_items USING (order_id) JOIN products USING (product_id)
+SELECT date_trunc('month', order_date)::DATE AS sales_month, region,
+       sum(quantity::DECIMAL(19, 0) * price) AS total_sales
+FROM shop_orders JOIN shop_customers USING (customer_id) JOIN order_items USING (order_id)
+JOIN products USING (product_id)
 WHERE order_status = 'Completed'
 GROUP BY ALL

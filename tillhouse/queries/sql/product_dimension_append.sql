@@ -4,7 +4,9 @@ WITH sent AS (
     FROM pos_lines
 )
 SELECT row_number() OVER (
-           ORDER BY created_date, product_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST, brand NULLS FIRST
+           ORDER BY created_date, product_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST,
+                    brand NULLS FIRST
        ) AS product_key, *
 FROM sent
-WHERE NOT EXISTS (FROM sent AS stored WHERE stored.product_id = sent.product_id AND stored.created_date < sent.created_date)
+WHERE NOT EXISTS (FROM sent AS stored
+    WHERE stored.product_id = sent.product_id AND stored.created_date < sent.created_date)

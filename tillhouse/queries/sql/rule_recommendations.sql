@@ -7,6 +7,7 @@ findings(finding, affected_rows, recommended_rule, priority) AS (
     UNION ALL SELECT 'city_skew', count(city), 'review_partitioning', 'Medium' FROM feed
               GROUP BY city HAVING count(city) >= 0.8 * (SELECT count(*) FROM feed)
 )
-SELECT finding, affected_rows, 100.0 * affected_rows / (SELECT count(*) FROM feed) AS percent, recommended_rule, priority
+SELECT finding, affected_rows, 100.0 * affected_rows / (SELECT count(*) FROM feed) AS percent, recommended_rule,
+       priority
 FROM findings
 WHERE affected_rows > 0

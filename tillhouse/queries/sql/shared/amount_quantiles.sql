@@ -6,7 +6,8 @@ sorted_amounts AS (
     WHERE number IS NOT NULL
 ),
 amount_quantiles AS (
-    SELECT percentile, number + (next_number - number) * (((n - 1) * percentile % 100)::DECIMAL(20, 0) * 0.01) AS quantile
+    SELECT percentile, number + (next_number - number) * (((n - 1) * percentile % 100)::DECIMAL(20,
+           0) * 0.01) AS quantile
     FROM sorted_amounts
     JOIN (VALUES (25), (50), (75), (95)) AS levels(percentile) ON place = (n - 1) * percentile // 100
 )

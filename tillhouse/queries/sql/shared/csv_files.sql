@@ -15,7 +15,8 @@ csv_lines AS MATERIALIZED (
                AS cells
     FROM (SELECT *, regexp_replace(token, '(,|\r?\n)\z', '') AS field,
                  count(*) FILTER (ends_with(token, chr(10))) OVER (
-                     PARTITION BY object_key ORDER BY token_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line_no
+                     PARTITION BY object_key ORDER BY token_no
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line_no
           FROM csv_tokens)
     GROUP BY object_key, line_no
     HAVING count(*) > 1 OR max(field) <> ''

@@ -2,7 +2,8 @@ WITH current_shop_orders AS (
     SELECT * FROM shop_orders
     QUALIFY row_number() OVER (
         PARTITION BY order_id
-        ORDER BY updated_at DESC, customer_id DESC NULLS LAST, order_date DESC NULLS LAST, order_status DESC NULLS LAST) = 1
+        ORDER BY updated_at DESC, customer_id DESC NULLS LAST, order_date DESC NULLS LAST,
+                 order_status DESC NULLS LAST) = 1
 )
 SELECT date_trunc('month', order_date)::DATE AS sales_month, region, count(DISTINCT order_id) AS total_orders,
        sum(quantity::DECIMAL(19, 0) * unit_price) AS total_sales

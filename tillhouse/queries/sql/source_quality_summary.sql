@@ -6,7 +6,8 @@ different(table_name, different_rows) AS (
     UNION ALL SELECT 'src_stores', count(*) FROM (SELECT DISTINCT * FROM src_stores)
 )
 SELECT table_name, column_name, data_type, count(cells.column_name) AS total_rows,
-       (count(*) OVER (PARTITION BY table_name))::INTEGER AS total_columns, total_rows - different_rows AS duplicate_rows,
+       (count(*) OVER (PARTITION BY table_name))::INTEGER AS total_columns,
+       total_rows - different_rows AS duplicate_rows,
        total_rows - count(cell) AS null_count,
        (CASE data_type WHEN 'string' THEN coalesce(sum(strlen(cell)), 0) WHEN 'int' THEN 4 * count(cell)
              ELSE 8 * count(cell) END)::BIGINT AS size_bytes

@@ -6,7 +6,8 @@ described AS (
     FROM information_schema.columns
     WHERE table_name = 'pos_lines'
 )
-SELECT column_name, column_no, if(is_text, 'string', 'timestamp_ntz') AS data_type, count(cells.column_name) AS total_rows,
+SELECT column_name, column_no, if(is_text, 'string', 'timestamp_ntz') AS data_type,
+       count(cells.column_name) AS total_rows,
        (count(*) OVER ())::INTEGER AS total_columns, total_rows - count(cell) AS null_count,
        if(is_text, coalesce(sum(strlen(cell)), 0), 8 * count(cell))::BIGINT AS size_bytes
 FROM described LEFT JOIN cells USING (column_name)

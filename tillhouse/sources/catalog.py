@@ -1,5 +1,9 @@
-"""Named tables in Spark's catalog, for dashboards and SQL users."""
+"""Named tables in Spark's catalog, for dashboards and SQL users.
 
+Tables are given their locations outright, so a session whose catalog starts empty takes up the files of an earlier one.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, sql_string, wall_time
 from tillhouse.operators.validation import require_columns
+from tillhouse.sources.folders import qualified_uri, replacing_writer
 from tillhouse.specs import RUN_TIME, Field, TableSpec
 
 
@@ -18,12 +23,14 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 def table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
     """All rows of a named table."""
-    return spark.table(f"{quoted(database)}.{quoted(name)}")
+    return spark.table(_identifier(database, name))
 
 
-def create_table_as(rows: DataFrame, database: str, name: str) -> DataFrame:
+def create_table_as(rows: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the result of a query as a named table, replacing an earlier one, and return the table."""
-    rows.write.saveAsTable(f"{quoted(database)}.{quoted(name)}", format="parquet", mode="overwrite")
+    path = _location(rows.sparkSession, database, name)
+    writer = replacing_writer(rows, path).option("path", path)
+    writer.saveAsTable(_identifier(database, name), format="parquet", partitionBy=list(partition_by) or None)
     return table_scan(rows.sparkSession, database, name)
 
 
@@ -36,13 +43,27 @@ def table_append(
     """
     require_columns(rows, [field.name for field in spec.fields if field.required and field.default is None])
     omitted = {field.name: _default(field, run_time) for field in spec.fields if field.name not in rows.columns}
-    spec.conform(rows.withColumns(omitted)).write.saveAsTable(
-        f"{quoted(database)}.{quoted(spec.name)}",
-        format="parquet",
-        mode="overwrite" if recreate else "append",
-        partitionBy=list(spec.partition_by) or None,
-    )
-    return table_scan(rows.sparkSession, database, spec.name)
+    typed = spec.conform(rows.withColumns(omitted))
+    if recreate:
+        return create_table_as(typed, database, spec.name, spec.partition_by)
+
+    spark, table = rows.sparkSession, _identifier(database, spec.name)
+    if not spark.catalog.tableExists(table):
+        partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
+        location = _location(spark, database, spec.name)
+        spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet {partitions} LOCATION {sql_string(location)}")
+        if spec.partition_by and qualified_uri(spark, location):
+            spark.catalog.recoverPartitions(table)
+    typed.select(*map(quoted, spark.table(table).columns)).write.insertInto(table)
+    return spark.table(table)
+
+
+def _identifier(database: str, name: str) -> str:
+    return f"{quoted(database)}.{quoted(name)}"
+
+
+def _location(spark: SparkSession, database: str, name: str) -> str:
+    return f"{spark.catalog.getDatabase(quoted(database)).locationUri}/{name}"
 
 
 def _default(field: Field, run_time: datetime) -> Column:

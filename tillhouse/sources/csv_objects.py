@@ -36,7 +36,7 @@ def _fields(record: Column) -> Column:
 
 
 def csv_files(objects: DataFrame) -> DataFrame:
-    """One row per object: its ``header``, the ``lines`` that are not empty, and the ``problem`` that makes it unreadable."""
+    """One row per object: its ``header``, its non-empty ``lines``, and any ``problem`` that makes it unreadable."""
     as_text = F.col("body").cast("string")
     # UTF-16 without a byte-order mark is valid UTF-8, but gives itself away by its zero bytes.
     is_text = F.is_valid_utf8(as_text) & ~as_text.contains("\0")
@@ -178,4 +178,5 @@ def file_schema_drift(objects: DataFrame, expected: Mapping[str, str]) -> DataFr
     )
     issues = F.when(F.col("is_readable"), drift).otherwise(findings("unreadable", F.lit(["*"])))
     count = F.when(F.col("issue") == "wrong_type", F.col("bad_values")[F.col("column_name")])
-    return per_file.select("*", F.inline(issues)).select("object_key", "issue", "column_name", count.alias("bad_values"))
+    listed = per_file.select("*", F.inline(issues))
+    return listed.select("object_key", "issue", "column_name", count.alias("bad_values"))

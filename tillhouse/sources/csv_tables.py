@@ -27,12 +27,13 @@ def csv_scan(
     null_words: Sequence[str] = NULL_WORDS,
     position: str | None = None,
     multiline: bool = False,
+    infer_types: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header, turning ``null_words`` into nulls.
 
-    Without a ``schema``, one extra scan finds the columns that hold only integers or only numbers. ``position`` names
-    a column to add that sorts the rows in file order. ``multiline`` allows line breaks within quotes, at the price
-    that a file can't be split between tasks.
+    Without a ``schema`` all columns are text, except that ``infer_types`` spends one more scan on finding those that
+    hold only integers or only numbers. ``position`` names a column to add that sorts the rows in file order.
+    ``multiline`` allows line breaks within quotes, at the price that a file can't be split between tasks.
     """
     rows = spark.read.csv(path, schema=schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
     text_columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
@@ -40,7 +41,7 @@ def csv_scan(
         place = F.monotonically_increasing_id().alias("place")
         rows = rows.withColumn(position, F.struct("_metadata.file_path", "_metadata.file_block_start", place))
     rows = rows.withColumns({name: null_if_word(name, null_words) for name in text_columns})
-    return _with_inferred_types(rows, text_columns) if schema is None and text_columns else rows
+    return _with_inferred_types(rows, text_columns) if infer_types and schema is None else rows
 
 
 def _with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def _with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def csv_sink(rows: DataFrame, path: str, keep_empty_text: bool = True) -> DataFrame:
-    """Write ``rows`` as a folder of UTF-8 CSV files with headers, replacing an earlier export, and return it as read back.
+    """Replace the export at ``path`` with ``rows``, as UTF-8 CSV files with headers, and return it as read back.
 
     Nulls are empty fields. Empty text is written as a pair of quotes, or like a null without ``keep_empty_text``.
     Times are written to the second. Files are named in the order of the partitions.

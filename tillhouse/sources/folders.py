@@ -30,6 +30,13 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, f"{escape_glob(folder)}/{pattern}")]
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Raise ``ValueError`` if replacing ``target`` would take ``source`` with it."""
+    inner, outer = qualified_uri(spark, source), qualified_uri(spark, target)
+    if inner and outer and f"{inner}/".startswith(f"{outer}/"):
+        raise ValueError(f"The source {source} lies in the target {target}")
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the output at ``path``.
 
@@ -37,9 +44,10 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     doesn't cost anyone their files.
     """
     spark, folder = rows.sparkSession, escape_glob(path)
+    is_file = any(status.isFile() for status in _glob(spark, folder))
     entries = len(_glob(spark, f"{folder}/*"))
-    if entries and entries > len(_glob(spark, f"{folder}/{_SPARK_OUTPUT}")):
-        raise FileExistsError(f"{path} holds files that are not an earlier output and won't be replaced")
+    if is_file or (entries and entries > len(_glob(spark, f"{folder}/{_SPARK_OUTPUT}"))):
+        raise FileExistsError(f"{path} is not just an earlier output, so it won't be replaced")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -1,6 +1,7 @@
 """Reading JSON files with one object per line."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillhouse.functions.parsing import parse_as
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Maps every byte to one character and back, so that lines can be split before their encoding is checked.
 _BYTES = "ISO-8859-1"
 
@@ -32,13 +34,14 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
     lines = lines.withColumn("line", F.encode("piece", _BYTES).cast("string"))
 
     line = F.col("line")
-    # A string field takes a number as it was written; a variant field tells text from other values.
+    # A string field takes a number whether or not it is quoted; a variant field tells text from other values.
     members = [f"{quoted(field)} {'variant' if kind == 'string' else 'string'}" for field, kind in wanted.values()]
     schema = f"array<struct<{', '.join(members)}, {_SEAL} bigint>>"
-    # from_json ignores whatever follows the first value. So the line is parsed within an array that ends in the line's
+    # from_json ignores whatever follows the first value. So the line is parsed within an array that ends in its
     # own hash, which is found in second place only if the line was exactly one value.
     seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    exact = _quote_numbers(line, [field for field, kind in wanted.values() if kind.startswith("decimal")])
+    sealed = F.concat(F.lit("["), exact, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
     is_candidate = F.is_valid_utf8(line) & F.ltrim(line, F.lit(" \t\r")).startswith("{")
     parsed = lines.withColumn("values", F.when(is_candidate, F.from_json(sealed, schema, _STRICT)))
 
@@ -53,6 +56,13 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
     )
 
 
+def _quote_numbers(line: Column, names: Sequence[str]) -> Column:
+    """Put the bare numbers of these fields in quotes, or ``from_json`` would pass them through a double."""
+    for name in names:
+        line = F.regexp_replace(line, rf'("{re.escape(name)}"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return line
+
+
 def _typed(value: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -37,7 +37,7 @@ def read_objects(spark: SparkSession, source: ObjectSource) -> DataFrame:
     if root is None:
         return LAKE_OBJECTS.empty(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(source))
-    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    path = F.col("path")
     within = F.when(path == root, F.substring_index(path, "/", -1)).otherwise(F.substr(path, F.lit(len(root) + 2)))
     return files.select(
         within.alias("object_key"),

@@ -3,6 +3,7 @@
 The constraints say what the tables should hold. Raw rows break them; the quality jobs count how often.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +123,11 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
 
 
+def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+    """Several tables by name."""
+    return {spec.name: read_table(spark, data_dir, spec) for spec in specs}
+
+
 @dataclass(frozen=True)
 class Sources:
     """The four change extracts that feed the warehouse."""

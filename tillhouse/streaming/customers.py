@@ -50,6 +50,7 @@ class CustomerHistory:
 
         key = list(CUSTOMER_HISTORY.primary_key)
         content = F.struct(*(name for name in CUSTOMER_HISTORY.columns if name not in key))
-        now, before = CUSTOMER.versions(log).select(*key, content.alias("now")), stored.select(*key, content.alias("before"))
+        now = CUSTOMER.versions(log).select(*key, content.alias("now"))
+        before = stored.select(*key, content.alias("before"))
         differing = now.join(before, key, "full_outer").where("NOT (now <=> before)").select(*key, "now", "now.*")
         self.versions.merge(differing, batch_no, delete_when=F.col("now").isNull())

@@ -49,7 +49,8 @@ class OrderValidation:
     def read(self) -> DataFrame:
         """Every row so far with its raw values, its ``destination`` and, if rejected, the reason."""
         accepted = SRC_ORDERS.conform(self.tables.accepted.read())
-        return with_destination(accepted, SRC_ORDERS.conform(self.tables.rejected.read(), "rejection_reason"), "rejected")
+        rejected = SRC_ORDERS.conform(self.tables.rejected.read(), "rejection_reason")
+        return with_destination(accepted, rejected, "rejected")
 
 
 class StoreDailySales:
