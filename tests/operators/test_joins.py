@@ -46,10 +46,23 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(sales, customers, c
     assert "Broadcast" not in physical_plan(lookup(sales, customers, "customer"))
 
 
-def test_a_small_batch_filters_a_large_table_and_a_large_one_leaves_it_whole(spark, sales, customers, configure):
+def test_a_small_batch_of_a_large_source_narrows_a_table_to_its_keys(sales, customers, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": 1000})
-    assert_rows(narrowed(customers, table(spark, "customer bigint", [(3,), (3,)]), "customer"), [(3, "c3")])
-    assert narrowed(customers, sales, "customer") is customers
+    assert_rows(narrowed(customers, sales.where("id < 4"), "customer"), [(1, "c1"), (7, "c7")])
+    assert narrowed(customers, sales.where("customer IS NULL"), "customer").isEmpty()
+
+
+def test_a_large_batch_narrows_a_table_to_blocks_of_integer_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 16_000})
+    stored = spark.range(-50_000, 50_000)
+    batch = stored.where("id >= 48000 OR id IN (-49999, -7)")
+    kept = narrowed(stored, batch, "id")
+    assert batch.exceptAll(kept).isEmpty() and kept.count() < 2500
+
+
+def test_a_large_batch_of_text_keys_leaves_a_table_whole(customers, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1000})
+    assert narrowed(customers, customers, "name") is customers
 
 
 def test_without_keys_treats_nulls_as_equal(spark):

@@ -14,7 +14,7 @@ from tillhouse.sources.retail import LAKE_OBJECTS, SALES_FEED, SRC_CUSTOMERS, SR
 from tillhouse.streaming.batches import arriving_rows
 from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.orders import OrderValidation, StoreDailySales
-from tillhouse.streaming.sales import CuratedZone, QualityMonitor
+from tillhouse.streaming.sales import CuratedZone, QualityMonitor, incremental_ingest
 
 # Each job with its input, and the table that it writes last in a micro-batch.
 JOBS = {
@@ -76,3 +76,12 @@ def test_the_quarantine_of_a_running_stream_says_what_was_wrong(spark, tmp_path,
             (None, "Not UTF-8 text", None),
         ],
     )
+
+
+def test_files_dropped_in_a_folder_are_each_taken_in_once(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    for number, key in enumerate(["north/a.csv", "south/day 2/b.csv"]):
+        (landing / key).parent.mkdir(parents=True)
+        (landing / key).write_text(f"OrderId,OrderDate,Amount\n{number},2025-01-01,5\n")
+        curated = incremental_ingest(spark, str(landing), target)
+    assert_rows(curated.select("object_key", "order_id"), [("north/a.csv", 0), ("south/day 2/b.csv", 1)])

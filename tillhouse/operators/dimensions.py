@@ -119,12 +119,24 @@ def scd1(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFra
     return assign_surrogate_keys(changed, surrogate, key, after=stored)
 
 
-def flag_stale(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """``changes`` with ``is_stale``: whether a row is no newer than its member's current version."""
-    key = dimension.natural_key
-    starts = narrowed(stored.where("is_current"), changes, key).select(key, F.col("effective_from").alias("_since"))
-    is_stale = (F.col(dimension.changed_at) <= F.col("_since")).eqNullSafe(True)
-    return lookup(changes, starts, key, "left").withColumn("is_stale", is_stale).drop("_since")
+def _current_versions(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The current versions that ``changes`` may touch, as rows of the extract with their surrogate keys."""
+    current = narrowed(stored.where("is_current"), changes, dimension.natural_key)
+    start = F.col("effective_from").alias(dimension.changed_at)
+    return current.select(dimension.surrogate_key, dimension.natural_key, *dimension.attributes, start)
+
+
+def _split_by_age(changes: DataFrame, known: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+    """The ``changes`` that are newer than their member's row in ``known``, if it has one, and the others."""
+    key, at = dimension.natural_key, F.col(dimension.changed_at)
+    compared = lookup(changes, known.select(key, at.alias("_known_at")), key, "left")
+    is_old = (at <= F.col("_known_at")).eqNullSafe(True)
+    return compared.where(~is_old).drop("_known_at"), compared.where(is_old).drop("_known_at")
+
+
+def stale_changes(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The ``changes`` that are no newer than their member's current version."""
+    return _split_by_age(changes, _current_versions(stored, changes, dimension), dimension)[1]
 
 
 def contradictions(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -138,15 +150,14 @@ def contradictions(stored: DataFrame, changes: DataFrame, dimension: Dimension)
 def scd2(stored: DataFrame, changes: DataFrame, dimension: Dimension, every_change: bool = True) -> DataFrame:
     """The versions to merge into a dimension with full history: those now closed, and the new ones.
 
-    Closed versions keep their keys. Rows that change nothing add nothing, and stale rows (see ``flag_stale``) are
+    Closed versions keep their keys. Rows that change nothing add nothing, and ``stale_changes`` are
     left out, because facts already point at the stored periods. Without ``every_change``, only each member's
     latest row in the batch is considered.
     """
     key, at, surrogate = dimension.natural_key, dimension.changed_at, dimension.surrogate_key
-    fresh = flag_stale(stored, changes, dimension).where(~F.col("is_stale"))
+    current = _current_versions(stored, changes, dimension)
+    fresh, _ = _split_by_age(changes, current, dimension)
     fresh = dimension.moments(fresh) if every_change else dimension.latest(fresh)
-    current = narrowed(stored.where("is_current"), changes, key)
-    current = current.select(surrogate, key, *dimension.attributes, F.col("effective_from").alias(at))
     timeline = current.unionByName(fresh, allowMissingColumns=True)
     versions = version_periods(timeline, key, dimension.attributes, at, DAY if every_change else None)
     new_or_closed = versions.where(F.col(surrogate).isNull() | ~F.col("is_current"))
@@ -162,9 +173,8 @@ def scd3(stored: DataFrame, changes: DataFrame, dimension: Dimension, tracked: s
     key, at = dimension.natural_key, dimension.changed_at
     current, previous = f"current_{tracked}", f"previous_{tracked}"
     known = narrowed(stored, changes, key)
-    seen = lookup(changes, known.select(key, F.col(at).alias("_seen_at")), key, "left")
-    fresh = dimension.moments(seen.where(F.col("_seen_at").isNull() | (F.col(at) > F.col("_seen_at"))))
-    fresh = fresh.select(key, tracked, at)
+    fresh, _ = _split_by_age(changes, known, dimension)
+    fresh = dimension.moments(fresh).select(key, tracked, at)
     versions = version_periods(fresh.union(known.select(key, current, at)), key, [tracked], at)
 
     # Every closed version is a move away from its value, and the stored move counts if there is no newer one.

@@ -12,12 +12,14 @@ from tillhouse.functions.columns import Names, all_of, as_list, column, quoted
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
+# What a broadcast row takes besides its text.
+_BYTES_PER_ENTRY = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Starts no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(limit, 0)
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= max(_broadcast_limit(rows), 0)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -63,13 +65,27 @@ def lookup_each(
 def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the ``stored`` rows whose ``key`` occurs in ``batch``, ahead of a join between the two.
 
-    When a small batch meets a large table, its keys are broadcast and the table is filtered as it is scanned, so
-    the join doesn't shuffle the table. Otherwise the table is returned whole.
+    A large table is filtered as it is scanned, so that the join shuffles little more than the batch. The batch's keys
+    are measured, and broadcast if they fit the limit. Integer keys that don't are coarsened into as many blocks of
+    neighbouring values as do fit, which still leaves out most of a table whose ids rise over time. Otherwise the table
+    is returned whole.
     """
-    if fits_broadcast(stored):
+    limit = _broadcast_limit(stored)
+    if limit <= 0 or fits_broadcast(stored):
         return stored
-    keys = batch.select(column(key)).distinct()
-    return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
+    value = column(key)
+    entry_size = F.octet_length(value.cast("string")) + _BYTES_PER_ENTRY
+    size, low, high = batch.agg(F.sum(entry_size), F.min(value), F.max(value)).first()
+    if size is None:
+        return stored.limit(0)
+    if isinstance(low, int):
+        stored = stored.where(value.between(low, high))
+        if size > limit:
+            value = F.shiftright(value.cast("bigint"), min(((high - low) * _BYTES_PER_ENTRY // limit).bit_length(), 63))
+    elif size > limit:
+        return stored
+    wanted = F.broadcast(batch.select(value.alias("_wanted")).distinct())
+    return stored.join(wanted, value == F.col("_wanted"), "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Names, how: str) -> DataFrame:
@@ -84,5 +100,9 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Names) -> DataFrame:
     return join_null_safe(rows, others.select(*map(quoted, as_list(keys))), keys, "left_anti")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

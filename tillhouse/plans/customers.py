@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dimensions import contradictions, flag_stale, scd1, scd2, scd3, with_unknown_member
+from tillhouse.operators.dimensions import contradictions, scd1, scd2, scd3, stale_changes, with_unknown_member
 from tillhouse.operators.joins import without_keys
 from tillhouse.operators.matching import linked_groups
 from tillhouse.plans.star import CUSTOMER
@@ -53,7 +53,7 @@ def load_customer_history(changes: DataFrame, target: str) -> DataFrame:
     """
     table = UpsertTable(changes.sparkSession, target, DIM_CUSTOMER)
     stored = table.read()
-    stale = flag_stale(stored, changes, CUSTOMER).where("is_stale")
+    stale = stale_changes(stored, changes, CUSTOMER)
     if table.next_batch() > 1 and not stale.isEmpty():
         aside = AppendTable(changes.sparkSession, target, STALE_CHANGES)
         conflicting = contradictions(stored, materialized(stale, "stale-changes"), CUSTOMER)

@@ -64,11 +64,19 @@ def sales_by_region_category(star: Star) -> DataFrame:
     return sort_rows(report, ["total_sales", "region", "category"], [False, True, True])
 
 
+def _sales_by_attributes(star: Star, members: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    described = star.sales.groupBy(key).agg(F.sum("amount").alias("amount")).join(members.select(key, *by), key)
+    return sort_rows(described.groupBy(*by).agg(total("amount").alias("total_sales")), "total_sales", ascending=False)
+
+
+def sales_by_category(star: Star) -> DataFrame:
+    """Sales per product category, largest first."""
+    return _sales_by_attributes(star, star.products, "product_key", ["category"])
+
+
 def customer_sales(star: Star, by: Sequence[str] = ("customer_name", "city")) -> DataFrame:
     """Sales by customer attributes, largest first. Customers who agree in all of ``by`` are summed together."""
-    per_customer = star.sales.groupBy("customer_key").agg(F.sum("amount").alias("amount"))
-    described = per_customer.join(star.customers.select("customer_key", *by), "customer_key")
-    return sort_rows(described.groupBy(*by).agg(total("amount").alias("total_sales")), "total_sales", ascending=False)
+    return _sales_by_attributes(star, star.customers, "customer_key", by)
 
 
 def top_stores(star: Star, n: int = 1) -> DataFrame:

@@ -36,7 +36,11 @@ def read_objects(spark: SparkSession, source: ObjectSource) -> DataFrame:
     root = qualified_uri(spark, source)
     if root is None:
         return LAKE_OBJECTS.empty(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(source))
+    return as_objects(spark.read.load(escape_glob(source), "binaryFile", recursiveFileLookup=True), root)
+
+
+def as_objects(files: DataFrame, root: str) -> DataFrame:
+    """Rows of Spark's binary file source as objects, keyed by their path below the qualified ``root``."""
     path = F.col("path")
     within = F.when(path == root, F.substring_index(path, "/", -1)).otherwise(F.substr(path, F.lit(len(root) + 2)))
     return files.select(

@@ -7,20 +7,32 @@ under that number, and a table ignores a batch that it already holds, so nothing
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillhouse.sources.folders import escape_glob
+from tillhouse.sources.folders import escape_glob, qualified_uri
+from tillhouse.sources.objects import as_objects
 from tillhouse.specs import TableSpec
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def arriving_rows(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files at ``path``, a folder or a single file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(spec.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     folder, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    return _reader(spark, spec.ddl, files_per_batch).parquet(f"{folder}{slash}{{{name}}}")
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that appear below ``folder`` as a stream of objects. Each must appear whole, as by a rename."""
+    reader = _reader(spark, _BINARY_FILE, files_per_batch)
+    files = reader.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    return as_objects(files, qualified_uri(spark, folder))
+
+
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def for_each_batch(

@@ -14,7 +14,7 @@ from tillhouse.sources.csv_objects import read_csv_objects, set_aside, usable
 from tillhouse.sources.objects import SALES_PREFIX, objects_under
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import TableSpec, fields, required
-from tillhouse.streaming.batches import for_each_batch
+from tillhouse.streaming.batches import arriving_files, for_each_batch
 
 # What is counted per daily file, as conditions on the converted values. A row can meet several.
 QUALITY_COUNTS = {
@@ -75,6 +75,13 @@ class CuratedZone:
         )
 
 
+def incremental_ingest(spark: SparkSession, landing: str, target: str) -> DataFrame:
+    """Curate the CSV files that have appeared in the folder ``landing`` since the last run, and return all sales."""
+    zone = CuratedZone(spark, target)
+    zone.start(arriving_files(spark, landing), prefix="").awaitTermination()
+    return zone.read()
+
+
 class QualityMonitor:
     """The quality counts of each daily sales file at ``target``. No row is ever too late to be counted."""
 
