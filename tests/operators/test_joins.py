@@ -25,7 +25,7 @@ def test_salting_changes_no_rows(sales, customers, as_if_large, how):
 
 
 def test_only_heavy_values_are_hot(sales):
-    assert hot_keys(sales, "customer") == [7]
+    assert set(hot_keys(sales, "customer")) == {7, None}
     assert hot_keys(sales.limit(0), "customer") == []
 
 

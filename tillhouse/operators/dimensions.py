@@ -18,7 +18,7 @@ from tillhouse.operators.cleaning import stage_clean, where_converted
 from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.history import DAY, lookup_as_of, version_periods
 from tillhouse.operators.joins import lookup, lookup_each, narrowed
-from tillhouse.operators.numbering import assign_surrogate_keys
+from tillhouse.operators.numbering import Stored, assign_surrogate_keys
 
 # The member that stands in for a missing or unmatched one.
 UNKNOWN_KEY = -1
@@ -261,9 +261,11 @@ def resolve_keys(
 
 
 def load_fact(
-    stored: DataFrame, accepted: DataFrame, key: str, surrogate_key: str, sample_from: DataFrame | None = None
+    loaded: DataFrame, accepted: DataFrame, key: str, surrogate_key: str, after: Stored | None = None
 ) -> DataFrame:
-    """The facts to append: the latest accepted row of each ``key`` that isn't loaded yet, numbered in key order."""
-    batch = accepted if sample_from is None else sample_from
-    unloaded = dedup_keep_latest(accepted, key).join(narrowed(stored.select(key), batch, key), key, "left_anti")
-    return assign_surrogate_keys(unloaded, surrogate_key, key, after=stored)
+    """The facts to append: the latest accepted row of each ``key`` that isn't ``loaded`` yet, numbered in key order.
+
+    If ``loaded`` is only the part of the fact table that the batch can touch, ``after`` gives the whole table's keys.
+    """
+    unloaded = dedup_keep_latest(accepted, key).join(loaded.select(key), key, "left_anti")
+    return assign_surrogate_keys(unloaded, surrogate_key, key, after=loaded if after is None else after)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import Names, all_of, as_list, column, quoted
 
 # Hot keys are looked for in a sample. That decides only how work is spread, never which rows come out: a key that
-# is missed, or is beyond the limit, is joined in the ordinary way, where adaptive execution can still split it.
+# is missed, or is beyond the limit, is joined in the ordinary way.
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
@@ -23,12 +23,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that would each fill more than half of an average shuffle partition."""
-    sample = rows.select(column(key).alias("value")).sample(_SAMPLE_FRACTION, seed=0).dropna()
-    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    sampled = counts.pop(None, 0)
-    threshold = max(sampled / (2 * _shuffle_partitions(rows)), _FEWEST_SAMPLED_ROWS)
-    return [value for value, count in counts.items() if count >= threshold]
+    """The values of ``key``, null included, that would each fill more than half of an average shuffle partition."""
+    sample = rows.select(column(key).alias("value")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("value").agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
+    commonest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + _MOST_HOT_KEYS)
+    if not commonest:
+        return []
+    threshold = max(commonest[0].rows / (2 * _shuffle_partitions(rows)), _FEWEST_SAMPLED_ROWS)
+    return [counted.value for counted in commonest[1:] if counted.rows >= threshold]
 
 
 def lookup(
@@ -37,17 +39,17 @@ def lookup(
     """Join ``rows`` to a ``dimension`` that has one row per ``key``: inner, left, left_semi or left_anti.
 
     A dimension within Spark's broadcast limit is left for Spark to broadcast. Beyond it both sides are shuffled:
-    the rows of hot keys and of the null key are then salted over all partitions, and the dimension's row of each
-    hot key is copied once per salt. If ``rows`` are costly to compute, ``sample_from`` names a cheap table with
-    the same spread of keys in which to look for the hot ones.
+    the rows of hot keys are then salted over all partitions, and the dimension's row of each hot key is copied once
+    per salt. If ``rows`` are costly to compute, ``sample_from`` names a cheap table with the same spread of keys in
+    which to look for the hot ones.
     """
-    if fits_broadcast(dimension):
+    hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, key)
+    if not hot:
         return rows.join(dimension, key, how)
-    salts = _shuffle_partitions(rows)
-    is_hot = column(key).isin(hot_keys(rows if sample_from is None else sample_from, key))
+    salts, is_hot = _shuffle_partitions(rows), column(key).isin(hot) | column(key).isNull()
     # The salt comes from the row's own values, so a retried task sends every row to the same place.
     salt = F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(column(key).isNull() | is_hot, salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -1,5 +1,6 @@
 """Numbering rows without gaps, in parallel."""
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from tillhouse.runtime import checkpointed, in_parallel
 # monotonically_increasing_id holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# A table with keys, or its batches from the newest back, of which only the first with any key has to be read.
+Stored = DataFrame | Iterable[DataFrame]
+
 
 def number_rows(rows: DataFrame, name: str, order_by: Ordering = ()) -> DataFrame:
     """Add the column ``name``, counting up from 1 in the order of ``order_by``, or in any order.
@@ -32,9 +36,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Ordering = ()) -> DataFram
     return placed.withColumn(name, number).drop("_place")
 
 
-def assign_surrogate_keys(
-    rows: DataFrame, name: str, order_by: Ordering = (), after: DataFrame | None = None
-) -> DataFrame:
+def assign_surrogate_keys(rows: DataFrame, name: str, order_by: Ordering = (), after: Stored = ()) -> DataFrame:
     """Give rows dense keys in the column ``name``, continuing from the highest key in the table ``after``.
 
     If ``rows`` already has that column, the keys in it stay and only its nulls are filled.
@@ -44,13 +46,16 @@ def assign_surrogate_keys(
     numbered, last_key = in_parallel(
         rows.sparkSession,
         lambda: number_rows(rows, "_number", unkeyed_first),
-        lambda: 0 if after is None else highest(after, name),
+        lambda: highest(after, name),
     )
     new_key = F.col("_number") + last_key
     return numbered.withColumn(name, F.coalesce(column(name), new_key) if keyed else new_key).drop("_number")
 
 
-def highest(rows: DataFrame, name: str) -> int:
+def highest(stored: Stored, name: str) -> int:
     """The greatest positive key in a column, or 0. Special members have negative keys and don't count."""
-    top = rows.select(column(name)).where(column(name) > 0).orderBy(column(name).desc()).first()
-    return top[0] if top else 0
+    for rows in [stored] if isinstance(stored, DataFrame) else stored:
+        top = rows.select(column(name)).where(column(name) > 0).orderBy(column(name).desc()).first()
+        if top:
+            return top[0]
+    return 0

@@ -79,7 +79,7 @@ def audit_log(
     """Append the results of one run, numbered on from those of earlier runs."""
     entries = [
         {"audit_id": audit_id, "pipeline_name": pipeline_name, "load_no": load_no, **asdict(result)}
-        for audit_id, result in enumerate(results, start=highest(table.read(), "audit_id") + 1)
+        for audit_id, result in enumerate(results, start=highest(table.newest_first(), "audit_id") + 1)
     ]
     members = ", ".join(f"{field.name}: {field.data_type}" for field in PIPELINE_AUDIT.fields)
     rows = table.spark.range(1, numPartitions=1).select(F.inline(constant(entries, f"array<struct<{members}>>")))

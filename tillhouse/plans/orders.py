@@ -78,7 +78,7 @@ def split_orders(examined: DataFrame, run_time: datetime) -> tuple[DataFrame, Da
 def append_rejects(table: AppendTable, rejected: DataFrame, batch_no: int) -> None:
     """Number rejects after those already in the quarantine and add them, unless the batch is there."""
     if not table.has_batch(batch_no):
-        table.append(assign_surrogate_keys(rejected, "rejection_id", after=table.read()), batch_no)
+        table.append(assign_surrogate_keys(rejected, "rejection_id", after=table.newest_first()), batch_no)
 
 
 class OrderQuarantine:
@@ -152,7 +152,7 @@ def merge_order_corrections(orders: DataFrame, target: str) -> DataFrame:
 def assign_order_keys(orders: DataFrame, target: str) -> DataFrame:
     """Give unseen order ids the next ``sales_key`` values in id order, and return the key map with each id's batch."""
     table = AppendTable(orders.sparkSession, target, ORDER_KEYS)
-    stored = table.read()
-    unseen = orders.select("order_id").distinct().join(narrowed(stored, orders, "order_id"), "order_id", "left_anti")
-    table.append(assign_surrogate_keys(unseen, "sales_key", "order_id", after=stored))
+    stored = narrowed(table.read(), orders, "order_id")
+    unseen = orders.select("order_id").distinct().join(stored, "order_id", "left_anti")
+    table.append(assign_surrogate_keys(unseen, "sales_key", "order_id", after=table.newest_first()))
     return table.read_numbered()

@@ -19,7 +19,7 @@ from tillhouse.operators.numbering import assign_surrogate_keys
 from tillhouse.operators.ranking import sort_rows
 from tillhouse.plans.audit import FAILED, SUCCESS
 from tillhouse.plans.warehouse import DIM_DATE, extend_calendar
-from tillhouse.runtime import in_parallel, logged
+from tillhouse.runtime import in_parallel, logged, materialized
 from tillhouse.sources.folders import parquet_sink
 from tillhouse.sources.retail import POS_LINES
 from tillhouse.sources.tables import AppendTable
@@ -127,6 +127,9 @@ class TillStar:
             return lines
         staged = self.staging.read()
         nights = staged.select("load_date").distinct().join(lines.select("load_date").distinct(), "load_date")
+        nights = materialized(nights, "repeated-nights")
+        if nights.isEmpty():
+            return lines
         sent, held = (POS_LINES.conform(lookup(rows, nights, "load_date", "left_semi")) for rows in (lines, staged))
         return lookup(lines, nights, "load_date", "left_anti").unionByName(sent.exceptAll(held))
 
@@ -148,7 +151,7 @@ class TillStar:
         loaded = loaded_lines(lines.select("order_id", *LINE_IDS, *LINE_TYPES))
         members = {kind: table.read() for kind, table in self.members.items()}
         keyed = resolve_keys(loaded, members, sample_from=lines).drop(*LINE_IDS)
-        facts = assign_surrogate_keys(keyed, "sales_key", after=self.facts.read())
+        facts = assign_surrogate_keys(keyed, "sales_key", after=self.facts.newest_first())
         stamps = {"date_key": date_key("order_date"), "load_date": wall_time(run_time)}
         self.facts.append(facts.withColumns(stamps), batch_no)
 
@@ -167,13 +170,16 @@ def convert_deliveries(lines: DataFrame, target: str) -> DataFrame:
         )
         for name in LINE_TYPES
     )
+    # Sums per offence need no sort, and leave few rows in which to look for the least offence.
+    per_offence = typed.groupBy(*DELIVERY, F.coalesce(*offences).alias("offence")).agg(
+        F.count("*").alias("lines"), F.sum("sales_amount").alias("sales")
+    )
     succeeded = F.count("offence") == 0
-    per_delivery = typed.withColumn("offence", F.coalesce(*offences)).groupBy(*DELIVERY)
-    report = per_delivery.agg(
-        F.count("*").alias("line_count"),
-        F.count("offence").alias("bad_lines"),
+    report = per_offence.groupBy(*DELIVERY).agg(
+        F.sum("lines").alias("line_count"),
+        F.expr("sum(if(offence IS NULL, 0, lines))").alias("bad_lines"),
         F.when(succeeded, SUCCESS).otherwise(FAILED).alias("load_status"),
-        F.when(succeeded, total("sales_amount")).alias("sales_amount"),
+        F.when(succeeded, total("sales")).alias("sales_amount"),
         F.min("offence").alias("offence"),
     )
     report = parquet_sink(report.select("*", "offence.*").drop("offence"), f"{target}/deliveries")
@@ -185,11 +191,15 @@ def convert_deliveries(lines: DataFrame, target: str) -> DataFrame:
 
 def sales_by_category(lines: DataFrame) -> DataFrame:
     """Loaded sales per category, largest first. A product's category is that of its earliest line, as in the star."""
-    earliest_line = F.max(F.struct((-since_epoch("load_date")).alias("earliness"), "product_name", "category"))
-    per_product = (
+    # Sums per description need no sort, and leave few rows in which to look for the earliest.
+    per_description = (
         typed_lines(lines)
-        .groupBy("product_id")
-        .agg(earliest_line["category"].alias("category"), F.sum(F.when(_loads(), F.col("sales_amount"))).alias("sales"))
+        .groupBy("product_id", "product_name", "category")
+        .agg(F.min("load_date").alias("first_load"), F.sum(F.when(_loads(), F.col("sales_amount"))).alias("sales"))
+    )
+    earliest = F.max(F.struct((-since_epoch("first_load")).alias("earliness"), "product_name", "category"))
+    per_product = per_description.groupBy("product_id").agg(
+        earliest["category"].alias("category"), F.sum("sales").alias("sales")
     )
     per_category = per_product.dropna(subset="sales").groupBy("category").agg(total("sales").alias("total_sales"))
     return sort_rows(per_category, "total_sales", ascending=False)

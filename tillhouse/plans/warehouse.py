@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import stage_clean
 from tillhouse.operators.constraints import integrity_report
 from tillhouse.operators.dimensions import Dimension, load_fact, raw_name, scd1, scd2
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.reconciliation import layer_counts
 from tillhouse.operators.validation import require_columns
 from tillhouse.plans.audit import PIPELINE_AUDIT, RunProgress, audit_log
@@ -215,7 +216,8 @@ class Warehouse:
         def facts() -> None:
             with run.progress.step("Fact"):
                 if not self.fct_sales.has_batch(run.batch_no):
-                    new = load_fact(self.fct_sales.read(), accepted, "order_id", "sales_key", sample_from=staged)
+                    loaded = narrowed(self.fct_sales.read().select("order_id"), staged, "order_id")
+                    new = load_fact(loaded, accepted, "order_id", "sales_key", after=self.fct_sales.newest_first())
                     self.fct_sales.append(with_calendar_keys(new), run.batch_no)
 
         in_parallel(self.spark, rejects, facts)

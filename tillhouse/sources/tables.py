@@ -6,7 +6,7 @@ several tables under one batch number can therefore simply be run again. A table
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,10 @@ class AppendTable:
         """The rows that one batch added; none if it isn't finished."""
         return self.read_numbered([batch_no] if self.has_batch(batch_no) else []).drop(BATCH_NO)
 
+    def newest_first(self) -> Iterator[DataFrame]:
+        """The finished batches one by one, from the last to the first."""
+        return (self.read_numbered([batch_no]) for batch_no in reversed(self.batches()))
+
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some finished batches, or of all, with their ``batch_no``."""
         numbered = self.spec.extended(self.spec.name, Field(BATCH_NO, "bigint"))
