@@ -45,8 +45,8 @@ def test_doubles_match_numpy_and_skip_nan(spark):
 
 
 def test_describe_interpolates_between_values(spark):
-    described = describe_numeric(column_of(spark, "int", [1, 2, 3, 10]), "x")
-    assert_rows(described, [(4, 4.0, float(np.std([1, 2, 3, 10], ddof=1)), 1, 1.75, 2.5, 4.75, 10)])
+    described = describe_numeric(column_of(spark, "int", [1, 2, 3, 10]).selectExpr("x", "'text' AS label"))
+    assert_rows(described, [("x", 4, 4.0, float(np.std([1, 2, 3, 10], ddof=1)), 1, 1.75, 2.5, 4.75, 10)])
 
 
 def test_values_on_a_limit_are_not_reported(spark):

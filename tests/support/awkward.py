@@ -19,13 +19,14 @@ from tillhouse.specs import TableSpec
 
 TEXTS = [None, "", " ", "Ana", " Ana", "Ana ", "ana", "\tAna", "Ana ", "Zoë", "Zoë", "\U0001f600", "Ａ"]
 TEXTS += ["NA", "null", 'say "hi"', '"', '""', "a,b", "two\nlines", "cr\rlf\r\n", "back\\slash\\", "#1", "é" * 260]
-CITIES = [None, "", "Avon", "Avon", "Avon", "avon", "Avon ", "Brée", "Cole, East"]
+TEXTS += ["nul\0byte", "\x01\x1a\x7f", "\N{BYTE ORDER MARK}marked", "_x0041_", "<a&b>", "next\x85line\u2028"]
+CITIES = [None, "", "Avon", "Avon", "Avon", "avon", "Avon ", "Brée", "Cole, East", "_x0041_\0<\r>"]
 EMAILS = [None, "", "no-at-sign", "none@till.example", " NONE@till.example", "ÉA@mail.test", "éa@mail.test"]
 EMAILS += [f"{pad}{name}{n}@mail.test" for n in range(25) for pad, name in (("", "box"), (" ", "BOX"))]
 GOOD_DATES = ["2024-02-29", "2025-01-31", "2025-06-30", "2025-07-01", "2025-07-05", "2025-10-26", "2025-12-31"]
 DATES = GOOD_DATES * 8 + [None, "", "2025", "2025-02-29", "2025-1-05", " 2025-01-05", "2025-01-05\n", "0000-01-01"]
 DATES += ["2025-01-05T10:00", "01/02/2025", "13/02/2025", "02/13/2025", "03/03/2025", "31/04/2025", "1/2/2025"]
-DATES += ["2026-01-01", "1999-12-31", "２０２５-01-05"]
+DATES += ["2026-01-01", "1999-12-31", "1582-10-10", "２０２５-01-05"]
 NUMERALS = ["1", "2.50", "19.99", "19.99", "120", "7.125"] * 5
 NUMERALS += [None, "", " ", "0", "-0.001", "0.005", "-3.20", " 4.5 ", "+8", ".5", "5.", "1e2", "15E-1"]
 NUMERALS += ["1e", ".", "NaN", "Infinity", "1,200.00", "$5", "\t5", "5\n", "1d", "0x10"]
@@ -40,6 +41,7 @@ QUANTITIES = [1, 1, 2, 3] * 4 + [None, 0, -1, 2**31 - 1]
 TIMES = [datetime(2025, month, 1) + timedelta(seconds=s) for month in (1, 7, 10) for s in (-1, 0, 1, 3600, 86_399)]
 TIMES += [datetime(2026, 1, day) + timedelta(seconds=s) for day in (5, 6, 7) for s in (-1, 0)]
 TIMES += [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 10), datetime(2025, 7, 1, 0, 0, 0, 500)]
+TIMES += [datetime(1500, 3, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(9999, 12, 30)]
 
 HEADERS = [["OrderId", "CustomerId", "OrderDate", "Amount", "City"]] * 6 + [
     ["City", "Amount", "Remark", "OrderId", "CustomerId"],

@@ -37,8 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, query in queries.items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items()))
         return
 
     query = queries[options.query]

@@ -90,12 +90,14 @@ def lookup_as_of(
     A version is valid from ``since`` until the next one starts. No row is lost or multiplied. Ordinary keys take
     one shuffle; keys that are hot on either side are resolved slice by slice. Both inputs are read more than once.
     """
-    is_hot = F.col(key).isin(hot_keys(rows.select(key).union(versions.select(key)), key)).eqNullSafe(True)
+    hot = hot_keys(rows.select(key).union(versions.select(key)), key)
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    is_ordinary = F.col(key).isNull() | ~is_hot
 
     # Rows without a key match nothing, so they may go to any task.
     scatter = F.when(F.col(key).isNull(), F.hash(*rows.columns))
     ordinary = carry_forward(
-        rows.where(~is_hot).withColumn("_scatter", scatter),
+        rows.where(is_ordinary).withColumn("_scatter", scatter),
         versions.where(~is_hot & F.col(key).isNotNull()).withColumn("_scatter", F.lit(None).cast("int")),
         [key, "_scatter"],
         at,

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Names, all_of, as_list, column, quoted
@@ -83,7 +83,8 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if isinstance(low, int):
         stored = stored.where(value.between(low, high))
         if size > limit:
-            value = F.shiftright(value.cast("bigint"), min(((high - low) * _BYTES_PER_ENTRY // limit).bit_length(), 63))
+            values_per_block = (high - low) * _BYTES_PER_ENTRY // limit
+            value = F.shiftright(value.cast("bigint"), min(values_per_block.bit_length(), 63))
     elif size > limit:
         return stored
     wanted = F.broadcast(batch.select(value.alias("_wanted")).distinct())
@@ -93,7 +94,7 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Names, how: str) -> DataFrame:
     """An inner or left join of any kind in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in as_list(keys)}
-    same: Column = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
+    same = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

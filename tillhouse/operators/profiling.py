@@ -53,10 +53,6 @@ def copies_where(condition: Column | bool = True) -> Column:
     return F.coalesce(F.sum(F.when(F.lit(condition), F.col("_copies"))), F.lit(0))
 
 
-def _types(rows: DataFrame) -> list[tuple[StructField, str]]:
-    return [(field, field.dataType.simpleString()) for field in rows.schema]
-
-
 def _size(field: StructField) -> Column:
     """The logical size of a value in bytes, null for a null."""
     value, kind = column(field.name), field.dataType
@@ -66,26 +62,35 @@ def _size(field: StructField) -> Column:
     return F.octet_length(value if kind.simpleString() == "binary" else as_text(field))
 
 
+def column_overview(rows: DataFrame, facts: Sequence[str] | None = None) -> DataFrame:
+    """All that one scan without a shuffle tells about each column, or only the named ``facts``."""
+    total = F.count("*")
+    known = {
+        "column_no": lambda field: rows.columns.index(field.name) + 1,
+        "data_type": lambda field: field.dataType.simpleString(),
+        "total_rows": lambda _: total,
+        "total_columns": lambda _: len(rows.columns),
+        "null_count": lambda field: total - F.count(column(field.name)),
+        "size_bytes": lambda field: F.coalesce(F.sum(_size(field)), F.lit(0)),
+    }
+    facts = facts or list(known)
+    described = [(field.name, *(known[fact](field) for fact in facts)) for field in rows.schema]
+    return rows.agg(stack_rows(["column_name", *facts], described))
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     """Each column's place, name and type, with the table's number of rows and columns."""
-    described = [(place, field.name, kind) for place, (field, kind) in enumerate(_types(rows), start=1)]
-    return rows.agg(F.count("*").alias("total_rows")).select(
-        stack_rows(["column_no", "column_name", "data_type"], described),
-        "total_rows",
-        F.lit(len(described)).alias("total_columns"),
-    )
+    return column_overview(rows, ["column_no", "data_type", "total_rows", "total_columns"])
 
 
 def null_summary(rows: DataFrame) -> DataFrame:
     """Each column's number of nulls."""
-    counts = [(name, F.count("*") - F.count(column(name))) for name in rows.columns]
-    return rows.agg(stack_rows(["column_name", "null_count"], counts))
+    return column_overview(rows, ["null_count"])
 
 
 def column_sizes(rows: DataFrame) -> DataFrame:
     """Each column's data volume: the UTF-8 length of its text, or the width of its type per non-null value."""
-    sizes = [(field.name, F.coalesce(F.sum(_size(field)), F.lit(0))) for field in rows.schema]
-    return rows.agg(stack_rows(["column_name", "size_bytes"], sizes))
+    return column_overview(rows, ["size_bytes"])
 
 
 def quality_summary(rows: DataFrame) -> DataFrame:
@@ -95,12 +100,12 @@ def quality_summary(rows: DataFrame) -> DataFrame:
     summary = [
         (
             field.name,
-            kind,
+            field.dataType.simpleString(),
             *table,
             copies_where(column(field.name).isNull()),
             F.coalesce(F.sum(_size(field) * F.col("_copies")), F.lit(0)),
         )
-        for field, kind in _types(rows)
+        for field in rows.schema
     ]
     names = ["column_name", "data_type", "total_rows", "total_columns", "duplicate_rows", "null_count", "size_bytes"]
     return with_copies(rows).agg(stack_rows(names, summary))

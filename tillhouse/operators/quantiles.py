@@ -12,11 +12,13 @@ from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tillhouse.functions.columns import column
+from tillhouse.functions.columns import Names, as_list, column
 from tillhouse.functions.money import Number
 from tillhouse.functions.parsing import FLOAT_TYPES
 from tillhouse.operators.cleaning import where_converted
+from tillhouse.operators.profiling import labelled
 
 # The first histogram is logarithmic: under 15,000 bars for any decimal(14,2), and under 400,000 for any double.
 _BARS_PER_LOG_UNIT = 256
@@ -106,8 +108,13 @@ def _double(number: Number | None) -> Column:
     return F.lit(None if number is None else float(number)).cast("double")
 
 
-def describe_numeric(rows: DataFrame, name: str) -> DataFrame:
-    """One row with a column's count, mean, sample deviation, min, exact quartiles q1 to q3, and max."""
+def describe_numeric(rows: DataFrame, names: Names = ()) -> DataFrame:
+    """The count, mean, sample deviation, min, exact quartiles q1 to q3, and max of some numeric columns, or of all."""
+    names = as_list(names) or [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return labelled({name: _describe(rows, name) for name in names}, "column_name")
+
+
+def _describe(rows: DataFrame, name: str) -> DataFrame:
     value = _finite(rows, name)
     quartiles = exact_quantiles(rows, name, [0.25, 0.5, 0.75])
     summable = value.cast("decimal(20,0)") if dict(rows.dtypes)[name] == "bigint" else value

@@ -51,3 +51,11 @@ def sample_rows(rows: DataFrame, key: Names, n: int = 5, seed: int = 0) -> DataF
     """
     key = [column(name) for name in as_list(key)]
     return rows.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(n)
+
+
+def fetch_rows(rows: DataFrame, picked: DataFrame, key: str) -> DataFrame:
+    """The whole ``rows`` for the few integer or text keys that a picker above has chosen from the key column alone.
+
+    On a stored table, picking then reads one column, and this reads only the parts that hold those keys.
+    """
+    return rows.where(column(key).isin([row[0] for row in picked.select(column(key)).collect()]))

@@ -65,7 +65,10 @@ def count_funnel(base: DataFrame, name: str, steps: Sequence[Keep | Match], enti
 
 
 def join_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """One row that tells how many rows an inner join on ``key`` would give, lose on each side, and multiply."""
+    """One row that tells how many rows an inner join on ``key`` would give, lose on each side, and multiply.
+
+    ``joined_rows`` is null if even the number of pairs is too large for 64 bits.
+    """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     per_key = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     lefts, rights = F.col("lefts"), F.col("rights")
@@ -73,7 +76,7 @@ def join_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return per_key.agg(
         _sum(lefts).alias("left_rows"),
         _sum(rights).alias("right_rows"),
-        _sum(F.when(matched, lefts * rights)).alias("joined_rows"),
+        _sum(F.when(matched, lefts.cast("decimal(19,0)") * rights)).try_cast("bigint").alias("joined_rows"),
         _sum(F.when(~matched, lefts)).alias("left_unmatched"),
         _sum(F.when(~matched, rights)).alias("right_unmatched"),
         _sum(F.when(matched & (rights > 1), lefts)).alias("left_multiplied"),

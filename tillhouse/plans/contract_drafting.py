@@ -98,7 +98,7 @@ def _clock(minutes: int) -> str:
 
 def draft_contract(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The clauses on a source's columns together with those on its arrival."""
-    return draft_column_clauses(rows).unionByName(draft_arrival_clauses(deliveries))
+    return draft_column_clauses(rows).unionByName(draft_arrival_clauses(deliveries)).orderBy("column_name", "clause")
 
 
 def adopt_draft(draft: DataFrame, order_by: str = "row_no") -> DataContract:

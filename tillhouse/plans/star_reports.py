@@ -1,4 +1,4 @@
-"""Reports on the sales star. Sales are summed per key before they meet a dimension wherever that is possible."""
+"""Reports on the sales star. A report on one dimension sums the sales per key before it joins them."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -51,15 +51,10 @@ def publish_sales_detail(star: Star, name: str = SALES_DETAIL_VIEW) -> DataFrame
 def sales_by_region_category(star: Star) -> DataFrame:
     """Sales and quantity by store region and product category, of all statuses, largest first."""
     sales = star.sales.select("store_key", "product_key", "amount", "quantity")
-    per_product = (
-        star.attach(sales, star.stores.select("store_key", "region"))
-        .groupBy("product_key", "region")
-        .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
-    )
-    report = (
-        per_product.join(star.products.select("product_key", "category"), "product_key")
-        .groupBy("region", "category")
-        .agg(total("amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    sales = star.attach(sales, star.products.select("product_key", "category"))
+    sales = star.attach(sales, star.stores.select("store_key", "region"))
+    report = sales.groupBy("region", "category").agg(
+        total("amount").alias("total_sales"), F.sum("quantity").alias("total_quantity")
     )
     return sort_rows(report, ["total_sales", "region", "category"], [False, True, True])
 

@@ -1,73 +1,83 @@
-"""Each city's sales trend with its weekly and yearly pattern, and the days that depart from it."""
+"""Each city's sales trend with its weekly and yearly pattern, and the days that depart from it.
+
+The model is a least-squares fit with twenty terms: time, seven weekdays and twelve months. All cities share one
+calendar, so the normal equations are inverted once, and a city's effects follow from twenty plain sums. Sales are
+summed per day first, which leaves a city one row per day however large it is.
+"""
 
 from datetime import date, timedelta
 from operator import add, mul
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant
 from tillhouse.functions.money import AMOUNT_TYPE, total
 from tillhouse.operators.cleaning import coerce_columns
 
+# Where each kind of term starts, and how many there are in all.
+_TIME, _MONDAY, _JANUARY, _TERMS = 0, 1, 8, 20
 # A departure must pass the limit by a cent, so that floating-point noise on a perfect fit flags nothing.
 _MARGIN = 0.01
 
 
-def _trend(day_no, days: int):
-    """Time, running from -1 to 1 over the period."""
-    return day_no * 2 / max(days - 1, 1) - 1
-
-
-def _inverse_normal_matrix(first_day: date, days: int) -> np.ndarray:
-    """The pseudo-inverse of X'X, where X has a row per day: the trend, seven weekday flags and twelve month flags."""
-    calendar = [first_day + timedelta(days=day_no) for day_no in range(days)]
-    weekdays = np.eye(7)[[day.weekday() for day in calendar]]
-    months = np.eye(12)[[day.month - 1 for day in calendar]]
-    design = np.column_stack([_trend(np.arange(days), days), weekdays, months])
-    return np.linalg.pinv(design.T @ design, rcond=1e-10, hermitian=True)
-
-
 def sales_trend_anomalies(
     sales: DataFrame, first_day: date, last_day: date, key: str = "city", deviations: float = 3
 ) -> DataFrame:
-    """Per ``key`` and day of the period: the positive sales, their least-squares fit, and whether they are unusual.
+    """Per ``key`` and day of the period: the positive sales, the sales expected, and whether the day is unusual.
 
     Days without sales count as zero. A day is unusual if it departs from the fit by more than ``deviations`` times
     the key's root mean square residual.
-
-    All keys share one calendar, so the normal equations are solved once, and a key's coefficients follow from twenty
-    plain sums. Sales are summed per day first, which leaves a key one row per day however large it is.
     """
-    days, day, sold = (last_day - first_day).days + 1, F.col("sales_date"), F.col("total_sales").cast("double")
-    trend = _trend(F.datediff(day, F.lit(first_day)), days)
-    terms = {"weekday_term": F.weekday(day) + 1, "month_term": F.month(day) + 7}
+    calendar = [first_day + timedelta(days=day_no) for day_no in range((last_day - first_day).days + 1)]
+    models = _fit(_sales_per_day(sales, key, first_day, last_day), key, calendar)
+
+    zeros = F.map_from_arrays(F.sequence(F.lit(first_day), F.lit(last_day)), F.array_repeat(F.lit(0), len(calendar)))
+    every_day = F.map_zip_with("sales_by_day", zeros, lambda _, sold, zero: F.coalesce(sold, zero))
+    days = models.select(key, "effects", F.explode(every_day).alias("sales_date", "total_sales"))
+    expected = F.expr(f"effects[{_TIME}] * time + effects[weekday_term] + effects[month_term] AS expected_sales")
+    fitted = days.withColumns(_terms(calendar)).select(key, "sales_date", "total_sales", expected)
+
+    residual = F.col("total_sales").cast("double") - F.col("expected_sales")
+    spread = F.sqrt(F.avg(residual * residual).over(Window.partitionBy(key)))
+    return fitted.withColumn("is_unusual", F.abs(residual) > deviations * spread + _MARGIN)
 
+
+def _sales_per_day(sales: DataFrame, key: str, first_day: date, last_day: date) -> DataFrame:
     typed = coerce_columns(sales.dropna(subset=key), {"amount": AMOUNT_TYPE, "order_date": "date"})
-    counted = F.when((F.col("amount") > 0) & day.between(first_day, last_day), F.col("amount"))
-    per_day = typed.withColumnRenamed("order_date", "sales_date").groupBy(key, day)
-    per_day = per_day.agg(total(counted).alias("total_sales"))
+    counted = F.when((F.col("amount") > 0) & F.col("order_date").between(first_day, last_day), F.col("amount"))
+    per_day = typed.groupBy(key, F.col("order_date").alias("sales_date")).agg(total(counted).alias("total_sales"))
+    return per_day.dropna(subset="total_sales")
+
+
+def _terms(calendar: list[date]) -> dict[str, Column]:
+    """A ``sales_date`` as the share of the period that has passed, and the places of its weekday and its month."""
+    return {
+        "time": F.datediff("sales_date", F.lit(calendar[0])) / len(calendar),
+        "weekday_term": _MONDAY + F.weekday("sales_date"),
+        "month_term": _JANUARY + F.month("sales_date") - 1,
+    }
+
+
+def _inverse_normal_matrix(calendar: list[date]) -> Column:
+    """The pseudo-inverse of X'X, where X holds the ``_terms`` of every day. The weekdays stand in for a constant."""
+    design = np.zeros((len(calendar), _TERMS))
+    for day_no, day in enumerate(calendar):
+        design[day_no, [_TIME, _MONDAY + day.weekday(), _JANUARY + day.month - 1]] = day_no / len(calendar), 1, 1
+    return constant(np.linalg.pinv(design.T @ design, rcond=1e-12, hermitian=True).tolist(), "array<array<double>>")
 
-    flag_sum = "sum(if({} IN (weekday_term, month_term), double(total_sales), 0))"
-    flagged = ", ".join(flag_sum.format(term) for term in range(1, 20))
-    per_key = per_day.dropna(subset="total_sales").withColumns(terms).groupBy(key)
+
+def _fit(per_day: DataFrame, key: str, calendar: list[date]) -> DataFrame:
+    """One row per key with the ``effects`` of its terms, and with its ``sales_by_day``."""
+    values = ["time", *(f"int({term} IN (weekday_term, month_term))" for term in range(_MONDAY, _TERMS))]
+    per_key = per_day.withColumns(_terms(calendar)).groupBy(key)
     per_key = per_key.agg(
-        F.array_prepend(F.expr(f"array({flagged})"), F.sum(sold * trend)).alias("sums"),
-        F.map_from_entries(F.collect_list(F.struct(day, "total_sales"))).alias("sales_by_day"),
+        F.array(*(F.expr(f"sum(double(total_sales) * {value})") for value in values)).alias("sums"),
+        F.map_from_entries(F.collect_list(F.struct("sales_date", "total_sales"))).alias("sales_by_day"),
     )
 
-    solver = constant(_inverse_normal_matrix(first_day, days).tolist(), "array<array<double>>")
-    effects = F.transform(solver, lambda row: F.aggregate(F.zip_with(row, "sums", mul), F.lit(0.0), add))
-    zeros = F.map_from_arrays(F.sequence(F.lit(first_day), F.lit(last_day)), F.array_repeat(F.lit(0), days))
-    every_day = F.map_zip_with("sales_by_day", zeros, lambda _, amount, zero: F.coalesce(amount, zero))
-    calendar = per_key.withColumn("effects", effects).select(
-        key, "effects", F.explode(every_day).alias("sales_date", "total_sales")
-    )
+    def times_sums(row: Column) -> Column:
+        return F.aggregate(F.zip_with(row, "sums", mul), F.lit(0.0), add)
 
-    effect = F.col("effects")
-    expected = effect[0] * trend + effect[terms["weekday_term"]] + effect[terms["month_term"]]
-    fitted = calendar.select(key, day, "total_sales", expected.alias("expected_sales"))
-    residual = sold - F.col("expected_sales")
-    spread = F.sqrt(F.avg(residual * residual).over(Window.partitionBy(key)))
-    return fitted.withColumn("is_unusual", F.abs(residual) > deviations * spread + _MARGIN)
+    return per_key.withColumn("effects", F.transform(_inverse_normal_matrix(calendar), times_sums))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import profiling, quantiles, sketches
 from tillhouse.operators.profiling import labelled
-from tillhouse.operators.ranking import head_rows, sample_rows, tail_rows
+from tillhouse.operators.ranking import fetch_rows, head_rows, sample_rows, tail_rows
 from tillhouse.plans.assessment import assess_source, recommend_rules, save_column_profile
 from tillhouse.plans.contract_drafting import draft_contract
 from tillhouse.plans.feed_reports import with_amounts
@@ -65,9 +65,7 @@ def source_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def till_column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, type, nulls and data volume of each column of the till feed, found without a shuffle of its rows."""
-    lines = read_table(spark, data_dir, POS_LINES)
-    overview = profiling.table_shape(lines).join(profiling.null_summary(lines), "column_name")
-    return overview.join(profiling.column_sizes(lines), "column_name")
+    return profiling.column_overview(read_table(spark, data_dir, POS_LINES))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,16 +75,21 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled({name: profiling.date_range(rows, "order_date", today) for name, rows in dated.items()})
 
 
+def _edges(feed: DataFrame) -> DataFrame:
+    return labelled({"head": head_rows(feed, "row_no"), "tail": tail_rows(feed, "row_no")}, "edge")
+
+
 def first_and_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the last five rows of the sales feed, in file order."""
     feed = read_table(spark, data_dir, SALES_FEED).select(*_INSPECTED)
-    edges = labelled({"head": head_rows(feed, "row_no"), "tail": tail_rows(feed, "row_no")}, "edge")
+    edges = _edges(fetch_rows(feed, _edges(feed.select("row_no")), "row_no"))
     return edges.selectExpr("edge", "position AS edge_position", *_INSPECTED)
 
 
 def random_sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows drawn at random from the whole sales feed, the same on every run."""
-    return sample_rows(read_table(spark, data_dir, SALES_FEED).select(*_INSPECTED), "row_no")
+    feed = read_table(spark, data_dir, SALES_FEED).select(*_INSPECTED)
+    return fetch_rows(feed, sample_rows(feed.select("row_no"), "row_no"), "row_no")
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +109,7 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, deviation, extremes and exact quartiles of the sales amounts."""
-    described = quantiles.describe_numeric(_amounts(spark, data_dir), "amount")
+    described = quantiles.describe_numeric(_amounts(spark, data_dir)).drop("column_name")
     return described.toDF("amount_count", "mean_amount", "std_amount", "min_amount", "q1", "q2", "q3", "max_amount")
 
 

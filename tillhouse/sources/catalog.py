@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, sql_string, wall_time
 from tillhouse.operators.validation import require_columns
-from tillhouse.sources.folders import qualified_uri, replacing_writer
+from tillhouse.sources.folders import exists, qualified_uri, replacing_writer
 from tillhouse.specs import RUN_TIME, Field, TableSpec
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists. Its tables lie below ``location``, or in Spark's warehouse folder."""
-    place = f" LOCATION {sql_string(location)}" if location else ""
+    place = f" LOCATION {sql_string(qualified_uri(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{place}")
 
 
@@ -52,7 +52,7 @@ def table_append(
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
         location = _location(spark, database, spec.name)
         spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet {partitions} LOCATION {sql_string(location)}")
-        if spec.partition_by and qualified_uri(spark, location):
+        if spec.partition_by and exists(spark, location):
             spark.catalog.recoverPartitions(table)
     typed.select(*map(quoted, spark.table(table).columns)).write.insertInto(table)
     return spark.table(table)

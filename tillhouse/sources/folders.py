@@ -14,15 +14,27 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    file_system, located = _locate(spark, pattern)
+    return file_system.globStatus(located) or ()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str | None:
-    """The full name of a file or folder, with its scheme; ``None`` if there is nothing at ``path``."""
-    found = _glob(spark, escape_glob(path))
-    return found[0].getPath().toString() if len(found) else None
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The absolute name of ``path``, with its scheme."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -32,8 +44,7 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Raise ``ValueError`` if replacing ``target`` would take ``source`` with it."""
-    inner, outer = qualified_uri(spark, source), qualified_uri(spark, target)
-    if inner and outer and f"{inner}/".startswith(f"{outer}/"):
+    if f"{qualified_uri(spark, source)}/".startswith(f"{qualified_uri(spark, target)}/"):
         raise ValueError(f"The source {source} lies in the target {target}")
 
 

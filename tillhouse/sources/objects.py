@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import Names, any_of, as_list
 from tillhouse.functions.parsing import parse_date
 from tillhouse.runtime import log, materialized
-from tillhouse.sources.folders import escape_glob, qualified_uri
+from tillhouse.sources.folders import escape_glob, exists, qualified_uri
 from tillhouse.sources.retail import LAKE_OBJECTS
 from tillhouse.sources.tables import UpsertTable
 from tillhouse.specs import TableSpec, required
@@ -33,10 +33,10 @@ def read_objects(spark: SparkSession, source: ObjectSource) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
-    root = qualified_uri(spark, source)
-    if root is None:
+    if not exists(spark, source):
         return LAKE_OBJECTS.empty(spark)
-    return as_objects(spark.read.load(escape_glob(source), "binaryFile", recursiveFileLookup=True), root)
+    files = spark.read.load(escape_glob(source), "binaryFile", recursiveFileLookup=True)
+    return as_objects(files, qualified_uri(spark, source))
 
 
 def as_objects(files: DataFrame, root: str) -> DataFrame:
