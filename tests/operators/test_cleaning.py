@@ -1,4 +1,4 @@
-"""Cleaning steps and row pickers."""
+"""Cleaning steps and row pickers. Names and addresses are made up."""
 
 import math
 from collections import Counter

@@ -39,6 +39,15 @@ def test_hot_and_null_keys_are_spread_over_tasks(sales, customers, as_if_large,
     assert largest_partition(lookup(sales, customers, "customer", "left")) < 3_000
 
 
+def test_exact_copies_are_split_at_run_time_even_against_an_aggregate(spark, customers, as_if_large, configure):
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{limit}": "1k" for limit in limits})
+    copies = spark.range(200_000, numPartitions=8).selectExpr("if(id % 1000 = 0, id / 1000, 7)::bigint AS customer")
+    joined = lookup(copies, customers.groupBy("customer").count(), "customer")
+    assert joined.toArrow().num_rows == 200_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_a_dimension_is_broadcast_only_within_the_size_limit(sales, customers, configure):
     assert "BroadcastHashJoin" in physical_plan(lookup(sales, customers, "customer"))
     configure({"spark.sql.autoBroadcastJoinThreshold": 100})

@@ -52,7 +52,7 @@ def test_arrival_order_batching_and_restarts_do_not_matter(spark, awkward_tables
     written = set(Path(target).rglob("*.parquet"))
     deliver_and_run()
     assert set(Path(target).rglob("*.parquet")) == written
-    assert_matches_sql(job(spark, target).read(), awkward_tables, plain_sql()[name])
+    assert_matches_sql(job(spark, target).read(), awkward_tables, plain_sql(name))
 
 
 def test_the_quarantine_of_a_running_stream_says_what_was_wrong(spark, tmp_path, target):

@@ -7,9 +7,11 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, physical_plan
 from tillhouse.cli import all_queries
-from tillhouse.queries.plain_sql import plain_sql, unnumbered_sql
+from tillhouse.queries.plain_sql import has_plain_sql, plain_sql
 
-QUERIES, SQL, UNNUMBERED_SQL = all_queries(), plain_sql(), unnumbered_sql()
+QUERIES = all_queries()
+SQL = {name: plain_sql(name) for name in QUERIES if has_plain_sql(name)}
+UNNUMBERED_SQL = {name: plain_sql(f"unnumbered/{name}") for name in QUERIES if has_plain_sql(f"unnumbered/{name}")}
 # These have no SQL; other tests compare them with a brute-force version or hold them to their error bounds.
 CHECKED_ELSEWHERE = {
     "approx_amount_quantiles",

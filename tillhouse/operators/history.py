@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slice
 from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.joins import hot_keys
+from tillhouse.operators.joins import hot_keys, row_hash
 
 DAY = timedelta(days=1)
 
@@ -95,7 +95,7 @@ def lookup_as_of(
     is_ordinary = F.col(key).isNull() | ~is_hot
 
     # Rows without a key match nothing, so they may go to any task.
-    scatter = F.when(F.col(key).isNull(), F.hash(*rows.columns))
+    scatter = F.when(F.col(key).isNull(), row_hash(rows))
     ordinary = carry_forward(
         rows.where(is_ordinary).withColumn("_scatter", scatter),
         versions.where(~is_hot & F.col(key).isNotNull()).withColumn("_scatter", F.lit(None).cast("int")),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Names, all_of, as_list, column, quoted
@@ -33,6 +33,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [counted.value for counted in commonest[1:] if counted.rows >= threshold]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to scatter rows. It comes from their values, so a retried task sends each to the same place."""
+    return F.hash(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
@@ -40,16 +45,15 @@ def lookup(
 
     A dimension within Spark's broadcast limit is left for Spark to broadcast. Beyond it both sides are shuffled:
     the rows of hot keys are then salted over all partitions, and the dimension's row of each hot key is copied once
-    per salt. If ``rows`` are costly to compute, ``sample_from`` names a cheap table with the same spread of keys in
+    per salt. Exact copies of one row share a salt, but the salted join has the shape that adaptive execution splits
+    further. If ``rows`` are costly to compute, ``sample_from`` names a cheap table with the same spread of keys in
     which to look for the hot ones.
     """
     hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, key)
     if not hot:
         return rows.join(dimension, key, how)
     salts, is_hot = _shuffle_partitions(rows), column(key).isin(hot) | column(key).isNull()
-    # The salt comes from the row's own values, so a retried task sends every row to the same place.
-    salt = F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash(rows), F.lit(salts))).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -58,7 +58,7 @@ def train_churn_model(standings: DataFrame) -> LogisticRegressionModel:
     kinds = standings.groupBy(_features().alias("kind"), "churned").agg(F.count("*").alias("customers"))
     # One imagined customer of each outcome keeps the fit defined when history is short or one-sided.
     prior = standings.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(_FEATURES)), "id", F.lit(1))
-    # In one fixed order, the same history always gives the very same model.
+    # The kinds are few. In one partition and one order, the same history always gives the very same model.
     examples = checkpointed(kinds.union(prior).repartition(1).sortWithinPartitions("kind", "churned", "customers"))
     regression = LogisticRegression(labelCol="churned", weightCol="customers", regParam=_REGULARIZATION)
     return regression.fit(examples.withColumn("features", array_to_vector(F.col("kind"))))

@@ -1,33 +1,22 @@
 """The queries' results stated in plain DuckDB SQL, with no thought for scale, as an independent check.
 
 ``sql/NAME.sql`` states the query ``NAME`` over views named after the tables. In it, ``$piece`` stands for the text of
-``sql/shared/piece.sql``, and ``$piece(name)`` for that text with ``name`` in place of ``<column>``.
+``sql/shared/piece.sql``, and ``$piece(name)`` for that text with ``name`` in place of ``<column>``. Where a query's
+first column numbers its rows in no particular order, ``sql/unnumbered/NAME.sql`` states the other columns.
 """
 
 import re
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
 
-def _expand(text: str) -> str:
-    def piece(use: re.Match) -> str:
-        return _expand((_FOLDER / "shared" / f"{use[1]}.sql").read_text("utf-8").replace("<column>", use[2] or ""))
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return (_FOLDER / f"{name}.sql").is_file()
 
-    return re.sub(r"\$([a-z_]+)(?:\((\w+)\))?", piece, text)
 
-
-def _statements(folder: Traversable) -> dict[str, str]:
-    found = (entry for entry in folder.iterdir() if entry.name.endswith(".sql"))
-    return dict(sorted((entry.name.removesuffix(".sql"), _expand(entry.read_text("utf-8"))) for entry in found))
-
-
-def plain_sql() -> dict[str, str]:
-    """Each statement, complete, by the name of its query."""
-    return _statements(_FOLDER)
-
-
-def unnumbered_sql() -> dict[str, str]:
-    """For queries whose first column numbers the rows in no particular order: statements of the other columns."""
-    return _statements(_FOLDER / "unnumbered")
+def plain_sql(name: str, column: str = "") -> str:
+    """One statement, complete with the pieces that it uses."""
+    text = (_FOLDER / f"{name}.sql").read_text("utf-8").replace("<column>", column)
+    return re.sub(r"\$([a-z_]+)(?:\((\w+)\))?", lambda use: plain_sql(f"shared/{use[1]}", use[2] or ""), text)
