@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.rows import at, table, values
-from tillhouse.operators.history import lookup_as_of, version_periods
+from tillhouse.operators.history import lookup_as_of, slices_for, version_periods
 from tillhouse.operators.joins import hot_keys
 
 
@@ -18,8 +18,8 @@ def moment(pick: random.Random):
     return at(1) + timedelta(minutes=10 * pick.randrange(1500))
 
 
-@pytest.mark.parametrize("slice_length", [None, timedelta(minutes=25), timedelta(hours=6), timedelta(days=1)])
-def test_versions_do_not_depend_on_how_time_is_sliced(spark, slice_length):
+@pytest.mark.parametrize("minutes", [[], [25], [360], [1440], [1, 1440], [30, 120, 1440]], ids=str)
+def test_versions_do_not_depend_on_how_time_is_sliced(spark, minutes):
     pick = random.Random(1)
     changes = {(pick.choice([1, 1, 1, 2, 3]), moment(pick)): pick.choice(["a"] * 5 + ["b", None]) for _ in range(900)}
     expected = []
@@ -31,13 +31,17 @@ def test_versions_do_not_depend_on_how_time_is_sliced(spark, slice_length):
 
     rows = [(key, time, city) for (key, time), city in changes.items()]
     rows = table(spark, "id int, updated_at timestamp_ntz, city string", rows)
-    assert_rows(version_periods(rows, "id", ["city"], slice_length=slice_length), expected)
+    slices = [timedelta(minutes=length) for length in minutes]
+    assert_rows(version_periods(rows, "id", ["city"], slices=slices), expected)
 
 
-def test_the_versions_of_one_busy_key_are_spread_over_tasks(spark, as_if_large):
-    time = "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, int(id * 10)) AS updated_at"
-    versions = version_periods(spark.range(20_000).selectExpr("1 AS key", time, "id AS city"), "key", ["city"])
+@pytest.mark.parametrize("seconds_apart", [600, 0.01])
+def test_the_versions_of_one_busy_key_are_spread_over_tasks(spark, as_if_large, seconds_apart):
+    time = f"timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, id * {seconds_apart}) AS updated_at"
+    changes = spark.range(20_000).selectExpr("1 AS key", time, "id AS city")
+    versions = version_periods(changes, "key", ["city"], slices=slices_for(changes, "key"))
     assert max(values(versions.groupBy(F.spark_partition_id()).count(), "count")) < 5_000
+    assert slices_for(changes, "city") == ()
 
 
 def test_as_of_lookup_of_hot_ordinary_null_and_unknown_keys(spark, as_if_large):

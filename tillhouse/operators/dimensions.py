@@ -16,7 +16,7 @@ from tillhouse.functions.columns import all_labels, first_label, wall_time
 from tillhouse.functions.dates import date_key, each_day
 from tillhouse.operators.cleaning import stage_clean, where_converted
 from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.history import DAY, lookup_as_of, version_periods
+from tillhouse.operators.history import lookup_as_of, slices_for, version_periods
 from tillhouse.operators.joins import lookup, lookup_each, narrowed
 from tillhouse.operators.numbering import Stored, assign_surrogate_keys
 
@@ -56,7 +56,8 @@ class Dimension:
 
     def versions(self, changes: DataFrame) -> DataFrame:
         """The full history that ``changes`` tell: one row per real change, with its period."""
-        return version_periods(self.moments(changes), self.natural_key, self.attributes, self.changed_at)
+        slices = slices_for(changes, self.natural_key)
+        return version_periods(self.moments(changes), self.natural_key, self.attributes, self.changed_at, slices)
 
     def _collapse(self, changes: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
         raw = (F.col(raw_name(name) if raw_name(name) in changes.columns else name) for name in self.attributes)
@@ -159,7 +160,8 @@ def scd2(stored: DataFrame, changes: DataFrame, dimension: Dimension, every_chan
     fresh, _ = _split_by_age(changes, current, dimension)
     fresh = dimension.moments(fresh) if every_change else dimension.latest(fresh)
     timeline = current.unionByName(fresh, allowMissingColumns=True)
-    versions = version_periods(timeline, key, dimension.attributes, at, DAY if every_change else None)
+    slices = slices_for(changes, key) if every_change else ()
+    versions = version_periods(timeline, key, dimension.attributes, at, slices)
     new_or_closed = versions.where(F.col(surrogate).isNull() | ~F.col("is_current"))
     return assign_surrogate_keys(new_or_closed, surrogate, [key, "effective_from"], after=stored)
 
@@ -175,7 +177,8 @@ def scd3(stored: DataFrame, changes: DataFrame, dimension: Dimension, tracked: s
     known = narrowed(stored, changes, key)
     fresh, _ = _split_by_age(changes, known, dimension)
     fresh = dimension.moments(fresh).select(key, tracked, at)
-    versions = version_periods(fresh.union(known.select(key, current, at)), key, [tracked], at)
+    timeline = fresh.union(known.select(key, current, at))
+    versions = version_periods(timeline, key, [tracked], at, slices_for(changes, key))
 
     # Every closed version is a move away from its value, and the stored move counts if there is no newer one.
     evidence = (

@@ -14,29 +14,42 @@ from tillhouse.functions.dates import time_slice
 from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.joins import hot_keys, row_hash
 
-DAY = timedelta(days=1)
+# A key has at most a million moments in a second, two edges per second in a day, and two per day in all.
+SECONDS_THEN_DAYS = (timedelta(seconds=1), timedelta(days=1))
+
+
+def slices_for(changes: DataFrame, key: str) -> Sequence[timedelta]:
+    """The slices that ``version_periods`` needs for a table: none, which saves two shuffles, unless a key is hot."""
+    return SECONDS_THEN_DAYS if hot_keys(changes, key) else ()
 
 
 def version_periods(
-    changes: DataFrame, key: str, tracked: Sequence[str], at: str = "updated_at", slice_length: timedelta | None = DAY
+    changes: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    at: str = "updated_at",
+    slices: Sequence[timedelta] = SECONDS_THEN_DAYS,
 ) -> DataFrame:
     """The ``changes`` that open a version, with ``at`` replaced by the version's period.
 
     ``changes`` has at most one row per key and time. A row opens a version if it is its key's first or differs from
     the row before it in a ``tracked`` column, nulls being equal. The version lasts from ``effective_from`` until,
-    but not including, ``effective_to``, which is null while ``is_current``. Shorten ``slice_length`` if one key can
-    change millions of times a day; ``None`` saves a shuffle when no key has more than a few rows.
+    but not including, ``effective_to``, which is null while ``is_current``.
+
+    ``slices`` are lengths of time, each a multiple of the one before. Versions are found within the shortest, and
+    then joined up within each longer one and finally over all time. They change the plan, never the result.
     """
     state = F.struct(*tracked)
+    shortest, *longer = [*(time_slice(at, length) for length in slices), F.lit(0)]
     in_slice = Window.partitionBy(key, "_slice").orderBy(at)
     versions = (
-        changes.withColumn("_slice", time_slice(at, slice_length) if slice_length else F.lit(0))
+        changes.withColumn("_slice", shortest)
         .withColumn("_before", F.lag(state).over(in_slice))
         .where(~state.eqNullSafe(F.col("_before")))
         .withColumns({"_is_first": F.col("_before").isNull(), "effective_to": F.lead(at).over(in_slice)})
     )
-    if slice_length:
-        versions = _join_slices(versions, key, state, at)
+    for longer_slice in longer:
+        versions = _join_slices(versions.withColumn("_longer_slice", longer_slice), key, state, at)
     return versions.select(
         *(name for name in changes.columns if name != at),
         F.col(at).alias("effective_from"),
@@ -48,17 +61,18 @@ def version_periods(
 def _join_slices(versions: DataFrame, key: str, state: Column, at: str) -> DataFrame:
     """Settle what a slice can't know alone: whether its first row is a change, and when its last version ends.
 
-    Only those first and last rows of a key meet in one window. Inner rows stay apart, by slice, and pass through.
+    Only those first and last rows meet in the longer slice. Settled rows pass through, apart in their own.
     """
-    is_first, ends_at, opens = F.col("_is_first"), F.col("effective_to"), F.col("_opens")
-    at_edges = Window.partitionBy(key, "_inner_slice").orderBy(at)
+    is_first, ends_at, before, opens = map(F.col, ("_is_first", "effective_to", "_before", "_opens"))
+    at_edges = Window.partitionBy(key, "_longer_slice", "_settled_in").orderBy(at)
     # A first row that merely continues a version still tells when that version ends.
     next_change = F.lead(F.when(opens, F.col(at)).otherwise(ends_at)).over(at_edges)
     return (
-        versions.withColumn("_inner_slice", F.when(~is_first & ends_at.isNotNull(), F.col("_slice")))
-        .withColumn("_opens", ~is_first | ~state.eqNullSafe(F.lag(state).over(at_edges)))
+        versions.withColumn("_settled_in", F.when(~is_first & ends_at.isNotNull(), F.col("_slice")))
+        .withColumn("_before", F.lag(state).over(at_edges))
+        .withColumn("_opens", ~is_first | ~state.eqNullSafe(before))
         .where(opens | ends_at.isNotNull())
-        .withColumn("effective_to", F.coalesce(ends_at, next_change))
+        .withColumns({"effective_to": F.coalesce(ends_at, next_change), "_is_first": is_first & before.isNull()})
         .where(opens)
     )
 

@@ -17,7 +17,7 @@ from tillhouse.sources.retail import POS_LINES, SRC_CUSTOMERS, SRC_ORDERS, Shop,
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
-    return run_warehouse(Sources.read(spark, data_dir), target or new_workspace(spark, "warehouse"), RUN_TIME)
+    return run_warehouse(Sources.as_stored(spark, data_dir), target or new_workspace(spark, "warehouse"), RUN_TIME)
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def warehouse_integrity_report(spark: SparkSession, data_dir: str, target: str |
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the sources in three batches, and return each fact with its batch and the customer version it points at."""
-    sources, warehouse = Sources.read(spark, data_dir), Warehouse(spark, target or new_workspace(spark, "warehouse"))
+    sources = Sources.as_stored(spark, data_dir)
+    warehouse = Warehouse(spark, target or new_workspace(spark, "warehouse"))
     batches = zip(periods("updated_at", THIRD_QUARTER, FOURTH_QUARTER), (THIRD_QUARTER, FOURTH_QUARTER, RUN_TIME))
     for batch_no, (period, run_time) in enumerate(batches, start=1):
         warehouse.load(sources.where(period), batch_no, run_time)

@@ -5,9 +5,11 @@ The constraints say what the tables should hold. Raw rows break them; the qualit
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.runtime import in_parallel
 from tillhouse.specs import Field, TableSpec, fields, required
 
 SRC_ORDERS = TableSpec(
@@ -119,7 +121,7 @@ def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table with its declared schema, which takes no job to find."""
+    """A table with its declared schema, which takes no job to find. A column that the files lack reads as null."""
     return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
 
 
@@ -142,6 +144,11 @@ class Sources:
         """The extracts in a data folder."""
         return cls(*(read_table(spark, data_dir, spec) for spec in WAREHOUSE_SOURCES))
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, data_dir: str) -> "Sources":
+        """The extracts with the columns that they really have, so that a load can refuse one that has lost any."""
+        return cls(*in_parallel(spark, *(partial(read_stored, spark, data_dir, spec) for spec in WAREHOUSE_SOURCES)))
+
     @property
     def tables(self) -> tuple[DataFrame, ...]:
         """The extracts in the order of ``WAREHOUSE_SOURCES``."""
