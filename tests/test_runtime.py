@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillhouse import cli
-from tillhouse.runtime import in_parallel, materialized, new_workspace, shared_folder
+from tillhouse.runtime import in_parallel, materialized, new_workspace, on_all_cores, shared_folder
 
 
 def test_work_is_kept_in_the_folder_that_the_session_names(spark):
@@ -21,6 +21,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster)
 
 
+def test_only_a_sizeable_input_of_few_files_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def stored(rows: int, files: int):
+        path = f"{tmp_path}/{rows}-{files}"
+        spark.range(rows, numPartitions=files).selectExpr("sha2(string(id), 256) AS key").write.parquet(path)
+        return spark.read.parquet(path)
+
+    assert on_all_cores(stored(20_000, 1), "key").rdd.getNumPartitions() == cores
+    for left_alone in (stored(20_000, cores), stored(10, 1), spark.range(10**12).toDF("key")):
+        assert on_all_cores(left_alone, "key") is left_alone
+
+
 def test_parallel_steps_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

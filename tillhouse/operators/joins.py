@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Names, all_of, as_list, column, quoted
+from tillhouse.runtime import estimated_size
 
 # Hot keys are looked for in a sample. That decides only how work is spread, never which rows come out: a key that
 # is missed, or is beyond the limit, is joined in the ordinary way.
@@ -18,8 +19,7 @@ _BYTES_PER_ENTRY = 16
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Starts no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= max(_broadcast_limit(rows), 0)
+    return estimated_size(rows) <= max(_broadcast_limit(rows), 0)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

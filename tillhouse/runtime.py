@@ -10,10 +10,14 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 log = logging.getLogger("tillhouse")
 
+_TINY_BYTES = 256 * 2**10
+# What Spark gives one task to read by default.
+_SPLIT_BYTES = 128 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,6 +53,23 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """Spark's estimate of the bytes in ``rows``, which goes by the size of their files. Starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def on_all_cores(rows: DataFrame, by: str | Column) -> DataFrame:
+    """Deal out an input of a few files to all cores, ahead of work that is heavy per row.
+
+    One Parquet row group is read by one task, however much text it holds. An input with enough files or bytes to
+    keep the cores busy is left alone, and so is one too small to repay a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _TINY_BYTES < estimated_size(rows) < cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, by) if len(rows._jdf.inputFiles()) < cores else rows
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that a small one doesn't leave the cluster idle.
 

@@ -3,7 +3,7 @@
 Spark's CSV reader applies one header to all files, repairs malformed quoting in silence and can't number records.
 Deliveries drift from file to file, so their bytes are split here with built-in expressions instead. Files are
 UTF-8 and RFC 4180, with LF or CRLF line ends and distinct headings first; byte-order marks and empty lines are
-ignored. Nothing is shuffled, and everything also works on a stream.
+ignored.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_of, first_label
 from tillhouse.functions.parsing import KINDS, null_if_word, parse_as, value_kind
 from tillhouse.operators.cleaning import bare_name
+from tillhouse.runtime import on_all_cores
 
 # Possessive quantifiers keep matching linear and off the stack, however long a file or a field is.
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -41,7 +42,7 @@ def csv_files(objects: DataFrame) -> DataFrame:
     # UTF-16 without a byte-order mark is valid UTF-8, but gives itself away by its zero bytes.
     is_text = F.is_valid_utf8(as_text) & ~as_text.contains("\0")
     unmarked = F.ltrim(as_text, F.lit("\N{BYTE ORDER MARK}"))
-    decoded = objects.select("object_key", F.when(is_text, unmarked).alias("text"))
+    decoded = on_all_cores(objects, "object_key").select("object_key", F.when(is_text, unmarked).alias("text"))
 
     text, lines, header = F.col("text"), F.col("lines"), F.col("header")
     split = decoded.withColumn("lines", F.when(text.rlike(_WELL_FORMED), F.regexp_extract_all(text, F.lit(_RECORD), 0)))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.parsing import parse_as
+from tillhouse.runtime import on_all_cores
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -30,7 +31,7 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
     empty lines counted), the columns, and ``is_corrupt`` with the ``raw_text`` unless the line is one JSON object.
     """
     pieces = F.posexplode(F.split(F.decode("body", _BYTES), "\n")).alias("place", "piece")
-    lines = objects.select("object_key", pieces).where(F.col("piece") != "")
+    lines = on_all_cores(objects, "object_key").select("object_key", pieces).where(F.col("piece") != "")
     lines = lines.withColumn("line", F.encode("piece", _BYTES).cast("string"))
 
     line = F.col("line")

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import on_all_cores
 from tillhouse.sources import xlsx
 from tillhouse.sources.objects import ObjectSource, objects_under, read_objects
 
@@ -48,7 +49,8 @@ def excel_scan(spark: SparkSession, source: ObjectSource, sheet: str, headings:
                     }
                 )
 
-    workbooks = objects_under(read_objects(spark, source), suffixes=".xlsx").select("object_key", "body")
+    workbooks = objects_under(read_objects(spark, source), suffixes=".xlsx")
+    workbooks = on_all_cores(workbooks, "object_key").select("object_key", "body")
     rows = workbooks.mapInArrow(read_sheets, "object_key string, record_no bigint, cells array<string>, problem string")
     columns = (F.col("cells")[place].alias(name) for place, name in enumerate(headings))
     return rows.select("object_key", "record_no", *columns, "problem")

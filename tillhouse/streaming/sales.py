@@ -60,14 +60,14 @@ class CuratedZone:
 
     def start(self, objects: DataFrame, prefix: str = SALES_PREFIX, every: str | None = None) -> StreamingQuery:
         """Take in the CSV files under ``prefix`` from a stream of objects."""
-        return for_each_batch(curate(objects_under(objects, prefix, ".csv")), self._target, self._apply, every)
+        return for_each_batch(objects_under(objects, prefix, ".csv"), self._target, self._apply, every)
 
     def read(self) -> DataFrame:
         """The curated sales."""
         return self.sales.read()
 
-    def _apply(self, records: DataFrame, batch_no: int) -> None:
-        records = checkpointed(records)
+    def _apply(self, files: DataFrame, batch_no: int) -> None:
+        records = checkpointed(curate(files))
         in_parallel(
             records.sparkSession,
             lambda: self.sales.append(usable(records), batch_no),
