@@ -13,6 +13,7 @@ from tillhouse.operators.validation import DataQualityError
 from tillhouse.plans import star_reports
 from tillhouse.plans.star import DerivedStar
 from tillhouse.plans.warehouse import Warehouse, run_warehouse
+from tillhouse.sources.retail import SRC_ORDERS, read_table
 
 AUDITED = ["layer_name", "input_count", "output_count", "rejected_count", "status"]
 
@@ -81,6 +82,7 @@ def test_the_tables_can_be_queried_by_name(spark, loaded):
     "report",
     [
         star_reports.sales_by_region_category,
+        star_reports.sales_by_category,
         star_reports.customer_sales,
         star_reports.top_stores,
         star_reports.repeat_purchase_cohorts,
@@ -157,3 +159,12 @@ def test_a_source_without_its_columns_is_refused_and_audited(spark, target):
         run_warehouse(replace(sources, stores=sources.stores.drop("region")), target, NOW)
     assert statuses(Warehouse(spark, target), 1) == {"Source": "FAILED"}
     assert not any(contents(Warehouse(spark, target)).values())
+
+
+def test_an_unreadable_source_is_audited_and_its_error_passed_on(spark, tmp_path, target):
+    # The damaged file is made up.
+    (tmp_path / "src_orders.parquet").write_bytes(b"not a Parquet file")
+    damaged = replace(first_batch(spark), orders=read_table(spark, str(tmp_path), SRC_ORDERS))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_warehouse(damaged, target, NOW)
+    assert statuses(Warehouse(spark, target), 1) == {"Source": "SUCCESS", "Staging": "FAILED", "Dimensions": "PARTIAL"}

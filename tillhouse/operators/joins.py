@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import Names, all_of, as_list, column, quoted
+from tillhouse.functions.columns import Names, all_of, as_list, column, literal, quoted
 from tillhouse.runtime import estimated_size
 
 # Hot keys are looked for in a sample. That decides only how work is spread, never which rows come out: a key that
@@ -52,7 +52,7 @@ def lookup(
     hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, key)
     if not hot:
         return rows.join(dimension, key, how)
-    salts, is_hot = _shuffle_partitions(rows), column(key).isin(hot) | column(key).isNull()
+    salts, is_hot = _shuffle_partitions(rows), column(key).isin(*map(literal, hot)) | column(key).isNull()
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash(rows), F.lit(salts))).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
