@@ -1,10 +1,14 @@
 """Listing and copying objects."""
 
+import os
+from datetime import UTC
+
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.rows import objects
-from tillhouse.sources.objects import prefix_ingest, prefix_manifest, raw_store, read_objects
+from tests.support.rows import NOW, objects
+from tillhouse.sources.folder_walk import walk_folder, with_bodies
+from tillhouse.sources.objects import objects_under, prefix_ingest, prefix_manifest, raw_store, read_objects
 
 
 def test_only_new_and_changed_objects_are_copied_again(spark, target):
@@ -32,3 +36,18 @@ def test_a_folder_is_a_source_of_objects(spark, tmp_path, target):
     assert prefix_ingest(spark, str(bucket), "raw/", target) == 2
     assert_rows(read_objects(spark, str(bucket / "other.csv")).select("object_key", "body"), [("other.csv", b"12")])
     assert read_objects(spark, str(tmp_path / "absent")).isEmpty()
+
+
+def test_a_walk_also_finds_empty_and_hidden_files(spark, tmp_path, target):
+    bucket = tmp_path / "my bucket 100%"
+    wanted = {"_DONE": b"", ".hidden/a é%20.csv": b"1", "deep/er/still.gz": b"\xff not compressed"}
+    for key, body in {**{f"raw/{key}": body for key, body in wanted.items()}, "other.csv": b"2"}.items():
+        (bucket / key).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / key).write_bytes(body)
+        os.utime(bucket / key, (0, NOW.replace(tzinfo=UTC).timestamp()))
+    (bucket / "raw" / "nothing here").mkdir()
+
+    listing = objects_under(walk_folder(spark, str(bucket)), "raw/")
+    assert prefix_ingest(spark, with_bodies(listing, str(bucket)), "raw/", target) == 3
+    assert_rows(raw_store(spark, target).read(), [(key, NOW, body) for key, body in wanted.items()])
+    assert walk_folder(spark, str(tmp_path / "absent")).isEmpty()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Names, all_of, as_list, column, literal, quoted
-from tillhouse.runtime import estimated_size
+from tillhouse.runtime import estimated_size, shuffle_partitions
 
 # Hot keys are looked for in a sample. That decides only how work is spread, never which rows come out: a key that
 # is missed, or is beyond the limit, is joined in the ordinary way.
@@ -29,7 +29,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     commonest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + _MOST_HOT_KEYS)
     if not commonest:
         return []
-    threshold = max(commonest[0].rows / (2 * _shuffle_partitions(rows)), _FEWEST_SAMPLED_ROWS)
+    threshold = max(commonest[0].rows / (2 * shuffle_partitions(rows)), _FEWEST_SAMPLED_ROWS)
     return [counted.value for counted in commonest[1:] if counted.rows >= threshold]
 
 
@@ -52,7 +52,7 @@ def lookup(
     hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, key)
     if not hot:
         return rows.join(dimension, key, how)
-    salts, is_hot = _shuffle_partitions(rows), column(key).isin(*map(literal, hot)) | column(key).isNull()
+    salts, is_hot = shuffle_partitions(rows), column(key).isin(*map(literal, hot)) | column(key).isNull()
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash(rows), F.lit(salts))).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
@@ -109,7 +109,3 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Names) -> DataFrame:
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

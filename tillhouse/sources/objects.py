@@ -29,7 +29,7 @@ def read_objects(spark: SparkSession, source: ObjectSource) -> DataFrame:
     """A table of objects as it is, or the files below a folder as such a table, keyed by their path within it.
 
     An absent folder has no objects. In a folder, Spark passes over empty files and names that start with ``_`` or
-    ``.``; a table of objects has no such gaps.
+    ``.``; ``folder_walk`` gives a table of objects that includes them.
     """
     if isinstance(source, DataFrame):
         return source
