@@ -5,18 +5,20 @@ from datetime import date
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.miniature import first_batch, order, sources
+from tests.support.miniature import first_batch, order, second_batch, sources
 from tests.support.rows import NOW, Stopped, at, table, values
 from tillhouse.plans.orders import OrderQuarantine, WaitingRoom, merge_order_corrections
 from tillhouse.sources.retail import SRC_ORDERS
 
 
-def test_accepted_and_rejected_rows_make_up_the_input_after_a_stop(spark, target, stop_at):
+@pytest.mark.parametrize("stopped_table", ["accepted_orders", "rejected_orders"])
+def test_every_row_lands_once_although_a_customer_arrives_during_a_stop(spark, target, stop_at, stopped_table):
     batch, tables = first_batch(spark), OrderQuarantine(spark, target)
-    stop_at("rejected_orders")
+    stop_at(stopped_table)
     with pytest.raises(Stopped):
         tables.load(batch.orders, batch.masters, NOW, 1)
-    tables.load(batch.orders, batch.masters, NOW, 1)
+    grown = {**batch.masters, "customer_id": batch.customers.union(second_batch(spark).customers)}
+    tables.load(batch.orders, grown, NOW, 1)
     assert date(2025, 2, 1) in values(tables.accepted.read(), "order_date")
     accepted, rejected = (SRC_ORDERS.conform(stored.read()) for stored in (tables.accepted, tables.rejected))
     assert_rows(accepted.union(rejected), batch.orders)

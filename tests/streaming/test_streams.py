@@ -19,7 +19,7 @@ from tillhouse.streaming.sales import CuratedZone, QualityMonitor, incremental_i
 # Each job with its input, and the table that it writes last in a micro-batch.
 JOBS = {
     "raw_to_curated_stream": (CuratedZone, LAKE_OBJECTS, "sales_quarantine"),
-    "stream_order_validation": (OrderValidation, SRC_ORDERS, "rejected_orders"),
+    "stream_order_validation": (OrderValidation, SRC_ORDERS, "accepted_orders"),
     "stream_customer_history": (CustomerHistory, SRC_CUSTOMERS, "customer_history/changes"),
     "stream_store_daily_sales": (StoreDailySales, SRC_ORDERS, "store_daily_sales/changes"),
     "stream_quality_monitor": (QualityMonitor, SALES_FEED, "file_quality/changes"),

@@ -2,7 +2,7 @@
 
 Each loader takes the stored table and a batch of source rows and returns only the rows to write: for
 ``AppendTable.append`` if it never changes stored rows, and for ``UpsertTable.merge`` if it does. Given the same
-batch again, it returns no rows.
+batch again, it returns no rows, except that ``load_dimension`` takes a null key for new every time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -109,14 +109,14 @@ def build_date_dim(rows: DataFrame, day: str, fill_gaps: bool = False) -> DataFr
 def scd1(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """The members to merge into a dimension without history.
 
-    A member's latest row overwrites all its attributes, also with nulls, unless it is older than the stored row.
+    A member's latest row overwrites all its attributes, also with nulls, unless the stored row is the later.
     Stored members keep their keys and new ones are numbered in the order of their natural keys.
     """
     key, at, surrogate = dimension.natural_key, dimension.changed_at, dimension.surrogate_key
     state, before = F.struct(at, *dimension.attributes), F.col("_stored")
     known = narrowed(stored, changes, key).select(key, surrogate, state.alias("_stored"))
     members = dimension.latest(changes).join(known, key, "left")
-    changed = members.where(before.isNull() | ((F.col(at) >= before[at]) & (state != before))).drop("_stored")
+    changed = members.where(before.isNull() | (state > before)).drop("_stored")
     return assign_surrogate_keys(changed, surrogate, key, after=stored)
 
 
@@ -151,9 +151,9 @@ def contradictions(stored: DataFrame, changes: DataFrame, dimension: Dimension)
 def scd2(stored: DataFrame, changes: DataFrame, dimension: Dimension, every_change: bool = True) -> DataFrame:
     """The versions to merge into a dimension with full history: those now closed, and the new ones.
 
-    Closed versions keep their keys. Rows that change nothing add nothing, and ``stale_changes`` are
-    left out, because facts already point at the stored periods. Without ``every_change``, only each member's
-    latest row in the batch is considered.
+    Closed versions keep their keys. Rows that change nothing add nothing, and ``stale_changes`` are left out, because
+    facts already point at the stored periods. Without ``every_change``, only each member's latest row in the batch is
+    considered.
     """
     key, at, surrogate = dimension.natural_key, dimension.changed_at, dimension.surrogate_key
     current = _current_versions(stored, changes, dimension)

@@ -12,7 +12,7 @@ from tillhouse.operators.data_contracts import quarantine
 from tillhouse.operators.dimensions import superseding_rows
 from tillhouse.operators.joins import fits_broadcast, lookup_each, narrowed, without_keys
 from tillhouse.operators.numbering import assign_surrogate_keys
-from tillhouse.runtime import checkpointed, in_parallel
+from tillhouse.runtime import checkpointed
 from tillhouse.sources.retail import SRC_ORDERS, Sources
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import Field, TableSpec, fields, required
@@ -20,10 +20,12 @@ from tillhouse.specs import Field, TableSpec, fields, required
 # The reason for rejecting an order whose id in this column is unknown.
 NOT_FOUND = {"customer_id": "Customer not found", "product_id": "Product not found", "store_id": "Store not found"}
 
-_RAW_FIELDS = tuple(Field(field.name, field.data_type, field.name == "order_id") for field in SRC_ORDERS.fields)
+# The source's columns without its constraints, which these tables' rows may break.
+_RAW_FIELDS = tuple(Field(field.name, field.data_type) for field in SRC_ORDERS.fields)
 
 ACCEPTED_ORDERS = TableSpec(
-    "accepted_orders", tuple(Field("order_date", "date") if f.name == "order_date" else f for f in _RAW_FIELDS)
+    "accepted_orders",
+    tuple(Field("order_date", "date") if field.name == "order_date" else field for field in _RAW_FIELDS),
 )
 REJECTED_ORDERS = TableSpec(
     "rejected_orders",
@@ -85,18 +87,22 @@ class OrderQuarantine:
     """A table of accepted orders and one of rejected orders, which together hold every input row once."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
         self.accepted = AppendTable(spark, target, ACCEPTED_ORDERS)
         self.rejected = AppendTable(spark, target, REJECTED_ORDERS)
 
     def load(self, orders: DataFrame, masters: Mapping[str, DataFrame], run_time: datetime, batch_no: int) -> None:
-        """Check one batch of orders against ``Sources.masters``. Running a batch again completes it."""
+        """Check one batch of orders against ``Sources.masters``. Running a batch again completes it.
+
+        The rejects are written first and settle the split. A resumed batch accepts all its other rows without checking
+        them again, so masters that have changed meanwhile can't lose or double a row.
+        """
+        if self.rejected.has_batch(batch_no):
+            others = without_keys(orders, self.rejected.read_batch(batch_no), SRC_ORDERS.columns)
+            self.accepted.append(others.withColumn("order_date", parse_date("order_date")), batch_no)
+            return
         accepted, rejected = split_orders(examine_orders(orders, known_ids(masters)), run_time)
-        in_parallel(
-            self.spark,
-            lambda: self.accepted.append(accepted, batch_no),
-            lambda: append_rejects(self.rejected, rejected, batch_no),
-        )
+        append_rejects(self.rejected, rejected, batch_no)
+        self.accepted.append(accepted, batch_no)
 
 
 class WaitingRoom:
