@@ -7,7 +7,6 @@ environment and not from Hadoop's settings. Filter the listing first, then add t
     prefix_ingest(spark, with_bodies(wanted, bucket), prefix, target)
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.profiling import union_all
 from tillhouse.runtime import materialized, shuffle_partitions
-from tillhouse.sources.folders import qualified_uri
+from tillhouse.sources.folders import arrow_location
 
 _LISTING = "object_key string, modified_at timestamp_ntz, size_bytes bigint"
 
 
-def _arrow_location(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3a:", "s3:", qualified_uri(spark, folder).removeprefix("file:"))
-
-
 def _dealt_out(entries: DataFrame) -> DataFrame:
     """Keys are small and the work per key is not, so the number of tasks must not follow their size."""
     return entries.repartition(shuffle_partitions(entries), "object_key")
@@ -32,7 +27,7 @@ def _dealt_out(entries: DataFrame) -> DataFrame:
 
 def walk_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``object_key``, ``modified_at`` (UTC) and ``size_bytes`` of all files, listed level by level in parallel."""
-    location = _arrow_location(spark, folder)
+    location = arrow_location(spark, folder)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(location)
@@ -58,7 +53,7 @@ def walk_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_bodies(listing: DataFrame, folder: str) -> DataFrame:
     """Rows of ``walk_folder`` as a table of objects, with each file's bytes as its ``body``."""
-    location = _arrow_location(listing.sparkSession, folder)
+    location = arrow_location(listing.sparkSession, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(location)

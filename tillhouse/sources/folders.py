@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -37,6 +38,18 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def arrow_location(spark: SparkSession, path: str) -> str:
+    """The name under which tasks can open ``path`` through Arrow's file systems."""
+    return re.sub("^s3a:", "s3:", qualified_uri(spark, path).removeprefix("file:"))
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if there is one at ``path``."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as file:
+        file.write(content)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a glob pattern below ``folder``; none if the folder is absent."""
     return [status.getPath().toString() for status in _glob(spark, f"{escape_glob(folder)}/{pattern}")]
