@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 from tests.support.rows import at, table, values
 from tillhouse.operators.history import lookup_as_of, slices_for, version_periods
 from tillhouse.operators.joins import hot_keys
@@ -60,3 +60,13 @@ def test_as_of_lookup_of_hot_ordinary_null_and_unknown_keys(spark, as_if_large):
     versions = table(spark, "id int, effective_from timestamp_ntz, name string", versions)
     assert set(hot_keys(rows, "id")) - {None} == {1, 2, 3}
     assert_rows(lookup_as_of(rows, versions, "id", "at"), [(*probe, *valid_version(*probe[1:])) for probe in probes])
+
+
+def test_the_rows_of_a_hot_key_at_one_time_are_spread_and_read_once(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(20_000).selectExpr("id AS number", "1 AS key", "timestamp_ntz'2025-01-05 00:30:00' AS at")
+    versions = table(spark, "key int, effective_from timestamp_ntz", [(1, at(1)), (1, at(5)), (1, at(6))])
+    found = lookup_as_of(rows, versions, "key", "at")
+    assert_rows(found.groupBy("effective_from").count(), [(at(5), 20_000)])
+    assert max(values(found.dropna().groupBy(F.spark_partition_id()).count(), "count")) < 4_000
+    assert physical_plan(found).count(") Range") == 1

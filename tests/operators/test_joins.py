@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, physical_plan
 from tests.support.rows import table
-from tillhouse.operators.joins import fits_broadcast, hot_keys, lookup, narrowed, without_keys
+from tillhouse.operators.joins import fits_broadcast, hot_keys, hot_keys_of, lookup, narrowed, without_keys
 
 
 @pytest.fixture
@@ -29,6 +29,13 @@ def test_only_heavy_values_are_hot(sales):
     assert hot_keys(sales.limit(0), "customer") == []
 
 
+def test_any_number_of_hot_keys_is_found_in_several_columns_at_once(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 600})
+    rows = spark.range(3_000_000).selectExpr("id", "id % 300 AS store", "if(id % 2 = 0, 'walk-in', string(id)) AS name")
+    hot = hot_keys_of(rows, rows.columns)
+    assert (hot["id"], sorted(hot["store"]), hot["name"]) == ([], list(range(300)), ["walk-in"])
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(sales, customers, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": 32})
 

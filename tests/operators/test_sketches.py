@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.compare import physical_plan
 from tillhouse.operators.sketches import frequent_keys
 from tillhouse.queries.profiling import approx_amount_quantiles, approx_distinct_profile, approx_hot_keys
 from tillhouse.queries.quality import standardize_sales_values
@@ -64,3 +65,8 @@ def test_hot_keys_near_the_bounds_among_many_rare_ones_in_many_partitions(spark)
     key = "CASE WHEN id < 3000 THEN -1 WHEN id % 100 = 1 OR id >= 299950 THEN -2 WHEN id % 205 = 2 THEN -3 ELSE id END"
     rows = spark.range(300_000, numPartitions=12).selectExpr(f"{key} AS key")
     assert_frequent(frequent_keys(rows, "key").collect(), rows.toArrow()["key"].to_pylist())
+
+
+def test_quantile_sketches_are_merged_in_two_levels(spark, typical_tables):
+    plan = physical_plan(approx_amount_quantiles(spark, typical_tables))
+    assert ["_merge_group" in line for line in plan.splitlines() if "hashpartitioning" in line] == [True, False]

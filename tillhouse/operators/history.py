@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slice
 from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.joins import hot_keys, row_hash
+from tillhouse.operators.joins import hot_keys, hot_keys_of, row_hash
+from tillhouse.runtime import materialized, shuffle_partitions
 
 # A key has at most a million moments in a second, two edges per second in a day, and two per day in all.
 SECONDS_THEN_DAYS = (timedelta(seconds=1), timedelta(days=1))
+# Salts are hashed to partitions, and it takes several each for those to fill evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def slices_for(changes: DataFrame, key: str) -> Sequence[timedelta]:
@@ -101,28 +104,28 @@ def lookup_as_of(
 ) -> DataFrame:
     """Add to each row the columns of its key's version that was valid at ``at``; nulls if there was none.
 
-    A version is valid from ``since`` until the next one starts. No row is lost or multiplied. Ordinary keys take
-    one shuffle; keys that are hot on either side are resolved slice by slice. Both inputs are read more than once.
+    A version is valid from ``since`` until the next one starts. No row is lost or multiplied, and each is shuffled
+    once. The rows of a key that is hot on either side are divided by slices of time, and those of a hot slice are
+    salted besides. Each part gets the versions that start in its slice and the one that it inherits.
     """
-    hot = hot_keys(rows.select(key).union(versions.select(key)), key)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    is_ordinary = F.col(key).isNull() | ~is_hot
+    slice_no = time_slice(at, slice_length)
+    key_and_slice = F.xxhash64(key, slice_no)
+    both_sides = rows.select(key, key_and_slice.alias("_both")).union(versions.select(key, F.lit(None)))
+    hot, hot_slices = (list(set(found) - {None}) for found in hot_keys_of(both_sides, [key, "_both"]).values())
+    is_hot, parts = F.col(key).isin(hot), [key, "_slice", "_salt"]
 
     # Rows without a key match nothing, so they may go to any task.
-    scatter = F.when(F.col(key).isNull(), row_hash(rows))
-    ordinary = carry_forward(
-        rows.where(is_ordinary).withColumn("_scatter", scatter),
-        versions.where(~is_hot & F.col(key).isNotNull()).withColumn("_scatter", F.lit(None).cast("int")),
-        [key, "_scatter"],
-        at,
-        since,
-    ).drop("_scatter")
-
-    moments = rows.where(is_hot).select(key, at).withColumn("_slice", time_slice(at, slice_length))
-    hot_versions = versions.where(is_hot).withColumn("_slice", time_slice(since, slice_length))
-    # What a slice inherits is the last version of the slices before it.
-    bequests = dedup_keep_latest(hot_versions, [key, "_slice"], since).withColumn("_heir", F.col("_slice") + 1)
-    inherited = carry_forward(moments.drop(at).distinct(), bequests.drop("_slice"), [key], "_slice", "_heir")
-    in_force = hot_versions.unionByName(inherited.dropna(subset="_heir").drop("_heir"))
-    resolved = carry_forward(moments.distinct(), in_force, [key, "_slice"], at, since).drop("_slice")
-    return ordinary.unionByName(rows.where(is_hot).join(resolved, [key, at], "left"))
+    is_salted = F.col(key).isNull() | (is_hot & key_and_slice.isin(hot_slices))
+    salt = F.when(is_salted, F.pmod(row_hash(rows), F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows))))
+    placed = rows.withColumns({"_slice": F.when(is_hot, slice_no), "_salt": salt})
+    in_force = versions.where(F.col(key).isNotNull() & ~is_hot).withColumns(dict.fromkeys(parts[1:], F.lit(None)))
+    if hot:
+        hot_parts = placed.where(is_hot).select(*parts).distinct()
+        hot_versions = versions.where(is_hot).withColumn("_slice", time_slice(since, slice_length))
+        # What a slice inherits is the last version of the slices before it.
+        bequests = dedup_keep_latest(hot_versions, [key, "_slice"], since).withColumn("_heir", F.col("_slice") + 1)
+        inherited = carry_forward(hot_parts, bequests.drop("_slice"), [key], "_slice", "_heir")
+        inherited = materialized(inherited, "inherited-versions")
+        in_force = in_force.unionByName(inherited.dropna(subset="_heir").drop("_heir"))
+        in_force = in_force.unionByName(hot_versions.join(inherited.select(*parts), [key, "_slice"]))
+    return carry_forward(placed, in_force, parts, at, since).drop("_slice", "_salt")

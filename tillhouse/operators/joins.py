@@ -1,18 +1,17 @@
 """Joins that stay balanced when one key, such as the walk-in customer, holds a large part of the rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import Names, all_of, as_list, column, literal, quoted
+from tillhouse.functions.columns import Names, all_of, as_list, column, first_label, literal, quoted
 from tillhouse.runtime import estimated_size, shuffle_partitions
 
 # Hot keys are looked for in a sample. That decides only how work is spread, never which rows come out: a key that
-# is missed, or is beyond the limit, is joined in the ordinary way.
+# is missed is joined in the ordinary way.
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 10
-_MOST_HOT_KEYS = 256
 # What a broadcast row takes besides its text.
 _BYTES_PER_ENTRY = 16
 
@@ -24,13 +23,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would each fill more than half of an average shuffle partition."""
-    sample = rows.select(column(key).alias("value")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("value").agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
-    commonest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + _MOST_HOT_KEYS)
-    if not commonest:
-        return []
-    threshold = max(commonest[0].rows / (2 * shuffle_partitions(rows)), _FEWEST_SAMPLED_ROWS)
-    return [counted.value for counted in commonest[1:] if counted.rows >= threshold]
+    return hot_keys_of(rows, [key])[key]
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """``hot_keys`` of several columns from one scan. A column can have at most two per shuffle partition."""
+    if not keys:
+        return {}
+    most, columns = 2 * shuffle_partitions(rows), list(map(column, keys))
+    sample = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
+    counted_key = first_label({key: F.grouping(column(key)) == 0 for key in keys})
+    counts = sample.groupingSets([[], *([each] for each in columns)], *columns).agg(
+        F.count("*").alias("_rows"), counted_key.alias("_counted")
+    )
+    # The total of all rows is the greatest count.
+    commonest = counts.orderBy(F.desc("_rows")).take(1 + most * len(keys))
+    threshold = max([_FEWEST_SAMPLED_ROWS, *(total["_rows"] / most for total in commonest[:1])])
+    hot = [row for row in commonest if row["_rows"] >= threshold]
+    return {key: [row[key] for row in hot if row["_counted"] == key] for key in keys}
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -50,6 +60,10 @@ def lookup(
     which to look for the hot ones.
     """
     hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, key)
+    return _salted_join(rows, dimension, key, how, hot)
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     if not hot:
         return rows.join(dimension, key, how)
     salts, is_hot = shuffle_partitions(rows), column(key).isin(*map(literal, hot)) | column(key).isNull()
@@ -61,10 +75,14 @@ def lookup(
 def lookup_each(
     rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """``lookup`` in several dimensions, given by join column. The columns of ``rows`` stay first, in their order."""
-    joined = rows
+    """``lookup`` in several dimensions, given by join column, with one search for the hot keys of all.
+
+    The columns of ``rows`` stay first, in their order.
+    """
+    shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot, joined = hot_keys_of(rows if sample_from is None else sample_from, shuffled), rows
     for key, dimension in dimensions.items():
-        joined = lookup(joined, dimension, key, how, rows if sample_from is None else sample_from)
+        joined = _salted_join(joined, dimension, key, how, hot.get(key, []))
     return joined.select(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
 
 

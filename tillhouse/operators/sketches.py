@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Names, as_list, column, constant, stack_rows
+from tillhouse.operators.cleaning import where_converted
 
 # 2**14 registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
@@ -13,8 +14,8 @@ _REGISTER_BITS = 14
 _MERGE_GROUPS = 256
 
 
-def _in_merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group")
+def _in_merge_groups(rows: DataFrame, *by: str) -> GroupedData:
+    return rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*by, "_merge_group")
 
 
 def approx_distinct(rows: DataFrame) -> DataFrame:
@@ -33,19 +34,23 @@ def approx_distinct(rows: DataFrame) -> DataFrame:
 
 
 def approx_quantiles(
-    rows: DataFrame, name: str, by: Names, percentiles: Sequence[int], accuracy: int = 10_000
+    rows: DataFrame, name: str, by: Names, percentiles: Sequence[int], sketch_size: int = 16_384
 ) -> DataFrame:
-    """Per group and ``percentile_no``, the exact ``value_count`` and an ``approx_value``.
+    """Per group with values and ``percentile_no``, the exact ``value_count`` and an ``approx_value``, by KLL sketches.
 
-    The estimate is one of the group's values, and its rank is off by at most the count divided by ``accuracy``.
+    The estimate is one of the group's values, provided that they have at most 15 digits. Its rank is almost surely
+    off by less than the count times 6 / ``sketch_size``.
     """
-    by, levels = as_list(by), [percentile / 100 for percentile in percentiles]
-    sketched = rows.groupBy(*by).agg(
-        F.count(name).alias("value_count"), F.percentile_approx(name, levels, accuracy).alias("_values")
-    )
-    spread = sketched.select(*by, "value_count", F.posexplode("_values").alias("_place", "approx_value"))
+    by, levels = as_list(by), F.lit([percentile / 100 for percentile in percentiles])
+    filled, value = where_converted(rows, column(name).isNotNull()), column(name).cast("double")
+    partial = _in_merge_groups(filled, *by).agg(F.kll_sketch_agg_double(value, sketch_size).alias("_sketch"))
+    merged = partial.groupBy(*by).agg(F.kll_merge_agg_double("_sketch", sketch_size).alias("_sketch"))
+    counted = merged.withColumn("value_count", F.kll_sketch_get_n_double("_sketch"))
+    estimates = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("_sketch", levels))
+    spread = counted.select(*by, "value_count", F.posexplode(estimates).alias("_place", "_value"))
     percentile_no = constant(list(percentiles), "array<int>")[F.col("_place")].alias("percentile_no")
-    return spread.select(*by, percentile_no, "value_count", "approx_value")
+    estimate = F.col("_value").cast(rows.schema[name].dataType).alias("approx_value")
+    return spread.select(*by, percentile_no, "value_count", estimate)
 
 
 def frequent_keys(rows: DataFrame, names: Names, share: float = 0.01) -> DataFrame:
