@@ -7,7 +7,7 @@ from tests.support.compare import assert_rows
 from tests.support.rows import csv_rows, table
 from tillhouse.operators.data_contracts import apply_contract
 from tillhouse.plans.assessment import assess_source, recommend_rules
-from tillhouse.plans.contract_drafting import adopt_draft, draft_contract
+from tillhouse.plans.contract_drafting import adopt_draft, draft_column_clauses, draft_contract
 from tillhouse.queries.profiling import data_contract_draft
 
 SALES = "order_id bigint, customer_id bigint, order_date string, amount string, city string"
@@ -54,19 +54,33 @@ def test_a_draft_finds_the_planted_rules_and_its_contract_finds_the_planted_faul
         ("day", "date_formats"): '["yyyy-MM-dd","MM/dd/yyyy"]',
         ("channel", "type"): "string",
         ("channel", "allowed_values"): '["O\'Neil","Web"]',
+        ("channel", "rare_value"): "Pigeon",
         ("note", "type"): "string",
+        ("note", "allowed_values"): json.dumps(sorted(f"note {n}" for n in range(0, 60, 2)), separators=",:"),
         ("*", "usual_arrival"): "00:45 on day +1",
         ("*", "deadline"): "01:00 on day +1",
     }
-    contract = adopt_draft(draft)
+    assert apply_contract(rows, adopt_draft(draft)).where("row_no = 3").first().broken_rules is None
+    contract = adopt_draft(draft.where("proposal <> 'Pigeon'"))
     assert contract.deadline == timedelta(hours=25)
     faults = apply_contract(rows, contract).select("row_no", "broken_rules").dropna()
     assert_rows(faults, [(1, "duplicate_code"), (2, "low_price"), (3, "unknown_channel")])
 
 
+def test_many_categories_get_their_clause_and_marked_refunds_are_excused(spark):
+    rows = spark.range(130).selectExpr(
+        *("id AS row_no", "concat('kind ', id % 13) AS kind", "id % 2 = 0 AS is_even", "id % 10 = 0 AS is_refund"),
+        "if(id % 10 = 0 OR id = 1, '-1.50', '2.25') AS amount",
+    )
+    draft = draft_column_clauses(rows.drop("row_no"))
+    assert len(json.loads(draft.where("clause = 'allowed_values'").first().proposal)) == 13
+    assert_rows(draft.where("clause = 'minimum_unless'"), [("amount", "minimum_unless", "is_refund", 13, 13)])
+    assert_rows(apply_contract(rows, adopt_draft(draft)).select("row_no", "broken_rules").dropna(), [(1, "low_amount")])
+
+
 def test_the_draft_for_the_sales_feed_matches_what_is_known_about_it(spark, typical_tables):
     draft = {row[:2]: row.proposal for row in data_contract_draft(spark, typical_tables).collect()}
     assert {("order_id", "unique"), ("order_id", "required"), ("amount", "minimum")} <= set(draft)
-    assert ("customer_id", "required") not in draft
+    assert ("customer_id", "required") not in draft and draft["amount", "minimum_unless"] == "is_refund"
     assert (draft["order_date", "type"], draft["*", "deadline"]) == ("date", "01:00 on day +1")
     assert json.loads(draft["channel", "allowed_values"]) == ["Online", "Phone", "Store"]

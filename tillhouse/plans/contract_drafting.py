@@ -15,35 +15,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_label, quoted, sql_string, stack_rows
 from tillhouse.functions.money import AMOUNT_TYPE
-from tillhouse.functions.parsing import SALES_DATE_FORMATS, parse_date, parse_decimal, parse_integer
+from tillhouse.functions.parsing import SALES_DATE_FORMATS, parse_as, parse_date, parse_decimal, parse_integer
 from tillhouse.operators.data_contracts import DataContract, Rule, UniqueRule
-from tillhouse.operators.profiling import value_frequencies
+from tillhouse.operators.profiling import union_all, value_frequencies
 from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.runtime import materialized
 
 _CLAUSE = ["clause", "proposal", "conforming", "checked"]
-# A value is one of a column's categories if it holds this share of it, so there are at most a hundred.
-_CATEGORY_SHARE = 0.01
-_MOST_CATEGORIES = 12
 
 
-def draft_column_clauses(rows: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def draft_column_clauses(rows: DataFrame, tolerance: float = 0.05, rare_share: float = 0.01) -> DataFrame:
     """Per column: its 'type', and 'date_formats', 'required', 'unique', 'minimum' and 'allowed_values' where they fit.
 
-    A clause fits if at most ``tolerance`` of the rows that it applies to break it.
+    A clause fits if at most ``tolerance`` of the rows that it applies to break it. 'allowed_values' lists the values
+    that each hold at least ``rare_share`` of a text column. Every other value of such a column gets a 'rare_value'
+    clause, and stays allowed unless that is struck out. 'minimum_unless' names a boolean column that marks the rows
+    that may be negative, such as refunds.
     """
     value = F.col("column_value")
     formats = {date_format: parse_date(value, [date_format]).isNotNull() for date_format in SALES_DATE_FORMATS}
-    values = value_frequencies(rows, rows.columns).withColumns(
-        {"number": parse_decimal(value), "date_format": first_label(formats)}
-    )
-    is_category = value.isNotNull() & (F.col("row_count") >= F.col("filled_rows") * _CATEGORY_SHARE)
+    frequencies = materialized(value_frequencies(rows, rows.columns), "value-frequencies")
+    values = frequencies.withColumn("date_format", first_label(formats))
+    is_category = value.isNotNull() & (F.col("row_count") >= F.col("filled_rows") * rare_share)
     tallies = {
         "rows": F.lit(True),
         "filled": value.isNotNull(),
         "booleans": value.isin("true", "false"),
         "integers": parse_integer(value).isNotNull(),
-        "numbers": F.col("number").isNotNull(),
-        "non_negative": F.col("number") >= 0,
+        "numbers": parse_decimal(value).isNotNull(),
         "dates": F.col("date_format").isNotNull(),
         "categorised": is_category,
     }
@@ -62,17 +61,39 @@ def draft_column_clauses(rows: DataFrame, tolerance: float = 0.05) -> DataFrame:
     typed = profile.withColumn("type", F.when(is_typed, best_type).otherwise("string"))
 
     kind, formats_seen = F.col("type"), F.array_intersect(F.lit(list(SALES_DATE_FORMATS)), "formats")
-    has_categories = (kind == "string") & F.size("categories").between(1, _MOST_CATEGORIES)
+    has_categories = (kind == "string") & (filled > 0)
     clauses = [
         ("type", kind, F.when(is_typed, best).otherwise(filled), filled),
         ("date_formats", F.when(kind == "date", F.to_json(formats_seen)), F.col("dates"), filled),
         ("required", F.when(filled > 0, "true"), filled, F.col("rows")),
         ("unique", F.when(kind.isin("bigint", "string") & (filled > 1), "true"), F.col("different"), filled),
-        ("minimum", F.when(kind == AMOUNT_TYPE, "0"), F.col("non_negative"), F.col("numbers")),
         ("allowed_values", F.when(has_categories, F.to_json("categories")), F.col("categorised"), filled),
     ]
     drafted = typed.select("column_name", stack_rows(_CLAUSE, clauses)).dropna(subset="proposal")
-    return drafted.where(F.col("conforming") >= F.col("checked") * (1 - tolerance))
+    drafted = materialized(drafted.where(F.col("conforming") >= F.col("checked") * (1 - tolerance)), "clauses")
+
+    listed = drafted.where("clause = 'allowed_values'")
+    rare = frequencies.where(value.isNotNull() & ~is_category).join(listed, "column_name", "left_semi")
+    kinds = dict(drafted.where("clause = 'type'").select("column_name", "proposal").collect())
+    flags = [name for name in kinds if kinds[name] == "boolean"]
+    minimums = [_minimum_clauses(rows, name, flags, tolerance) for name in kinds if kinds[name] == AMOUNT_TYPE]
+    rare = rare.select("column_name", F.lit("rare_value"), value, "row_count", "filled_rows").toDF(*drafted.columns)
+    return union_all([drafted, rare, *minimums])
+
+
+def _minimum_clauses(rows: DataFrame, name: str, flags: list[str], tolerance: float) -> DataFrame:
+    """That an amount isn't negative, except under those of the ``flags`` under which it mostly is."""
+    amount = parse_as(name, AMOUNT_TYPE)
+    tallies = {
+        flag: (F.count_if(parse_as(flag, "boolean") & (amount < 0)), F.count(F.when(parse_as(flag, "boolean"), amount)))
+        for flag in flags
+    }
+    excused = {flag: F.when(2 * negative > marked, negative) for flag, (negative, marked) in tallies.items()}
+    conforming = F.count_if(amount >= 0) + F.array_max(F.array(F.lit(0), *excused.values()))
+    holds = conforming >= F.count(amount) * (1 - tolerance)
+    clauses = [("minimum_unless", F.when(holds & excused[flag].isNotNull(), flag), *tallies[flag]) for flag in flags]
+    clauses.append(("minimum", F.when(holds, "0"), conforming, F.count(amount)))
+    return rows.agg(stack_rows(["column_name", *_CLAUSE], [(name, *clause) for clause in clauses])).dropna()
 
 
 def draft_arrival_clauses(deliveries: DataFrame, punctuality: float = 0.8) -> DataFrame:
@@ -96,15 +117,23 @@ def _clock(minutes: int) -> str:
     return f"{minutes // 60 % 24:02}:{minutes % 60:02} on day {minutes // (24 * 60):+}"
 
 
-def draft_contract(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+def draft_contract(
+    rows: DataFrame, deliveries: DataFrame, tolerance: float = 0.05, rare_share: float = 0.01
+) -> DataFrame:
     """The clauses on a source's columns together with those on its arrival."""
-    return draft_column_clauses(rows).unionByName(draft_arrival_clauses(deliveries)).orderBy("column_name", "clause")
+    clauses = draft_column_clauses(rows, tolerance, rare_share).unionByName(draft_arrival_clauses(deliveries))
+    return clauses.orderBy("column_name", "clause", "proposal")
 
 
 def adopt_draft(draft: DataFrame, order_by: str = "row_no") -> DataContract:
-    """The enforceable contract that a reviewed draft describes. A draft has a few rows per column."""
+    """The enforceable contract that a reviewed draft describes."""
     types, rules, terms = {}, [], {}
-    for name, clause, proposal in sorted(draft.select("column_name", "clause", "proposal").collect()):
+    clauses = sorted(draft.select("column_name", "clause", "proposal").collect())
+
+    def proposals(name: str, clause: str) -> list[str]:
+        return [row.proposal for row in clauses if row[:2] == (name, clause)]
+
+    for name, clause, proposal in clauses:
         if clause == "type":
             types[name] = proposal
         elif clause == "required":
@@ -112,9 +141,10 @@ def adopt_draft(draft: DataFrame, order_by: str = "row_no") -> DataContract:
         elif clause == "unique":
             rules.append(UniqueRule(f"duplicate_{name}", name))
         elif clause == "minimum":
-            rules.append(Rule(f"low_{name}", f"{quoted(name)} < {float(proposal)}"))
+            unmarked = "".join(f" AND {quoted(flag)} IS NOT TRUE" for flag in proposals(name, "minimum_unless"))
+            rules.append(Rule(f"low_{name}", f"{quoted(name)} < {float(proposal)}{unmarked}"))
         elif clause == "allowed_values":
-            allowed = ", ".join(map(sql_string, json.loads(proposal)))
+            allowed = ", ".join(map(sql_string, json.loads(proposal) + proposals(name, "rare_value")))
             rules.append(Rule(f"unknown_{name}", f"{quoted(name)} NOT IN ({allowed})"))
         elif clause == "date_formats":
             terms["date_formats"] = tuple(dict.fromkeys((*terms.get("date_formats", ()), *json.loads(proposal))))

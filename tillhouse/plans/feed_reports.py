@@ -9,6 +9,7 @@ from tillhouse.functions.money import AMOUNT_TYPE, total_or_zero
 from tillhouse.operators.cleaning import coerce_columns, coerce_dates, where_converted
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ranking import sort_order, sort_rows, top_rows
+from tillhouse.runtime import shuffle_partitions
 from tillhouse.sources.csv_tables import csv_sink
 
 
@@ -72,7 +73,10 @@ def export_sorted(sales: DataFrame, target: str, tiebreak: str = "row_no") -> Da
     """Write all rows as CSV files that, in name order, run from the largest amount to the missing ones.
 
     Returns the export, in which each row starts with its ``sort_position``. Spark pads file numbers to five
-    digits, so names sort as long as there are at most 100,000 shuffle partitions.
+    digits, beyond which names wouldn't sort, so more than 100,000 shuffle partitions raise ``ValueError``.
     """
+    initial = sales.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or shuffle_partitions(sales)) > 100_000:
+        raise ValueError("A sorted export can have at most 100,000 files; use fewer shuffle partitions")
     ordered = number_rows(with_amounts(sales), "sort_position", sort_order(["amount", tiebreak], [False, True]))
     return csv_sink(ordered.select("sort_position", *sales.columns), target)
