@@ -31,7 +31,8 @@ def test_delivered_files_read_as_python_wrote_them(spark, records):
 @batches
 @given(RECORDS)
 def test_an_export_reads_back_unchanged(spark, tmp_path_factory, records):
-    rows = [(*pair, Decimal("-0.50"), NOW) for pair in records] + [(text, text, None, None) for text in TEXTS]
+    time = NOW.replace(microsecond=120)
+    rows = [(*pair, Decimal("-0.50"), time) for pair in records] + [(text, text, None, None) for text in TEXTS]
     exported = table(spark, "a string, b string, amount decimal(14,2), at timestamp_ntz", rows)
     exported = exported.select("a", "amount", "at", "b")
     assert_rows(csv_sink(exported, str(tmp_path_factory.mktemp("export"))), exported)
@@ -73,8 +74,24 @@ def test_landing_lists_what_it_sets_aside(spark, target):
 def test_a_scan_infers_types_after_removing_null_words(spark, tmp_path):
     (tmp_path / "sales.csv").write_text('Id,Unit.Price,City,Unused\n1,NA,"a ""b""",\nN/A,2.5,7,null\n')
     scanned = csv_scan(spark, str(tmp_path))
-    assert [kind for _, kind in scanned.dtypes] == ["bigint", "double", "string", "string"]
-    assert_rows(scanned, [(1, None, 'a "b"', None), (None, 2.5, "7", None)])
+    assert [kind for _, kind in scanned.dtypes] == ["bigint", "decimal(2,1)", "string", "string"]
+    assert_rows(scanned, [(1, None, 'a "b"', None), (None, Decimal("2.5"), "7", None)])
+
+
+def test_inferred_types_lose_no_digit(spark, tmp_path):
+    long_id = "1234567890123456789"
+    columns = [
+        ("decimal(20,0)", [f"{long_id}0", f"{long_id}1"], [Decimal(f"{long_id}0"), Decimal(f"{long_id}1")]),
+        ("decimal(5,2)", ["-0.10", "120"], [Decimal("-0.10"), Decimal("120.00")]),
+        ("boolean", ["true", "FALSE"], [True, False]),
+        ("double", ["1.5e-7", "2"], [1.5e-7, 2.0]),
+        *(("string", texts, texts) for texts in (["007", "7"], ["9" * 39, "1"], [f"{long_id}e3", "1"], ["1e999", "1"])),
+    ]
+    lines = ["abcdefgh", *zip(*(texts for _, texts, _ in columns))]
+    (tmp_path / "values.csv").write_text("\n".join(map(",".join, lines)))
+    scanned = csv_scan(spark, str(tmp_path))
+    assert [kind for _, kind in scanned.dtypes] == [kind for kind, _, _ in columns]
+    assert scanned.collect() == list(zip(*(read for _, _, read in columns)))
 
 
 def test_positions_keep_file_order_across_splits(spark, tmp_path, configure):

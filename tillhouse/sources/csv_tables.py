@@ -2,22 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.columns import column
-from tillhouse.functions.parsing import NULL_WORDS, null_if_word, parse_as
-from tillhouse.operators.cleaning import fails_to_convert
+from tillhouse.functions.parsing import NULL_WORDS, is_decimal_numeral, null_if_word, parse_as, parse_integer
 from tillhouse.sources.folders import escape_glob, replacing_writer
 
 # Quotes are doubled as in RFC 4180, and outer spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_EXPORT = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 # While some other word stands for null, Spark reads a bare empty field as null and a quoted one as empty text.
 _UNUSED_NULL_WORD = "\0null\0"
-# The types that csv_scan tries on a column, narrowest first.
-_INFERRED_TYPES = ("bigint", "double")
+# What a decimal and a double are sure to hold without loss.
+_DECIMAL_DIGITS, _DOUBLE_DIGITS, _DOUBLE_EXPONENT = 38, 15, 307
 
 
 def csv_scan(
@@ -32,7 +30,8 @@ def csv_scan(
     """Read CSV files with a header, turning ``null_words`` into nulls.
 
     Without a ``schema`` all columns are text, except that ``infer_types`` spends one more scan on finding those that
-    hold only integers or only numbers. ``position`` names a column to add that sorts the rows in file order.
+    a boolean, a bigint, an exact decimal or, given exponents, a double holds without losing a digit.
+    ``position`` names a column to add that sorts the rows in file order.
     ``multiline`` allows line breaks within quotes, at the price that a file can't be split between tasks.
     """
     rows = spark.read.csv(path, schema=schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
@@ -45,20 +44,49 @@ def csv_scan(
 
 
 def _with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    trials = [(name, data_type) for data_type in reversed(_INFERRED_TYPES) for name in names]
-    fits = rows.agg(
-        *((F.count(column(name)) > 0) & ~F.bool_or(fails_to_convert(name, data_type)) for name, data_type in trials)
-    ).first()
-    types = {name: data_type for (name, data_type), fit in zip(trials, fits) if fit}
+    evidence = rows.agg(*map(_evidence, map(column, names))).first() if names else ()
+    types = {name: _narrowest_type(**found.asDict()) for name, found in zip(names, evidence)}
     return rows.withColumns({name: parse_as(name, data_type) for name, data_type in types.items()})
 
 
-def csv_sink(rows: DataFrame, path: str, keep_empty_text: bool = True) -> DataFrame:
+def _evidence(text: Column) -> Column:
+    """What all values of a column have in common. Each member is null if there are none."""
+    numeral = F.ltrim(F.trim(text), F.lit("+-"))
+    whole_digits = F.length(F.substring_index(numeral, ".", 1))
+    has_exponent = F.lower(numeral).contains("e")
+    magnitude = F.abs(F.substring_index(F.lower(numeral), "e", -1).try_cast("double"))
+    return F.struct(
+        F.bool_and(F.lower(text).isin("true", "false")).alias("booleans"),
+        # Leading zeros mark a code, and would be lost in a number.
+        F.bool_and(is_decimal_numeral(text, padded=True) & ~numeral.rlike("^0[0-9]")).alias("numbers"),
+        F.bool_and(parse_integer(text).isNotNull() | text.isNull()).alias("integers"),
+        F.max(whole_digits).alias("whole_digits"),
+        F.max(F.greatest(F.length(numeral) - whole_digits - 1, F.lit(0))).alias("places"),
+        F.max(F.when(has_exponent, magnitude)).alias("exponent"),
+        F.max(F.length(F.replace(F.substring_index(F.lower(numeral), "e", 1), F.lit(".")))).alias("digits"),
+    )
+
+
+def _narrowest_type(
+    booleans: bool, numbers: bool, integers: bool, whole_digits: int, places: int, exponent: float | None, digits: int
+) -> str:
+    if not numbers:
+        return "boolean" if booleans else "string"
+    if integers:
+        return "bigint"
+    if exponent is None:
+        return f"decimal({whole_digits + places},{places})" if whole_digits + places <= _DECIMAL_DIGITS else "string"
+    return "double" if digits <= _DOUBLE_DIGITS and exponent + digits <= _DOUBLE_EXPONENT else "string"
+
+
+def csv_sink(rows: DataFrame, path: str, keep_empty_text: bool = True, whole_seconds: bool = False) -> DataFrame:
     """Replace the export at ``path`` with ``rows``, as UTF-8 CSV files with headers, and return it as read back.
 
     Nulls are empty fields. Empty text is written as a pair of quotes, or like a null without ``keep_empty_text``.
-    Times are written to the second. Files are named in the order of the partitions.
+    Times keep their microseconds unless ``whole_seconds`` is set. Files are named in the order of the partitions.
     """
-    replacing_writer(rows, path).options(emptyValue='""' if keep_empty_text else "", **_EXPORT).csv(path)
-    reader = rows.sparkSession.read.schema(rows.schema).options(multiLine=True, nullValue=_UNUSED_NULL_WORD, **_EXPORT)
+    time = "yyyy-MM-dd HH:mm:ss" if whole_seconds else "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    options = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": time, "timestampFormat": f"{time}XXX"}
+    replacing_writer(rows, path).options(emptyValue='""' if keep_empty_text else "", **options).csv(path)
+    reader = rows.sparkSession.read.schema(rows.schema).options(multiLine=True, nullValue=_UNUSED_NULL_WORD, **options)
     return reader.csv(escape_glob(path), mode="FAILFAST")
