@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -22,7 +23,12 @@ def bag(rows: DataFrame | Iterable) -> list[tuple]:
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
+    return left == right and _kind(left) is _kind(right)
+
+
+def _kind(value) -> type | None:
+    """Python takes True, 1, 1.0 and a decimal 1 for equal, but a column of one of them isn't a column of another."""
+    return next((kind for kind in (bool, int, float, Decimal) if isinstance(value, kind)), None)
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
