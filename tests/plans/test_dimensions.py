@@ -27,7 +27,7 @@ def test_resuming_and_repeating_loads_changes_nothing(spark, tmp_path, stop_at,
     expected = bag(load(second, f"{tmp_path}/plain"))
 
     load(first, f"{tmp_path}/troubled")
-    stop_at("/changes")
+    stop_at("/versions")
     with pytest.raises(Stopped):
         load(second, f"{tmp_path}/troubled")
     for batch in (second, second, first):
@@ -43,6 +43,14 @@ def test_stale_changes_are_set_aside_once(spark, target):
     assert sorted(values(AppendTable(spark, target, STALE_CHANGES).read(), "city")) == ["Brée", "Cole"]
 
 
+def test_a_late_return_to_the_stored_value_is_set_aside_too_and_a_repeated_load_is_not(spark, target):
+    applied = moves(spark, (1, "Avon", 1), (1, "Brée", 10))
+    late = moves(spark, (1, "Cole", 5), (1, "Avon", 7), (1, "Avon", 7)).replace("Ana", " Ana ")
+    for batch in (applied, late, applied, late):
+        assert load_customer_history(batch, target).count() == 2
+    assert_rows(AppendTable(spark, target, STALE_CHANGES).read(), late.distinct())
+
+
 def test_there_is_one_unknown_member_after_any_number_of_loads(spark, target):
     load_current_customers(moves(spark, (5, "Avon", 1)), target, unknown_member=True)
     members = load_current_customers(moves(spark, (4, "Avon", 2)), target, unknown_member=True)

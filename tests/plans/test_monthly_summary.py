@@ -43,13 +43,31 @@ def test_an_increment_rewrites_only_what_it_touches_also_after_a_stop(spark, tar
     history = [header(1, 1, 1), header(2, 2, 1), header(4, 2, 1), header(3, 3, 1)]
     # January loses its only order to April, and February its only priced one.
     increment = [header(1, 4, 2), header(2, 2, 2, status="Cancelled")]
-    refresh_monthly_summary(shop(spark, history), target)
-    stop_at("monthly_sales_summary/changes")
+    refresh_monthly_summary(shop(spark, history), "stopped_refresh", target)
+    stop_at("monthly_sales_totals/versions")
     with pytest.raises(Stopped):
-        refresh_monthly_summary(shop(spark, increment), target)
+        refresh_monthly_summary(shop(spark, increment), "stopped_refresh")
 
-    summary = refresh_monthly_summary(shop(spark, increment), target)
+    summary = refresh_monthly_summary(shop(spark, increment), "stopped_refresh")
     assert_rows(summary, monthly_sales_summary(shop(spark, history + increment)))
     assert_rows(summary.selectExpr("month(sales_month)", "int(total_sales)"), [(2, None), (3, 10), (4, 10)])
     rewritten = UpsertTable(spark, target, MONTHLY_TOTALS).read_batch(2)
     assert sorted(month.month for month in values(rewritten, "sales_month")) == [2, 4]
+
+
+def test_increments_continue_a_build_in_the_same_table_and_a_later_build_replaces_them(spark, target):
+    def published():
+        return spark.newSession().table("shared_summary.monthly_sales_summary")
+
+    headers = [header(1, 1, 1), header(2, 2, 1), header(3, 3, 1)]
+    build_monthly_summary(shop(spark, headers), "shared_summary", NOW, target)
+    january = {file for file in published().inputFiles() if "=202401/" in file}
+    for day in range(2, 14):
+        headers.append(header(2 + day % 2, 2 + day % 5, day))
+        refresh_monthly_summary(shop(spark, headers[-1:]), "shared_summary")
+    assert_rows(published(), monthly_sales_summary(shop(spark, headers)))
+    assert january and january < set(published().inputFiles())
+
+    build_monthly_summary(shop(spark, [header(2, 9, 1)]), "shared_summary", NOW)
+    refresh_monthly_summary(shop(spark, [header(3, 9, 1)]), "shared_summary")
+    assert_rows(published(), [(date(2024, 9, 1), None, 2, Decimal("20.00"))])

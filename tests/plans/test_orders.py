@@ -8,6 +8,7 @@ from tests.support.compare import assert_rows
 from tests.support.miniature import first_batch, order, second_batch, sources
 from tests.support.rows import NOW, Stopped, at, table, values
 from tillhouse.plans.orders import OrderQuarantine, WaitingRoom, merge_order_corrections
+from tillhouse.sources.batch_inputs import ChangedInputError
 from tillhouse.sources.retail import SRC_ORDERS
 
 
@@ -24,6 +25,15 @@ def test_every_row_lands_once_although_a_customer_arrives_during_a_stop(spark, t
     assert_rows(accepted.union(rejected), batch.orders)
 
 
+def test_other_orders_under_a_finished_batch_number_are_refused(spark, target):
+    batch, tables = first_batch(spark), OrderQuarantine(spark, target)
+    for orders in (batch.orders, batch.orders.orderBy("amount")):
+        tables.load(orders, batch.masters, NOW, 1)
+    with pytest.raises(ChangedInputError):
+        tables.load(batch.orders.replace("Pending", "Returned"), batch.masters, NOW, 1)
+    assert (tables.accepted.read().count(), tables.rejected.read().count()) == (4, 3)
+
+
 def test_a_waiting_order_is_released_once_when_its_customer_arrives(spark, target, stop_at):
     orders = [order(1), order(2, customer=2), order(2, customer=2), order(3, product=99), order(4, quantity=0)]
     others = {"products": [(10, "Pen", None, None, at(1))], "stores": [(20, "Main", None, None, at(5))]}
@@ -32,7 +42,7 @@ def test_a_waiting_order_is_released_once_when_its_customer_arrives(spark, targe
     room.replay(sources(spark, orders, [early], **others))
     assert sorted(values(room.waiting.read(), "order_id")) == [2, 3]
 
-    stop_at("waiting_orders/snapshots")
+    stop_at("waiting_orders/versions")
     with pytest.raises(Stopped):
         room.replay(sources(spark, [], [early, late], **others))
     room.replay(sources(spark, orders, [early, late], **others))

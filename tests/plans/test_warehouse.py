@@ -11,8 +11,10 @@ from tests.support.miniature import first_batch, second_batch
 from tests.support.rows import NOW, Stopped, at, values
 from tillhouse.operators.validation import DataQualityError
 from tillhouse.plans import star_reports
+from tillhouse.plans.audit import REPLAY
 from tillhouse.plans.star import DerivedStar
 from tillhouse.plans.warehouse import Warehouse, run_warehouse
+from tillhouse.sources.batch_inputs import ChangedInputError
 from tillhouse.sources.retail import SRC_ORDERS, read_table
 
 AUDITED = ["layer_name", "input_count", "output_count", "rejected_count", "status"]
@@ -67,7 +69,8 @@ def test_layers_are_audited_and_reconciled(spark, loaded):
         ("Dimensions", 7, 6, 0, "SUCCESS"),
         ("Fact", 7, 3, 3, "SUCCESS"),
     ]
-    assert_rows(loaded.layer_counts(first_batch(spark).orders), DerivedStar(first_batch(spark)).layer_counts())
+    counts = dict(loaded.layer_counts(first_batch(spark).orders).collect())
+    assert counts == {"src_orders": 7, "stg_orders": 7, "rejected_orders": 3, "fct_sales": 3}
 
 
 def test_the_tables_can_be_queried_by_name(spark, loaded):
@@ -133,7 +136,7 @@ def test_a_batch_that_is_stopped_in_every_layer_resumes_to_the_same_warehouse(sp
     warehouse = run_warehouse(first_batch(spark), target, NOW)
     stops = {
         "stg_products": {"Staging": "FAILED", "Dimensions": "PARTIAL"},
-        "dim_product/changes": {"Dimensions": "FAILED"},
+        "dim_product/versions": {"Dimensions": "FAILED"},
         "fct_sales": {"Fact": "FAILED"},
     }
     for run, (stopped_table, unsuccessful) in enumerate(stops.items(), start=2):
@@ -153,6 +156,17 @@ def test_a_batch_that_is_stopped_in_every_layer_resumes_to_the_same_warehouse(sp
     assert sorted(values(warehouse.audit.read(), "audit_id")) == list(range(1, 27))
 
 
+def test_a_finished_batch_refuses_other_rows_and_marks_the_same_ones_as_a_replay(spark, target):
+    warehouse = run_warehouse(first_batch(spark), target, NOW)
+    before = contents(warehouse)
+    with pytest.raises(ChangedInputError):
+        run_warehouse(second_batch(spark), target, NOW)
+    assert warehouse.audit.read_batch(2).select(AUDITED).collect() == [("Source", 4, 0, 0, "FAILED")]
+    run_warehouse(first_batch(spark), target, NOW)
+    assert [values(warehouse.audit.read_batch(run), "comments") for run in (1, 3)] == [[None] * 5, [REPLAY] * 5]
+    assert contents(warehouse) == before
+
+
 def test_a_source_without_its_columns_is_refused_and_audited(spark, target):
     sources = first_batch(spark)
     with pytest.raises(DataQualityError, match="region"):
@@ -167,4 +181,4 @@ def test_an_unreadable_source_is_audited_and_its_error_passed_on(spark, tmp_path
     damaged = replace(first_batch(spark), orders=read_table(spark, str(tmp_path), SRC_ORDERS))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         run_warehouse(damaged, target, NOW)
-    assert statuses(Warehouse(spark, target), 1) == {"Source": "SUCCESS", "Staging": "FAILED", "Dimensions": "PARTIAL"}
+    assert statuses(Warehouse(spark, target), 1) == {"Source": "FAILED"}

@@ -2,13 +2,14 @@
 
 import os
 from datetime import UTC
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.rows import NOW, objects
-from tillhouse.sources.folder_walk import walk_folder, with_bodies
-from tillhouse.sources.objects import objects_under, prefix_ingest, prefix_manifest, raw_store, read_objects
+from tillhouse.sources.folder_walk import walk_folder
+from tillhouse.sources.objects import prefix_ingest, prefix_manifest, read_objects, read_raw_store
 
 
 def test_only_new_and_changed_objects_are_copied_again(spark, target):
@@ -20,10 +21,17 @@ def test_only_new_and_changed_objects_are_copied_again(spark, target):
     later = objects(spark, {"in/a": b"new", "in/b": b"new"})
     later = later.withColumn("modified_at", F.expr("modified_at + INTERVAL 1 DAY"))
     assert prefix_ingest(spark, later, "in/", target) == 2
-    stored = raw_store(spark, target).read().select("relative_path", "body")
+    stored = read_raw_store(spark, target).select("relative_path", "body")
     assert_rows(stored, [("_empty", b""), ("a", b"new"), ("b", b"new")])
 
 
+def test_reruns_leave_one_copy_on_disk(spark, target):
+    for _ in range(11):
+        prefix_ingest(spark, objects(spark, {"in/a": b"1", "in/b": b"1"}), "in/", target)
+    assert spark.read.parquet(*map(str, Path(target).rglob("*.parquet"))).count() == 2
+    assert len(list(Path(target).glob("*/batch_no=*"))) == 1
+
+
 def test_a_folder_is_a_source_of_objects(spark, tmp_path, target):
     bucket = tmp_path / "my bucket"
     bodies = {"raw/a+b (café) 100%.txt": b"abc", "raw/day=1/x.csv": b"\0", "other.csv": b"12"}
@@ -38,7 +46,7 @@ def test_a_folder_is_a_source_of_objects(spark, tmp_path, target):
     assert read_objects(spark, str(tmp_path / "absent")).isEmpty()
 
 
-def test_a_walk_also_finds_empty_and_hidden_files(spark, tmp_path, target):
+def test_empty_and_hidden_files_under_the_prefix_are_copied_too(spark, tmp_path, target):
     bucket = tmp_path / "my bucket 100%"
     wanted = {"_DONE": b"", ".hidden/a é%20.csv": b"1", "deep/er/still.gz": b"\xff not compressed"}
     for key, body in {**{f"raw/{key}": body for key, body in wanted.items()}, "other.csv": b"2"}.items():
@@ -46,8 +54,10 @@ def test_a_walk_also_finds_empty_and_hidden_files(spark, tmp_path, target):
         (bucket / key).write_bytes(body)
         os.utime(bucket / key, (0, NOW.replace(tzinfo=UTC).timestamp()))
     (bucket / "raw" / "nothing here").mkdir()
+    # Listing this folder would never end.
+    (bucket / "elsewhere").symlink_to(bucket)
 
-    listing = objects_under(walk_folder(spark, str(bucket)), "raw/")
-    assert prefix_ingest(spark, with_bodies(listing, str(bucket)), "raw/", target) == 3
-    assert_rows(raw_store(spark, target).read(), [(key, NOW, body) for key, body in wanted.items()])
+    assert prefix_ingest(spark, str(bucket), "raw/", target) == 3
+    assert_rows(read_raw_store(spark, target), [(key, NOW, body) for key, body in wanted.items()])
+    assert walk_folder(spark, str(bucket), "raw/dee").count() == 1
     assert walk_folder(spark, str(tmp_path / "absent")).isEmpty()

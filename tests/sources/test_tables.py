@@ -13,6 +13,7 @@ from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import TableSpec, fields
 
 PAIRS = TableSpec("pairs", fields(key="int", value="string"), primary_key=("key",))
+RANGED_PAIRS = PAIRS.extended("pairs", ranged_by="key")
 
 
 def test_an_absent_table_is_empty_and_typed(spark, target):
@@ -49,20 +50,40 @@ def test_a_failed_merge_leaves_the_former_table(spark, target):
     assert_rows(stored.read(), [(1, "b")])
 
 
-def test_merges_and_snapshots_behave_like_a_dictionary(spark, target):
-    pick, stored, states = random.Random(6), UpsertTable(spark, target, PAIRS, snapshot_every=3), [{}]
+def test_merges_behave_like_a_dictionary(spark, target):
+    pick, stored, states = random.Random(6), UpsertTable(spark, target, RANGED_PAIRS), [{}]
+    keys = [None, 0, 1, 2, -1, 70_000, 70_001, 2**31 - 1]
     for batch_no in range(1, 9):
-        changes = {key: pick.choice(["gone", None, f"v{batch_no}"]) for key in pick.sample([None, *range(7)], 4)}
+        changes = {key: pick.choice(["gone", None, f"v{batch_no}"]) for key in pick.sample(keys, 4)}
         stored.merge(table(spark, PAIRS, list(changes.items())), delete_when=F.col("value") == "gone")
         states.append({key: value for key, value in (states[-1] | changes).items() if value != "gone"})
     for batch_no, state in enumerate(states):
         assert_rows(stored.read(through=batch_no), state.items())
 
-    stored.compact()
-    assert_rows(stored.read(), states[-1].items())
     assert "Join" not in physical_plan(stored.read())
-    assert stored.superseded_paths()
-    assert not any(path in file for path in stored.superseded_paths() for file in stored.read().inputFiles())
+    superseded = [path.removeprefix("file:") for path in stored.superseded_paths()]
+    assert superseded and not any(path in file for path in superseded for file in stored.read().inputFiles())
+
+
+def test_small_merges_read_and_rewrite_only_the_ranges_that_they_touch(spark, target, as_if_large):
+    stored = UpsertTable(spark, target, RANGED_PAIRS)
+    stored.merge(spark.range(0, 5 * 2**16, 2**12).selectExpr("id AS key", "'first' AS value"))
+    untouched = {file for file in stored.read().inputFiles() if "key_range=65536/" not in file}
+    for number in range(12):
+        batch = table(spark, PAIRS, [(2**16 + number, "later")])
+        assert all("key_range=65536/" in file for file in stored.read_around(batch).inputFiles())
+        stored.merge(batch)
+    stored.merge(batch.limit(0))
+    assert len(untouched) == 4 and untouched < set(stored.read().inputFiles()) and stored.read().count() == 91
+    assert len(list(Path(target).rglob("*.parquet"))) == 5 + 12
+
+
+def test_a_growing_table_is_read_only_around_a_batch(spark, target, as_if_large):
+    stored = AppendTable(spark, target, RANGED_PAIRS)
+    stored.append(table(spark, PAIRS, [(1, "near"), (2**20, "far")]))
+    around = stored.read_around(table(spark, PAIRS, [(2, None)]))
+    assert_rows(around, [(1, "near")])
+    assert any("PartitionFilters" in line and "key_range" in line for line in physical_plan(around).splitlines())
 
 
 def test_an_earlier_output_is_replaced_but_other_files_are_not(spark, target):

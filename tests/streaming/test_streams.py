@@ -20,9 +20,9 @@ from tillhouse.streaming.sales import CuratedZone, QualityMonitor, incremental_i
 JOBS = {
     "raw_to_curated_stream": (CuratedZone, LAKE_OBJECTS, "sales_quarantine"),
     "stream_order_validation": (OrderValidation, SRC_ORDERS, "accepted_orders"),
-    "stream_customer_history": (CustomerHistory, SRC_CUSTOMERS, "customer_history/changes"),
-    "stream_store_daily_sales": (StoreDailySales, SRC_ORDERS, "store_daily_sales/changes"),
-    "stream_quality_monitor": (QualityMonitor, SALES_FEED, "file_quality/changes"),
+    "stream_customer_history": (CustomerHistory, SRC_CUSTOMERS, "customer_history/versions"),
+    "stream_store_daily_sales": (StoreDailySales, SRC_ORDERS, "store_daily_sales/versions"),
+    "stream_quality_monitor": (QualityMonitor, SALES_FEED, "file_quality/versions"),
 }
 
 
@@ -80,8 +80,11 @@ def test_the_quarantine_of_a_running_stream_says_what_was_wrong(spark, tmp_path,
 
 def test_files_dropped_in_a_folder_are_each_taken_in_once(spark, tmp_path, target):
     landing = tmp_path / "landing"
-    for number, key in enumerate(["north/a.csv", "south/day 2/b.csv"]):
+    for number, key in enumerate(["north/_a.csv", ".south/day 2/b.csv"]):
         (landing / key).parent.mkdir(parents=True)
         (landing / key).write_text(f"OrderId,OrderDate,Amount\n{number},2025-01-01,5\n")
         curated = incremental_ingest(spark, str(landing), target)
-    assert_rows(curated.select("object_key", "order_id"), [("north/a.csv", 0), ("south/day 2/b.csv", 1)])
+    assert_rows(curated.select("object_key", "order_id"), [("north/_a.csv", 0), (".south/day 2/b.csv", 1)])
+    (landing / "empty.csv").touch()
+    assert incremental_ingest(spark, str(landing), target).count() == 2
+    assert_rows(CuratedZone(spark, target).quarantine.read(), [("empty.csv", None, "No header", None)])

@@ -96,3 +96,10 @@ def test_value_distribution_comes_commonest_first_within_a_column(spark, awkward
 )
 def test_filters_and_column_lists_reach_the_scan(spark, typical_tables, name, in_plan):
     assert in_plan in physical_plan(QUERIES[name](spark, typical_tables))
+
+
+@pytest.mark.parametrize("name", ["sales_detail_view", "sales_by_region_category"])
+def test_a_star_report_reads_every_source_and_joins_every_master_once(spark, typical_tables, as_if_large, name):
+    plan = physical_plan(QUERIES[name](spark, typical_tables))
+    assert sorted(re.findall(r"Location: .*/src_(\w+)\.parquet", plan)) == ["customers", "orders", "products", "stores"]
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 3

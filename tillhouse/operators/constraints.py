@@ -13,8 +13,8 @@ from tillhouse.specs import TableSpec
 _FINDING = ["column_name", "constraint_type", "violations", "total_rows"]
 
 
-def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that break each 'not_null', 'max_length' and 'check' constraint, counted in one scan.
+def row_constraints(spec: TableSpec) -> list[tuple[str, str, str]]:
+    """Each 'not_null', 'max_length' and 'check' constraint: its column, its type, and SQL that is true if it is broken.
 
     As in SQL, a null passes the last two.
     """
@@ -24,9 +24,13 @@ def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
         for field in spec.fields
         if field.max_length is not None
     ]
-    broken += [(name, "check", f"NOT ({condition})") for name, condition in spec.checks.items()]
+    return broken + [(name, "check", f"NOT ({condition})") for name, condition in spec.checks.items()]
+
+
+def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that break each of the ``row_constraints``, counted in one scan."""
     total = F.count("*")
-    findings = [(name, kind, F.expr(f"count_if({condition})"), total) for name, kind, condition in broken]
+    findings = [(name, kind, F.expr(f"count_if({broken})"), total) for name, kind, broken in row_constraints(spec)]
     if not findings:
         return rows.agg(stack_rows(_FINDING, [("", "", total, total)])).limit(0)
     return rows.agg(stack_rows(_FINDING, findings))

@@ -7,13 +7,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_labels, first_label, quoted, stack_rows, wall_time
+from tillhouse.functions.columns import Names, all_labels, as_list, column, first_label, quoted, stack_rows, wall_time
 from tillhouse.functions.dates import each_day
 from tillhouse.functions.parsing import SALES_DATE_FORMATS
 from tillhouse.operators.cleaning import coerce_columns
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import DataQualityError, require_columns
 
+# What a breach leads to: the file isn't loaded, the record goes to an exception table, or people are only told.
+STOP, EXCEPTION, ALERT = "stop", "exception", "alert"
+
 
 def quarantine(rows: DataFrame, faults: Mapping[str, Column], run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted and rejected ones; every row lands in exactly one.
@@ -56,7 +59,8 @@ class DataContract:
 
     An absent mandatory column or a broken critical rule stops the load; other failing rows become exceptions.
     Absent ``optional_columns`` are null. ``order_by`` is the unique column that says which of two rows came first.
-    A day's file is due ``deadline`` after the start of that day.
+    A day's file is due ``deadline`` after the start of that day. Breaches are addressed to the ``owner``, who produces
+    the data, and the ``consumer``. ``actions`` overrides what a breach, given by name, leads to.
     """
 
     columns: Mapping[str, str]
@@ -65,26 +69,39 @@ class DataContract:
     order_by: str = "row_no"
     date_formats: tuple[str, ...] = SALES_DATE_FORMATS
     deadline: timedelta = timedelta(days=1, hours=1)
+    owner: str | None = None
+    consumer: str | None = None
+    actions: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def action_by_breach(self) -> dict[str, str]:
+        """The action for each way in which a delivery can fail, and for each rule."""
+        of_deliveries = {"unreadable": STOP, "missing_columns": STOP, "malformed": EXCEPTION, "overdue": ALERT}
+        of_rules = {rule.name: STOP if rule.critical else EXCEPTION for rule in self.rules}
+        return {**of_deliveries, **of_rules, **self.actions}
 
 
-def apply_contract(rows: DataFrame, contract: DataContract) -> DataFrame:
+def apply_contract(rows: DataFrame, contract: DataContract, unique_within: Names = ()) -> DataFrame:
     """Every row with converted values, its ``broken_rules`` and, if it breaks any, its ``raw`` values.
 
-    Raises ``DataQualityError`` at once if mandatory columns are absent.
+    Values need be unique only among rows that agree in ``unique_within``. Raises ``DataQualityError`` at once if
+    mandatory columns are absent.
     """
     require_columns(rows, list(contract.columns))
     typed = rows.withColumn("raw", F.struct(*map(quoted, rows.columns)))
     typed = typed.withColumns({name: F.lit(None) for name in contract.optional_columns if name not in rows.columns})
     judged = typed = coerce_columns(typed, {**contract.columns, **contract.optional_columns}, contract.date_formats)
-    broken = {}
+    broken, scope = {}, as_list(unique_within)
     for rule in contract.rules:
         if isinstance(rule, Rule):
             broken[rule.name] = F.expr(rule.broken_when)
             continue
         # Only keys that repeat are joined back, which is few enough to broadcast for most deliveries.
-        first = f"_first{len(broken)}"
-        seen = typed.groupBy(rule.column).agg(F.min(contract.order_by).alias(first), F.count("*").alias("_rows"))
-        judged = lookup(judged, seen.where("_rows > 1").drop("_rows"), rule.column, "left", sample_from=typed)
+        first, value = f"_first{len(broken)}", column(rule.column)
+        key = F.when(value.isNotNull(), F.to_json(F.struct(value, *scope))) if scope else value
+        keyed = typed.withColumn("_key", key)
+        seen = keyed.groupBy("_key").agg(F.min(contract.order_by).alias(first), F.count("*").alias("_rows"))
+        judged = lookup(judged.withColumn("_key", key), seen.where("_rows > 1").drop("_rows"), "_key", "left", keyed)
         broken[rule.name] = F.col(contract.order_by) > F.col(first)
     verdicts = judged.select(*map(quoted, typed.columns), all_labels(broken).alias("broken_rules"))
     return verdicts.withColumn("raw", F.when(F.col("broken_rules").isNotNull(), F.col("raw")))

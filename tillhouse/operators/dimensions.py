@@ -2,10 +2,11 @@
 
 Each loader takes the stored table and a batch of source rows and returns only the rows to write: for
 ``AppendTable.append`` if it never changes stored rows, and for ``UpsertTable.merge`` if it does. Given the same
-batch again, it returns no rows, except that ``load_dimension`` takes a null key for new every time.
+batch again, it returns no rows, except that ``load_dimension`` takes a null key for new every time. Where the stored
+table is only the part that the batch can touch, ``after`` gives the whole table, whose keys the new ones continue.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,9 +17,10 @@ from tillhouse.functions.columns import all_labels, first_label, wall_time
 from tillhouse.functions.dates import date_key, each_day
 from tillhouse.operators.cleaning import stage_clean, where_converted
 from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.history import lookup_as_of, slices_for, version_periods
+from tillhouse.operators.history import slices_for, version_periods
 from tillhouse.operators.joins import lookup, lookup_each, narrowed
 from tillhouse.operators.numbering import Stored, assign_surrogate_keys
+from tillhouse.runtime import checkpointed
 
 # The member that stands in for a missing or unmatched one.
 UNKNOWN_KEY = -1
@@ -106,7 +108,7 @@ def build_date_dim(rows: DataFrame, day: str, fill_gaps: bool = False) -> DataFr
     )
 
 
-def scd1(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+def scd1(stored: DataFrame, changes: DataFrame, dimension: Dimension, after: Stored | None = None) -> DataFrame:
     """The members to merge into a dimension without history.
 
     A member's latest row overwrites all its attributes, also with nulls, unless the stored row is the later.
@@ -117,7 +119,7 @@ def scd1(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFra
     known = narrowed(stored, changes, key).select(key, surrogate, state.alias("_stored"))
     members = dimension.latest(changes).join(known, key, "left")
     changed = members.where(before.isNull() | (state > before)).drop("_stored")
-    return assign_surrogate_keys(changed, surrogate, key, after=stored)
+    return assign_surrogate_keys(changed, surrogate, key, after=stored if after is None else after)
 
 
 def _current_versions(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -127,43 +129,40 @@ def _current_versions(stored: DataFrame, changes: DataFrame, dimension: Dimensio
     return current.select(dimension.surrogate_key, dimension.natural_key, *dimension.attributes, start)
 
 
-def _split_by_age(changes: DataFrame, known: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    """The ``changes`` that are newer than their member's row in ``known``, if it has one, and the others."""
+def _with_staleness(changes: DataFrame, known: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add ``_is_stale``: whether a change is no newer than its member's row in ``known``."""
     key, at = dimension.natural_key, F.col(dimension.changed_at)
     compared = lookup(changes, known.select(key, at.alias("_known_at")), key, "left")
-    is_old = (at <= F.col("_known_at")).eqNullSafe(True)
-    return compared.where(~is_old).drop("_known_at"), compared.where(is_old).drop("_known_at")
+    return compared.withColumn("_is_stale", (at <= F.col("_known_at")).eqNullSafe(True)).drop("_known_at")
 
 
-def stale_changes(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """The ``changes`` that are no newer than their member's current version."""
-    return _split_by_age(changes, _current_versions(stored, changes, dimension), dimension)[1]
-
-
-def contradictions(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """The ``changes``, cleaned, that differ from the version which the stored history has for their time."""
-    key, state = dimension.natural_key, F.struct(*dimension.attributes)
-    history = narrowed(stored, changes, key).select(key, "effective_from", state.alias("_stored"))
-    compared = lookup_as_of(dimension.moments(changes), history, key, dimension.changed_at)
-    return compared.where(~state.eqNullSafe(F.col("_stored"))).drop("effective_from", "_stored")
-
-
-def scd2(stored: DataFrame, changes: DataFrame, dimension: Dimension, every_change: bool = True) -> DataFrame:
+def scd2(
+    stored: DataFrame,
+    changes: DataFrame,
+    dimension: Dimension,
+    after: Stored | None = None,
+    every_change: bool = True,
+    set_aside: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """The versions to merge into a dimension with full history: those now closed, and the new ones.
 
-    Closed versions keep their keys. Rows that change nothing add nothing, and ``stale_changes`` are left out, because
-    facts already point at the stored periods. Without ``every_change``, only each member's latest row in the batch is
-    considered.
+    Closed versions keep their keys, and rows that change nothing add nothing. Rows no newer than their member's current
+    version are left out, because facts already point at the stored periods; ``set_aside`` is called with them, as they
+    came. Without ``every_change``, only each member's latest row in the batch is considered.
     """
     key, at, surrogate = dimension.natural_key, dimension.changed_at, dimension.surrogate_key
     current = _current_versions(stored, changes, dimension)
-    fresh, _ = _split_by_age(changes, current, dimension)
+    compared = _with_staleness(changes, current, dimension)
+    if set_aside:
+        compared = checkpointed(compared)
+        set_aside(compared.where("_is_stale").drop("_is_stale"))
+    fresh = compared.where("NOT _is_stale")
     fresh = dimension.moments(fresh) if every_change else dimension.latest(fresh)
     timeline = current.unionByName(fresh, allowMissingColumns=True)
     slices = slices_for(changes, key) if every_change else ()
     versions = version_periods(timeline, key, dimension.attributes, at, slices)
     new_or_closed = versions.where(F.col(surrogate).isNull() | ~F.col("is_current"))
-    return assign_surrogate_keys(new_or_closed, surrogate, [key, "effective_from"], after=stored)
+    return assign_surrogate_keys(new_or_closed, surrogate, [key, "effective_from"], stored if after is None else after)
 
 
 def scd3(stored: DataFrame, changes: DataFrame, dimension: Dimension, tracked: str) -> DataFrame:
@@ -175,7 +174,7 @@ def scd3(stored: DataFrame, changes: DataFrame, dimension: Dimension, tracked: s
     key, at = dimension.natural_key, dimension.changed_at
     current, previous = f"current_{tracked}", f"previous_{tracked}"
     known = narrowed(stored, changes, key)
-    fresh, _ = _split_by_age(changes, known, dimension)
+    fresh = _with_staleness(changes, known, dimension).where("NOT _is_stale")
     fresh = dimension.moments(fresh).select(key, tracked, at)
     timeline = fresh.union(known.select(key, current, at))
     versions = version_periods(timeline, key, [tracked], at, slices_for(changes, key))
@@ -266,9 +265,6 @@ def resolve_keys(
 def load_fact(
     loaded: DataFrame, accepted: DataFrame, key: str, surrogate_key: str, after: Stored | None = None
 ) -> DataFrame:
-    """The facts to append: the latest accepted row of each ``key`` that isn't ``loaded`` yet, numbered in key order.
-
-    If ``loaded`` is only the part of the fact table that the batch can touch, ``after`` gives the whole table's keys.
-    """
+    """The facts to append: the latest accepted row of each ``key`` that isn't ``loaded`` yet, numbered in key order."""
     unloaded = dedup_keep_latest(accepted, key).join(loaded.select(key), key, "left_anti")
     return assign_surrogate_keys(unloaded, surrogate_key, key, after=loaded if after is None else after)

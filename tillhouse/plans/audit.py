@@ -13,6 +13,7 @@ from tillhouse.sources.tables import AppendTable
 from tillhouse.specs import Field, TableSpec, required
 
 SUCCESS, FAILED, PARTIAL = "SUCCESS", "FAILED", "PARTIAL"
+REPLAY = "Replay of a finished batch: nothing was written, and the counts are those of the stored batch"
 
 PIPELINE_AUDIT = TableSpec(
     "pipeline_audit",
@@ -45,7 +46,8 @@ class LayerResult:
 class RunProgress:
     """How far each layer of a run got. A layer has a known number of steps, which may run side by side."""
 
-    def __init__(self, steps_per_layer: Mapping[str, int]):
+    def __init__(self, steps_per_layer: Mapping[str, int], is_replay: bool = False):
+        self._comments = REPLAY if is_replay else None
         self._expected = steps_per_layer
         self._outcomes: dict[str, list[Exception | None]] = {layer: [] for layer in steps_per_layer}
 
@@ -69,7 +71,7 @@ class RunProgress:
             errors = "; ".join(repr(error) for error in outcomes if error is not None)
             status = FAILED if errors else SUCCESS if len(outcomes) == self._expected[layer] else PARTIAL
             if outcomes:
-                results.append(LayerResult(layer, *counts[layer], status=status, comments=errors or None))
+                results.append(LayerResult(layer, *counts[layer], status=status, comments=errors or self._comments))
         return results
 
 

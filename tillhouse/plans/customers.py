@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dimensions import contradictions, scd1, scd2, scd3, stale_changes, with_unknown_member
+from tillhouse.operators.dimensions import scd1, scd2, scd3, with_unknown_member
 from tillhouse.operators.joins import without_keys
 from tillhouse.operators.matching import linked_groups
 from tillhouse.plans.star import CUSTOMER
 from tillhouse.plans.warehouse import DIM_CUSTOMER
-from tillhouse.runtime import materialized
+from tillhouse.sources.batch_inputs import BatchInputs, Fingerprint
 from tillhouse.sources.retail import SRC_CUSTOMERS
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import TableSpec, fields, required
@@ -23,7 +23,10 @@ from tillhouse.specs import TableSpec, fields, required
 PLACEHOLDER_EMAILS = ("none@till.example",)
 
 CURRENT_CUSTOMERS = TableSpec(
-    "dim_customer_current", (*required(customer_key="bigint"), *SRC_CUSTOMERS.fields), primary_key=("customer_key",)
+    "dim_customer_current",
+    (*required(customer_key="bigint"), *SRC_CUSTOMERS.fields),
+    primary_key=("customer_key",),
+    ranged_by="customer_id",
 )
 CUSTOMER_CITIES = TableSpec(
     "dim_customer_city",
@@ -33,6 +36,7 @@ CUSTOMER_CITIES = TableSpec(
         *required(updated_at="timestamp_ntz"),
     ),
     primary_key=("customer_id",),
+    ranged_by="customer_id",
 )
 STALE_CHANGES = SRC_CUSTOMERS.extended("stale_customer_changes", primary_key=())
 
@@ -40,7 +44,7 @@ STALE_CHANGES = SRC_CUSTOMERS.extended("stale_customer_changes", primary_key=())
 def load_current_customers(changes: DataFrame, target: str, unknown_member: bool = False) -> DataFrame:
     """Overwrite changed customers and add new ones. ``unknown_member`` also keeps a member for unmatched sales."""
     table = UpsertTable(changes.sparkSession, target, CURRENT_CUSTOMERS)
-    members = scd1(table.read(), changes, CUSTOMER)
+    members = scd1(table.read_around(changes), changes, CUSTOMER, after=table.read())
     table.merge(with_unknown_member(members, "customer_key", "customer_name") if unknown_member else members)
     return table.read()
 
@@ -48,24 +52,29 @@ def load_current_customers(changes: DataFrame, target: str, unknown_member: bool
 def load_customer_history(changes: DataFrame, target: str) -> DataFrame:
     """Close the current version and add one for every real change.
 
-    Rows no newer than their customer's current version are never applied. Unless the stored history already agrees
-    with them, they are set aside, once, in the table ``STALE_CHANGES``.
+    Rows no newer than their customer's current version are never applied. They are set aside, raw and once, in the
+    table ``STALE_CHANGES``. A load with the very rows of an earlier one changes neither table.
     """
-    table = UpsertTable(changes.sparkSession, target, DIM_CUSTOMER)
-    stored = table.read()
-    stale = stale_changes(stored, changes, CUSTOMER)
-    if table.next_batch() > 1 and not stale.isEmpty():
-        aside = AppendTable(changes.sparkSession, target, STALE_CHANGES)
-        conflicting = contradictions(stored, materialized(stale, "stale-changes"), CUSTOMER)
-        aside.append(without_keys(conflicting, aside.read(), STALE_CHANGES.columns))
-    table.merge(scd2(stored, changes, CUSTOMER))
+    spark = changes.sparkSession
+    table, aside = UpsertTable(spark, target, DIM_CUSTOMER), AppendTable(spark, target, STALE_CHANGES)
+    inputs, batch_no = BatchInputs(spark, table.path), table.next_batch()
+
+    def set_aside(stale: DataFrame) -> None:
+        if not stale.isEmpty():
+            aside.append(without_keys(STALE_CHANGES.conform(stale).distinct(), aside.read(), STALE_CHANGES.columns))
+
+    given = Fingerprint.of({SRC_CUSTOMERS.name: SRC_CUSTOMERS.conform(changes)})
+    if not inputs.is_loaded(given, before=batch_no):
+        inputs.claim(batch_no, given, is_begun=False)
+        stored, on_stale = table.read_around(changes), set_aside if batch_no > 1 else None
+        table.merge(scd2(stored, changes, CUSTOMER, after=table.read(), set_aside=on_stale), batch_no)
     return table.read()
 
 
 def load_customer_cities(changes: DataFrame, target: str) -> DataFrame:
     """Keep each customer's current city, the one before it and the time of the move."""
     table = UpsertTable(changes.sparkSession, target, CUSTOMER_CITIES)
-    table.merge(scd3(table.read(), changes, CUSTOMER, "city"))
+    table.merge(scd3(table.read_around(changes), changes, CUSTOMER, "city"))
     return table.read()
 
 

@@ -11,16 +11,16 @@ from tillhouse.functions.money import RUNNING_TOTAL_TYPE, TOTAL_TYPE
 from tillhouse.operators.cleaning import COMPLETED
 from tillhouse.operators.joins import lookup_each, narrowed
 from tillhouse.operators.ranking import sort_rows
-from tillhouse.plans.order_reports import MONTH_AND_REGION, monthly_sales_summary, order_values
+from tillhouse.plans.order_reports import MONTH_AND_REGION, order_values
 from tillhouse.plans.running_totals import RunningTotals
 from tillhouse.runtime import in_parallel, logged
-from tillhouse.sources.catalog import create_database, create_table_as, table_append
+from tillhouse.sources.catalog import create_database, create_table_as, publish_table, publish_view, table_append
 from tillhouse.sources.retail import SHOP_ORDERS, SHOP_TABLES, Shop
 from tillhouse.specs import RUN_TIME, Field, TableSpec, fields
 
 # priced_orders tells a group whose sales are unknown from one whose sales cancel out.
 MONTHLY_TOTALS = TableSpec(
-    "monthly_sales_summary",
+    "monthly_sales_totals",
     fields(
         sales_month="date",
         region="string",
@@ -29,44 +29,57 @@ MONTHLY_TOTALS = TableSpec(
         total_sales=RUNNING_TOTAL_TYPE,
     ),
     primary_key=MONTH_AND_REGION,
+    ranged_by="sales_month",
 )
+MONTHLY_SUMMARY = "monthly_sales_summary"
+_SUMMARY_VIEW = f"""
+SELECT sales_month, region, total_orders, CAST(if(priced_orders > 0, total_sales, NULL) AS {TOTAL_TYPE}) AS total_sales
+FROM {{database}}.{MONTHLY_TOTALS.name}
+"""
 
 
 def build_monthly_summary(shop: Shop, database: str, run_time: datetime, location: str | None = None) -> DataFrame:
     """Stage and check the order system's tables in a catalog database, rebuild its summary and return it sorted.
 
     The database gets a ``stg_`` table per source, the findings ``orders_missing_customer`` and ``repeated_orders``,
-    and ``monthly_sales_summary``. Each replaces the table of an earlier run.
+    and ``monthly_sales_summary``. Each replaces that of an earlier build or refresh.
     """
     spark, stamp = shop.orders.sparkSession, Field("processed_at", "timestamp_ntz", default=RUN_TIME)
     with logged("Monthly summary build"):
-        create_database(spark, database, location)
+        folder = create_database(spark, database, location)
         stages = (
             partial(table_append, rows, database, spec.extended(f"stg_{spec.name}", stamp), run_time, recreate=True)
             for rows, spec in zip((shop.orders, shop.customers, shop.items), SHOP_TABLES)
         )
         staged = Shop(*(table.drop(stamp.name) for table in in_parallel(spark, *stages)))
         repeated = staged.orders.groupBy("order_id").agg(F.count("*").alias("row_count")).where("row_count > 1")
-        summary, *_ = in_parallel(
+        summary = _running_summary(staged, folder)
+        in_parallel(
             spark,
-            lambda: create_table_as(monthly_sales_summary(staged), database, MONTHLY_TOTALS.name),
+            lambda: summary.rebuild(staged.orders),
             lambda: create_table_as(staged.orders.where("customer_id IS NULL"), database, "orders_missing_customer"),
             lambda: create_table_as(repeated, database, "repeated_orders"),
         )
-    return sort_rows(summary, MONTH_AND_REGION)
+        return sort_rows(_publish(summary, database), MONTH_AND_REGION)
 
 
-def refresh_monthly_summary(increment: Shop, target: str) -> DataFrame:
-    """Apply the order rows of one increment to the summary at ``target``, and return the stored summary.
+def refresh_monthly_summary(increment: Shop, database: str, location: str | None = None) -> DataFrame:
+    """Apply the order rows of one increment to the database's ``monthly_sales_summary``, and return that.
 
-    ``increment`` has the new order rows, and all customers and items. The first increment builds the summary. Later
-    ones rewrite only the groups they touch, including the one that a corrected order leaves. The result equals
-    ``monthly_sales_summary`` of all rows so far, also if an increment is repeated or resumed.
+    ``increment`` has the new order rows, and all customers and items. It continues a build or earlier increments, or
+    else starts the summary. Only the months that it touches are rewritten, including the one that a corrected order
+    leaves. The result equals a build from all rows so far, also if an increment is repeated or resumed.
     """
+    with logged("Monthly summary refresh"):
+        summary = _running_summary(increment, create_database(increment.orders.sparkSession, database, location))
+        summary.apply(increment.orders)
+        return _publish(summary, database)
 
+
+def _running_summary(shop: Shop, folder: str) -> RunningTotals:
     def contribution(orders: DataFrame, batch: DataFrame) -> DataFrame:
-        customers = narrowed(increment.customers, batch, "customer_id").select("customer_id", "region")
-        values = order_values(narrowed(increment.items, batch, "order_id"))
+        customers = narrowed(shop.customers, batch, "customer_id").select("customer_id", "region")
+        values = order_values(narrowed(shop.items, batch, "order_id"))
         members = {
             "order_id": values.withColumn("has_items", F.lit(True)),
             "customer_id": customers.withColumn("has_customer", F.lit(True)),
@@ -75,8 +88,9 @@ def refresh_monthly_summary(increment: Shop, target: str) -> DataFrame:
         share = F.struct(month_start("order_date"), "region", F.lit(1), F.col("sales").isNotNull().cast("int"), "sales")
         return lookup_each(orders, members, "left", sample_from=batch).withColumn("added", F.when(counts, share))
 
-    summary = RunningTotals(increment.orders.sparkSession, target, SHOP_ORDERS, MONTHLY_TOTALS, contribution)
-    with logged("Monthly summary refresh"):
-        summary.apply(increment.orders)
-    total_sales = F.when(F.col("priced_orders") > 0, F.col("total_sales")).cast(TOTAL_TYPE)
-    return summary.totals.read().select(*MONTH_AND_REGION, "total_orders", total_sales.alias("total_sales"))
+    return RunningTotals(shop.orders.sparkSession, folder, SHOP_ORDERS, MONTHLY_TOTALS, contribution)
+
+
+def _publish(summary: RunningTotals, database: str) -> DataFrame:
+    publish_table(summary.totals, database)
+    return publish_view(summary.totals.spark, database, MONTHLY_SUMMARY, _SUMMARY_VIEW)

@@ -13,6 +13,7 @@ from tillhouse.operators.dimensions import superseding_rows
 from tillhouse.operators.joins import fits_broadcast, lookup_each, narrowed, without_keys
 from tillhouse.operators.numbering import assign_surrogate_keys
 from tillhouse.runtime import checkpointed
+from tillhouse.sources.batch_inputs import BatchInputs, Fingerprint
 from tillhouse.sources.retail import SRC_ORDERS, Sources
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import Field, TableSpec, fields, required
@@ -36,7 +37,7 @@ ADMITTED_ORDERS = TableSpec(
     "admitted_orders", (*_RAW_FIELDS, *fields(rejection_reason="string", released_at="timestamp_ntz"))
 )
 WAITING_ORDERS = ADMITTED_ORDERS.extended("waiting_orders", primary_key=tuple(SRC_ORDERS.columns))
-CURRENT_ORDERS = TableSpec("current_orders", _RAW_FIELDS, primary_key=("order_id",))
+CURRENT_ORDERS = TableSpec("current_orders", _RAW_FIELDS, primary_key=("order_id",), ranged_by="order_id")
 ORDER_KEYS = TableSpec("order_keys", required(order_id="bigint", sales_key="bigint"), primary_key=("order_id",))
 
 
@@ -61,18 +62,26 @@ def examine_orders(orders: DataFrame, members: Mapping[str, DataFrame]) -> DataF
     return examined if all(map(fits_broadcast, flagged.values())) else checkpointed(examined)
 
 
-def split_orders(examined: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
-    """The accepted orders, with a typed date, and the rejected ones, raw and with the first rule they break.
-
-    A null breaks its rule. A zero amount and any status pass.
-    """
-    faults: dict[str, Column] = {
+def _faults() -> dict[str, Column]:
+    return {
         "Invalid order date": F.col("_date").isNull(),
         "Invalid quantity": F.expr("(quantity > 0) IS NOT TRUE"),
         **{reason: F.col(f"_has_{key}").isNull() for key, reason in NOT_FOUND.items()},
         "Invalid amount": F.expr("(amount >= 0) IS NOT TRUE"),
     }
-    accepted, rejected = quarantine(examined, faults, run_time)
+
+
+def rejection_reason() -> Column:
+    """Over ``examine_orders``: the first rule that an order breaks, null if it is accepted."""
+    return first_label(_faults())
+
+
+def split_orders(examined: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+    """The accepted orders, with a typed date, and the rejected ones, raw and with the first rule they break.
+
+    A null breaks its rule. A zero amount and any status pass.
+    """
+    accepted, rejected = quarantine(examined, _faults(), run_time)
     notes = ["_date", *(f"_has_{key}" for key in NOT_FOUND)]
     return accepted.withColumn("order_date", F.col("_date")).drop(*notes), rejected.drop(*notes)
 
@@ -89,14 +98,18 @@ class OrderQuarantine:
     def __init__(self, spark: SparkSession, target: str):
         self.accepted = AppendTable(spark, target, ACCEPTED_ORDERS)
         self.rejected = AppendTable(spark, target, REJECTED_ORDERS)
+        self._inputs = BatchInputs(spark, target)
 
     def load(self, orders: DataFrame, masters: Mapping[str, DataFrame], run_time: datetime, batch_no: int) -> None:
         """Check one batch of orders against ``Sources.masters``. Running a batch again completes it.
 
         The rejects are written first and settle the split. A resumed batch accepts all its other rows without checking
-        them again, so masters that have changed meanwhile can't lose or double a row.
+        them again, so masters that have changed meanwhile can't lose or double a row. Other orders under the
+        number of a batch that has been begun raise ``ChangedInputError``.
         """
-        if self.rejected.has_batch(batch_no):
+        is_begun = self.rejected.has_batch(batch_no)
+        self._inputs.claim(batch_no, Fingerprint.of({SRC_ORDERS.name: SRC_ORDERS.conform(orders)}), is_begun)
+        if is_begun:
             others = without_keys(orders, self.rejected.read_batch(batch_no), SRC_ORDERS.columns)
             self.accepted.append(others.withColumn("order_date", parse_date("order_date")), batch_no)
             return
@@ -151,7 +164,7 @@ def merge_order_corrections(orders: DataFrame, target: str) -> DataFrame:
     Batches may come in any order and more than once. Until a merge is finished, readers see the former table.
     """
     table = UpsertTable(orders.sparkSession, target, CURRENT_ORDERS)
-    table.merge(superseding_rows(table.read(), CURRENT_ORDERS.conform(orders), "order_id"))
+    table.merge(superseding_rows(table.read_around(orders), CURRENT_ORDERS.conform(orders), "order_id"))
     return table.read()
 
 

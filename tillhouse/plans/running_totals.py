@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.dimensions import superseding_rows
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.tables import UpsertTable
@@ -25,7 +26,7 @@ def add_to_totals(totals: UpsertTable, changes: DataFrame, batch_no: int) -> Non
     """
     groups, sums = totals.spec.primary_key, _sums(totals)
     changes = changes.select(*groups, F.struct(*sums).alias("change"))
-    adjusted = join_null_safe(changes, totals.read(), groups, "left").selectExpr(
+    adjusted = join_null_safe(changes, totals.read_around(changes), groups, "left").selectExpr(
         *groups, *(f"coalesce({name} + change.{name}, {name}, change.{name}) AS {name}" for name in sums)
     )
     totals.merge(adjusted, batch_no, delete_when=F.col(sums[0]) == 0)
@@ -35,8 +36,8 @@ class RunningTotals:
     """A table of totals in the folder ``target``, beside the latest state of every order that it sums.
 
     An order belongs to one group at a time, so even counts of distinct orders add up: a newer row takes back what
-    the stored one added and adds its own share. Only the groups that a batch touches are written, and a group
-    whose last order leaves is removed.
+    the stored one added and adds its own share. Only the key ranges that a batch touches are written, and a
+    group whose last order leaves is removed.
 
     ``totals`` is laid out as for ``add_to_totals``. ``contribution`` takes the orders that changed and the batch they
     came in, and gives each order a struct ``added`` with the columns of ``totals``, or null if it doesn't count.
@@ -46,7 +47,8 @@ class RunningTotals:
         self, spark: SparkSession, target: str, orders: TableSpec, totals: TableSpec, contribution: Contribution
     ):
         share = "struct<" + ", ".join(f"{field.name}: {field.data_type}" for field in totals.fields) + ">"
-        states = orders.extended(f"{totals.name}_orders", *fields(added=share, taken_back=share))
+        [self._key] = orders.primary_key
+        states = orders.extended(f"{totals.name}_orders", *fields(added=share, taken_back=share), ranged_by=self._key)
         self.totals = UpsertTable(spark, target, totals)
         self.states = UpsertTable(spark, target, states)
         self._orders = orders
@@ -59,16 +61,27 @@ class RunningTotals:
         that stops in between is completed by the next one.
         """
         if batch_no is None or not self.states.has_batch(batch_no):
-            [key] = self._orders.primary_key
-            changed = superseding_rows(self.states.read().drop("taken_back"), self._orders.conform(batch), key)
+            stored = self.states.read_around(batch).drop("taken_back")
+            changed = superseding_rows(stored, self._orders.conform(batch), self._key)
             changed = changed.withColumn("taken_back", F.col("replaces.added")).drop("replaces")
             self.states.merge(self._contribution(changed, batch), batch_no)
+        self._catch_up()
+
+    def rebuild(self, orders: DataFrame) -> None:
+        """Start afresh from all order rows, in one batch that takes back whatever earlier ones added."""
+        latest = self._contribution(dedup_keep_latest(self._orders.conform(orders), self._key), orders)
+        before = self.states.read().select(self._key, F.col("added").alias("taken_back"))
+        both = latest.withColumn("_is_given", F.lit(True)).join(before, self._key, "full_outer")
+        self.states.merge(both, delete_when=F.col("_is_given").isNull())
+        self._catch_up()
+
+    def _catch_up(self) -> None:
         for pending in range(self.totals.next_batch(), self.states.next_batch()):
             self._adjust_totals(pending)
 
     def _adjust_totals(self, batch_no: int) -> None:
         groups, sums = self.totals.spec.primary_key, _sums(self.totals)
-        moves = self.states.read_batch(batch_no).where("NOT (added <=> taken_back)")
+        moves = self.states.read_batch(batch_no, with_deleted=True).where("NOT (added <=> taken_back)")
         signed = moves.selectExpr("stack(2, 1, added, -1, taken_back) AS (sign, share)").dropna()
         per_group = signed.select("sign", "share.*").groupBy(*groups)
         changes = per_group.agg(*(F.expr(f"sum(if(sign > 0, {name}, -{name})) AS {name}") for name in sums))

@@ -23,7 +23,7 @@ from tillhouse.runtime import checkpointed, in_parallel, logged
 from tillhouse.sources.csv_objects import read_csv_objects, set_aside, usable
 from tillhouse.sources.csv_tables import csv_scan, csv_sink
 from tillhouse.sources.folders import parquet_sink, require_apart
-from tillhouse.sources.objects import ObjectSource, objects_under, read_objects
+from tillhouse.sources.objects import ObjectSource, read_objects
 
 # What the sales system promises about its daily file. Only a refund may be negative.
 DAILY_SALES = DataContract(
@@ -37,6 +37,8 @@ DAILY_SALES = DataContract(
         Rule("missing_amount", "amount IS NULL"),
         Rule("negative_amount", "amount < 0 AND is_refund IS NOT TRUE"),
     ),
+    owner="Sales System Team",
+    consumer="Data Engineering and BI Team",
 )
 # The gold table holds sales proper: no refunds and nothing that was given away.
 GOLD_SALES = replace(
@@ -82,7 +84,7 @@ def sales_etl(
     with the reason in ``target/set_aside``.
     """
     with logged("Sales file ETL"):
-        files = objects_under(read_objects(spark, source), suffixes=".csv")
+        files = read_objects(spark, source, suffixes=".csv")
         records = checkpointed(read_csv_objects(files, SALES_HEADINGS, required=("OrderId", "CustomerId", "Amount")))
         typed = coerce_columns(usable(records), {name: data_type for name, (_, data_type) in SALES_FIELDS.items()})
         typed = typed.withColumns({name: null_if_word(name, [""]) for name in ("order_date", "city")})

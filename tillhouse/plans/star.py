@@ -1,16 +1,16 @@
 """The sales star that reports read: a fact and four dimensions, stored in a warehouse or derived on the fly."""
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import stack_rows
 from tillhouse.functions.dates import date_key, month_start
 from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.dimensions import Dimension, build_date_dim
-from tillhouse.operators.joins import lookup, lookup_each
+from tillhouse.operators.joins import lookup_each
 from tillhouse.plans.orders import known_ids, well_formed
 from tillhouse.sources.retail import Sources
 
@@ -49,14 +49,16 @@ class Star:
     stores: DataFrame
     dates: DataFrame
 
-    def attach(self, sales: DataFrame, members: DataFrame) -> DataFrame:
-        """Join sales to columns of a dimension, the first of which is its key."""
-        return lookup(sales, members, members.columns[0], sample_from=self._keys)
+    def described(self, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+        """The sales with the natural key and some attributes, as SQL expressions, of each given dimension."""
+        members = {}
+        for kind, wanted in attributes.items():
+            ids = [] if kind.natural_key in self.sales.columns else [kind.natural_key]
+            members[kind.surrogate_key] = self._members(kind).selectExpr(kind.surrogate_key, *ids, *wanted)
+        return lookup_each(self.sales, members)
 
-    @property
-    def _keys(self) -> DataFrame:
-        """A table in which the sales' hot keys are cheap to find."""
-        return self.sales
+    def _members(self, kind: Dimension) -> DataFrame:
+        return self.customers if kind == CUSTOMER else self.products if kind == PRODUCT else self.stores
 
 
 class DerivedStar(Star):
@@ -65,15 +67,9 @@ class DerivedStar(Star):
     def __init__(self, sources: Sources):
         self._sources = sources
 
-    @cached_property
-    def accepted(self) -> DataFrame:
-        """The order rows that pass every rule, with a typed date."""
-        orders = well_formed(self._sources.orders).withColumn("order_date", F.col("order_date").try_cast("date"))
-        return lookup_each(orders, self._members(), sample_from=self._sources.orders)
-
     @cached_property
     def sales(self) -> DataFrame:
-        return with_calendar_keys(self._ids_as_keys(dedup_keep_latest(self.accepted, "order_id")))
+        return self.described({})
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -91,44 +87,32 @@ class DerivedStar(Star):
     def dates(self) -> DataFrame:
         return order_calendar(self._sources.orders)
 
-    def layer_counts(self) -> DataFrame:
-        """The order rows that the source, staging, quarantine and fact layers would hold."""
-        loaded = self.accepted.agg(F.count("*").alias("accepted"), F.count_distinct("order_id").alias("facts"))
-        counts = loaded.unionByName(self._sources.orders.agg(F.count("*").alias("rows")), allowMissingColumns=True)
-        rows = F.sum("rows")
-        layers = [
-            ("src_orders", rows),
-            ("stg_orders", rows),
-            ("rejected_orders", rows - F.sum("accepted")),
-            ("fct_sales", F.sum("facts")),
-        ]
-        return counts.agg(stack_rows(["table_name", "record_count"], layers))
-
-    @cached_property
-    def _keys(self) -> DataFrame:
-        return self._ids_as_keys(self._sources.orders)
-
-    def _members(self) -> dict[str, DataFrame]:
-        return known_ids(self._sources.masters)
+    def described(self, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+        """Joins each master once: the lookup that checks an order's id also brings the attributes."""
+        members = known_ids(self._sources.masters) | {
+            kind.natural_key: self._members(kind).selectExpr(kind.natural_key, *wanted)
+            for kind, wanted in attributes.items()
+        }
+        orders = well_formed(self._sources.orders).withColumn("order_date", F.col("order_date").try_cast("date"))
+        latest = dedup_keep_latest(lookup_each(orders, members, sample_from=self._sources.orders), "order_id")
+        keys = (f"{kind.natural_key} AS {kind.surrogate_key}" for kind in (CUSTOMER, PRODUCT, STORE))
+        return with_calendar_keys(latest.selectExpr("*", "order_id AS sales_key", *keys))
 
     def _dimension(self, kind: Dimension) -> DataFrame:
         members = kind.latest(self._sources.masters[kind.natural_key])
         return members.withColumn(kind.surrogate_key, F.col(kind.natural_key))
 
-    @staticmethod
-    def _ids_as_keys(orders: DataFrame) -> DataFrame:
-        keys = (f"{kind.natural_key} AS {kind.surrogate_key}" for kind in (CUSTOMER, PRODUCT, STORE))
-        return orders.selectExpr("*", "order_id AS sales_key", *keys)
-
 
 class CurrentVersionStar(DerivedStar):
     """A derived star without the sales of expired customer versions: those written before the customer last changed."""
 
     @cached_property
-    def sales(self) -> DataFrame:
-        return super().sales.where("(_customer_changed_at > updated_at) IS NOT TRUE").drop("_customer_changed_at")
-
-    def _members(self) -> dict[str, DataFrame]:
-        versions = CUSTOMER.versions(self._sources.customers)
-        last_changes = versions.groupBy("customer_id").agg(F.max("effective_to").alias("_customer_changed_at"))
-        return {**super()._members(), "customer_id": last_changes}
+    def customers(self) -> DataFrame:
+        versions = CUSTOMER.versions(self._sources.customers).groupBy("customer_id")
+        current = F.max_by(F.struct(*CUSTOMER.attributes, "is_current"), "effective_from").alias("current")
+        members = versions.agg(current, F.max("effective_to").alias("changed_at"))
+        return members.selectExpr("customer_id", "customer_id AS customer_key", "current.*", "changed_at")
+
+    def described(self, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+        sales = super().described({**attributes, CUSTOMER: [*attributes.get(CUSTOMER, ()), "changed_at"]})
+        return sales.where("(changed_at > updated_at) IS NOT TRUE").drop("changed_at")

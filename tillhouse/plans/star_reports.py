@@ -12,9 +12,15 @@ from tillhouse.operators.cleaning import filter_status
 from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.history import carry_forward
 from tillhouse.operators.ranking import sort_order, sort_rows, top_rows
-from tillhouse.plans.star import Star
+from tillhouse.plans.star import CUSTOMER, PRODUCT, STORE, Star
 
 SALES_DETAIL_VIEW = "vw_sales_detail"
+# What the detail view shows of each dimension, after its id.
+_DETAILS = {
+    CUSTOMER: ("customer_name", "email", "city AS customer_city", "country"),
+    PRODUCT: ("product_name", "category", "price AS unit_price"),
+    STORE: ("store_name", "region", "city AS store_city"),
+}
 
 
 def sales_detail(star: Star, current_only: bool = True) -> DataFrame:
@@ -22,23 +28,11 @@ def sales_detail(star: Star, current_only: bool = True) -> DataFrame:
 
     With ``current_only``, sales that point at an expired customer version are hidden.
     """
-    customers = star.customers.where("is_current") if current_only else star.customers
-    described = [
-        customers.selectExpr(
-            "customer_key", "customer_id", "customer_name", "email", "city AS customer_city", "country"
-        ),
-        star.products.selectExpr("product_key", "product_id", "product_name", "category", "price AS unit_price"),
-        star.stores.selectExpr("store_key", "store_id", "store_name", "region", "city AS store_city"),
-    ]
-    dates = star.dates.selectExpr("date_key", "full_date AS order_date", "year", "month_name")
-    own, measures = ["sales_key", "order_id", "order_status"], ["quantity", "amount"]
-
-    detail = star.sales.select(*own, *measures, *(members.columns[0] for members in (dates, *described)))
-    for members in reversed(described):
-        detail = star.attach(detail, members)
-    # A calendar has one short row per date, however many sales there are.
-    detail = detail.join(F.broadcast(dates), "date_key")
-    return detail.select(*own, *(name for members in (dates, *described) for name in members.columns[1:]), *measures)
+    detail, day = star.described(_DETAILS | {CUSTOMER: (*_DETAILS[CUSTOMER], "is_current")}), date_of_key("date_key")
+    dates = day.alias("order_date"), F.year(day).alias("year"), F.date_format(day, "MMMM").alias("month_name")
+    members = (name.split()[-1] for kind, details in _DETAILS.items() for name in (kind.natural_key, *details))
+    shown = detail.where("is_current") if current_only else detail
+    return shown.select("sales_key", "order_id", "order_status", *dates, *members, "quantity", "amount")
 
 
 def publish_sales_detail(star: Star, name: str = SALES_DETAIL_VIEW) -> DataFrame:
@@ -50,9 +44,7 @@ def publish_sales_detail(star: Star, name: str = SALES_DETAIL_VIEW) -> DataFrame
 
 def sales_by_region_category(star: Star) -> DataFrame:
     """Sales and quantity by store region and product category, of all statuses, largest first."""
-    sales = star.sales.select("store_key", "product_key", "amount", "quantity")
-    sales = star.attach(sales, star.products.select("product_key", "category"))
-    sales = star.attach(sales, star.stores.select("store_key", "region"))
+    sales = star.described({PRODUCT: ["category"], STORE: ["region"]})
     report = sales.groupBy("region", "category").agg(
         total("amount").alias("total_sales"), F.sum("quantity").alias("total_quantity")
     )

@@ -114,10 +114,9 @@ class TillStar:
             "store_key": self.members[TILL_STORE].read().select("store_key", "store_id"),
             "product_key": self.members[TILL_PRODUCT].read().select("product_key", "product_id", "category"),
             "customer_key": self.members[TILL_CUSTOMER].read().select("customer_key", "customer_id"),
+            "date_key": self.dates.read().selectExpr("date_key", "full_date AS order_date"),
         }
-        # A calendar has one short row per date, however many sales there are.
-        dates = F.broadcast(self.dates.read().selectExpr("date_key", "full_date AS order_date"))
-        sales = lookup_each(self.facts.read().drop("load_date"), described).join(dates, "date_key")
+        sales = lookup_each(self.facts.read().drop("load_date"), described)
         found = "order_date", "customer_id", "product_id", "category", "store_id"
         return sales.select("sales_key", "order_id", *found, "quantity", "unit_price", "sales_amount")
 

@@ -19,6 +19,7 @@ from tillhouse.plans.orders import REJECTED_ORDERS, append_rejects, examine_orde
 from tillhouse.plans.star import CUSTOMER, PRODUCT, STORE, Star, order_calendar, with_calendar_keys
 from tillhouse.plans.star_reports import publish_sales_detail
 from tillhouse.runtime import in_parallel, logged
+from tillhouse.sources.batch_inputs import BatchInputs, Fingerprint
 from tillhouse.sources.retail import SRC_CUSTOMERS, SRC_ORDERS, SRC_PRODUCTS, SRC_STORES, WAREHOUSE_SOURCES, Sources
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import RUN_TIME, Field, TableSpec, fields, required
@@ -36,7 +37,8 @@ def _staging(source: TableSpec, kind: Dimension | None = None) -> TableSpec:
 def _dimension(name: str, source: TableSpec, kind: Dimension, *more: Field, **constraints: Any) -> TableSpec:
     keys = required(**{kind.surrogate_key: "bigint", kind.natural_key: "bigint"})
     attributes = (field for field in source.fields if field.name in kind.attributes)
-    return TableSpec(name, (*keys, *attributes, *more), primary_key=(kind.surrogate_key,), **constraints)
+    columns = (*keys, *attributes, *more)
+    return TableSpec(name, columns, primary_key=(kind.surrogate_key,), ranged_by=kind.natural_key, **constraints)
 
 
 STG_ORDERS = _staging(SRC_ORDERS)
@@ -91,18 +93,24 @@ def extend_calendar(table: AppendTable, orders: DataFrame, batch_no: int | None
     table.append(order_calendar(orders).join(table.read(), "date_key", "left_anti"), batch_no)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Run:
     batch_no: int
     time: datetime
     progress: RunProgress
+    orders_received: int = 0
+    orders_admitted: int = 0
 
 
 class Warehouse:
-    """The warehouse stored in the folder ``target``. Each table is created, with its types, by its first batch."""
+    """The warehouse stored in the folder ``target``. Each table is created, with its types, by its first batch.
 
-    def __init__(self, spark: SparkSession, target: str):
+    With ``keep_sources``, every batch of the four sources is also stored as it came.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, keep_sources: bool = False):
         self.spark = spark
+        self.sources = [AppendTable(spark, target, spec) for spec in WAREHOUSE_SOURCES if keep_sources]
         self.stg_orders = AppendTable(spark, target, STG_ORDERS)
         self.stg_customers = AppendTable(spark, target, STG_CUSTOMERS)
         self.stg_products = AppendTable(spark, target, STG_PRODUCTS)
@@ -114,6 +122,7 @@ class Warehouse:
         self.dim_date = AppendTable(spark, target, DIM_DATE)
         self.fct_sales = AppendTable(spark, target, FCT_SALES)
         self.audit = AppendTable(spark, target, PIPELINE_AUDIT)
+        self._inputs = BatchInputs(spark, target)
 
     def load(self, sources: Sources, batch_no: int, run_time: datetime) -> None:
         """Apply one batch of the sources. Batches are numbered from 1 and applied in order.
@@ -123,20 +132,22 @@ class Warehouse:
         earlier one. The latest accepted row of an order that isn't loaded yet becomes its fact, tied to the customer
         version that is current after the batch, and facts never change.
 
-        Running a batch again writes whichever of its tables are missing and leaves the others as they are. Every
-        run, whether or not it succeeds, appends its layers to the audit log.
+        Running a batch again writes whichever of its tables are missing and leaves the others as they are. Other
+        rows under the number of a batch that has been begun raise ``ChangedInputError``. Every run, whether or not it
+        succeeds, appends its layers to the audit log, where a run of a finished batch is marked as a replay.
         """
         if not 1 <= batch_no <= self.next_batch():
             raise ValueError(f"Batch {self.next_batch()} is the next to load, not batch {batch_no}")
-        run = _Run(batch_no, run_time, RunProgress(STEPS_PER_LAYER))
+        run = _Run(batch_no, run_time, RunProgress(STEPS_PER_LAYER, is_replay=batch_no < self.next_batch()))
         with logged(f"Warehouse batch {batch_no}"):
             try:
-                self._check(sources, run)
+                with run.progress.step("Source"):
+                    self._admit(sources, run)
                 # Dimensions come first, so that one lookup per id both validates an order and finds its key.
                 self._stage_and_load_dimensions(sources, run)
                 self._load_orders(run)
             finally:
-                results = run.progress.results(self._written_counts(sources, batch_no))
+                results = run.progress.results(self._written_counts(run))
                 audit_log(self.audit, PIPELINE_NAME, batch_no, results, run_time)
 
     def next_batch(self) -> int:
@@ -150,7 +161,7 @@ class Warehouse:
     def tables(self) -> dict[str, AppendTable | UpsertTable]:
         """Every table of every layer, by name."""
         tables = (each for each in vars(self).values() if isinstance(each, (AppendTable, UpsertTable)))
-        return {table.spec.name: table for table in tables}
+        return {table.spec.name: table for table in (*self.sources, *tables)}
 
     def register_views(self) -> None:
         """Offer every table under its name, and ``vw_sales_detail``, to ``spark.sql``."""
@@ -168,11 +179,21 @@ class Warehouse:
         star = (self.dim_customer, self.dim_product, self.dim_store, self.dim_date, self.fct_sales)
         return integrity_report([table.spec for table in star], {table.spec.name: table.read() for table in star})
 
-    @staticmethod
-    def _check(sources: Sources, run: _Run) -> None:
-        with run.progress.step("Source"):
-            for table, spec in zip(sources.tables, WAREHOUSE_SOURCES):
-                require_columns(table, spec.columns)
+    @property
+    def _staging(self) -> tuple[AppendTable, ...]:
+        return self.stg_orders, self.stg_customers, self.stg_products, self.stg_stores
+
+    def _admit(self, sources: Sources, run: _Run) -> None:
+        given = {
+            spec.name: spec.conform(require_columns(rows, spec.columns))
+            for rows, spec in zip(sources.tables, WAREHOUSE_SOURCES)
+        }
+        fingerprint = Fingerprint.of(given)
+        run.orders_received = fingerprint.row_counts[SRC_ORDERS.name]
+        is_begun = any(table.has_batch(run.batch_no) for table in (*self.sources, *self._staging))
+        self._inputs.claim(run.batch_no, fingerprint, is_begun)
+        in_parallel(self.spark, *(partial(kept.append, given[kept.spec.name], run.batch_no) for kept in self.sources))
+        run.orders_admitted = run.orders_received
 
     def _stage_and_load_dimensions(self, sources: Sources, run: _Run) -> None:
         def stage(rows: DataFrame, staging: AppendTable) -> DataFrame:
@@ -183,7 +204,7 @@ class Warehouse:
             staged = stage(kind.staged(sources.masters[kind.natural_key], run.time), staging)
             with run.progress.step("Dimensions"):
                 if not table.has_batch(run.batch_no):
-                    table.merge(changed(table.read(), staged, kind), run.batch_no)
+                    table.merge(changed(table.read_around(staged), staged, kind, after=table.read()), run.batch_no)
 
         def dates() -> None:
             staged = stage(stage_clean(sources.orders, run_time=run.time), self.stg_orders)
@@ -222,37 +243,28 @@ class Warehouse:
 
         in_parallel(self.spark, rejects, facts)
 
-    def _written_counts(self, sources: Sources, batch_no: int) -> dict[str, tuple[int, int, int]]:
+    def _written_counts(self, run: _Run) -> dict[str, tuple[int, int, int]]:
         """Each layer's input, output and rejected rows, as the batch really has them in the stored tables."""
-        staging = (self.stg_orders, self.stg_customers, self.stg_products, self.stg_stores)
+        batch_no = run.batch_no
         written = {
             table.spec.name: table.read_batch(batch_no)
-            for table in (*staging, self.rejected_orders, self.dim_product, self.dim_store, self.fct_sales)
+            for table in (*self._staging, self.rejected_orders, self.dim_product, self.dim_store, self.fct_sales)
         }
         written["dim_customer"] = self.dim_customer.read_batch(batch_no).where("is_current")
         count = dict(layer_counts(written).collect())
 
         staged, rejects = count["stg_orders"], count["rejected_orders"]
-        received = staged if self.stg_orders.has_batch(batch_no) else _count_if_readable(sources.orders)
         accepted = staged - rejects if self.rejected_orders.has_batch(batch_no) else 0
         member_rows = count["stg_customers"] + count["stg_products"] + count["stg_stores"]
         return {
-            "Source": (received, received, 0),
-            "Staging": (received, staged, 0),
+            "Source": (run.orders_received, run.orders_admitted, 0),
+            "Staging": (run.orders_admitted, staged, 0),
             "Rejected": (staged, accepted, rejects),
             "Dimensions": (member_rows, count["dim_customer"] + count["dim_product"] + count["dim_store"], 0),
             "Fact": (staged, count["fct_sales"], rejects),
         }
 
 
-def _count_if_readable(rows: DataFrame) -> int:
-    """An unreadable source is one of the failures that the audit log has to record, so it counts as empty."""
-    try:
-        return rows.count()
-    except Exception:
-        return 0
-
-
 class _StoredStar(Star):
     def __init__(self, warehouse: Warehouse, through: int):
         self._warehouse = warehouse

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.data_contracts import arrival_check
 from tillhouse.plans import landing
+from tillhouse.plans.breach_notices import TILL_DELIVERIES, store_breach_notices
 from tillhouse.plans.feed_reports import export_sorted
 from tillhouse.plans.sales_cleaning import DAILY_SALES, sales_etl
 from tillhouse.queries.settings import FIRST_DELIVERY_DAY, LAST_DAY, RUN_TIME
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.csv_objects import infer_file_schemas
-from tillhouse.sources.objects import SALES_PREFIX, deliveries, objects_under, prefix_ingest, prefix_manifest, raw_store
+from tillhouse.sources.objects import (
+    SALES_PREFIX,
+    deliveries,
+    objects_under,
+    prefix_ingest,
+    prefix_manifest,
+    read_raw_store,
+)
 from tillhouse.sources.retail import LAKE_OBJECTS, SALES_FEED, WAREHOUSE_SOURCES, read_table, read_tables
 
 
@@ -28,7 +36,7 @@ def lake_prefix_ingest(spark: SparkSession, data_dir: str, target: str | None =
     target = target or new_workspace(spark, "raw-store")
     prefix_ingest(spark, read_table(spark, data_dir, LAKE_OBJECTS), SALES_PREFIX, target)
     described = "relative_path", "bigint(octet_length(body)) AS size_bytes", "sha2(body, 256) AS sha256", "modified_at"
-    return raw_store(spark, target).read().selectExpr(*described)
+    return read_raw_store(spark, target).selectExpr(*described)
 
 
 def feed_arrival_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +45,13 @@ def feed_arrival_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_check(arrivals, FIRST_DELIVERY_DAY, LAST_DAY, DAILY_SALES.deadline)
 
 
+def contract_breach_notices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hold the tills' CSV deliveries to their data contract, and store a notice of each breach for those concerned."""
+    objects, target = read_table(spark, data_dir, LAKE_OBJECTS), target or new_workspace(spark, "breaches")
+    days = FIRST_DELIVERY_DAY, LAST_DAY
+    return store_breach_notices(objects, TILL_DELIVERIES, landing.SALES_HEADINGS, days, target)
+
+
 def csv_files_landing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the CSV sales files as one text table, however their headings are spelled and ordered."""
     target = target or new_workspace(spark, "csv-landing")
@@ -46,8 +61,8 @@ def csv_files_landing(spark: SparkSession, data_dir: str, target: str | None = N
 def json_files_landing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the JSON sales files with their declared types, and return every line, readable or corrupt."""
     target = target or new_workspace(spark, "json-landing")
-    staged, corrupt = landing.land_json_files(spark, _sales_objects(spark, data_dir), target, RUN_TIME)
-    lines = staged.unionByName(corrupt, allowMissingColumns=True)
+    staged, aside = landing.land_json_files(spark, _sales_objects(spark, data_dir), target, RUN_TIME)
+    lines = staged.unionByName(aside.dropna(subset="line_no"), allowMissingColumns=True)
     is_corrupt = F.col("raw_text").isNotNull().alias("is_corrupt")
     return lines.select("object_key", "line_no", is_corrupt, *landing.SALES_FIELDS)
 

@@ -97,6 +97,11 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_shares(read_table(spark, data_dir, SALES_FEED), ["city", "payment_mode"])
 
 
+def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an order status with its rows, commonest first, to show what a filter on one would miss."""
+    return profiling.value_counts(read_table(spark, data_dir, SRC_ORDERS), "order_status")
+
+
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the commonest value dominates each column of the sales feed."""
     return profiling.skew_report(read_table(spark, data_dir, SALES_FEED), FEED_DATA_COLUMNS)

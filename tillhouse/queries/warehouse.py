@@ -5,9 +5,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import stage_clean
+from tillhouse.plans.enforced_staging import load_enforced_staging
 from tillhouse.plans.monthly_summary import build_monthly_summary, refresh_monthly_summary
 from tillhouse.plans.orders import OrderQuarantine, WaitingRoom, merge_order_corrections
-from tillhouse.plans.star import CUSTOMER, DerivedStar
+from tillhouse.plans.publishing import publish_warehouse, published_reports
+from tillhouse.plans.revenue import reconcile_revenue
+from tillhouse.plans.star import CUSTOMER, PRODUCT, STORE
 from tillhouse.plans.tills import TillStar
 from tillhouse.plans.warehouse import Warehouse, run_warehouse
 from tillhouse.queries.settings import FOURTH_QUARTER, INCREMENT_DAYS, RUN_TIME, THIRD_QUARTER, periods
@@ -16,6 +19,11 @@ from tillhouse.sources.folders import parquet_sink
 from tillhouse.sources.retail import POS_LINES, SRC_CUSTOMERS, SRC_ORDERS, Shop, Sources, read_table
 
 
+def _database_of(kind: str, target: str) -> str:
+    """The name in the catalog of the database that lies at ``target``."""
+    return f"{kind}_{hashlib.sha256(target.encode()).hexdigest()[:12]}"
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
     return run_warehouse(Sources.as_stored(spark, data_dir), target or new_workspace(spark, "warehouse"), RUN_TIME)
 
@@ -43,10 +51,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, target: str |
     for batch_no, (period, run_time) in enumerate(batches, start=1):
         warehouse.load(sources.where(period), batch_no, run_time)
 
-    star = warehouse.star()
-    facts = star.attach(star.sales, star.stores.select("store_key", "store_id"))
-    facts = star.attach(facts, star.products.select("product_key", "product_id"))
-    facts = star.attach(facts, star.customers.select("customer_key", "effective_from", "is_current"))
+    facts = warehouse.star().described({STORE: [], PRODUCT: [], CUSTOMER: ["effective_from", "is_current"]})
     return facts.selectExpr(
         *("sales_key", "order_id", "int(batch_no) AS batch_no"),
         *("customer_id", "effective_from AS customer_from", "is_current AS customer_is_current"),
@@ -54,9 +59,34 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, target: str |
     )
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows in the source, staging, quarantine and fact layers of a full load."""
-    return DerivedStar(Sources.read(spark, data_dir)).layer_counts()
+def layer_row_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse, and count the order rows in the source and in the stored staging, quarantine and facts."""
+    return _loaded_warehouse(spark, data_dir, target).layer_counts(read_table(spark, data_dir, SRC_ORDERS))
+
+
+def published_warehouse_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load and publish the warehouse, and run its standard reports in a session that knows only the names."""
+    target = target or new_workspace(spark, "warehouse")
+    warehouse, database = Warehouse(spark, target, keep_sources=True), _database_of("warehouse", target)
+    warehouse.load(Sources.as_stored(spark, data_dir), 1, RUN_TIME)
+    publish_warehouse(warehouse, database, target)
+    return published_reports(spark.newSession(), database)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse, and trace each month's source amounts to where they ended. Unexplained rows are stored."""
+    target = target or new_workspace(spark, "warehouse")
+    reconciled = reconcile_revenue(_loaded_warehouse(spark, data_dir, target), Sources.read(spark, data_dir))
+    parquet_sink(reconciled.unexplained, f"{target}/unexplained_orders")
+    return reconciled.outcomes
+
+
+def enforced_staging_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Insert two loads of the sources into staging tables that enforce their constraints, and return the orders."""
+    sources, target = Sources.read(spark, data_dir), target or new_workspace(spark, "enforced-staging")
+    for period, run_time in zip(periods("updated_at", THIRD_QUARTER), (THIRD_QUARTER, RUN_TIME)):
+        orders = load_enforced_staging(sources.where(period), _database_of("staging", target), run_time, target)
+    return orders
 
 
 def stage_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -99,13 +129,13 @@ def pos_star_load(spark: SparkSession, data_dir: str, target: str | None = None)
 def monthly_summary_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage and check the shop's orders, and build the table of monthly sales per region from scratch."""
     target = target or new_workspace(spark, "shop")
-    database = f"shop_{hashlib.sha256(target.encode()).hexdigest()[:12]}"
-    return build_monthly_summary(Shop.read(spark, data_dir), database, RUN_TIME, target)
+    return build_monthly_summary(Shop.read(spark, data_dir), _database_of("shop", target), RUN_TIME, target)
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Summarise the shop's older orders, then keep that summary current through three daily increments."""
     shop, target = Shop.read(spark, data_dir), target or new_workspace(spark, "monthly-summary")
     for period in periods("updated_at", *INCREMENT_DAYS):
-        summary = refresh_monthly_summary(Shop(shop.orders.where(period), shop.customers, shop.items), target)
+        increment = Shop(shop.orders.where(period), shop.customers, shop.items)
+        summary = refresh_monthly_summary(increment, _database_of("shop", target), target)
     return summary

@@ -12,25 +12,47 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import quoted, sql_string, wall_time
 from tillhouse.operators.validation import require_columns
 from tillhouse.sources.folders import exists, qualified_uri, replacing_writer
+from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import RUN_TIME, Field, TableSpec
 
+# The property by which a published table is told from one that merely has its name.
+_SOURCE = "'tillhouse.source'"
 
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a database unless it exists. Its tables lie below ``location``, or in Spark's warehouse folder."""
+
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Create a database at ``location``, or in Spark's warehouse folder, unless it exists. Returns its folder."""
     place = f" LOCATION {sql_string(qualified_uri(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{place}")
+    return spark.catalog.getDatabase(quoted(name)).locationUri
 
 
 def table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
     """All rows of a named table."""
-    return spark.table(_identifier(database, name))
+    return spark.table(identifier(database, name))
+
+
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """The names of a database's tables and views."""
+    return [row.tableName for row in spark.sql(f"SHOW TABLES IN {quoted(database)}").collect() if not row.isTemporary]
+
+
+def create_table(spark: SparkSession, database: str, spec: TableSpec) -> DataFrame:
+    """Create a typed table unless it exists, and return it."""
+    table = identifier(database, spec.name)
+    if not spark.catalog.tableExists(table):
+        partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
+        location = _location(spark, database, spec.name)
+        spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet {partitions} LOCATION {sql_string(location)}")
+        if spec.partition_by and exists(spark, location):
+            spark.catalog.recoverPartitions(table)
+    return spark.table(table)
 
 
 def create_table_as(rows: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the result of a query as a named table, replacing an earlier one, and return the table."""
     path = _location(rows.sparkSession, database, name)
     writer = replacing_writer(rows, path).option("path", path)
-    writer.saveAsTable(_identifier(database, name), format="parquet", partitionBy=list(partition_by) or None)
+    writer.saveAsTable(identifier(database, name), format="parquet", partitionBy=list(partition_by) or None)
     return table_scan(rows.sparkSession, database, name)
 
 
@@ -46,19 +68,45 @@ def table_append(
     typed = spec.conform(rows.withColumns(omitted))
     if recreate:
         return create_table_as(typed, database, spec.name, spec.partition_by)
+    columns = create_table(rows.sparkSession, database, spec).columns
+    typed.select(*map(quoted, columns)).write.insertInto(identifier(database, spec.name))
+    return table_scan(rows.sparkSession, database, spec.name)
 
-    spark, table = rows.sparkSession, _identifier(database, spec.name)
-    if not spark.catalog.tableExists(table):
-        partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
-        location = _location(spark, database, spec.name)
-        spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet {partitions} LOCATION {sql_string(location)}")
-        if spec.partition_by and exists(spark, location):
-            spark.catalog.recoverPartitions(table)
-    typed.select(*map(quoted, spark.table(table).columns)).write.insertInto(table)
-    return spark.table(table)
 
+def publish_table(table: AppendTable | UpsertTable, database: str, through: int | None = None) -> None:
+    """Offer a stored table, as it is after batch ``through``, to every session of the catalog under its name.
 
-def _identifier(database: str, name: str) -> str:
+    No row is copied: the table's finished folders become the partitions of an external table, which any SQL can read.
+    Call this again after a load to bring the partitions up to date.
+    """
+    spark, layout, name = table.spark, table.layout, identifier(database, table.spec.name)
+    columns, location = list(map(quoted, layout.partition_by)), qualified_uri(spark, table.path)
+    storage = f"USING parquet PARTITIONED BY ({', '.join(columns)}) LOCATION {sql_string(location)}"
+    marked = f"TBLPROPERTIES ({_SOURCE} = {sql_string(location)})"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({layout.ddl}) {storage} {marked}")
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ({_SOURCE})").first().value != location:
+        raise ValueError(f"{name} is another table than the one at {location}")
+
+    def partition(values: tuple[str, ...]) -> str:
+        return f"PARTITION ({', '.join(f'{by} = {sql_string(value)}' for by, value in zip(columns, values))})"
+
+    wanted = table.partitions(through)
+    listed = (row.partition.split("/") for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    offered = {tuple(part.partition("=")[2] for part in parts) for parts in listed}
+    if superseded := offered - wanted.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, superseded))}")
+    if new := [f"{partition(key)} LOCATION {sql_string(path)}" for key, path in wanted.items() if key not in offered]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+
+
+def publish_view(spark: SparkSession, database: str, name: str, statement: str) -> DataFrame:
+    """Store a view, replacing an earlier one, and return it. Its statement calls the database ``{database}``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier(database, name)} AS {statement.format(database=quoted(database))}")
+    return table_scan(spark, database, name)
+
+
+def identifier(database: str, name: str) -> str:
+    """The full name of a table in SQL."""
     return f"{quoted(database)}.{quoted(name)}"
 
 

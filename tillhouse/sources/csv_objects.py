@@ -23,6 +23,7 @@ _WELL_FORMED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 
 WRONG_FIELD_COUNT = "Wrong number of fields"
+MISSING_COLUMNS = "Missing required columns: "
 
 
 def _fields(record: Column) -> Column:
@@ -99,7 +100,7 @@ def read_csv_objects(
     twice = any_of(F.size(header) - F.size(F.array_remove(header, heading)) > 1 for heading in headings.values())
     problem = F.coalesce(
         "problem",
-        F.when(F.size(absent) > 0, F.concat(F.lit("Missing required columns: "), F.array_join(absent, ", "))),
+        F.when(F.size(absent) > 0, F.concat(F.lit(MISSING_COLUMNS), F.array_join(absent, ", "))),
         F.when(twice, "Several headings stand for one column"),
     )
     records = csv_records(_with_places(files, list(headings.values())).withColumn("problem", problem))

@@ -1,10 +1,7 @@
 """Every file below a folder, including the empty and hidden ones that Spark's file source passes over.
 
 The executors list and read the files through Arrow's file systems, which take their credentials from the executors'
-environment and not from Hadoop's settings. Filter the listing first, then add the bytes of what is left:
-
-    wanted = objects_under(walk_folder(spark, bucket), prefix)
-    prefix_ingest(spark, with_bodies(wanted, bucket), prefix, target)
+environment and not from Hadoop's settings. Filter the listing first, then add the bytes of what is left.
 """
 
 from collections.abc import Iterator
@@ -12,21 +9,24 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.profiling import union_all
 from tillhouse.runtime import materialized, shuffle_partitions
 from tillhouse.sources.folders import arrow_location
+from tillhouse.specs import TableSpec, fields
 
-_LISTING = "object_key string, modified_at timestamp_ntz, size_bytes bigint"
-
+LISTING = TableSpec("listing", fields(object_key="string", modified_at="timestamp_ntz", size_bytes="bigint"))
+# A task hands on the files that it has read once they add up to this.
+_BATCH_BYTES = 2**22
+_TIME = pa.timestamp("us")
 
-def _dealt_out(entries: DataFrame) -> DataFrame:
-    """Keys are small and the work per key is not, so the number of tasks must not follow their size."""
-    return entries.repartition(shuffle_partitions(entries), "object_key")
 
+def walk_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """The ``object_key``, ``modified_at`` (UTC) and ``size_bytes`` of all files whose key starts with ``prefix``.
 
-def walk_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``object_key``, ``modified_at`` (UTC) and ``size_bytes`` of all files, listed level by level in parallel."""
+    Folders are listed level by level in parallel, from the deepest one that the prefix names.
+    """
     location = arrow_location(spark, folder)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,30 +37,41 @@ def walk_folder(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "object_key": pa.array([entry.path.removeprefix(f"{root}/") for entry in found], pa.string()),
-                        "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+                        "modified_at": pa.array([entry.mtime_ns and entry.mtime_ns // 1000 for entry in found], _TIME),
                         "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
                         "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
                     }
                 )
 
-    levels, parents = [], spark.sql("SELECT '' AS object_key")
-    while not parents.isEmpty():
-        children = _dealt_out(parents).mapInArrow(list_children, f"{_LISTING}, is_file boolean")
-        levels.append(materialized(children, "listing"))
+    levels, count = [], 1
+    parents = spark.range(1, numPartitions=1).select(F.lit(prefix.rpartition("/")[0]).alias("object_key"))
+    while count:
+        # Keys are small and the work per key is not, so the number of tasks must not follow their size.
+        dealt = parents.repartition(min(count, shuffle_partitions(parents)), "object_key") if count > 1 else parents
+        children = dealt.mapInArrow(list_children, f"{LISTING.ddl}, is_file boolean")
+        levels.append(materialized(children.where(F.col("object_key").startswith(prefix)), "listing"))
         parents = levels[-1].where("NOT is_file").select("object_key")
+        count = parents.count()
     return union_all(levels).where("is_file").drop("is_file")
 
 
 def with_bodies(listing: DataFrame, folder: str) -> DataFrame:
     """Rows of ``walk_folder`` as a table of objects, with each file's bytes as its ``body``."""
-    location = arrow_location(listing.sparkSession, folder)
+    spark = listing.sparkSession
+    location = arrow_location(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(location)
         for batch in batches:
-            for place, key in enumerate(batch["object_key"].to_pylist()):
+            bodies, size = [], 0
+            for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
                 with files.open_input_stream(f"{root}/{key}", compression=None) as file:
-                    yield batch.take([place]).append_column("body", pa.array([file.read()], pa.binary()))
-
-    entries = _dealt_out(listing.select("object_key", "modified_at", "size_bytes"))
-    return entries.mapInArrow(read_files, f"{_LISTING}, body binary")
+                    bodies.append(file.read())
+                size += len(bodies[-1])
+                if size >= _BATCH_BYTES or done == batch.num_rows:
+                    entries = batch.take(list(range(done - len(bodies), done)))
+                    yield entries.append_column("body", pa.array(bodies, pa.binary()))
+                    bodies, size = [], 0
+
+    entries = listing.select(*LISTING.columns).repartition(spark.sparkContext.defaultParallelism, "object_key")
+    return entries.mapInArrow(read_files, f"{LISTING.ddl}, body binary")

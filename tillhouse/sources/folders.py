@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    return any(status.isFile() for status in _glob(spark, escape_glob(path)))
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute name of ``path``, with its scheme."""
     file_system, located = _locate(spark, path)
@@ -68,9 +73,8 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     doesn't cost anyone their files.
     """
     spark, folder = rows.sparkSession, escape_glob(path)
-    is_file = any(status.isFile() for status in _glob(spark, folder))
     entries = len(_glob(spark, f"{folder}/*"))
-    if is_file or (entries and entries > len(_glob(spark, f"{folder}/{_SPARK_OUTPUT}"))):
+    if is_file(spark, path) or (entries and entries > len(_glob(spark, f"{folder}/{_SPARK_OUTPUT}"))):
         raise FileExistsError(f"{path} is not just an earlier output, so it won't be replaced")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

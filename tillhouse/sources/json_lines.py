@@ -23,12 +23,15 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
+def read_json_objects(
+    objects: DataFrame, wanted: Mapping[str, tuple[str, str]], keep_raw_text: bool = False
+) -> DataFrame:
     """One row per non-empty line of delivered JSON files, read against a declared schema.
 
     ``wanted`` maps each output column to its field and type. Numbers may be bare or quoted, while text must be a
     JSON string; any other value is null and spoils nothing else. Rows have ``object_key``, ``line_no`` (from 1,
     empty lines counted), the columns, and ``is_corrupt`` with the ``raw_text`` unless the line is one JSON object.
+    ``keep_raw_text`` keeps the text of the other lines too.
     """
     pieces = F.posexplode(F.split(F.decode("body", _BYTES), "\n")).alias("place", "piece")
     lines = on_all_cores(objects, "object_key").select("object_key", pieces).where(F.col("piece") != "")
@@ -37,7 +40,7 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
     line = F.col("line")
     # A string field takes a number whether or not it is quoted; a variant field tells text from other values.
     members = [f"{quoted(field)} {'variant' if kind == 'string' else 'string'}" for field, kind in wanted.values()]
-    schema = f"array<struct<{', '.join(members)}, {_SEAL} bigint>>"
+    schema = f"array<struct<{', '.join([*members, f'{_SEAL} bigint'])}>>"
     # from_json ignores whatever follows the first value. So the line is parsed within an array that ends in its
     # own hash, which is found in second place only if the line was exactly one value.
     seal = F.xxhash64(line)
@@ -53,7 +56,7 @@ def read_json_objects(objects: DataFrame, wanted: Mapping[str, tuple[str, str]])
         (F.col("place") + 1).cast("bigint").alias("line_no"),
         F.col("record").isNull().alias("is_corrupt"),
         *(_typed(F.col("record")[field], kind).alias(name) for name, (field, kind) in wanted.items()),
-        F.when(F.col("record").isNull(), F.make_valid_utf8(line)).alias("raw_text"),
+        F.when(F.col("record").isNull() | keep_raw_text, F.make_valid_utf8(line)).alias("raw_text"),
     )
 
 

@@ -1,54 +1,46 @@
 """Objects of a bucket as a table of ``object_key``, ``modified_at`` and ``body``: listing and copying them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Names, any_of, as_list
 from tillhouse.functions.parsing import parse_date
 from tillhouse.runtime import log, materialized
-from tillhouse.sources.folders import escape_glob, exists, qualified_uri
+from tillhouse.sources.folder_walk import walk_folder, with_bodies
+from tillhouse.sources.folders import is_file, qualified_uri
 from tillhouse.sources.retail import LAKE_OBJECTS
-from tillhouse.sources.tables import UpsertTable
+from tillhouse.sources.tables import BATCH_NO, AppendTable
 from tillhouse.specs import TableSpec, required
 
 # Where the tills deliver their files, as FEED/yyyy-MM-dd/NAME.
 SALES_PREFIX = "raw/sales/"
 
-RAW_STORE = TableSpec(
-    "raw_objects",
-    required(relative_path="string", modified_at="timestamp_ntz", body="binary"),
-    primary_key=("relative_path",),
-)
+RAW_STORE = TableSpec("raw_objects", required(relative_path="string", modified_at="timestamp_ntz", body="binary"))
 
 ObjectSource = DataFrame | str
 
 
-def read_objects(spark: SparkSession, source: ObjectSource) -> DataFrame:
-    """A table of objects as it is, or the files below a folder as such a table, keyed by their path within it.
+def read_objects(spark: SparkSession, source: ObjectSource, prefix: str = "", suffixes: Names = ()) -> DataFrame:
+    """``objects_under`` a prefix, from a table of objects or from the files below a folder, keyed by their path in it.
 
-    An absent folder has no objects. In a folder, Spark passes over empty files and names that start with ``_`` or
-    ``.``; ``folder_walk`` gives a table of objects that includes them.
+    A folder gives all its files, also empty and hidden ones, and none if it is absent. Only the prefix is listed, and
+    only the files with one of the ``suffixes`` are read.
     """
+    listing, fetch = _listed(spark, source, prefix)
+    return fetch(objects_under(listing, prefix, suffixes))
+
+
+def _listed(spark: SparkSession, source: ObjectSource, prefix: str) -> tuple[DataFrame, Callable]:
+    """A source's objects, which may lack their bytes, and the function that adds the bytes to some of them."""
     if isinstance(source, DataFrame):
-        return source
-    if not exists(spark, source):
-        return LAKE_OBJECTS.empty(spark)
-    files = spark.read.load(escape_glob(source), "binaryFile", recursiveFileLookup=True)
-    return as_objects(files, qualified_uri(spark, source))
-
-
-def as_objects(files: DataFrame, root: str) -> DataFrame:
-    """Rows of Spark's binary file source as objects, keyed by their path below the qualified ``root``."""
-    path = F.col("path")
-    within = F.when(path == root, F.substring_index(path, "/", -1)).otherwise(F.substr(path, F.lit(len(root) + 2)))
-    return files.select(
-        within.alias("object_key"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("body"),
-        F.col("length").alias("size_bytes"),
-    )
+        return source, lambda objects: objects
+    if is_file(spark, source):
+        folder, _, name = qualified_uri(spark, source).rpartition("/")
+        return walk_folder(spark, folder, name).where(F.col("object_key") == name), partial(with_bodies, folder=folder)
+    return walk_folder(spark, source, prefix), partial(with_bodies, folder=source)
 
 
 def objects_under(objects: DataFrame, prefix: str = "", suffixes: Names = ()) -> DataFrame:
@@ -73,36 +65,47 @@ def prefix_manifest(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     )
 
 
-def raw_store(spark: SparkSession, target: str) -> UpsertTable:
-    """The table in which ``prefix_ingest`` keeps each object's bytes under its relative path."""
-    return UpsertTable(spark, target, RAW_STORE)
+def read_raw_store(spark: SparkSession, target: str) -> DataFrame:
+    """The latest copy that ``prefix_ingest`` made of each object, with its bytes under its relative path."""
+    store = AppendTable(spark, target, RAW_STORE)
+    if store.next_batch() <= 2:
+        return store.read()
+    copies, copy = store.read_numbered(), ["relative_path", BATCH_NO]
+    is_replaced = F.col(BATCH_NO) < F.max(BATCH_NO).over(Window.partitionBy("relative_path"))
+    replaced = materialized(copies.select(*copy, is_replaced.alias("replaced")).where("replaced"), "replaced-objects")
+    return copies.join(replaced, copy, "left_anti").drop(BATCH_NO)
 
 
 def prefix_ingest(spark: SparkSession, source: ObjectSource, prefix: str, target: str) -> int:
     """Copy the objects under ``prefix`` into the raw store at ``target``, and return how many were copied.
 
-    Objects already stored with the same time are skipped, so a rerun leaves one copy of each.
+    Objects already stored with the same time are skipped, and stored bytes are never written again. So a rerun leaves
+    one copy of each, and writes nothing if nothing is new.
     """
-    store = raw_store(spark, target)
-    relative_path = F.substr(F.col("object_key"), F.lit(len(prefix) + 1))
-    objects = objects_under(read_objects(spark, source), prefix).withColumn("relative_path", relative_path)
+    store, relative_path = AppendTable(spark, target, RAW_STORE), F.substr("object_key", F.lit(len(prefix) + 1))
+    listing, fetch = _listed(spark, source, prefix)
+    wanted = objects_under(listing, prefix).withColumn("relative_path", relative_path)
     if store.next_batch() > 1:
-        # Listings are compared first, so that bytes are shuffled only if many objects are new.
+        # Listings are compared first, so that only the bytes of new objects are read or shuffled.
         version = ["relative_path", "modified_at"]
-        missing = materialized(objects.select(version).join(store.read(), version, "left_anti"), "missing-objects")
-        objects = objects.join(missing, version, "left_semi")
-    copied = store.read_batch(store.merge(objects)).count()
+        missing = wanted.select(version).join(read_raw_store(spark, target), version, "left_anti")
+        missing = materialized(missing, "missing-objects")
+        if missing.isEmpty():
+            return 0
+        wanted = wanted.join(missing, version, "left_semi")
+    copied = store.read_batch(store.append(fetch(wanted).withColumn("relative_path", relative_path))).count()
     log.info("Copied %d objects under %r to %s", copied, prefix, target)
     return copied
 
 
-def deliveries(objects: DataFrame, prefix: str = SALES_PREFIX) -> DataFrame:
-    """The ``feed``, ``business_date`` and ``arrived_at`` of every CSV or JSON file keyed PREFIX/FEED/DAY/NAME."""
-    files = objects_under(objects, prefix, (".csv", ".json"))
+def delivered_files(objects: DataFrame, prefix: str = SALES_PREFIX) -> DataFrame:
+    """The CSV and JSON files keyed PREFIX/FEED/DAY/NAME, with their ``feed`` and ``business_date``."""
     parts = F.split(F.substr(F.col("object_key"), F.lit(len(prefix) + 1)), "/")
-    dated = files.where(F.size(parts) == 3).select(
-        F.get(parts, 0).alias("feed"),
-        parse_date(F.get(parts, 1)).alias("business_date"),
-        F.col("modified_at").alias("arrived_at"),
-    )
+    files = objects_under(objects, prefix, (".csv", ".json")).where(F.size(parts) == 3)
+    dated = files.withColumns({"feed": F.get(parts, 0), "business_date": parse_date(F.get(parts, 1))})
     return dated.where((F.col("feed") != "") & F.col("business_date").isNotNull())
+
+
+def deliveries(objects: DataFrame, prefix: str = SALES_PREFIX) -> DataFrame:
+    """The ``feed``, ``business_date`` and ``arrived_at`` of all ``delivered_files``."""
+    return delivered_files(objects, prefix).selectExpr("feed", "business_date", "modified_at AS arrived_at")

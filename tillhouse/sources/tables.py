@@ -6,18 +6,38 @@ several tables under one batch number can therefore simply be run again. A table
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.joins import without_keys
+from tillhouse.functions.columns import quoted
+from tillhouse.operators.joins import fits_broadcast, without_keys
+from tillhouse.runtime import materialized
 from tillhouse.sources.folders import escape_glob, matching_paths, replacing_writer
-from tillhouse.specs import Field, TableSpec
+from tillhouse.specs import TableSpec, fields
 
-BATCH_NO = "batch_no"
-_DELETED = "_deleted"
+BATCH_NO, KEY_RANGE = "batch_no", "key_range"
+_CHANGED, _DELETED = "_changed", "is_deleted"
+
+
+def key_range(spec: TableSpec) -> Column:
+    """The number of the range in which a row's value of ``spec.ranged_by`` lies.
+
+    A range of dates is a month. A range of ids is 65,536 wide, or about a thousandth as wide as its ids are large if
+    that is more, so that neither a huge table nor scattered ids make more than some thousands of them.
+    """
+    if spec.ranged_by is None:
+        return F.lit(0)
+    value = quoted(spec.ranged_by)
+    if spec.fields[spec.columns.index(spec.ranged_by)].data_type == "date":
+        return F.expr(f"coalesce(year({value}) * 100 + month({value}), 0)")
+    low_bits = f"greatest(int(log2(abs(double({value})))) - 9, 16)"
+    return F.expr(f"coalesce(shiftleft(shiftright(bigint({value}), {low_bits}), {low_bits}), 0)")
+
+
+def _ranges_of(rows: DataFrame, spec: TableSpec) -> list[int]:
+    return [number for (number,) in rows.select(key_range(spec)).distinct().collect()]
 
 
 class AppendTable:
@@ -27,6 +47,14 @@ class AppendTable:
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
+        ranges = {KEY_RANGE: "bigint"} if spec.ranged_by else {}
+        self._stored = spec.extended(spec.name, *fields(**ranges), partition_by=(*ranges, *spec.partition_by))
+
+    @property
+    def layout(self) -> TableSpec:
+        """The table with all the columns that its folders are named by."""
+        numbered = (BATCH_NO, *self._stored.partition_by)
+        return self._stored.extended(self.spec.name, *fields(batch_no="bigint"), partition_by=numbered)
 
     def batches(self, through: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending, up to and including ``through``."""
@@ -46,19 +74,38 @@ class AppendTable:
         """The folder of one batch."""
         return f"{self.path}/{BATCH_NO}={batch_no}"
 
+    def partitions(self, through: int | None = None) -> dict[tuple[str, ...], str]:
+        """The folders that hold finished rows, oldest first, by their values of ``layout.partition_by``."""
+        names, finished = self.layout.partition_by, set(self.batches(through))
+        found = {
+            tuple(part.partition("=")[2] for part in path.split("/")[-len(names) :]): path
+            for path in matching_paths(self.spark, self.path, "/".join(f"{name}=*" for name in names))
+        }
+        return {key: found[key] for key in sorted(found, key=lambda key: int(key[0])) if int(key[0]) in finished}
+
     def append(self, rows: DataFrame, batch_no: int | None = None) -> int:
         """Store ``rows`` as the given batch, or as the next one, unless it is finished. Returns its number."""
         batch_no = self.next_batch() if batch_no is None else batch_no
         if not self.has_batch(batch_no):
-            path = self.batch_path(batch_no)
-            writer = replacing_writer(self.spec.conform(rows), path).partitionBy(*self.spec.partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            ranged = rows.withColumn(KEY_RANGE, key_range(self.spec)) if self.spec.ranged_by else rows
+            typed, by = self._stored.conform(ranged), self._stored.partition_by
+            # Gathers each partition's rows, which spares small files, and splits those that are large.
+            writer = replacing_writer(typed.hint("rebalance", *by) if by else typed, self.batch_path(batch_no))
+            writer = writer.partitionBy(*by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self.batch_path(batch_no))
         return batch_no
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
         return self.read_numbered(self.batches(through)).drop(BATCH_NO)
 
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least the rows in the key ranges that ``batch`` touches. Of a large table, no others are read."""
+        rows = self.scan([self.batch_path(number) for number in self.batches()])
+        if not fits_broadcast(rows):
+            rows = rows.where(F.col(KEY_RANGE).isin(_ranges_of(batch, self.spec)))
+        return self.spec.conform(rows)
+
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch added; none if it isn't finished."""
         return self.read_numbered([batch_no] if self.has_batch(batch_no) else []).drop(BATCH_NO)
@@ -69,37 +116,50 @@ class AppendTable:
 
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some finished batches, or of all, with their ``batch_no``."""
-        numbered = self.spec.extended(self.spec.name, Field(BATCH_NO, "bigint"))
-        paths = [escape_glob(self.batch_path(number)) for number in (self.batches() if batches is None else batches)]
+        paths = [self.batch_path(number) for number in (self.batches() if batches is None else batches)]
+        return self.spec.conform(self.scan(paths), BATCH_NO)
+
+    def scan(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, with the columns of ``layout``."""
         if not paths:
-            return numbered.empty(self.spark)
-        return numbered.conform(self.spark.read.schema(numbered.ddl).option("basePath", self.path).parquet(*paths))
+            return self.layout.empty(self.spark)
+        return self.spark.read.schema(self.layout.ddl).option("basePath", self.path).parquet(*map(escape_glob, paths))
 
 
 class UpsertTable:
     """A table with one row per primary key, whose rows are inserted, replaced and deleted.
 
-    A batch writes only the rows that it changes, so its cost follows the batch and not the table. Readers lay
-    those changes over the last full snapshot, and a new snapshot is taken every ``snapshot_every`` batches.
+    A batch writes anew the key ranges in which it changes a row, and no others. The table is the latest version of
+    each range, so reading it is a plain scan. A row's value of ``spec.ranged_by`` must never change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, snapshot_every: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         if not spec.primary_key:
             raise ValueError(f"{spec.name} needs a primary key to be merged into")
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
-        self._snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, self.path, spec.extended("changes", Field(_DELETED, "boolean")))
-        self._snapshots = AppendTable(spark, self.path, spec.extended("snapshots"))
+        folders = fields(batch_no="bigint", key_range="bigint")
+        self.layout = spec.extended(spec.name, *folders, partition_by=(BATCH_NO, KEY_RANGE))
+        # Deleted rows lie beside their batch's version of the range, which thus shows even if it is empty.
+        notes = fields(**{_CHANGED: "boolean", KEY_RANGE: "bigint", _DELETED: "boolean"})
+        versions = spec.extended("versions", *notes, partition_by=(KEY_RANGE, _DELETED), ranged_by=None)
+        self._versions = AppendTable(spark, self.path, versions)
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether this batch is finished."""
-        return self._changes.has_batch(batch_no) or batch_no <= max(self._snapshots.batches(), default=-1)
+        return self._versions.has_batch(batch_no)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch, starting with 1."""
-        return max(self._changes.next_batch(), self._snapshots.next_batch())
+        return self._versions.next_batch()
+
+    def partitions(self, through: int | None = None) -> dict[tuple[str, ...], str]:
+        """The folders that hold the table's rows, by their batch and key range."""
+        written = self._versions.partitions(through)
+        latest = {number: batch_no for batch_no, number, _ in written}
+        live = ((batch_no, number, "false") for number, batch_no in latest.items())
+        return {key[:2]: written[key] for key in live if key in written}
 
     def merge(self, rows: DataFrame, batch_no: int | None = None, delete_when: Column | None = None) -> int:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``delete_when``.
@@ -107,54 +167,42 @@ class UpsertTable:
         Does nothing if the batch is finished. Returns its number.
         """
         batch_no = self.next_batch() if batch_no is None else batch_no
-        if not self.has_batch(batch_no):
-            deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-            self._changes.append(rows.withColumn(_DELETED, deleted), batch_no)
-            if len(self._layout()[1]) >= self._snapshot_every:
-                self.compact()
-        return batch_no
-
-    def replace(self, rows: DataFrame, batch_no: int | None = None) -> int:
-        """Make ``rows`` the whole table, unless the batch is finished. Returns its number."""
-        batch_no = self.next_batch() if batch_no is None else batch_no
-        return batch_no if self.has_batch(batch_no) else self._snapshots.append(rows, batch_no)
-
-    def compact(self) -> None:
-        """Take a snapshot now, after which reading is a plain scan. Worth it after an unusually large batch."""
-        _, pending = self._layout()
-        if pending:
-            self._snapshots.append(self.read(), pending[-1])
+        if self.has_batch(batch_no):
+            return batch_no
+        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        written = self.spec.conform(rows.withColumns({_CHANGED: F.lit(True), _DELETED: deleted}), _CHANGED, _DELETED)
+        if self.next_batch() > 1:
+            changes = materialized(written, "changes")
+            kept = without_keys(self._read_ranges(changes), changes, self.spec.primary_key)
+            written = changes.unionByName(kept.withColumns(dict.fromkeys((_CHANGED, _DELETED), F.lit(False))))
+        return self._versions.append(written.withColumn(KEY_RANGE, key_range(self.spec)), batch_no)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table. Returns the number of the batch."""
+        gone = without_keys(self.read(), rows, self.spec.primary_key).withColumn("_gone", F.lit(True))
+        both = self.spec.conform(rows).unionByName(gone, allowMissingColumns=True)
+        return self.merge(both, delete_when=F.col("_gone"))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
-        snapshot, pending = self._layout(through)
-        if snapshot is not None:
-            base = self._snapshots.read_batch(snapshot)
-        elif pending:
-            base, pending = self.read_batch(pending[0]), pending[1:]
-        else:
-            return self.spec.empty(self.spark)
-        if not pending:
-            return base
-        key = self.spec.primary_key
-        changes = self._changes.read_numbered(pending)
-        newest = changes if len(pending) == 1 else dedup_keep_latest(changes, key, BATCH_NO)
-        live = newest.where(~F.col(_DELETED)).drop(_DELETED, BATCH_NO)
-        return without_keys(base, changes, key).unionByName(live)
+        return self.spec.conform(self._versions.scan(self.partitions(through).values()))
 
-    def read_batch(self, batch_no: int) -> DataFrame:
-        """The rows that one merge inserted or replaced."""
-        return self._changes.read_batch(batch_no).where(~F.col(_DELETED)).drop(_DELETED)
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least the rows in the key ranges that ``batch`` touches. Of a large table, no others are read."""
+        rows = self.read()
+        return rows if fits_broadcast(rows) else self._read_ranges(batch)
+
+    def read_batch(self, batch_no: int, with_deleted: bool = False) -> DataFrame:
+        """The rows that one merge inserted or replaced, and on request those with which it deleted keys."""
+        changed = self._versions.read_batch(batch_no).where(_CHANGED)
+        return self.spec.conform(changed if with_deleted else changed.where(~F.col(_DELETED)))
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current table no longer reads. They are left for a retention policy to expire."""
-        snapshot, _ = self._layout()
-        if snapshot is None:
-            return []
-        parts = (self._snapshots, self._changes)
-        return [part.batch_path(number) for part in parts for number in part.batches(through=snapshot - 1)]
-
-    def _layout(self, through: int | None = None) -> tuple[int | None, list[int]]:
-        """The last snapshot, if there is one, and the batches merged since."""
-        snapshot = max(self._snapshots.batches(through), default=None)
-        return snapshot, [number for number in self._changes.batches(through) if snapshot is None or number > snapshot]
+        live, last = set(self.partitions().values()), self.next_batch() - 1
+        return [path for path in self._versions.partitions(through=last - 1).values() if path not in live]
+
+    def _read_ranges(self, batch: DataFrame) -> DataFrame:
+        touched = set(_ranges_of(batch, self.spec))
+        paths = [path for (_, number), path in self.partitions().items() if int(number) in touched]
+        return self.spec.conform(self._versions.scan(paths))

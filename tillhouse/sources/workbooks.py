@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.runtime import on_all_cores
 from tillhouse.sources import xlsx
-from tillhouse.sources.objects import ObjectSource, objects_under, read_objects
+from tillhouse.sources.objects import ObjectSource, read_objects
 
 # Send the cell reader along with the task, for executors that don't have this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -49,7 +49,7 @@ def excel_scan(spark: SparkSession, source: ObjectSource, sheet: str, headings:
                     }
                 )
 
-    workbooks = objects_under(read_objects(spark, source), suffixes=".xlsx")
+    workbooks = read_objects(spark, source, suffixes=".xlsx")
     workbooks = on_all_cores(workbooks, "object_key").select("object_key", "body")
     rows = workbooks.mapInArrow(read_sheets, "object_key string, record_no bigint, cells array<string>, problem string")
     columns = (F.col("cells")[place].alias(name) for place, name in enumerate(headings))

@@ -31,7 +31,8 @@ class TableSpec:
     """One table.
 
     ``checks`` maps a column to a SQL condition on its row. ``foreign_keys`` maps a column to the table that
-    holds its values in a column of the same name.
+    holds its values in a column of the same name. ``ranged_by`` names an integer or date column by whose ranges the
+    table is stored, so that a batch reads and rewrites only the ranges that it touches.
     """
 
     name: str
@@ -41,6 +42,7 @@ class TableSpec:
     checks: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    ranged_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -7,32 +7,35 @@ under that number, and a table ignores a batch that it already holds, so nothing
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.folders import escape_glob, qualified_uri
-from tillhouse.sources.objects import as_objects
+from tillhouse.runtime import materialized
+from tillhouse.sources.folder_walk import LISTING, walk_folder
+from tillhouse.sources.folders import escape_glob
+from tillhouse.sources.tables import BATCH_NO, AppendTable
 from tillhouse.specs import TableSpec
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def arriving_rows(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files at ``path``, a folder or a single file, as a stream with a declared schema."""
     # The file source takes a single file only if it is named by a pattern.
     folder, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
-    return _reader(spark, spec.ddl, files_per_batch).parquet(f"{folder}{slash}{{{name}}}")
-
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(spec.ddl).options(**limits).parquet(f"{folder}{slash}{{{name}}}")
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear below ``folder`` as a stream of objects. Each must appear whole, as by a rename."""
-    reader = _reader(spark, _BINARY_FILE, files_per_batch)
-    files = reader.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
-    return as_objects(files, qualified_uri(spark, folder))
 
+def arriving_files(spark: SparkSession, folder: str, prefix: str, target: str) -> DataFrame:
+    """The listing of the files that have appeared under a folder's ``prefix``, as a stream that has each key once.
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    Spark's file source passes over empty and hidden files, and over those with an old time. So each call lists the
+    prefix and adds the new files to a log in ``target``, and the stream follows that log. A file must appear whole, as
+    by a rename.
+    """
+    log = AppendTable(spark, target, LISTING.extended("arrivals"))
+    new = materialized(walk_folder(spark, folder, prefix).join(log.read(), "object_key", "left_anti"), "arrivals")
+    if not new.isEmpty():
+        log.append(new)
+    return spark.readStream.schema(LISTING.ddl).parquet(f"{escape_glob(log.path)}/{BATCH_NO}=*")
 
 
 def for_each_batch(

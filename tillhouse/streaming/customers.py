@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import narrowed
 from tillhouse.plans.star import CUSTOMER
 from tillhouse.plans.warehouse import DIM_CUSTOMER
+from tillhouse.runtime import materialized
 from tillhouse.sources.retail import SRC_CUSTOMERS
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import TableSpec
 from tillhouse.streaming.batches import for_each_batch
 
-CUSTOMER_CHANGES = SRC_CUSTOMERS.extended("customer_changes", primary_key=())
+CUSTOMER_CHANGES = SRC_CUSTOMERS.extended("customer_changes", primary_key=(), ranged_by="customer_id")
 # Late rows split and join versions, so a version is identified by its start and has no surrogate key.
 CUSTOMER_HISTORY = TableSpec(
     "customer_history",
     tuple(field for field in DIM_CUSTOMER.fields if field.name != CUSTOMER.surrogate_key),
     primary_key=("customer_id", "effective_from"),
+    ranged_by="customer_id",
 )
 
 
@@ -42,11 +44,14 @@ class CustomerHistory:
         return self.versions.read()
 
     def _apply(self, changes: DataFrame, batch_no: int) -> None:
-        self.changes.append(changes, batch_no)
-        log, stored = self.changes.read(batch_no), self.versions.read()
-        if batch_no > 1:
-            touched = self.changes.read_batch(batch_no).select("customer_id").distinct()
-            log, stored = (lookup(rows, touched, "customer_id", "left_semi") for rows in (log, stored))
+        batch = self.changes.read_batch(self.changes.append(changes, batch_no))
+
+        def of_touched_customers(table: AppendTable | UpsertTable) -> DataFrame:
+            nearby = narrowed(table.read_around(batch), batch, "customer_id")
+            return nearby.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+
+        log = materialized(of_touched_customers(self.changes), "touched-customers") if batch_no > 1 else batch
+        stored = of_touched_customers(self.versions)
 
         key = list(CUSTOMER_HISTORY.primary_key)
         content = F.struct(*(name for name in CUSTOMER_HISTORY.columns if name not in key))

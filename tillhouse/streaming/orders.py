@@ -24,6 +24,7 @@ STORE_DAILY_SALES = TableSpec(
         *required(order_count="bigint", total_quantity="bigint", total_sales=RUNNING_TOTAL_TYPE),
     ),
     primary_key=("store_id", "sales_date"),
+    ranged_by="sales_date",
 )
 
 

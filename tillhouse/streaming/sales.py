@@ -11,6 +11,7 @@ from tillhouse.plans.running_totals import add_to_totals
 from tillhouse.plans.sales_cleaning import DAILY_SALES
 from tillhouse.runtime import checkpointed, in_parallel
 from tillhouse.sources.csv_objects import read_csv_objects, set_aside, usable
+from tillhouse.sources.folder_walk import with_bodies
 from tillhouse.sources.objects import SALES_PREFIX, objects_under
 from tillhouse.sources.tables import AppendTable, UpsertTable
 from tillhouse.specs import TableSpec, fields, required
@@ -75,10 +76,11 @@ class CuratedZone:
         )
 
 
-def incremental_ingest(spark: SparkSession, landing: str, target: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, landing: str, target: str, prefix: str = "") -> DataFrame:
     """Curate the CSV files that have appeared in the folder ``landing`` since the last run, and return all sales."""
     zone = CuratedZone(spark, target)
-    zone.start(arriving_files(spark, landing), prefix="").awaitTermination()
+    arrivals = objects_under(arriving_files(spark, landing, prefix, target), suffixes=".csv")
+    zone.start(with_bodies(arrivals, landing), prefix).awaitTermination()
     return zone.read()
 
 
