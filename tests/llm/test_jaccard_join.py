@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_rows
+from tillhouse.llm.corpus_totals import Sharding
 from tillhouse.llm.jaccard_join import JaccardJoin
 
 
@@ -50,9 +51,9 @@ def rows() -> list[tuple]:
     return list(zip(pick.sample(range(-900, 900), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "threshold", "chunk_sets"), [(4, "0.85", 4), (5, "0.8", 384)])
-def test_groups_match_brute_force_however_blocks_are_tiled(spark, rows, width, threshold, chunk_sets):
-    join = JaccardJoin(width, float(threshold), chunk_sets=chunk_sets, shard_bytes=80_000)
+@pytest.mark.parametrize(("width", "threshold", "chunk_sets", "fan_out"), [(4, "0.85", 4, 99), (5, "0.8", 384, 3)])
+def test_groups_match_brute_force_however_blocks_are_tiled(spark, rows, width, threshold, chunk_sets, fan_out):
+    join = JaccardJoin(width, float(threshold), chunk_sets=chunk_sets, sharding=Sharding(80_000, fan_out))
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     assert_rows(join.groups(documents(spark, rows)), components(sets, threshold))
 

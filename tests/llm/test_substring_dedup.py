@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_rows, physical_plan
+from tillhouse.llm.corpus_totals import Sharding
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 
 
@@ -28,14 +29,15 @@ def kept_words(rows: list[tuple], window: int) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(1, 10**7), (5, 40_000)])
-def test_removed_words_match_brute_force(spark, window, shard_bytes):
+@pytest.mark.parametrize(("window", "sharding"), [(1, Sharding()), (5, Sharding(40_000)), (5, Sharding(20_000, 3))])
+def test_removed_words_match_brute_force(spark, window, sharding):
     pick = random.Random(1)
     texts = [" ".join(pick.choices(["a", "A", "b\n", "é"], k=pick.randrange(30))) for _ in range(60)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(1, 20_000), f"new {prose(1, 20_000)} end", *["the same six words in all"] * 50]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(1, 20_000), f"new {prose(1, 20_000)} end"]
+    texts += ["the same six words in all"] * 50
     rows = list(zip(pick.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[0], rows[0], (rows[1][0], "the same id"), (None, texts[2]), (None, "no id at all here"), (2**62, "a")]
-    cut = remove_repeated_passages(documents(spark, rows), window, shard_bytes).collect()
+    cut = remove_repeated_passages(documents(spark, rows), window, sharding).collect()
     assert_rows([(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in cut], kept_words(rows, window))
 
 

@@ -8,42 +8,54 @@ As a row per occurrence, this aggregation and its join back would shuffle many t
 3. Each shard derives its entries again and lines the answers up with them.
 
 Neither positions nor the keys of the answers travel. The text is shuffled once, as Spark reuses that exchange.
+
+There are as many buckets as shards. So that packets don't dwindle when those are millions, the aggregation then has
+several levels: a bucket that hears from only some shards asks the next level in turn, just as a shard does.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.tasks import share_out, ship_library, text_bytes
 from tillhouse.llm.text import binary_runs, bounds_of, raw_bytes, slices
+from tillhouse.runtime import shuffle_partitions
+
+_QUESTIONS = "shard int, asker int, keys binary, routes binary, values binary"
+_ANSWERS = "shard int, asker int, changes binary"
+# A small corpus is still spread over all cores, in shards of at least this size.
+_SMALLEST_SHARD_BYTES = 2**18
 
-# A task needs about 20 times this in memory. Larger shards make fewer and fuller packets.
-SHARD_BYTES = 6 * 2**20
+
+class Sharding(NamedTuple):
+    """A shard has about ``text_bytes`` of text, and asks at most ``fan_out`` buckets. Neither changes any result.
+
+    A task needs about 20 times a shard's text in memory. Each further level shuffles all entries once more.
+    """
+
+    text_bytes: int = 6 * 2**20
+    fan_out: int = 2**14
 
 
 class Occurrences(NamedTuple):
-    """The n-grams of some texts, text after text. ``routes`` are hashes too, and choose the bucket."""
+    """The n-grams of some rows, row after row. ``routes`` are 32-bit hashes too, and choose the bucket."""
 
     keys: np.ndarray
     routes: np.ndarray
-    per_text: np.ndarray
+    per_row: np.ndarray
 
 
-class _Entries(NamedTuple):
-    """A shard's distinct n-grams. ``order`` sorts them by bucket, and ``codes`` gives that of each occurrence."""
-
-    keys: np.ndarray
-    values: np.ndarray
-    buckets: np.ndarray
-    order: np.ndarray
-    codes: np.ndarray
+Reader = Callable[[pa.Table], tuple[pa.Table, Occurrences, np.ndarray]]
+Finisher = Callable[[pa.Table, Occurrences, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -56,76 +68,110 @@ class CorpusTotal:
     occurrences: Callable[[pa.Array], Occurrences]
     value: Callable[[pa.Table], np.ndarray]
     combine: np.ufunc
-    identity: np.integer
+    identity: int
     key_type: type
 
-    def apply(
-        self,
-        docs: DataFrame,
-        finish: Callable[[pa.Table, Occurrences, np.ndarray], pa.Table],
-        schema: StructType | str,
-        shard_bytes: int = SHARD_BYTES,
-    ) -> DataFrame:
+    def apply(self, docs: DataFrame, finish: Finisher, schema: StructType | str, sharding: Sharding) -> DataFrame:
         """The rows that ``finish`` makes of each shard's documents, occurrences and the total of each occurrence.
 
         ``docs`` must give the same rows whenever it is computed.
         """
         ship_library(docs.sparkSession)
         size, cores = text_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
-        shards = max(1 + size // shard_bytes, min(cores, size >> 18))
-
-        def ask(shard: pa.Table) -> pa.Table:
-            entries = self._entries(*self._read(shard), shards)
-            buckets, sizes = np.unique(entries.buckets, return_counts=True)
-            return pa.table(
-                {
-                    "bucket": buckets.astype(np.int32),
-                    "asker": pa.repeat(shard["shard"][0], len(buckets)),
-                    "keys": binary_runs(entries.keys[entries.order].astype(self.key_type), bounds_of(sizes)),
-                    "values": binary_runs(entries.values[entries.order], bounds_of(sizes)),
-                }
-            )
-
-        def answer(questions: pa.Table) -> pa.Table:
-            values, bounds = _unpacked(questions["values"], self.identity.dtype)
-            codes, _, totals = self._reduce(_unpacked(questions["keys"], self.key_type)[0], values)
-            # Most totals equal the value that they were asked with, so the differences compress to almost nothing.
-            changes = binary_runs(totals[codes] - values, bounds)
-            return questions.select(["bucket", "asker"]).append_column("changes", changes)
-
-        def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            shard, found = self._read(shard)
-            entries = self._entries(shard, found, shards)
-            entries.values[entries.order] += _unpacked(answers.sort_by("bucket")["changes"], self.identity.dtype)[0]
-            return finish(shard, found, entries.values[entries.codes])
-
-        sharded = docs.withColumn("shard", share_out(F.struct("doc_id", "text"), shards)).repartition(shards, "shard")
-        questions = sharded.groupBy("shard").applyInArrow(ask, "bucket int, asker int, keys binary, values binary")
-        by_bucket = questions.repartition(shards, "bucket").groupBy("bucket")
-        answers = by_bucket.applyInArrow(answer, "bucket int, asker int, changes binary")
-        by_asker = answers.repartition(shards, "asker").groupBy("asker")
-        return sharded.groupBy("shard").cogroup(by_asker).applyInArrow(conclude, schema)
-
-    def _read(self, shard: pa.Table) -> tuple[pa.Table, Occurrences]:
-        """A shard in an order that doesn't depend on how its rows arrived, and its occurrences."""
+        needed = max(1 + size // sharding.text_bytes, min(cores, size // _SMALLEST_SHARD_BYTES))
+        levels = max(math.ceil(math.log(needed, sharding.fan_out)), 1)
+        fan_out = math.ceil(needed ** (1 / levels))
+        first = _Level(self, self._read_documents, finish, schema, fan_out**levels, fan_out, unit=1)
+        return first.run(docs.withColumn("shard", share_out(F.struct("doc_id", "text"), first.shards)))
+
+    def reduce(self, found: Occurrences, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each occurrence's n-gram, in the order of first appearance, and the total of each n-gram."""
+        codes, distinct = pd.factorize(found.keys + (found.routes.astype(np.uint64) << 32))
+        totals = np.full(len(distinct), self.identity, np.int64)
+        self.combine.at(totals, codes, values)
+        return codes, totals
+
+    def _read_documents(self, shard: pa.Table) -> tuple[pa.Table, Occurrences, np.ndarray]:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         parts = map(self.occurrences, slices(shard["text"].combine_chunks()))
-        return shard, Occurrences(*map(np.concatenate, zip(*parts)))
+        found = Occurrences(*map(np.concatenate, zip(*parts)))
+        return shard, found, np.repeat(self.value(shard), found.per_row)
 
-    def _reduce(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes, distinct = pd.factorize(keys)
-        totals = np.full(len(distinct), self.identity)
-        self.combine.at(totals, codes, values)
-        return codes, distinct, totals
 
-    def _entries(self, shard: pa.Table, found: Occurrences, bucket_count: int) -> _Entries:
-        values = np.repeat(self.value(shard).astype(self.identity.dtype), found.per_text)
-        codes, keys, totals = self._reduce(found.keys, values)
-        buckets = np.zeros(len(keys), np.min_scalar_type(bucket_count))
-        buckets[codes] = found.routes % bucket_count
-        return _Entries(keys, totals, buckets, np.argsort(buckets, kind="stable"), codes)
+@dataclass(frozen=True)
+class _Level:
+    """One level of the aggregation, whose groups of rows are numbered by a column ``shard``.
 
+    ``read`` puts a group in an order that doesn't depend on how its rows arrived, and gives its occurrences with their
+    values. Read in base ``fan_out``, the bucket asked about an n-gram has the number of the group that asks, except
+    that the digit worth ``unit`` is that of the n-gram's route. After the last digit, all its entries have met.
+    """
 
-def _unpacked(packets: pa.ChunkedArray, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = raw_bytes(packets.combine_chunks())
-    return data.view(kind), bounds // np.dtype(kind).itemsize
+    total: CorpusTotal
+    read: Reader
+    finish: Finisher
+    schema: StructType | str
+    shards: int
+    fan_out: int
+    unit: int
+
+    def run(self, rows: DataFrame) -> DataFrame:
+        partitions = min(self.shards, 4 * shuffle_partitions(rows))
+        groups = rows.repartition(partitions, "shard").groupBy("shard")
+        if self.unit == self.shards:
+            return groups.applyInArrow(lambda group: self._conclude(group, None), self.schema)
+        unit = self.unit * self.fan_out
+        onward = replace(self, read=self._read_questions, finish=_answer, schema=_ANSWERS, unit=unit)
+        answers = onward.run(groups.applyInArrow(lambda group: self._ask(group), _QUESTIONS))
+        answered = groups.cogroup(answers.repartition(partitions, "asker").groupBy("asker"))
+        return answered.applyInArrow(lambda group, answers: self._conclude(group, answers), self.schema)
+
+    def _ask(self, group: pa.Table) -> pa.Table:
+        _, found, values = self.read(group)
+        codes, totals = self.total.reduce(found, values)
+        order, examples, sizes = self._by_bucket(found, codes, len(totals))
+        own, digits, bounds = group["shard"][0].as_py(), np.flatnonzero(sizes), bounds_of(sizes[sizes > 0])
+        is_relayed = self.unit * self.fan_out < self.shards
+        return pa.table(
+            {
+                "shard": (own + (digits - own // self.unit % self.fan_out) * self.unit).astype(np.int32),
+                "asker": np.full(len(digits), own, np.int32),
+                "keys": binary_runs(found.keys[examples].astype(self.total.key_type), bounds),
+                "routes": binary_runs(found.routes[examples] % self.shards, bounds * is_relayed),
+                "values": binary_runs(totals[order], bounds),
+            }
+        )
+
+    def _conclude(self, group: pa.Table, answers: pa.Table | None) -> pa.Table:
+        group, found, values = self.read(group)
+        codes, totals = self.total.reduce(found, values)
+        if answers is not None:
+            order, _, _ = self._by_bucket(found, codes, len(totals))
+            totals[order] += _unpacked(answers.sort_by("shard")["changes"], np.int64)
+        return self.finish(group, found, totals[codes])
+
+    def _by_bucket(self, found: Occurrences, codes: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """The n-grams' numbers in the order of their buckets, an occurrence of each, and how many each bucket has."""
+        examples = np.zeros(count, np.int64)
+        examples[codes] = np.arange(len(codes))
+        digits = (found.routes[examples] // self.unit % self.fan_out).astype(np.min_scalar_type(self.fan_out))
+        order = np.argsort(digits, kind="stable")
+        return order, examples[order], np.bincount(digits)
+
+    def _read_questions(self, questions: pa.Table) -> tuple[pa.Table, Occurrences, np.ndarray]:
+        questions = questions.sort_by("asker")
+        keys, routes = _unpacked(questions["keys"], self.total.key_type), _unpacked(questions["routes"], np.uint32)
+        sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
+        # The last level is sent no routes, as all of a bucket's are the same.
+        found = Occurrences(keys, np.resize(routes, len(keys)), sizes)
+        return questions, found, _unpacked(questions["values"], np.int64)
+
+
+def _answer(questions: pa.Table, found: Occurrences, totals: np.ndarray) -> pa.Table:
+    """Most totals equal the value that they were asked with, so the differences compress to almost nothing."""
+    changes = binary_runs(totals - _unpacked(questions["values"], np.int64), bounds_of(found.per_row))
+    return questions.select(["shard", "asker"]).append_column("changes", changes)
+
+
+def _unpacked(packets: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return raw_bytes(packets.combine_chunks())[0].view(kind)

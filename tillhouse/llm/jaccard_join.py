@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus_totals import SHARD_BYTES, CorpusTotal, Occurrences
+from tillhouse.llm.corpus_totals import CorpusTotal, Occurrences, Sharding
 from tillhouse.llm.tasks import settled, share_out
 from tillhouse.llm.text import binary_runs, bounds_of, mix, ranges, raw_bytes, run_sums, split_words, window_hashes
 from tillhouse.operators.joins import lookup
@@ -52,7 +52,7 @@ class JaccardJoin:
     threshold: float = 0.8
     orders: int = 3
     chunk_sets: int = 384
-    shard_bytes: int = SHARD_BYTES
+    sharding: Sharding = Sharding()
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.orders, self.chunk_sets) < 1:
@@ -108,24 +108,24 @@ class JaccardJoin:
     def _sets(self, docs: DataFrame) -> DataFrame:
         """Each row's ``n_shingles``; if it may have a link, also its ``digest``, shared ``shingles`` and ``prefix``."""
         # Keys that collide when cut to 32 bits only make a rare shingle seem more frequent.
-        frequency = CorpusTotal(partial(_shingles, self.shingle_words), _ones, np.add, np.int64(0), np.uint32)
+        frequency = CorpusTotal(partial(_shingles, self.shingle_words), _ones, np.add, 0, np.uint32)
         schema = "doc_id bigint, n_shingles bigint, digest binary, shingles binary, prefix array<bigint>"
         rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-        return settled(frequency.apply(rows, self._rarest_first, schema, self.shard_bytes), "shingle-sets")
+        return settled(frequency.apply(rows, self._rarest_first, schema, self.sharding), "shingle-sets")
 
     def _rarest_first(self, shard: pa.Table, found: Occurrences, frequencies: np.ndarray) -> pa.Table:
-        bounds, is_shared = bounds_of(found.per_text), frequencies > 1
+        bounds, is_shared = bounds_of(found.per_row), frequencies > 1
         shared = run_sums(is_shared, bounds)
-        prefix_sizes = self._prefix_sizes(found.per_text, shared) * shard["doc_id"].is_valid().to_numpy()
+        prefix_sizes = self._prefix_sizes(found.per_row, shared) * shard["doc_id"].is_valid().to_numpy()
         may_link = prefix_sizes > 0
-        kept, shared = is_shared & np.repeat(may_link, found.per_text), shared * may_link
+        kept, shared = is_shared & np.repeat(may_link, found.per_row), shared * may_link
         shingles = found.keys[kept][np.lexsort((frequencies[kept], np.repeat(np.arange(len(shared)), shared)))]
         prefixes = shingles[ranges(bounds_of(shared)[:-1], prefix_sizes)].view(np.int64)
         whole_sets = zip(np.split(found.keys, bounds[1:-1]), may_link)
         return pa.table(
             {
                 "doc_id": shard["doc_id"],
-                "n_shingles": found.per_text,
+                "n_shingles": found.per_row,
                 "digest": pa.array([xxhash.xxh128_digest(keys) if may else None for keys, may in whole_sets], "binary"),
                 "shingles": binary_runs(shingles, bounds_of(shared)),
                 "prefix": pa.ListArray.from_arrays(bounds_of(prefix_sizes).astype(np.int32), prefixes),
@@ -205,7 +205,7 @@ class JaccardJoin:
 
 
 def _ones(shard: pa.Table) -> np.ndarray:
-    return np.ones(shard.num_rows)
+    return np.ones(shard.num_rows, np.int64)
 
 
 def _shingles(width: int, texts: pa.Array) -> Occurrences:

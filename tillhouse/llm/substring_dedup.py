@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.llm.corpus_totals import SHARD_BYTES, CorpusTotal, Occurrences
+from tillhouse.llm.corpus_totals import CorpusTotal, Occurrences, Sharding
 from tillhouse.llm.text import binary_runs, bounds_of, ranges, raw_bytes, run_sums, slices, split_words, window_hashes
 
 _ADDED = "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
-_NO_DOCUMENT = np.int64(2**63 - 1)
+_NO_DOCUMENT = 2**63 - 1
 # The base of a second polynomial, which chooses the bucket and so lengthens the hash as the corpus grows.
 _ROUTE_BASE = 0xC2B2AE3D27D4EB4F
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
     """Cut from each text every word that lies in a ``window`` of words which a smaller ``doc_id`` also holds.
 
     Words are what ASCII white space separates, compared exactly, and windows are judged on the input. Every row is
@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", others)
     first_holder = CorpusTotal(partial(_windows, window), _ids, np.minimum, _NO_DOCUMENT, np.uint64)
     schema = StructType([rows.schema["others"], rows.schema["text"], *added])
-    cut = first_holder.apply(rows, partial(_cut_shard, window), schema, shard_bytes)
+    cut = first_holder.apply(rows, partial(_cut_shard, window), schema, sharding)
     return cut.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in kept), *added.names)
 
 
@@ -56,8 +56,8 @@ def _windows(window: int, texts: pa.Array) -> Occurrences:
 
 
 def _cut_shard(window: int, shard: pa.Table, windows: Occurrences, first_holders: np.ndarray) -> pa.Table:
-    repeated = first_holders < np.repeat(_ids(shard), windows.per_text)
-    window_bounds, parts, done = bounds_of(windows.per_text), [], 0
+    repeated = first_holders < np.repeat(_ids(shard), windows.per_row)
+    window_bounds, parts, done = bounds_of(windows.per_row), [], 0
     for texts in slices(shard["text"].combine_chunks()):
         parts.append(_cut(texts, repeated[window_bounds[done] : window_bounds[done + len(texts)]], window))
         done += len(texts)
