@@ -83,8 +83,10 @@ def fit_quality_model(
     lowest label. Without any labelled document the model scores every text 0.5.
     """
     usable = labels.where(column(label).cast("double").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    per_id = usable.groupBy("doc_id").agg(F.min(column(label).cast("int")).alias("label"))
-    chosen = F.broadcast(settled(per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labels"))
+    per_id = settled(usable.groupBy("doc_id").agg(F.min(column(label).cast("int")).alias("label")), "labels")
+    # A lot is about an id's rank, so few more than the wanted rows meet in the task that ranks them.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(per_id.count(), 1)))
+    chosen = F.broadcast(per_id.where(lot < 2 * max_rows).orderBy(lot, "doc_id").limit(max_rows))
 
     def describe(texts: pa.Array) -> pa.Array:
         return pa.array(list(_samples(texts)), pa.list_(pa.float32()))

@@ -54,12 +54,13 @@ def text_function(
 def settled(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark release the shuffle files that led up to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return materialized(rows, label)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialized(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def text_bytes(docs: DataFrame) -> int:
