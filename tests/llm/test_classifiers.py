@@ -12,7 +12,8 @@ from tillhouse.llm.quality import fit_quality_model, text_statistics, with_quali
 
 LABELS, LABELLED = "doc_id bigint, quality int", "text string, lang string"
 # More languages than one plane of filters holds.
-SYLLABLES = {f"l{n}": " ".join(a + b for a in "bdfgklmnprstvzжшλπ汉字"[2 * n : 2 * n + 2] for b in "aéi") for n in range(10)}
+ONSETS = "bd fg kl mn pr st vz жш λπ 汉字".split()
+SYLLABLES = {f"l{n}": " ".join(a + b for a in onsets for b in "aéi") for n, onsets in enumerate(ONSETS)}
 
 
 def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
@@ -33,7 +34,8 @@ def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
 def test_statistics_of_a_small_text():
     statistics = text_statistics(pa.array([None, "Go go go.\n\n#1 #1\n#1 #1", ""]))
     assert not any(both[0] or both[2] for both in statistics.values())
-    expected = {"bytes": 22, "digits": 4 / 22, "words": 7, "word_repeated": 3 / 7, "lines": 3, "line_same_as_last": 1 / 3}
+    expected = {"bytes": 22, "digits": 4 / 22, "words": 7, "word_repeated": 3 / 7}
+    expected |= {"lines": 3, "line_same_as_last": 1 / 3}
     assert {name: statistics[name][1] for name in expected} == pytest.approx(expected)
 
 
@@ -41,9 +43,9 @@ def test_quality_is_learned_from_a_bounded_sample_of_untidy_labels(spark):
     def text(seed: int) -> str:
         return prose(seed, 40) + "." if seed % 2 else f"{prose(seed, 1)} $$$ " * 20
 
-    docs = with_clashing_columns(documents(spark, [*((n, text(n)) for n in [*range(200), 7]), (None, "x"), (200, None)]))
+    docs = documents(spark, [*((n, text(n)) for n in [*range(200), 7]), (None, "x"), (200, None)])
     labels = table(spark, LABELS, [*((n, n % 2) for n in range(201)), (3, None), (None, 1), (5, 1), (6, 9), (999, 0)])
-    model = fit_quality_model(docs, labels, max_rows=120)
+    model = fit_quality_model(with_clashing_columns(docs), labels, max_rows=120)
     unseen = with_clashing_columns(documents(spark, enumerate([text(1001), text(1002), *ODD_TEXTS])))
     good, bad, null, empty, *others = values(with_quality_scores(unseen, model), "score")
     assert good > 0.9 > 0.1 > bad and null == empty and all(0 <= score <= 1 for score in [null, *others])

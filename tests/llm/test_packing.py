@@ -62,7 +62,8 @@ def test_only_long_documents_are_cut_and_all_tokens_arrive(spark):
     def ids(start: int, end: int) -> bytes:
         return np.arange(start, end, dtype=TOKEN_TYPE).tobytes()
 
-    rows = [(1, ids(0, 19)), (2, ids(20, 28)), (None, ids(30, 35)), (3, ids(40, 44)), (3, ids(40, 44)), (4, b""), (5, None)]
+    rows = [(1, ids(0, 19)), (2, ids(20, 28)), (None, ids(30, 35)), (3, ids(40, 44)), (3, ids(40, 44))]
+    rows += [(4, b""), (5, None)]
     packed = pack_documents(with_clashing_columns(table(spark, TOKENIZED, rows), "piece"), capacity=8)
     assert sequences_of(packed.collect(), 8) == 5
     assert_rows(

@@ -53,7 +53,8 @@ def test_a_stage_changes_only_what_was_planted_for_it(spark, data_dir, name, rem
 
 
 def test_packing_gives_null_and_empty_texts_their_end_token(spark, data_dir):
-    packed = corpus_pipeline.pack_sequences(spark, with_clashing_columns(table(spark, DOCUMENTS, FOREIGN[:2])), data_dir)
+    docs = with_clashing_columns(table(spark, DOCUMENTS, FOREIGN[:2]))
+    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
     assert_rows(packed.select("doc_id", "token_ids"), [(10, b"\1\0\0\0"), (11, b"\1\0\0\0")])
 
 

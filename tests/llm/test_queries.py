@@ -13,6 +13,7 @@ from tests.llm.corpus import sql_rows
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_tokenization import library_counts
 from tests.support.compare import assert_rows
+from tests.support.rows import values
 from tillhouse.llm import queries
 from tillhouse.llm.token_counts import UnigramVocabulary
 from tillhouse.llm.tokenization import TOKEN_TYPE, tokenizer_file
@@ -94,5 +95,5 @@ def test_documents_that_quote_the_benchmark_are_flagged_and_hardly_any_others(sp
 
     items = [item.strip() for item in plain("benchmark").values()]
     quoting = {doc_id for doc_id, text in plain("documents").items() if any(item in text for item in items)}
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, typical_tables).collect() if row.contaminated}
+    flagged = set(values(queries.benchmark_contamination(spark, typical_tables).where("contaminated"), "doc_id"))
     assert quoting and quoting <= flagged and len(flagged - quoting) <= 2

@@ -33,7 +33,8 @@ def test_ids_read_back_in_the_order_of_their_documents(spark, stored):
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in ROWS]
     starts = accumulate(map(len, ids), initial=0)
     assert read_token_records(spark, stored).orderBy("start").collect() == [
-        (doc_id, start, len(own), np.array(own, TOKEN_TYPE).tobytes()) for (doc_id, _), start, own in zip(ROWS, starts, ids)
+        (doc_id, start, len(own), np.array(own, TOKEN_TYPE).tobytes())
+        for (doc_id, _), start, own in zip(ROWS, starts, ids)
     ]
 
 
@@ -49,7 +50,8 @@ def test_a_record_is_framed_and_any_changed_byte_is_noticed(ids, width):
     assert struct.unpack_from("<Q", record)[0] == len(record) - 16 == 10 + width * len(ids)
     assert (decode_record(record)[0], decode_record(record)[1].tolist()) == (-7, ids)
     # The damage is made up.
-    for damaged in [record[:-1], *(record[:at] + bytes([byte ^ 1]) + record[at + 1 :] for at, byte in enumerate(record))]:
+    flipped = (record[:at] + bytes([byte ^ 1]) + record[at + 1 :] for at, byte in enumerate(record))
+    for damaged in [record[:-1], *flipped]:
         with pytest.raises(ValueError, match="damaged"):
             decode_record(damaged)
 

@@ -73,7 +73,7 @@ def test_the_files_follow_the_standard(content):
 def test_records_of_other_writers_are_read():
     record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:x>\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n"
     [chunk] = parse_warc(io.BytesIO(record))
-    assert [chunk[name] for name in ("record_type", "record_id", "page_id", "data")] == ["warcinfo", "urn:x", None, b"a: b"]
+    assert chunk.items() >= {"record_type": "warcinfo", "record_id": "urn:x", "page_id": None, "data": b"a: b"}.items()
 
 
 def test_damage_is_noticed(content):
