@@ -1,5 +1,6 @@
 """Token ids and token counts against the tokenizer libraries on whole texts."""
 
+import json
 import random
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.rows import values
 from tillhouse.llm.token_counts import UnigramVocabulary, with_token_counts
-from tillhouse.llm.tokenization import TOKEN_TYPE, tokenizer_file, with_token_ids
+from tillhouse.llm.tokenization import TOKEN_TYPE, is_wordwise, tokenizer_file, with_token_ids
 
 FRAGMENTS = [*"aZé.,' \n\r\t1!Σß▁汉 \u0085 　́\x1c", "  ", "'s", "ll", " The", "ÿ", "İ", "<|endoftext|>"]
 
@@ -30,6 +31,7 @@ def assert_same_ids(spark, path: str, texts: list) -> None:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_gives_the_ids_of_whole_texts(spark, name):
+    assert is_wordwise(json.loads(Path(tokenizer_file(name)).read_text("utf-8")))
     latin = [f" {chr(code)}a{chr(code)}" for code in range(256)]
     assert_same_ids(spark, tokenizer_file(name), [*ODD_TEXTS, prose(1, 20_000), *latin, *jumbles(FRAGMENTS)])
 

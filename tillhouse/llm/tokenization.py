@@ -72,7 +72,7 @@ def _encoder(definition: str) -> SegmentMemo:
     def encode(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    if not _is_wordwise(json.loads(definition)):
+    if not is_wordwise(json.loads(definition)):
         return SegmentMemo(lambda data: np.zeros(len(data), bool), encode, pa.binary())
 
     def pre_token(character: str) -> str:
@@ -89,10 +89,11 @@ def _encoder(definition: str) -> SegmentMemo:
     return SegmentMemo(_word_starts, encode_word, pa.binary())
 
 
-def _is_wordwise(definition: dict) -> bool:
+def is_wordwise(definition: dict) -> bool:
+    """Whether the tokenizer that a file defines is known to encode a text as it encodes its words one by one."""
     steps = []
-    for stage in ("normalizer", "pre_tokenizer"):
-        steps += definition[stage].get(f"{stage}s", [definition[stage]]) if definition[stage] else []
+    for stage, sequence in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
+        steps += definition[stage].get(sequence, [definition[stage]]) if definition[stage] else []
     plain_markers = all(
         re.fullmatch(r"<\|\w+\|>", token["content"]) and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
