@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import share_out, ship_library
 from tillhouse.llm.text import ranges
+from tillhouse.runtime import shuffle_partitions
 
 # Half a window's width, in radii.
 _HALF_WIDTH = 1.6
 # Distances are taken on the unit sphere, so none exceeds 2.
 _FIRST_RADIUS, _GROWTH, _DIAMETER = 0.05, 4, 2
+# Queries are searched in groups. Each starts at this share of the radius at which the last typically ended.
+_GROUP_SIZE, _HEAD_START = 32, 0.75
+_TILE = ("length", "shard", "block")
 
 
 @dataclass(frozen=True)
@@ -59,9 +63,8 @@ class CollisionSearch:
             placed = rows.withColumn(own, share_out(F.col("vec_id"), parts)).withColumn("length", F.size("embedding"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             # The work is in the search, not in the bytes, so the tasks mustn't be merged by size.
-            return copied.repartition(4 * shards * blocks, *tile).groupBy(*tile)
+            return copied.repartition(4 * min(shards * blocks, shuffle_partitions(rows)), *_TILE).groupBy(*_TILE)
 
-        tile = ("length", "shard", "block")
         paired = tiled(queries, "block", blocks, "shard", shards).cogroup(
             tiled(vectors, "shard", shards, "block", blocks)
         )
@@ -111,18 +114,29 @@ class _Index:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int) -> list[tuple]:
         """The ids and scores of the best ``k`` vectors found for each query."""
+        best, radius = [], _FIRST_RADIUS
+        for start in range(0, len(queries), _GROUP_SIZE):
+            group = slice(start, start + _GROUP_SIZE)
+            found, radii = self._widen(query_ids[group], queries[group], k, threshold, radius)
+            best += found
+            radius = max(_HEAD_START * np.median(radii), _FIRST_RADIUS)
+        return best
+
+    def _widen(self, query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int, radius: float) -> tuple:
+        """Widen the windows from ``radius`` until they cover each query's best. Gives those and their radius."""
         norms = np.hypot.reduce(np.abs(queries), axis=1)
         centres = self.directions[:, :-1] @ (queries / norms[:, None]).T
         best = [(self.ids[:0], np.zeros(0))] * len(queries)
         verified = self.ids == query_ids[:, None]
-        radii, searching = np.full(len(queries), _FIRST_RADIUS), np.ones(len(queries), bool)
+        radii, searching = np.full(len(queries), radius), np.ones(len(queries), bool)
         while searching.any():
             lows, highs = (self._places_of(centres + side * _HALF_WIDTH * radii) for side in (-1, 1))
             for query in np.flatnonzero(searching):
-                counts = self._collisions(lows[query], highs[query]) * ~verified[query]
-                # Verifying the few best in any case bounds the k-th distance, and so the last radius, early on.
-                few_best = np.sort(counts, kind="stable")[-min(2 * k, len(counts))]
-                needed = max(min(threshold, few_best), 1) if radii[query] < _DIAMETER else 0
+                counts = self._collisions(lows[query], highs[query])
+                needed = threshold if radii[query] < _DIAMETER else 0
+                if np.count_nonzero(counts >= needed) < 4 * k:
+                    # Verifying the few best in any case bounds the k-th distance, and so the last radius, early on.
+                    needed = np.sort(counts, kind="stable")[-min(4 * k, len(counts))]
                 rows = np.flatnonzero((counts >= needed) & ~verified[query])
                 verified[query, rows] = True
                 scores = np.einsum("ij,j->i", self.vectors[rows], queries[query])
@@ -132,7 +146,7 @@ class _Index:
                 reach = math.sqrt(2 - 2 * min(cosine, 1)) if cosine > -1 else _DIAMETER
                 searching[query] = radii[query] < reach
                 radii[query] = min(_GROWTH * radii[query], reach)
-        return best
+        return best, radii
 
     def _places_of(self, values: np.ndarray) -> np.ndarray:
         """Where each query's value falls in each sorted array, as a row per query."""
@@ -149,9 +163,13 @@ class _Index:
 
 
 def _top(k: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))
-    chosen = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-    return ids[chosen], scores[chosen]
+    """The best score of each of the ``k`` best ids, in order."""
+    best: dict[int, float] = {}
+    for place in np.lexsort((ids, -scores)):
+        best.setdefault(ids[place], scores[place])
+        if len(best) == k:
+            break
+    return np.array(list(best), np.int64), np.array(list(best.values()))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
