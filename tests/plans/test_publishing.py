@@ -12,10 +12,10 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.miniature import first_batch, second_batch
 from tests.support.rows import NOW
-from tillhouse.plans.publishing import publish_warehouse, published_reports
+from tillhouse.plans.publishing import PublishedWarehouse, published_reports
 from tillhouse.plans.revenue import reconcile_revenue
 from tillhouse.plans.star_reports import sales_detail
-from tillhouse.plans.warehouse import Warehouse, run_warehouse
+from tillhouse.plans.warehouse import run_warehouse
 from tillhouse.sources.catalog import create_database, create_table_as
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -37,9 +37,8 @@ def test_published_names_follow_later_loads_and_show_a_removed_row(spark, tmp_pa
         reports = published_reports(spark.newSession(), "published")
         return dict(reports.where("report = 'tables'").select("group_1", "record_count").collect())
 
-    warehouse = Warehouse(spark, str(tmp_path / "with space and 100%"), keep_sources=True)
+    warehouse = PublishedWarehouse(spark, str(tmp_path / "with space and 100%"), "published")
     warehouse.load(first_batch(spark), 1, NOW)
-    publish_warehouse(warehouse, "published")
     first = counts()
     assert len(first) == 16 and (first["src_orders"], first["dim_customer"], first["vw_sales_detail"]) == (7, 3, 3)
     assert_rows(
@@ -48,7 +47,6 @@ def test_published_names_follow_later_loads_and_show_a_removed_row(spark, tmp_pa
     )
 
     warehouse.load(second_batch(spark), 2, NOW)
-    publish_warehouse(warehouse, "published")
     tamper(warehouse.stg_orders.path, without(102))
     later = counts()
     assert [later[name] for name in ("src_orders", "stg_orders", "dim_customer", "fct_sales")] == [11, 10, 5, 5]
@@ -60,7 +58,7 @@ def test_another_table_of_the_same_name_is_left_alone(spark, target):
     create_database(spark, "occupied")
     create_table_as(spark.range(3), "occupied", "dim_date")
     with pytest.raises(ValueError, match="another table"):
-        publish_warehouse(Warehouse(spark, target), "occupied")
+        PublishedWarehouse(spark, target, "occupied").publish()
     assert spark.table("occupied.dim_date").count() == 3
 
 

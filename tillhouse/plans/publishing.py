@@ -1,5 +1,6 @@
 """The warehouse under lasting names in the catalog, and the standard reports that need nothing but those names."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillhouse.plans.star_reports import SALES_DETAIL_VIEW
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime import in_parallel
 from tillhouse.sources.catalog import create_database, publish_table, publish_view, table_names, table_scan
+from tillhouse.sources.retail import Sources
 
 _SALES_DETAIL = """
 SELECT f.sales_key, f.order_id, f.order_status, d.full_date AS order_date, d.year, d.month_name,
@@ -27,16 +29,27 @@ WHERE c.is_current
 _GROUPINGS = {"region_category": ("region", "category"), "customer": ("customer_name", "customer_city")}
 
 
-def publish_warehouse(warehouse: Warehouse, database: str, location: str | None = None) -> None:
-    """Offer every table, as of the last finished batch, and ``vw_sales_detail`` to all sessions of the catalog.
+class PublishedWarehouse(Warehouse):
+    """A warehouse that keeps its sources, and that every session of the catalog can query in ``database``."""
 
-    Call this after each load. The audit log is shown in full, with the runs that failed.
-    """
-    spark, finished = warehouse.spark, warehouse.next_batch() - 1
-    create_database(spark, database, location)
-    limits = {table: None if table is warehouse.audit else finished for table in warehouse.tables().values()}
-    in_parallel(spark, *(partial(publish_table, table, database, through) for table, through in limits.items()))
-    publish_view(spark, database, SALES_DETAIL_VIEW, _SALES_DETAIL)
+    def __init__(self, spark: SparkSession, target: str, database: str):
+        super().__init__(spark, target, keep_sources=True)
+        self._target = target
+        self.database = database
+
+    def load(self, sources: Sources, batch_no: int, run_time: datetime) -> None:
+        """Apply a batch and publish the new state. After a failure, only the audit log shows anything new."""
+        try:
+            super().load(sources, batch_no, run_time)
+        finally:
+            self.publish()
+
+    def publish(self) -> None:
+        """Offer every table, as of the last finished batch, and ``vw_sales_detail`` under their names."""
+        create_database(self.spark, self.database, self._target)
+        limits = dict.fromkeys(self.tables().values(), self.next_batch() - 1) | {self.audit: None}
+        in_parallel(self.spark, *(partial(publish_table, table, self.database, last) for table, last in limits.items()))
+        publish_view(self.spark, self.database, SALES_DETAIL_VIEW, _SALES_DETAIL)
 
 
 def published_reports(spark: SparkSession, database: str) -> DataFrame:

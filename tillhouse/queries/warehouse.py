@@ -8,7 +8,7 @@ from tillhouse.operators.cleaning import stage_clean
 from tillhouse.plans.enforced_staging import load_enforced_staging
 from tillhouse.plans.monthly_summary import build_monthly_summary, refresh_monthly_summary
 from tillhouse.plans.orders import OrderQuarantine, WaitingRoom, merge_order_corrections
-from tillhouse.plans.publishing import publish_warehouse, published_reports
+from tillhouse.plans.publishing import PublishedWarehouse, published_reports
 from tillhouse.plans.revenue import reconcile_revenue
 from tillhouse.plans.star import CUSTOMER, PRODUCT, STORE
 from tillhouse.plans.tills import TillStar
@@ -67,10 +67,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str, target: str | None = No
 def published_warehouse_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and publish the warehouse, and run its standard reports in a session that knows only the names."""
     target = target or new_workspace(spark, "warehouse")
-    warehouse, database = Warehouse(spark, target, keep_sources=True), _database_of("warehouse", target)
+    warehouse = PublishedWarehouse(spark, target, _database_of("warehouse", target))
     warehouse.load(Sources.as_stored(spark, data_dir), 1, RUN_TIME)
-    publish_warehouse(warehouse, database, target)
-    return published_reports(spark.newSession(), database)
+    return published_reports(spark.newSession(), warehouse.database)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
