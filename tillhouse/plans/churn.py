@@ -26,7 +26,8 @@ MODEL_QUALITY = TableSpec(
 )
 
 # Features move in small steps, so that any number of customers falls into some thousands of distinct kinds.
-_FEATURES = ("floor(sqrt(idle_days))", "floor(4 * log1p(purchase_days))", "floor(4 * log1p(recent_days))")
+# Of the candidates, these two did best on the half year before the one that model_quality holds out.
+_FEATURES = ("floor(sqrt(idle_days))", "floor(4 * log1p(recent_days))")
 _REGULARIZATION = 0.001
 
 
