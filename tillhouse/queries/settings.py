@@ -17,6 +17,8 @@ THIRD_QUARTER, FOURTH_QUARTER = datetime(2025, 7, 1), datetime(2025, 10, 1)
 INCREMENT_DAYS = (datetime(2026, 1, 5), datetime(2026, 1, 6), datetime(2026, 1, 7))
 # The first day for which the tills deliver files to the lake.
 FIRST_DELIVERY_DAY = date(2025, 12, 22)
+# A stream works off a backlog in micro-batches of at most this many files.
+FILES_PER_BATCH = 1000
 
 
 def periods(name: str, *starts: datetime) -> list[Column]:

@@ -5,7 +5,7 @@ Run again with the same ``target``, a query takes in only the files that are new
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.settings import RUN_TIME
+from tillhouse.queries.settings import FILES_PER_BATCH, RUN_TIME
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.retail import LAKE_OBJECTS, SALES_FEED, SRC_CUSTOMERS, SRC_ORDERS, Sources, table_path
 from tillhouse.specs import TableSpec
@@ -16,7 +16,7 @@ from tillhouse.streaming.sales import CuratedZone, QualityMonitor
 
 
 def _stream(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return arriving_rows(spark, table_path(data_dir, spec), spec)
+    return arriving_rows(spark, table_path(data_dir, spec), spec, FILES_PER_BATCH)
 
 
 def raw_to_curated_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
