@@ -41,13 +41,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, b
     items = settled(items, "benchmark")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
     for block in range(blocks):
-        found = _leaks_of(items.where(share_out(F.col("item_id"), blocks) == block), error_rate)
-        if block:
-            both = settled(docs, "leaks").withColumn("leaks", F.concat("leaks", found))
-            ordered = F.sort_array(F.transform("leaks", lambda leak: F.struct(leak["distance"], leak.alias("leak"))))
-            docs = both.withColumn("leaks", ordered["leak"])
-        else:
-            docs = docs.withColumn("leaks", found)
+        found = _leaks_of(items.where(share_out(F.struct("*"), blocks) == block), error_rate)
+        docs = _with_more_leaks(settled(docs, "leaks"), found) if block else docs.withColumn("leaks", found)
     return docs
 
 
@@ -84,6 +79,14 @@ def _leaks_of(items: DataFrame, error_rate: float) -> Column:
     return text_function(items.sparkSession, lambda texts: index.value.search(texts), result_type)("text")
 
 
+def _with_more_leaks(docs: DataFrame, found: Column) -> DataFrame:
+    """Merge the leaks ``found`` with one block into those of earlier ones."""
+    closest_first = "sort_array(transform(leaks, leak -> struct(leak.distance, leak AS leak))).leak"
+    each_once = "filter(leaks, (leak, place) -> NOT exists(slice(leaks.item_id, 1, place), id -> id <=> leak.item_id))"
+    both = docs.withColumn("leaks", F.concat("leaks", found))
+    return both.withColumn("leaks", F.expr(closest_first)).withColumn("leaks", F.expr(each_once))
+
+
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, without case or punctuation, and the number of them in each text."""
     folded = pa.array([(text or "").casefold() for text in texts.to_pylist()], pa.string())
