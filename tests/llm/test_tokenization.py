@@ -57,25 +57,29 @@ def library_counts(vocabulary: UnigramVocabulary, texts: list) -> list[int]:
 def test_ties_and_unknown_characters_count_as_in_the_library(spark, byte_fallback):
     # Scores that follow the length make nearly every choice a tie.
     pieces = ["a", "b", "c", "▁", "ab", "bc", "ca", "abc", "cab", "bcab", "▁a", "c▁", "éa"]
-    vocabulary = UnigramVocabulary.of({piece: -float(len(piece)) for piece in pieces}, byte_fallback=byte_fallback)
+    vocabulary = UnigramVocabulary(tuple((piece, -float(len(piece))) for piece in pieces), byte_fallback)
     texts = [*ODD_TEXTS, *jumbles([*"aabbcc é?", "abc"])]
     assert counts_of(spark, vocabulary, texts) == library_counts(vocabulary, texts)
 
 
-def test_counts_by_a_real_vocabulary_match_both_libraries(spark):
-    path = tokenizer_file("piece_bpe_32k.model")
-    vocabulary, short = UnigramVocabulary.from_sentencepiece(path), [prose(seed, 30) + " é汉\n🙂" for seed in range(50)]
-    texts = [*short, *ODD_TEXTS, prose(1, 20_000), *jumbles(FRAGMENTS)]
-    counts = counts_of(spark, vocabulary, texts)
-    assert counts == library_counts(vocabulary, texts)
-    # These four bytes set the model's type to unigram.
-    unigram = SentencePieceProcessor(model_proto=Path(path).read_bytes() + b"\x12\x02\x18\x01")
-    assert counts[: len(short)] == list(map(len, unigram.encode(short)))
+def test_counts_by_a_real_vocabulary_match_the_library(spark):
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    texts = [*ODD_TEXTS, prose(1, 20_000), *jumbles(FRAGMENTS)]
+    assert counts_of(spark, vocabulary, texts) == library_counts(vocabulary, texts)
+
+
+def test_counts_by_a_unigram_model_file_match_sentencepiece(spark, tmp_path):
+    # The added bytes set the model's type to unigram and have it remove extra white space.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(Path(tokenizer_file("piece_bpe_32k.model")).read_bytes() + b"\x12\x02\x18\x01\x1a\x02\x20\x01")
+    texts = ["", "  ", *(f"  {prose(seed, 30)}   é汉\n🙂 " for seed in range(50))]
+    expected = map(len, SentencePieceProcessor(model_file=str(path)).encode(texts))
+    assert counts_of(spark, UnigramVocabulary.from_sentencepiece(str(path)), texts) == list(expected)
 
 
 def test_rows_and_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, [(None, "a a"), (1, "a"), (1, "a")]), "n_tokens", "token_ids")
-    vocabulary, path = UnigramVocabulary.of({"▁a": -1.0}), tokenizer_file("byte_bpe_50k.json")
+    vocabulary, path = UnigramVocabulary((("▁a", -1.0),)), tokenizer_file("byte_bpe_50k.json")
     rows = with_token_ids(with_token_counts(docs, vocabulary), path).collect()
     assert [(row.doc_id, row.n_tokens, len(row.token_ids)) for row in rows] == [(None, 2, 8), (1, 1, 4), (1, 1, 4)]
     assert {row[name] for row in rows for name in CLASHING} == {"kept"}

@@ -1,15 +1,13 @@
 """Counting the pieces of a unigram segmentation without building it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.segments import SEGMENT_SLICE_BYTES, SegmentMemo
@@ -27,30 +25,25 @@ class UnigramVocabulary:
     """Pieces with their scores, of which a segmentation maximises the sum.
 
     With ``byte_fallback``, a character that is no piece counts once per UTF-8 byte; without, each run of them counts
-    once. With ``dummy_prefix``, a space is put before every text that isn't empty.
+    once. Texts are first normalized as by the serialized SentencePiece model ``normalizer``. Without one, a space is
+    put before every text that isn't empty.
     """
 
     pieces: tuple[tuple[str, float], ...]
     byte_fallback: bool = True
-    dummy_prefix: bool = True
-
-    @classmethod
-    def of(cls, scores: Mapping[str, float], **settings: bool) -> "UnigramVocabulary":
-        """A vocabulary from the score of each piece."""
-        return cls(tuple(scores.items()), **settings)
+    normalizer: bytes | None = None
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "UnigramVocabulary":
-        """The text pieces and scores of a SentencePiece model file. Its normalization rules aren't taken over.
+        """The text pieces, scores and normalization of a SentencePiece model file.
 
         A BPE model has ranks for scores. Its pieces can be used so, but the counts then differ from those of BPE.
         """
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
-        scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in special)}
-        has_prefix = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
-        return cls.of(scores, byte_fallback=any(map(model.is_byte, ids)), dummy_prefix=has_prefix)
+        pieces = tuple((model.id_to_piece(i), model.get_score(i)) for i in ids if not any(test(i) for test in special))
+        return cls(pieces, any(map(model.is_byte, ids)), model.serialized_model_proto())
 
 
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -64,19 +57,23 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     if not any(piece for piece, _ in vocabulary.pieces):
         raise ValueError("The vocabulary has no pieces")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(texts: pa.Array) -> pa.Array:
-        counts, bounds = _counter(shared.value).apply(pc.replace_substring(texts, _SPACE_MARK, " "))
-        return pa.array(run_sums(counts.to_numpy(), bounds))
-
-    text = F.when(F.col("text") != "", F.concat(F.lit(" " * vocabulary.dummy_prefix), "text"))
-    return docs.withColumn("n_tokens", text_function(docs.sparkSession, count, "bigint", SEGMENT_SLICE_BYTES)(text))
+    count = text_function(docs.sparkSession, lambda texts: _counter(shared.value)(texts), "bigint", SEGMENT_SLICE_BYTES)
+    return docs.withColumn("n_tokens", count("text"))
 
 
 @lru_cache(maxsize=1)
-def _counter(vocabulary: UnigramVocabulary) -> SegmentMemo:
+def _counter(vocabulary: UnigramVocabulary) -> Callable[[pa.Array], pa.Array]:
     lattice = _Lattice(vocabulary)
-    return SegmentMemo(lattice.cut_points, lattice.count, pa.int64())
+    memo = SegmentMemo(lattice.cut_points, lattice.count, pa.int64())
+    model = vocabulary.normalizer
+    normalize = SentencePieceProcessor(model_proto=model).normalize if model else " {}".format
+
+    def count(texts: pa.Array) -> pa.Array:
+        normal = [text and normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+        counts, bounds = memo.apply(pa.array(normal, pa.string()))
+        return pa.array(run_sums(counts.to_numpy(), bounds))
+
+    return count
 
 
 class _Lattice:
