@@ -14,31 +14,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.tasks import ship_library
-from tillhouse.sources.folders import arrow_location, escape_glob, exists
+from tillhouse.sources.folders import arrow_location, escape_glob, matching_paths
 
 _BUFFER_BYTES = 2**20
 
 
 class FileSet:
-    """A folder with its files in ``data`` and their list in ``manifest``. It can be sent to tasks."""
+    """A folder with its files in ``data`` and their list in ``manifest-RUN``. It can be sent to tasks."""
 
     def __init__(self, spark: SparkSession, folder: str, manifest_schema: str):
         ship_library(spark)
-        self._manifest, self._schema = f"{folder}/manifest", manifest_schema
+        self._folder, self._schema = folder, manifest_schema
         self._data = arrow_location(spark, f"{folder}/data")
 
     def write(self, rows: DataFrame, write_files: Callable[[Iterator], Iterator[pa.RecordBatch]]) -> DataFrame:
         """Have ``write_files`` store each partition and yield manifest rows. Refuses a folder that is complete."""
-        if exists(rows.sparkSession, f"{self._manifest}/_SUCCESS"):
-            raise FileExistsError(f"{self._manifest} lists an earlier output")
-        rows.mapInArrow(write_files, self._schema).write.mode("append").parquet(self._manifest)
+        if self._finished(rows.sparkSession):
+            raise FileExistsError(f"{self._folder} holds an earlier output")
+        rows.mapInArrow(write_files, self._schema).write.parquet(f"{self._folder}/manifest-{uuid.uuid4().hex}")
         return self.manifest(rows.sparkSession)
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        """The committed manifest rows."""
-        if not exists(spark, f"{self._manifest}/_SUCCESS"):
-            raise FileNotFoundError(f"{self._manifest} is missing or incomplete")
-        return spark.read.schema(self._schema).parquet(escape_glob(self._manifest))
+        """The manifest rows of the one run that finished."""
+        if not (markers := self._finished(spark)):
+            raise FileNotFoundError(f"{self._folder} holds no finished output")
+        return spark.read.schema(self._schema).parquet(escape_glob(markers[0].removesuffix("/_SUCCESS")))
+
+    def _finished(self, spark: SparkSession) -> list[str]:
+        return matching_paths(spark, self._folder, "manifest-*/_SUCCESS")
 
     def create(self, name: str) -> pa.NativeFile:
         """Open a new file for writing."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import settled, share_out, ship_library
+from tillhouse.llm.tasks import byte_parts, settled, share_out, ship_library
 from tillhouse.llm.text import bounds_of
 from tillhouse.llm.tokenization import TOKEN_TYPE
 from tillhouse.operators.profiling import union_all
@@ -26,9 +26,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int) -> DataFrame:
     Gives ``doc_id``, ``piece`` from 0, ``start``, ``length`` and the piece's ``token_ids``. A row without tokens has
     no pieces.
     """
-    size = capacity * TOKEN_TYPE.itemsize
-    last = ((F.octet_length("token_ids") - 1) / size).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), last), lambda piece: F.substring("token_ids", piece * size + 1, size))
+    parts = byte_parts("token_ids", capacity * TOKEN_TYPE.itemsize)
     pieces = docs.select("doc_id", F.posexplode(parts).alias("piece", "token_ids"))
     length = (F.octet_length("token_ids") / TOKEN_TYPE.itemsize).cast("bigint")
     start = (F.col("piece").cast("bigint") * capacity).alias("start")
@@ -41,7 +39,7 @@ def pack_documents(
     """Place the pieces of each row's ``token_ids`` in sequences of at most ``capacity`` tokens.
 
     Gives the columns of ``cut_into_pieces`` and ``pack_pieces``. Every row is packed, also if its id is null or
-    repeated; other input columns are ignored.
+    repeated, and pieces of equal length are placed in any order. Other columns are ignored, and no rows give none.
     """
     return pack_pieces(cut_into_pieces(docs, capacity), capacity, partition_pieces, exchanges)
 

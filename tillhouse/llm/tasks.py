@@ -71,3 +71,14 @@ def text_bytes(docs: DataFrame) -> int:
 def share_out(key: Column, parts: Column | int) -> Column:
     """A number below ``parts`` that follows from ``key`` alone, so that a retried task deals its rows alike."""
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def byte_parts(value: Column | str, size: int) -> Column:
+    """A binary value as an array of parts of ``size`` bytes, the last maybe shorter. An empty value is one part."""
+
+    def parts(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(whole), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substring(whole, start, size))
+
+    # A column is copied out of its row each time that it is read, but a lambda's argument is not.
+    return F.transform(F.array(value), parts)[0]

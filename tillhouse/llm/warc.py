@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.file_sets import FileSet, batches_of, new_file_name, rows_of
-from tillhouse.llm.tasks import settled
+from tillhouse.llm.tasks import byte_parts, settled
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import on_all_cores
 
@@ -56,7 +56,8 @@ def page_chunks(pages: DataFrame, least_revisit_bytes: int = 1000, chunk_bytes:
 
     Of equal payloads of at least ``least_revisit_bytes``, the one with the largest id is a ``response`` and the others
     are ``revisit`` records without data; a null id counts as the smallest. Null html counts as empty. A record's id
-    follows from its row, so rows that are equal in all three columns give equal records. Other columns are ignored.
+    follows from its row, so rows that are equal in all three columns give equal records. Other columns are ignored,
+    and no pages give no chunks.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     # Equality goes by SHA-256, as different payloads with the same SHA-1 can be made.
@@ -74,13 +75,12 @@ def page_chunks(pages: DataFrame, least_revisit_bytes: int = 1000, chunk_bytes:
         records = lookup(records, originals.drop("copies"), "content", "left")
 
     refers_to = F.nullif(F.col("original"), F.col("record_id"))
-    last = F.greatest(F.floor((F.col("payload_bytes") - 1) / chunk_bytes), F.lit(0)).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), last), lambda n: F.substring("payload", n * chunk_bytes + 1, chunk_bytes))
     described = records.withColumns({"refers_to_record": refers_to, "declared_digest": F.sha1("payload")})
-    data = F.posexplode(F.when(refers_to.isNull(), parts).otherwise(F.array(F.lit(b"")))).alias("chunk_no", "data")
+    stored = F.when(refers_to.isNull(), F.col("payload")).otherwise(F.lit(b""))
     headers = ["record_id", "page_id", "url", "refers_to_record", "declared_digest", "payload_bytes"]
-    chunks = described.select(*headers, data)
-    return chunks.withColumn("is_last", F.col("refers_to_record").isNotNull() | (F.col("chunk_no") == last))
+    chunks = described.select(*headers, F.posexplode(byte_parts(stored, chunk_bytes)).alias("chunk_no", "data"))
+    reaches_end = (F.col("chunk_no").cast("bigint") + 1) * chunk_bytes >= F.col("payload_bytes")
+    return chunks.withColumn("is_last", F.col("refers_to_record").isNotNull() | reaches_end)
 
 
 def write_warc(chunks: DataFrame, folder: str, captured_at: datetime, compression: int = 1) -> DataFrame:
