@@ -30,7 +30,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, b
     An item of n words is in a text if at most ``floor(n * error_rate)`` insertions, deletions and substitutions of
     words turn it into a passage of that text; the distance is the fewest that do. Words are runs of letters and
     digits, whatever their case, and are compared by 64-bit hashes. Null and wordless texts hold no item, and such items
-    are in no text. Every row is judged on its own, and an item id is listed once, also a null one.
+    are in no text. Every row is judged on its own, and an item id is listed once, also a null one; ties go to the
+    smaller. Other columns stay unless named ``leaks``. No rows give none, and an empty benchmark no leaks.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, with one pass over the documents for
     each. The documents aren't shuffled.

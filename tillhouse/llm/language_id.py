@@ -94,7 +94,8 @@ def with_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The language is the one whose filter holds most of the text's n-grams, after taking off the hits that chance would
     give; of equals, the first by name. The score is that share of the n-grams, from 0 to 1. A text that is null or has
-    no letter gets ``und`` and 0, and so does every text if no language was learned.
+    no letter gets ``und`` and 0, and so does every text if no language was learned. All rows and other columns stay,
+    except those with the name of a result, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     result_type = "lang_pred string, score double"

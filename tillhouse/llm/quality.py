@@ -99,6 +99,10 @@ def fit_quality_model(
 
 
 def with_quality_scores(docs: DataFrame, model: Forest) -> DataFrame:
-    """Add ``score``, the probability of label 1, which follows from each whole text alone. Null scores as empty."""
+    """Add ``score``, the probability of label 1, which follows from each whole text alone.
+
+    A null text scores as an empty one, and equal texts score alike. All rows and other columns stay, nulls included,
+    except that one named ``score`` is replaced. No rows give none.
+    """
     score = text_function(docs.sparkSession, lambda texts: pa.array(model.predict(_samples(texts))), "double")
     return docs.withColumn("score", score("text"))

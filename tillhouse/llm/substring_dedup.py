@@ -29,7 +29,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sharding: Shardi
     Null, empty and short texts have no windows and stay as they are. A passage that recurs only within one document
     stays, and rows with the same id don't count as earlier than each other. A null id counts as the last of all.
     Windows are equal if their 64-bit hashes are, within buckets of about a million that a second hash chooses, so
-    about one in 10**13 is removed wrongly, at any size of corpus. Texts of any length are processed whole.
+    about one in 10**13 is removed wrongly, at any size of corpus. Texts of any length are processed whole. Other
+    columns stay unless a result has their name, and no rows give none.
     """
     if window < 1:
         raise ValueError("A window holds at least one word")

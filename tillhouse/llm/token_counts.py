@@ -52,7 +52,8 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     Aho-Corasick lists the pieces that end at each character, and the Viterbi recurrence carries the best score and
     its number of pieces instead of back pointers. Of equal scores the one with the longest last piece wins, and
     scores add up in double precision, both as in the Unigram model of the ``tokenizers`` library. Each row is counted
-    on its own, whatever its other columns hold.
+    on its own, repeated or not and whatever its other columns hold; one named ``n_tokens`` is replaced. No rows give
+    none.
     """
     if not any(piece for piece, _ in vocabulary.pieces):
         raise ValueError("The vocabulary has no pieces")
