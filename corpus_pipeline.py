@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the columns of ``documents``. No documents in give none out, and repeated rows fare alike.
+the last return the columns of ``documents``. In every stage, texts of any length are processed whole, repeated rows
+fare alike, a null id stops no row, and no rows give none. Further columns pass through untouched, whatever their names,
+until the last stage leaves them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
