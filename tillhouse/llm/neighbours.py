@@ -25,6 +25,8 @@ _HALF_WIDTH = 1.6
 _FIRST_RADIUS, _GROWTH, _DIAMETER = 0.05, 4, 2
 # Queries are searched in groups. Each starts at this share of the radius at which the last typically ended.
 _GROUP_SIZE, _HEAD_START = 32, 0.75
+# Each sorted array is cut into this many steps, with a bit set of the vectors before each.
+_STEPS = 128
 _TILE = ("length", "shard", "block")
 
 
@@ -53,14 +55,13 @@ class CollisionSearch:
         The score is the exact inner product in double precision; ties go to the smaller id. A query isn't compared
         with its own id or with vectors of another length, and gets all candidates if there are ``k`` or fewer. Rows
         with a null id, and vectors that are null, zero or have a null or non-finite component, take no part. An id
-        with several rows counts once, with its best score.
+        with several rows counts once, with its best score. Other columns are ignored, and empty tables give no rows.
         """
         ship_library(vectors.sparkSession)
-        queries, vectors = _usable(queries), _usable(vectors)
         shards, blocks = 1 + vectors.count() // self.shard_size, 1 + queries.count() // self.block_size
 
         def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-            placed = rows.withColumn(own, share_out(F.col("vec_id"), parts)).withColumn("length", F.size("embedding"))
+            placed = _usable(rows).withColumns({own: share_out(F.col("vec_id"), parts), "length": F.size("embedding")})
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             # The work is in the search, not in the bytes, so the tasks mustn't be merged by size.
             return copied.repartition(4 * min(shards * blocks, shuffle_partitions(rows)), *_TILE).groupBy(*_TILE)
@@ -87,7 +88,7 @@ class CollisionSearch:
         if block.num_rows and shard.num_rows:
             index = _Index(shard["vec_id"].to_numpy(), _matrix(shard), self.projections, self.seed)
             query_ids = block["vec_id"].to_numpy()
-            best = index.search(query_ids, _matrix(block), self.k, self.collision_threshold)
+            best = index.search(query_ids, _matrix(block).astype(np.float64), self.k, self.collision_threshold)
             found += [(np.full(len(ids), query), ids, scores) for query, (ids, scores) in zip(query_ids, best)]
         rows = pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
         once = rows.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
@@ -103,14 +104,18 @@ class _Index:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
         self.ids, self.vectors = ids, vectors
-        norms = np.hypot.reduce(np.abs(vectors), axis=1)
+        norms = np.hypot.reduce(np.abs(vectors), axis=1, dtype=np.float64)
         self.scale = norms.max()
         lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
         self.directions = np.random.default_rng(seed).standard_normal((projections, lifted.shape[1]))
         projected = self.directions @ lifted.T
-        self.order = np.argsort(projected, axis=1).astype(np.min_scalar_type(len(ids)))
+        self.order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
-        self.places = np.argsort(self.order, axis=1, kind="stable").astype(self.order.dtype)
+        steps = np.zeros(self.order.shape, np.uint8)
+        np.put_along_axis(steps, self.order, np.arange(len(ids)) * _STEPS // len(ids), axis=1)
+        self.before_step = np.zeros((_STEPS + 1, projections, -(-len(ids) // 8)), np.uint8)
+        for step, bit_sets in enumerate(self.before_step):
+            bit_sets[:] = np.packbits(steps < step, axis=1)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int) -> list[tuple]:
         """The ids and scores of the best ``k`` vectors found for each query."""
@@ -139,8 +144,8 @@ class _Index:
                     needed = np.sort(counts, kind="stable")[-min(4 * k, len(counts))]
                 rows = np.flatnonzero((counts >= needed) & ~verified[query])
                 verified[query, rows] = True
-                scores = np.einsum("ij,j->i", self.vectors[rows], queries[query])
-                best[query] = _top(k, np.append(best[query][0], self.ids[rows]), np.append(best[query][1], scores))
+                scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0).astype(np.float64), queries[query])
+                best[query] = _top(k, *best[query], self.ids[rows], scores)
 
                 cosine = best[query][1][-1] / norms[query] / self.scale if len(best[query][1]) == k else -1
                 reach = math.sqrt(2 - 2 * min(cosine, 1)) if cosine > -1 else _DIAMETER
@@ -150,20 +155,27 @@ class _Index:
 
     def _places_of(self, values: np.ndarray) -> np.ndarray:
         """Where each query's value falls in each sorted array, as a row per query."""
-        return np.column_stack(list(map(np.searchsorted, self.sorted, values))).astype(self.order.dtype)
+        return np.column_stack(list(map(np.searchsorted, self.sorted, values)))
 
     def _collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        """In how many of the windows each vector lies. Narrow windows are read; for wide ones, comparing is faster."""
-        widths, size = highs - lows, len(self.ids)
+        """In how many of the windows each vector lies.
+
+        Narrow windows are read from the sorted arrays. Wide ones are rounded out to whole steps, which loses no
+        collision, and are then the difference of two bit sets.
+        """
+        widths, size, arrays = highs - lows, len(self.ids), np.arange(len(lows))
         if widths.sum() * 64 < self.order.size:
-            inside = self.order.ravel()[ranges(np.arange(len(lows)) * size + lows, widths)]
+            inside = self.order.ravel()[ranges(arrays * size + lows, widths)]
             return np.bincount(inside, minlength=size).astype(np.uint8)
-        # Places are unsigned, so those before a window wrap round to large numbers.
-        return (self.places - lows[:, None] < widths[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        first, end = lows * _STEPS // size, -(-highs * _STEPS // size)
+        inside = self.before_step[end, arrays] ^ self.before_step[first, arrays]
+        return np.unpackbits(inside, axis=1, count=size).sum(axis=0, dtype=np.uint8)
 
 
-def _top(k: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best score of each of the ``k`` best ids, in order."""
+def _top(k: int, ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray) -> tuple:
+    """The ``k`` best ids with the best score of each, in order, from those so far and some new ones."""
+    contending = new_scores >= (scores[-1] if len(scores) == k else -np.inf)
+    ids, scores = np.append(ids, new_ids[contending]), np.append(scores, new_scores[contending])
     best: dict[int, float] = {}
     for place in np.lexsort((ids, -scores)):
         best.setdefault(ids[place], scores[place])
@@ -173,7 +185,7 @@ def _top(k: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
