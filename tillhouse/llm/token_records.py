@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.file_sets import FileSet, batches_of, new_file_name, rows_of
-from tillhouse.llm.tokenization import TOKEN_TYPE, with_token_ids
+from tillhouse.llm.segments import SEGMENT_SLICE_BYTES
+from tillhouse.llm.text import slices
+from tillhouse.llm.tokenization import TOKEN_TYPE, text_encoder
 from tillhouse.runtime import shuffle_partitions
 
 _MANIFEST = "file string, records bigint, tokens bigint"
@@ -45,21 +47,25 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     # Texts are smaller than their ids, and sampling them for the ranges tokenizes nothing twice.
     ordered = texts.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     files = FileSet(docs.sparkSession, folder, _MANIFEST)
+    encode = text_encoder(docs.sparkSession, tokenizer_path, end_id)
+
+    def sequences(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+        encoded = (ids for part in slices(batch["text"], SEGMENT_SLICE_BYTES) for ids in encode(part).to_pylist())
+        return zip(batch["doc_id"].to_pylist(), (np.frombuffer(ids, TOKEN_TYPE) for ids in encoded))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
+        rows = chain.from_iterable(map(sequences, batches))
         if (first := next(rows, None)) is None:
             return
         name, offset, records, tokens = new_file_name(".rec"), 0, 0, 0
         with files.create(name) as data, files.create(f"{name}.idx") as index:
-            for row in chain([first], rows):
-                ids = np.frombuffer(row["token_ids"], TOKEN_TYPE)
-                size = data.write(encode_record(row["doc_id"], ids))
+            for doc_id, ids in chain([first], rows):
+                size = data.write(encode_record(doc_id, ids))
                 index.write(struct.pack("<qqq", offset, size, tokens))
                 offset, records, tokens = offset + size, records + 1, tokens + len(ids)
         yield pa.record_batch({"file": [name], "records": [records], "tokens": [tokens]})
 
-    return files.write(with_token_ids(ordered, tokenizer_path, end_id).drop("text"), write_partition)
+    return files.write(ordered, write_partition)
 
 
 def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:

@@ -4,12 +4,13 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.segments import SEGMENT_SLICE_BYTES, SegmentMemo
@@ -47,7 +48,13 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = No
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded, and a null
     text counts as empty. Only the submitting machine needs the tokenizer file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encode = text_encoder(docs.sparkSession, tokenizer_path, end_id)
+    return docs.withColumn("token_ids", text_function(docs.sparkSession, encode, "binary", SEGMENT_SLICE_BYTES)("text"))
+
+
+def text_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None = None) -> Callable[[pa.Array], pa.Array]:
+    """The function behind ``with_token_ids``, for tasks that use the ids themselves."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def encode(texts: pa.Array) -> pa.Array:
         encoded, segment_bounds = _encoder(definition.value).apply(texts)
@@ -57,7 +64,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = No
             return binary_runs(ids, bounds)
         return binary_runs(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    return docs.withColumn("token_ids", text_function(docs.sparkSession, encode, "binary", SEGMENT_SLICE_BYTES)("text"))
+    return encode
 
 
 @lru_cache(maxsize=1)
