@@ -11,7 +11,6 @@ from tillhouse.functions.parsing import parse_date
 from tillhouse.runtime import log, materialized
 from tillhouse.sources.folder_walk import walk_folder, with_bodies
 from tillhouse.sources.folders import is_file, qualified_uri
-from tillhouse.sources.retail import LAKE_OBJECTS
 from tillhouse.sources.tables import BATCH_NO, AppendTable
 from tillhouse.specs import TableSpec, required
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.plans.star import CUSTOMER
 from tillhouse.plans.warehouse import DIM_CUSTOMER
 from tillhouse.runtime import materialized
@@ -48,7 +48,7 @@ class CustomerHistory:
 
         def of_touched_customers(table: AppendTable | UpsertTable) -> DataFrame:
             nearby = narrowed(table.read_around(batch), batch, "customer_id")
-            return nearby.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+            return lookup(nearby, batch.select("customer_id").distinct(), "customer_id", "left_semi", sample_from=batch)
 
         log = materialized(of_touched_customers(self.changes), "touched-customers") if batch_no > 1 else batch
         stored = of_touched_customers(self.versions)
