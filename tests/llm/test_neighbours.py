@@ -49,3 +49,12 @@ def test_no_queries_or_no_vectors_give_no_rows(spark):
     some, none = table(spark, VECTORS, [(1, [1.0])]), table(spark, VECTORS, [])
     for queries, vectors in [(some, none), (none, some), (some, some)]:
         assert CollisionSearch().nearest(queries, vectors).collect() == []
+
+
+def test_measured_recall_shows_what_a_careless_setting_misses(spark):
+    points = np.random.default_rng(4).standard_normal((2000, 32))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    vectors, search = table(spark, VECTORS, list(enumerate(points.tolist()))), CollisionSearch(k=10, miss_rate=0.8)
+    queries, true = vectors.where("vec_id < 30"), np.argsort(-points @ points.T)[:, 1:11]
+    hits = [row.vec_id in true[row.query_id] for row in search.nearest(queries, vectors).collect()]
+    assert search.recall(queries, vectors) == pytest.approx(np.mean(hits)) and np.mean(hits) < 0.9

@@ -57,6 +57,15 @@ class CollisionSearch:
         with a null id, and vectors that are null, zero or have a null or non-finite component, take no part. An id
         with several rows counts once, with its best score. Other columns are ignored, and empty tables give no rows.
         """
+        return self._nearest(queries, vectors, self.collision_threshold)
+
+    def recall(self, queries: DataFrame, vectors: DataFrame) -> float | None:
+        """The share of the true nearest that ``nearest`` finds, by verifying every vector; None if there are none."""
+        found = self.nearest(queries, vectors).select("query_id", "vec_id", F.lit(1).alias("found"))
+        true = self._nearest(queries, vectors, threshold=0).join(found, ["query_id", "vec_id"], "left")
+        return true.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
+
+    def _nearest(self, queries: DataFrame, vectors: DataFrame, threshold: int) -> DataFrame:
         ship_library(vectors.sparkSession)
         shards, blocks = 1 + vectors.count() // self.shard_size, 1 + queries.count() // self.block_size
 
@@ -70,7 +79,7 @@ class CollisionSearch:
             tiled(vectors, "shard", shards, "block", blocks)
         )
         found = paired.applyInArrow(
-            lambda block, shard: self._search(block, shard), "query_id bigint, vec_id bigint, score double"
+            lambda block, shard: self._search(block, shard, threshold), "query_id bigint, vec_id bigint, score double"
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -83,12 +92,14 @@ class CollisionSearch:
         chances = (math.comb(trials, hits) * hit**hits * (1 - hit) ** (trials - hits) for hits in range(trials))
         return sum(missed <= self.miss_rate for missed in accumulate(chances))
 
-    def _search(self, block: pa.Table, shard: pa.Table) -> pa.Table:
+    def _search(self, block: pa.Table, shard: pa.Table, threshold: int) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if block.num_rows and shard.num_rows:
+            # In a fixed order, a retried task finds the same neighbours.
+            block, shard = block.sort_by("vec_id"), shard.sort_by("vec_id")
             index = _Index(shard["vec_id"].to_numpy(), _matrix(shard), self.projections, self.seed)
             query_ids = block["vec_id"].to_numpy()
-            best = index.search(query_ids, _matrix(block).astype(np.float64), self.k, self.collision_threshold)
+            best = index.search(query_ids, _matrix(block).astype(np.float64), self.k, threshold)
             found += [(np.full(len(ids), query), ids, scores) for query, (ids, scores) in zip(query_ids, best)]
         rows = pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
         once = rows.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
