@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.compare import assert_rows
 from tests.support.rows import NOW, table
-from tillhouse.llm.warc import page_chunks, parse_warc, read_warc, record_summaries, write_warc
+from tillhouse.llm.warc import page_chunks, parse_warc, read_warc, record_summaries, scan_warc_files, write_warc
 
 PAGES = "page_id bigint, url string, html string"
 AT_LIMIT, BELOW_LIMIT, LONG = "é" * 500, "e" * 999, prose(1, 20_000) + "汉"
@@ -76,6 +76,13 @@ def test_records_of_other_writers_are_read():
     assert chunk.items() >= {"record_type": "warcinfo", "record_id": "urn:x", "page_id": None, "data": b"a: b"}.items()
 
 
+def test_a_folder_of_plain_and_compressed_archives_is_scanned(spark, tmp_path, content):
+    (tmp_path / "deep").mkdir()
+    for name, body in {"a.warc": content, "deep/b.warc.gz": gzip.compress(content), "c.warc": b"", "d": b"x"}.items():
+        (tmp_path / name).write_bytes(body)
+    assert scan_warc_files(spark, str(tmp_path)).where("is_last").count() == 2 * len(ROWS)
+
+
 def test_damage_is_noticed(content):
     # The damage is made up.
     faults = {"cut off": content[:-9], "declared digest": content.replace(b"eeee", b"eeef"), "Expected": b"x" + content}

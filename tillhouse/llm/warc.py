@@ -9,21 +9,25 @@ import hashlib
 import io
 import zlib
 from base64 import b32decode, b32encode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.file_sets import FileSet, batches_of, new_file_name, rows_of
-from tillhouse.llm.tasks import byte_parts, settled
+from tillhouse.llm.tasks import byte_parts, settled, ship_library
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import on_all_cores
+from tillhouse.sources.folder_walk import walk_folder
+from tillhouse.sources.folders import arrow_location
+from tillhouse.sources.objects import objects_under
 
 CHUNK_BYTES = 2**16
 
@@ -116,17 +120,26 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for listed in rows_of(batches):
             records = 0
-            with files.open(listed["file"]) as raw, gzip.open(io.BufferedReader(raw, 2**20)) as archive:
-                for chunk in parse_warc(archive, chunk_bytes):
-                    records += chunk["is_last"]
-                    yield chunk
+            for chunk in _read_file(files.open(listed["file"]), listed["file"], chunk_bytes):
+                records += chunk["is_last"]
+                yield chunk
             if records != listed["records"]:
                 raise ValueError(f"{listed['file']} holds {records} of {listed['records']} records")
 
-    manifest = files.manifest(spark)
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
-        lambda batches: batches_of(read_files(batches), _CHUNKS, "data"), from_arrow_schema(_CHUNKS)
-    )
+    return _file_by_file(files.manifest(spark), read_files)
+
+
+def scan_warc_files(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like ``read_warc``, for all .warc and .warc.gz files below a folder that something else wrote."""
+    ship_library(spark)
+    location = arrow_location(spark, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        files, root = FileSystem.from_uri(location)
+        for name in (listed["object_key"] for listed in rows_of(batches)):
+            yield from _read_file(files.open_input_file(f"{root}/{name}"), name, chunk_bytes)
+
+    return _file_by_file(objects_under(walk_folder(spark, folder), suffixes=(".warc", ".warc.gz")), read_files)
 
 
 def record_summaries(chunks: DataFrame) -> DataFrame:
@@ -183,6 +196,17 @@ def parse_warc(archive: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[di
             raise ValueError(f"The payload of {record['record_id']} doesn't have its declared digest")
 
 
+def _file_by_file(listing: DataFrame, read_files: Callable[[Iterator], Iterator[dict]]) -> DataFrame:
+    return listing.repartition(max(listing.count(), 1)).mapInArrow(
+        lambda batches: batches_of(read_files(batches), _CHUNKS, "data"), from_arrow_schema(_CHUNKS)
+    )
+
+
+def _read_file(file: pa.NativeFile, name: str, chunk_bytes: int) -> Iterator[dict]:
+    with io.BufferedReader(file, 2**20) as buffered:
+        yield from parse_warc(gzip.open(buffered) if name.endswith(".gz") else buffered, chunk_bytes)
+
+
 def _uuid_urn(name: Column) -> Column:
     """A name-based UUID of version 3."""
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
