@@ -42,7 +42,8 @@ class JaccardJoin:
 
     Words are what ASCII white space separates, with A to Z in lower case. A text with fewer words is one shingle.
     Null and wordless texts have an empty set and link with nothing, nor does a row with a null id. Rows with the same
-    id are one document, which has the links of each. Texts of any length are processed whole.
+    id are one document, which has the links of each. Texts of any length are processed whole, and a pair exactly on the
+    threshold links. Other columns play no part, whatever their names, and no rows give none.
 
     The other settings change only the cost. ``orders`` is the number of prefix filters. A tile compares two chunks,
     each of about ``chunk_sets`` short sets or fewer long ones.
@@ -67,7 +68,8 @@ class JaccardJoin:
         sets = self._sets(docs)
         distinct, copies = _distinct_sets(sets)
         members = _block_members(distinct)
-        stars = connected_components(copies.unionByName(self._spanning_links(self._own_chunks(members), sets)))
+        links = settled(self._spanning_links(self._own_chunks(members), sets), "links")
+        stars = connected_components(copies.unionByName(links))
         large = members.where(self._chunks("block_weight", "block_sets") > 1)
         if not large.isEmpty():
             labelled = large.join(stars.toDF("doc_id", "component"), "doc_id", "left")
