@@ -198,7 +198,7 @@ class UpsertTable:
         return self.spec.conform(changed if with_deleted else changed.where(~F.col(_DELETED)))
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the current table no longer reads. They are left for a retention policy to expire."""
+        """Folders that the current table no longer reads. A retention policy may expire them, in this order."""
         live, last = set(self.partitions().values()), self.next_batch() - 1
         return [path for path in self._versions.partitions(through=last - 1).values() if path not in live]
 
