@@ -11,6 +11,13 @@ from tillhouse.session import build_session
 from tillhouse.sources.tables import AppendTable
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Run one query comparison first. That starts them all, so that they work alongside the other tests."""
+    first = next((item for item in items if "outcomes" in item.fixturenames), None)
+    items.sort(key=lambda item: item is not first)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -77,7 +84,7 @@ def as_if_large(configure):
 
 
 @pytest.fixture
-def stop_at(monkeypatch):
+def stop_at(monkeypatch, tmp_path):
     """Makes a job fail once at its next write to a table, just before it or just after, as if it had been killed."""
     append = AppendTable.append
 
@@ -85,7 +92,7 @@ def stop_at(monkeypatch):
         stops = [Stopped(table_path)]
 
         def stopping_append(table, rows, batch_no=None):
-            if not (table.path.endswith(table_path) and stops):
+            if not (str(tmp_path) in table.path and table.path.endswith(table_path) and stops):
                 return append(table, rows, batch_no)
             if after_writing:
                 append(table, rows, batch_no)

@@ -39,16 +39,16 @@ def check(spark, data_dir: str, name: str) -> None:
         result.collect()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def outcomes(request, spark, typical_tables, awkward_tables, empty_tables):
     """The selected comparisons, run side by side, since each alone leaves most cores idle."""
     # The awkward tables are also planned as large ones would be, and in a zone that has summer time.
-    large = spark.newSession()
+    plain, large = spark.newSession(), spark.newSession()
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     large.conf.set("spark.sql.session.timeZone", "America/New_York")
-    setups = {"typical": (spark, typical_tables), "awkward": (large, awkward_tables), "empty": (spark, empty_tables)}
+    setups = {"typical": (plain, typical_tables), "awkward": (large, awkward_tables), "empty": (plain, empty_tables)}
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=4)
     cases = [(case["tables"], case["name"]) for case in selected]
     yield {(tables, name): pool.submit(check, *setups[tables], name) for tables, name in cases}
     pool.shutdown(cancel_futures=True)
