@@ -41,6 +41,21 @@ def test_all_items_within_their_budget_are_found(spark, block_bytes):
         assert leaks == [(item_id, edits) for edits, item_id in distances if edits <= len(items[item_id]) // 4]
 
 
+def test_a_phrase_that_thousands_of_items_share_is_no_leak_and_hides_none(spark):
+    # The questions are made up.
+    stem = "which of the following statements is true"
+    items = table(spark, ITEMS, [(seed, f"{stem} {prose(seed, 25)}") for seed in range(3000)])
+    clean = " ".join(f"{stem} {prose(seed, 40)}" for seed in range(5000, 5060))
+    texts = [clean, f"{clean} {stem} {prose(7, 23)}", f"{stem} {prose(2999, 25)} {clean}"]
+    assert values(with_leaks(documents(spark, enumerate(texts)), items), "leaks") == [[], [(7, 2)], [(2999, 0)]]
+
+
+def test_an_item_that_repeats_one_word_is_found_within_a_text_but_not_across_two(spark):
+    docs = documents(spark, enumerate(["la " * 200_000, "la " * 700, "la " * 700, "la " * 900])).coalesce(1)
+    items = table(spark, ITEMS, [(1, "la " * 1000)])
+    assert values(with_leaks(docs, items), "leaks") == [[(1, 0)], [], [], [(1, 100)]]
+
+
 def test_case_punctuation_and_odd_items(spark):
     # The questions are made up.
     question = "Which Straße leads to the old mill, and why?"

@@ -3,9 +3,12 @@
 An item that may differ by ``e`` words is split into ``e + 1`` pieces, so a passage within that distance holds one
 piece unchanged. Pieces are looked up by their rolling hashes, and the words around each hit are verified by the
 algorithm of Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming" (1999).
+
+Items that are written to a template share pieces, so one stock phrase in a text may hit thousands of them. Hits are
+therefore worked off in batches of a bounded size, and are verified only if enough of the item's words lie around them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import settled, share_out, text_function
-from tillhouse.llm.text import ranges, slices, split_words, window_hashes
+from tillhouse.llm.text import bounds_of, mix, ranges, run_sums, slices, split_words, window_hashes
 
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
 _ASCII_SEPARATORS = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
@@ -22,6 +25,9 @@ _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 # Scripts that are written without spaces. Each of their characters counts as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _SIEVE_SLOTS = 2**22
+_SLOTS_PER_WORD = 8
+# How many hits, or words around hits, are in memory at a time.
+_BATCH_SIZE = 2**16
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, block_bytes: int = 2**24) -> DataFrame:
@@ -98,8 +104,26 @@ def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.counts
 
 
+def _in_batches(sizes: np.ndarray) -> list[np.ndarray]:
+    """The positions in ``sizes``, in runs whose sizes add up to about a batch."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_SIZE)) + 1)
+
+
+def _merged(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rows of item, start and end, in which the overlapping stretches of an item are one."""
+    order = np.lexsort((starts, items))
+    items, starts, ends = items[order], starts[order], ends[order]
+    apart = items * ends.max(initial=0)
+    reached = np.maximum.accumulate(np.append(0, ends + apart))[:-1]
+    opening = np.flatnonzero(starts + apart >= reached)
+    return np.column_stack([items[opening], starts[opening], np.maximum.reduceat(ends, opening)])
+
+
 class _PieceIndex:
-    """The pieces of some items, sorted by hash, behind a table of hash bits that turns most look-ups away."""
+    """The pieces of some items, sorted by hash, behind a table of hash bits that turns most look-ups away.
+
+    A piece is listed once for each item that has it, with how far that item may reach ``before`` and ``after`` a hit.
+    """
 
     def __init__(self, items: pa.Table, error_rate: float):
         items = items.sort_by("item_id", null_placement="at_start")
@@ -111,45 +135,66 @@ class _PieceIndex:
         counts = np.minimum(self.budgets + 1, self.sizes)
         owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
         starts, ends = ((numbers + edge) * self.sizes[owners] // counts[owners] for edge in (0, 1))
-        hashes = window_hashes(self.words, self.firsts[owners] + starts, ends - starts)
-        order = np.argsort(hashes)
-        self.hashes, self.owners, self.starts = hashes[order], owners[order], starts[order]
+        pieces = {
+            "hash": window_hashes(self.words, self.firsts[owners] + starts, ends - starts),
+            "owner": owners,
+            "before": starts + self.budgets[owners],
+            "after": (self.sizes + self.budgets)[owners] - starts,
+        }
+        listed = pa.table(pieces).group_by(["hash", "owner"]).aggregate([("before", "max"), ("after", "max")])
+        listed = listed.sort_by("hash").select(["hash", "owner", "before_max", "after_max"])
+        self.hashes, self.owners, self.before, self.after = (values.to_numpy() for values in listed.columns)
         self.widths = np.unique(ends - starts)
         self.sieve = np.zeros(_SIEVE_SLOTS, bool)
-        self.sieve[hashes % _SIEVE_SLOTS] = True
+        self.sieve[self.hashes % _SIEVE_SLOTS] = True
+        self.has_word = np.zeros(_SLOTS_PER_WORD * len(self.words) + 1, bool)
+        self.has_word[self._word_slots(np.arange(len(counts)), self.sizes, self.words)] = True
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
         words, sizes = _plain_words(texts)
-        found = []
-        for text, item, start, end in self._regions(words, sizes):
+        text_bounds, found = bounds_of(sizes), set()
+        for item, start, end in self._regions(words, text_bounds):
             pattern = self.words[self.firsts[item] :][: self.sizes[item]]
             distance = closest_passage(pattern.tolist(), words[start:end].tolist())
             if distance <= self.budgets[item]:
-                found.append((distance, item, text))
+                found.add((distance, item, np.searchsorted(text_bounds, start, "right") - 1))
         leaks = [{} for _ in sizes]
         for distance, item, text in sorted(found):
             leaks[text].setdefault(self.ids[item], distance)
         return pa.array([list(of_text.items()) for of_text in leaks], _LEAKS)
 
-    def _regions(self, words: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
-        """The text, item, and first and last word of each stretch in which a piece's hit leaves room for its item."""
-        text_ends, hits = np.cumsum(sizes), []
+    def _hits(self, words: np.ndarray) -> np.ndarray:
+        """Rows of a place at which pieces occur, the first of them in the index and their number, by place."""
+        hits = [np.zeros((0, 3), np.int64)]
         for width in self.widths:
             hashes = window_hashes(words, np.arange(len(words) - width + 1), width)
             places = np.flatnonzero(self.sieve[hashes % _SIEVE_SLOTS])
             low, high = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
-            pieces, places = ranges(low, high - low), np.repeat(places, high - low)
-            texts, items = np.searchsorted(text_ends, places, "right"), self.owners[pieces]
-            aligned = places - self.starts[pieces]
-            starts = np.maximum(aligned - self.budgets[items], (text_ends - sizes)[texts])
-            ends = np.minimum(aligned + self.sizes[items] + self.budgets[items], text_ends[texts])
-            hits += np.column_stack([texts, items, starts, ends]).tolist()
-
-        merged: list[list[int]] = []
-        for text, item, start, end in sorted(hits):
-            if merged and merged[-1][:2] == [text, item] and start <= merged[-1][3]:
-                merged[-1][3] = max(merged[-1][3], end)
-            else:
-                merged.append([text, item, start, end])
-        return merged
+            hits.append(np.column_stack([places, low, high - low]))
+        hits = np.concatenate(hits)
+        return hits[np.argsort(hits[:, 0])]
+
+    def _regions(self, words: np.ndarray, text_bounds: np.ndarray) -> Iterator[list[int]]:
+        """The item, start and end of each stretch of one text that may hold the item, judging by pieces and words."""
+        hits = self._hits(words)
+        for batch in _in_batches(hits[:, 2]):
+            places, firsts, counts = hits[batch].T
+            pieces, places = ranges(firsts, counts), np.repeat(places, counts)
+            texts = np.searchsorted(text_bounds, places, "right") - 1
+            starts = np.maximum(places - self.before[pieces], text_bounds[texts])
+            ends = np.minimum(places + self.after[pieces], text_bounds[texts + 1])
+            regions = _merged(self.owners[pieces], starts, ends)
+            for part in _in_batches(regions[:, 2] - regions[:, 1]):
+                yield from self._with_enough_words(regions[part], words).tolist()
+
+    def _with_enough_words(self, regions: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """An edit spoils at most one word of an item. Words that share a slot only let more regions pass."""
+        items, starts, ends = regions.T
+        sizes = ends - starts
+        known = self.has_word[self._word_slots(items, sizes, words[ranges(starts, sizes)])]
+        return regions[run_sums(known, bounds_of(sizes)) >= self.sizes[items] - self.budgets[items]]
+
+    def _word_slots(self, items: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Where ``has_word`` says whether each item has the words in its run of ``counts`` among ``words``."""
+        return (words + np.repeat(mix(items.astype(np.uint64)), counts)) % len(self.has_word)
