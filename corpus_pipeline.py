@@ -14,10 +14,10 @@ from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.language_id import fit_language_filters, with_languages
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.queries import corpus_table
+from tillhouse.llm.staged_runs import StagedRun
 from tillhouse.llm.substring_dedup import remove_repeated_passages
-from tillhouse.llm.tasks import settled
 from tillhouse.llm.tokenization import tokenizer_file, with_token_ids
-from tillhouse.runtime import on_all_cores
+from tillhouse.runtime import new_workspace, on_all_cores
 
 LEAST_LANGUAGE_SCORE = 0.3
 PASSAGE_WORDS = 50
@@ -76,9 +76,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written as Parquet to the shared folder and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages. Each result is written as Parquet and read again.
+
+    The results go to ``target``, or else to a new place in the shared folder. Given the same target again, a run goes
+    on after the last finished stage, and raises ``ChangedInputError`` if the documents or the benchmark have changed.
+    """
+    inputs = {name: corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark")}
+    staged = StagedRun(spark, target or new_workspace(spark, "corpus"), STAGES)
+    if target:
+        staged.claim(inputs)
+    return staged.finish(inputs["documents"], sf_dir)

@@ -1,11 +1,13 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.compare import assert_rows
 from tests.support.rows import table
+from tillhouse.sources.batch_inputs import ChangedInputError
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PASSAGE, OTHER_PASSAGE, QUESTION = prose(100, 60), prose(101, 60), prose(102, 20)
@@ -69,3 +71,27 @@ def test_the_pipeline_packs_what_all_stages_keep(spark, data_dir, rows, kept):
     expected = corpus_pipeline.pack_sequences(spark, table(spark, DOCUMENTS, kept), data_dir)
     pieces = ["doc_id", "piece", "token_ids"]
     assert_rows(corpus_pipeline.run(spark, data_dir).select(pieces), expected.select(pieces))
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage_and_refuses_other_input(spark, data_dir, target, monkeypatch):
+    begun = []
+
+    def keep_numbered(spark, docs, sf_dir):
+        begun.append("first")
+        return docs.dropna(subset="doc_id")
+
+    def fail_once_while_writing(spark, docs, sf_dir):
+        begun.append("second")
+        return docs.where(F.assert_true(F.lit(len(begun) > 2) | (docs.doc_id < 3), F.lit("stopped")).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_numbered), ("second", fail_once_while_writing)])
+    table(spark, DOCUMENTS, CLEAN).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, target)
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, data_dir, target), CLEAN[:-1])
+    assert begun == ["first", "second", "second"]
+
+    table(spark, DOCUMENTS, [LEAKING]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(ChangedInputError):
+        corpus_pipeline.run(spark, data_dir, target)

@@ -5,6 +5,7 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,16 +52,23 @@ def text_function(
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of each write in this block as soon as that write ends."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def settled(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark release the shuffle files that led up to them at once."""
-    settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP) == "true":
+    with releasing_shuffles(rows.sparkSession):
         return materialized(rows, label)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialized(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def text_bytes(docs: DataFrame) -> int:
