@@ -58,3 +58,10 @@ def test_measured_recall_shows_what_a_careless_setting_misses(spark):
     queries, true = vectors.where("vec_id < 30"), np.argsort(-points @ points.T)[:, 1:11]
     hits = [row.vec_id in true[row.query_id] for row in search.nearest(queries, vectors).collect()]
     assert search.recall(queries, vectors) == pytest.approx(np.mean(hits)) and np.mean(hits) < 0.9
+
+
+def test_the_index_is_copied_only_as_often_as_block_size_or_idle_cores_ask():
+    search = CollisionSearch(shard_size=10_000, block_size=20_000)
+    assert search.tiling(vectors=99_999_999, queries=99_999, cores=4000) == (10_000, 5)
+    assert search.tiling(vectors=19_999, queries=19_999, cores=8) == (2, 8)
+    assert search.tiling(vectors=100, queries=5, cores=4000) == (1, 1)

@@ -28,6 +28,9 @@ _GROUP_SIZE, _HEAD_START = 32, 0.75
 # Each sorted array is cut into this many steps, with a bit set of the vectors before each.
 _STEPS = 128
 _TILE = ("length", "shard", "block")
+# Fewer queries than this don't repay sorting a shard once more.
+_SMALL_BLOCK = 1024
+_TILES_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,15 @@ class CollisionSearch:
     """Finds each query's ``k`` nearest vectors, and misses each with a probability of at most ``miss_rate``.
 
     More ``projections`` leave fewer vectors to verify. Every vector is indexed, in shards of about ``shard_size``,
-    and a task searches one shard for a block of about ``block_size`` queries.
+    and a task searches one shard for a block of up to about ``block_size`` queries. A shard is sent and sorted once for
+    each block, so blocks are made smaller only as far as it takes to keep all cores busy.
     """
 
     k: int = 20
     projections: int = 96
     miss_rate: float = 0.05
     shard_size: int = 16384
-    block_size: int = 1024
+    block_size: int = 16384
     seed: int = 0
 
     def __post_init__(self):
@@ -65,9 +69,16 @@ class CollisionSearch:
         true = self._nearest(queries, vectors, threshold=0).join(found, ["query_id", "vec_id"], "left")
         return true.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
+    def tiling(self, vectors: int, queries: int, cores: int) -> tuple[int, int]:
+        """The numbers of index shards and of query blocks. Each vector is shuffled once per block."""
+        shards = 1 + vectors // self.shard_size
+        to_fill_cores = min(math.ceil(_TILES_PER_CORE * cores / shards), 1 + queries // _SMALL_BLOCK)
+        return shards, max(1 + queries // self.block_size, to_fill_cores)
+
     def _nearest(self, queries: DataFrame, vectors: DataFrame, threshold: int) -> DataFrame:
         ship_library(vectors.sparkSession)
-        shards, blocks = 1 + vectors.count() // self.shard_size, 1 + queries.count() // self.block_size
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        shards, blocks = self.tiling(vectors.count(), queries.count(), cores)
 
         def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int):
             placed = _usable(rows).withColumns({own: share_out(F.col("vec_id"), parts), "length": F.size("embedding")})
