@@ -3,12 +3,17 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from tests.support.compare import assert_rows
 from tests.support.miniature import first_batch, second_batch
-from tests.support.rows import NOW, at, objects
+from tests.support.rows import NOW, Stopped, at, objects, table
+from tillhouse.plans import enforced_staging
 from tillhouse.plans.breach_notices import TILL_DELIVERIES, store_breach_notices
-from tillhouse.plans.enforced_staging import load_enforced_staging
+from tillhouse.plans.enforced_staging import enforced_insert, load_enforced_staging
 from tillhouse.plans.landing import SALES_HEADINGS
+from tillhouse.sources.catalog import create_database, table_append
+from tillhouse.specs import TableSpec, required
 
 
 def test_every_row_is_inserted_or_kept_with_the_constraint_that_it_broke(spark, target):
@@ -36,6 +41,29 @@ def test_every_row_is_inserted_or_kept_with_the_constraint_that_it_broke(spark,
     assert load_enforced_staging(first, "enforced", NOW, recreate=True).count() == 2
 
 
+def test_a_load_that_is_stopped_and_repeated_refuses_each_row_once(spark, target, monkeypatch):
+    spec = TableSpec("tills", required(till_id="bigint", updated_at="timestamp_ntz"), primary_key=("till_id",))
+    rows, stops = table(spark, spec, [(1, at(1)), (1, at(2)), (2, None)]), [Stopped("tills")]
+
+    def stop_before_inserting(added, database, into, *arguments):
+        if into is spec and stops:
+            raise stops.pop()
+        return table_append(added, database, into, *arguments)
+
+    def assert_loaded_once():
+        assert_rows(enforced_insert(rows, "repeated", spec, NOW), [(1, at(2))])
+        assert_rows(spark.table("repeated.tills_refused").select(*spec.columns), [(1, at(1)), (2, None)])
+
+    monkeypatch.setattr(enforced_staging, "table_append", stop_before_inserting)
+    create_database(spark, "repeated", target)
+    with pytest.raises(Stopped):
+        enforced_insert(rows, "repeated", spec, NOW)
+    assert_loaded_once()
+    assert_loaded_once()
+    assert enforced_insert(rows.limit(0), "repeated", spec, NOW, recreate=True).isEmpty()
+    assert_loaded_once()
+
+
 def test_each_breach_is_counted_addressed_and_traceable(spark, target):
     header = b"OrderId,CustomerId,OrderDate,Amount\n"
     bodies = {

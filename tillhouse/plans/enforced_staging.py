@@ -17,7 +17,9 @@ from tillhouse.operators.dimensions import new_members
 from tillhouse.operators.joins import lookup_each
 from tillhouse.plans.star import CUSTOMER, PRODUCT, STORE
 from tillhouse.runtime import in_parallel, logged, materialized
-from tillhouse.sources.catalog import create_database, create_table, table_append, table_scan
+from tillhouse.sources.batch_inputs import Fingerprint
+from tillhouse.sources.catalog import create_database, create_table, table_append, table_location, table_scan
+from tillhouse.sources.folders import exists, write_file
 from tillhouse.sources.retail import WAREHOUSE_SOURCES, Sources
 from tillhouse.specs import RUN_TIME, Field, TableSpec, fields
 
@@ -48,8 +50,17 @@ def enforced_insert(
     The table is created if absent, or anew with ``recreate``. Columns go by name, and omitted ones take their defaults.
     Foreign keys are looked up in the tables of the same database. Of the rows with a primary key that isn't stored, the
     latest goes in. All others are added, raw and with the first constraint that they break, to ``NAME_refused``.
+
+    The same rows with the same ``run_time`` are the same load, which is marked in each of the two tables' folders once
+    it is written there. Running it again writes only to the table that lacks the mark.
     """
-    spark, [key] = rows.sparkSession, spec.primary_key
+    spark, [key], refused_name = rows.sparkSession, spec.primary_key, f"{spec.name}_refused"
+    load = f"_load-{run_time:%Y%m%dT%H%M%S%f}-{Fingerprint.of({spec.name: rows}).digest}"
+    marks = {name: f"{table_location(spark, database, name)}/{load}" for name in (refused_name, spec.name)}
+    unwritten = [name for name, mark in marks.items() if recreate or not exists(spark, mark)]
+    if not unwritten:
+        return create_table(spark, database, spec)
+
     judged = _with_broken_constraint(rows, database, spec, clean)
     judged = materialized(judged.withColumn("_row_id", F.monotonically_increasing_id()), "judged-rows")
     stored = spec.empty(spark) if recreate else create_table(spark, database, spec)
@@ -57,13 +68,16 @@ def enforced_insert(
     chosen = materialized(new_members(latest, stored, key, sample_from=judged).select("_row_id"), "chosen-rows")
 
     stamp = Field("refused_at", "timestamp_ntz", default=RUN_TIME)
-    refusals = TableSpec(f"{spec.name}_refused", (*fields(**dict(rows.dtypes), broken_constraint="string"), stamp))
+    refusals = TableSpec(refused_name, (*fields(**dict(rows.dtypes), broken_constraint="string"), stamp))
     reason = F.coalesce("broken_constraint", F.lit(f"primary_key({key})")).alias("broken_constraint")
     refused = judged.join(chosen, "_row_id", "left_anti").select("_raw.*", reason)
     inserted = judged.join(chosen, "_row_id", "left_semi").select(*map(quoted, rows.columns))
     # Refusing first means that a stop in between loses no row.
-    table_append(refused, database, refusals, run_time, recreate)
-    return table_append(inserted, database, spec, run_time, recreate)
+    for added, table in ((refused, refusals), (inserted, spec)):
+        if table.name in unwritten:
+            table_append(added, database, table, run_time, recreate)
+            write_file(spark, marks[table.name], b"")
+    return table_scan(spark, database, spec.name)
 
 
 def load_enforced_staging(

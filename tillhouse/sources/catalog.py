@@ -41,7 +41,7 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec) -> DataFra
     table = identifier(database, spec.name)
     if not spark.catalog.tableExists(table):
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
-        location = _location(spark, database, spec.name)
+        location = table_location(spark, database, spec.name)
         spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet {partitions} LOCATION {sql_string(location)}")
         if spec.partition_by and exists(spark, location):
             spark.catalog.recoverPartitions(table)
@@ -50,7 +50,7 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec) -> DataFra
 
 def create_table_as(rows: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the result of a query as a named table, replacing an earlier one, and return the table."""
-    path = _location(rows.sparkSession, database, name)
+    path = table_location(rows.sparkSession, database, name)
     writer = replacing_writer(rows, path).option("path", path)
     writer.saveAsTable(identifier(database, name), format="parquet", partitionBy=list(partition_by) or None)
     return table_scan(rows.sparkSession, database, name)
@@ -110,7 +110,8 @@ def identifier(database: str, name: str) -> str:
     return f"{quoted(database)}.{quoted(name)}"
 
 
-def _location(spark: SparkSession, database: str, name: str) -> str:
+def table_location(spark: SparkSession, database: str, name: str) -> str:
+    """The folder in which a table of this name is created."""
     return f"{spark.catalog.getDatabase(quoted(database)).locationUri}/{name}"
 
 
