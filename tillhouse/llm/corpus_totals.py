@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.tasks import share_out, ship_library, text_bytes
+from tillhouse.llm.dealing import WeighedRows
+from tillhouse.llm.tasks import ship_library
 from tillhouse.llm.text import binary_runs, bounds_of, raw_bytes, slices
 from tillhouse.runtime import shuffle_partitions
 
@@ -34,6 +35,8 @@ _QUESTIONS = "shard int, asker int, keys binary, routes binary, values binary"
 _ANSWERS = "shard int, asker int, changes binary"
 # A small corpus is still spread over all cores, in shards of at least this size.
 _SMALLEST_SHARD_BYTES = 2**18
+# A row counts this much besides its text, so that empty texts fill shards too.
+_ROW_BYTES = 64
 
 
 class Sharding(NamedTuple):
@@ -77,12 +80,15 @@ class CorpusTotal:
         ``docs`` must give the same rows whenever it is computed.
         """
         ship_library(docs.sparkSession)
-        size, cores = text_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
+        # The size of the files says little about that of the texts where many are copies.
+        row_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
+        weighed = WeighedRows(docs, "doc_id", row_bytes, sharding.text_bytes)
+        size, cores = weighed.total, docs.sparkSession.sparkContext.defaultParallelism
         needed = max(1 + size // sharding.text_bytes, min(cores, size // _SMALLEST_SHARD_BYTES))
         levels = max(math.ceil(math.log(needed, sharding.fan_out)), 1)
         fan_out = math.ceil(needed ** (1 / levels))
         first = _Level(self, self._read_documents, finish, schema, fan_out**levels, fan_out, unit=1)
-        return first.run(docs.withColumn("shard", share_out(F.struct("doc_id", "text"), first.shards)))
+        return first.run(weighed.dealt("shard", first.shards))
 
     def reduce(self, found: Occurrences, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each occurrence's n-gram, in the order of first appearance, and the total of each n-gram."""

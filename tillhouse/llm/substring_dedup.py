@@ -38,6 +38,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sharding: Shardi
     kept = [name for name in docs.columns if name.lower() not in added.names]
     others = F.struct(*(quoted(name) for name in kept if name != "text")).alias("others")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", others)
+    # Rows that are stored on the way come back with every field nullable, and a task must return the declared type.
+    rows = rows.withColumn("others", F.col("others").cast(rows.schema["others"].dataType.toNullable()))
     first_holder = CorpusTotal(partial(_windows, window), _ids, np.minimum, _NO_DOCUMENT, np.uint64)
     schema = StructType([rows.schema["others"], rows.schema["text"], *added])
     cut = first_holder.apply(rows, partial(_cut_shard, window), schema, sharding)

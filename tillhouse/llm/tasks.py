@@ -71,11 +71,6 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
         return materialized(rows, label)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8. The size of their files says little about it where many are copies."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def share_out(key: Column, parts: Column | int) -> Column:
     """A number below ``parts`` that follows from ``key`` alone, so that a retried task deals its rows alike."""
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
