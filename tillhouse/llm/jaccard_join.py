@@ -72,11 +72,11 @@ class JaccardJoin:
         stars = connected_components(copies.unionByName(links))
         large = members.where(self._chunks("block_weight", "block_sets") > 1)
         if not large.isEmpty():
-            labelled = large.join(stars.toDF("doc_id", "component"), "doc_id", "left")
+            labelled = lookup(large, stars.toDF("doc_id", "component"), "doc_id", "left", sample_from=sets)
             labelled = settled(labelled.withColumn("component", F.coalesce("component", "doc_id")), "large-blocks")
             more = settled(self._spanning_links(self._chunk_pairs(labelled), sets), "links")
             stars = stars if more.isEmpty() else connected_components(stars.unionByName(more))
-        rooted = sets.select("doc_id", "n_shingles").join(stars.toDF("doc_id", "root"), "doc_id", "left")
+        rooted = lookup(sets.select("doc_id", "n_shingles"), stars.toDF("doc_id", "root"), "doc_id", "left")
         return rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -108,12 +108,16 @@ class JaccardJoin:
         return np.maximum(shared - least_overlap + 1, 0)
 
     def _sets(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``n_shingles``; if it may have a link, also its ``digest``, shared ``shingles`` and ``prefix``."""
+        """Each row's ``n_shingles``; if it may have a link, also its ``digest``, shared ``shingles`` and ``prefix``.
+
+        Blocks and tiles go by a number ``row``, as one id may have any number of rows.
+        """
         # Keys that collide when cut to 32 bits only make a rare shingle seem more frequent.
         frequency = CorpusTotal(partial(_shingles, self.shingle_words), _ones, np.add, 0, np.uint32)
         schema = "doc_id bigint, n_shingles bigint, digest binary, shingles binary, prefix array<bigint>"
         rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-        return settled(frequency.apply(rows, self._rarest_first, schema, self.sharding), "shingle-sets")
+        sets = frequency.apply(rows, self._rarest_first, schema, self.sharding)
+        return settled(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
     def _rarest_first(self, shard: pa.Table, found: Occurrences, frequencies: np.ndarray) -> pa.Table:
         bounds, is_shared = bounds_of(found.per_row), frequencies > 1
@@ -142,7 +146,7 @@ class JaccardJoin:
         """Each chunk as a tile. A block of several is chunked in two ways, so that links run between its chunks."""
         chunks = self._chunks("block_weight", "block_sets")
         dealt = members.withColumn("way", F.explode(F.sequence(F.lit(0), (chunks > 1).cast("int"))))
-        chunk = F.col("way") * chunks + share_out(F.struct("doc_id", "block", "way"), chunks)
+        chunk = F.col("way") * chunks + share_out(F.struct("row", "block", "way"), chunks)
         return dealt.withColumns({"component": F.col("doc_id"), "chunk": chunk, "other_chunk": chunk})
 
     def _chunk_pairs(self, members: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ class JaccardJoin:
             self._chunks("core.weight", "core.sets").alias("inner"),
             self._chunks(F.expr("weight - core.weight"), F.expr("sets - core.sets")).alias("outer"),
         )
-        in_core, inner, outer, key = F.expr("component = core"), F.col("inner"), F.col("outer"), F.col("doc_id")
+        in_core, inner, outer, key = F.expr("component = core"), F.col("inner"), F.col("outer"), F.col("row")
         chunk = F.when(in_core, outer + share_out(key, inner)).otherwise(share_out(key, outer))
         partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
         placed = lookup(members, layouts, "block").withColumn("chunk", chunk)
@@ -164,8 +168,8 @@ class JaccardJoin:
 
     def _links(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         sides = [F.least("chunk", "other_chunk").alias("low"), F.greatest("chunk", "other_chunk").alias("high")]
-        linkable = sets.where("digest IS NOT NULL").select("doc_id", "n_shingles", "shingles")
-        filled = tiles.select("block", *sides, "chunk", "component", "doc_id").join(linkable, "doc_id")
+        linkable = sets.where("digest IS NOT NULL").select("row", "n_shingles", "shingles")
+        filled = tiles.select("block", *sides, "chunk", "component", "doc_id", "row").join(linkable, "row")
         return filled.groupBy("block", "low", "high").applyInArrow(
             lambda tile: self._join_tile(tile, spanning), "root bigint, member bigint, similarity double"
         )
@@ -230,18 +234,19 @@ def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The smallest holder of each set that may have a link, and links to it from the set's other holders."""
     linkable = sets.where("digest IS NOT NULL")
     described = [F.min("doc_id").alias("root"), *(F.first(name).alias(name) for name in ("n_shingles", "prefix"))]
-    distinct = settled(linkable.groupBy("digest").agg(*described), "distinct-sets")
+    distinct = settled(linkable.groupBy("digest").agg(F.min("row").alias("row"), *described), "distinct-sets")
     holders = lookup(linkable.select("digest", "doc_id"), distinct.select("digest", "root"), "digest")
     return distinct, holders.where("root < doc_id").select(F.col("doc_id").alias("member"), "root")
 
 
 def _block_members(distinct: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``weight`` of the sets in each ``block``, with ``block_sets`` and ``block_weight``."""
+    """The ``doc_id``, ``row`` and ``weight`` of each set in a ``block``, with ``block_sets`` and ``block_weight``."""
     weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-    postings = distinct.select(F.explode("prefix").alias("shingle"), F.col("root").alias("doc_id"), weight)
-    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
-    members = lookup(postings, holders.where("block < last"), "shingle").select("block", "doc_id", "weight")
-    members = settled(members.distinct(), "blocks")
+    postings = distinct.select(F.explode("prefix").alias("shingle"), F.col("root").alias("doc_id"), "row", weight)
+    ends = [F.min(F.struct("doc_id", "row")).alias("first"), F.max("doc_id").alias("last")]
+    blocks = postings.groupBy("shingle").agg(*ends).where("first.doc_id < last")
+    members = lookup(postings, blocks.selectExpr("shingle", "first.row AS block"), "shingle")
+    members = settled(members.drop("shingle").distinct(), "blocks")
     sizes = members.groupBy("block").agg(F.count("*").alias("block_sets"), F.sum("weight").alias("block_weight"))
     return lookup(members, sizes, "block")
 
