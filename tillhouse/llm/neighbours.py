@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import share_out, ship_library
+from tillhouse.llm.dealing import WeighedRows
+from tillhouse.llm.tasks import ship_library
 from tillhouse.llm.text import ranges
 from tillhouse.runtime import shuffle_partitions
 
@@ -78,20 +79,23 @@ class CollisionSearch:
     def _nearest(self, queries: DataFrame, vectors: DataFrame, threshold: int) -> DataFrame:
         ship_library(vectors.sparkSession)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        shards, blocks = self.tiling(vectors.count(), queries.count(), cores)
+        indexed, asked = _weighed(vectors, self.shard_size), _weighed(queries, self.block_size)
+        shards, blocks = self.tiling(indexed.total, asked.total, cores)
 
-        def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-            placed = _usable(rows).withColumns({own: share_out(F.col("vec_id"), parts), "length": F.size("embedding")})
+        def tiled(rows: DataFrame, other: str, copies: int):
+            placed = _usable(rows).withColumn("length", F.size("embedding"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             # The work is in the search, not in the bytes, so the tasks mustn't be merged by size.
             return copied.repartition(4 * min(shards * blocks, shuffle_partitions(rows)), *_TILE).groupBy(*_TILE)
 
-        paired = tiled(queries, "block", blocks, "shard", shards).cogroup(
-            tiled(vectors, "shard", shards, "block", blocks)
+        paired = tiled(asked.dealt("block", blocks), "shard", shards).cogroup(
+            tiled(indexed.dealt("shard", shards), "block", blocks)
         )
         found = paired.applyInArrow(
             lambda block, shard: self._search(block, shard, threshold), "query_id bigint, vec_id bigint, score double"
         )
+        if indexed.hot_keys or asked.hot_keys:
+            found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.k)
@@ -210,8 +214,13 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
+def _weighed(rows: DataFrame, room: int) -> WeighedRows:
+    # Named anew, so that Spark can tell the columns of the queries from those of the table that they came from.
+    named = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS embedding").dropna(subset="vec_id")
+    return WeighedRows(named, "vec_id", F.lit(1), room)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     # NaN is greater than any number in Spark, and a null component makes the first test null.
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
+    return rows.where(finite & F.exists("embedding", lambda value: value != 0))
