@@ -31,6 +31,13 @@ def prose(seed: int, words: int, syllables: str = "ba ne ki lo mu ra te so vi du
     return " ".join("".join(pick.choices(parts, k=pick.randint(1, 4))) for _ in range(words))
 
 
+def ideographs(texts: int, letters: int = 1000) -> list[str]:
+    """Texts in a language made up for the tests, whose 3,000 Chinese characters are drawn by Zipf's law."""
+    ranks = range(1, 3001)
+    drawn = random.Random(0).choices([chr(0x4E00 + n) for n in ranks], [1 / n for n in ranks], k=texts * letters)
+    return ["".join(drawn[start : start + letters]) for start in range(0, len(drawn), letters)]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

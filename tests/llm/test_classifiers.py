@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, ideographs, prose, with_clashing_columns
+from tests.support.compare import assert_rows
 from tests.support.rows import table, values
 from tillhouse.llm.boosting import Boosting
-from tillhouse.llm.language_id import fit_language_filters, with_languages
+from tillhouse.llm.language_id import LanguageTable, fit_language_filters, with_languages
 from tillhouse.llm.quality import fit_quality_model, text_statistics, with_quality_scores
 
 LABELS, LABELLED = "doc_id bigint, quality int", "text string, lang string"
@@ -83,6 +84,33 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
     assert filters.predict(pa.array([mixed]))[0]["lang_pred"].as_py() == "poor"
 
 
+def test_filters_grow_to_hold_every_rare_n_gram(spark):
+    texts = ideographs(1050)
+    filters = fit_language_filters(table(spark, LABELLED, [(text, "zh") for text in texts]))
+    assert set(filters.predict(pa.array(texts)).field("score").to_pylist()) == {1}
+    assert filters.false_positives[0] < 0.015
+
+
+def test_n_grams_too_many_to_broadcast_are_all_looked_up_in_a_table(spark, monkeypatch, as_if_large):
+    texts = ideographs(1050)
+    labelled = table(spark, LABELLED, [*((text, "zh") for text in texts), ("ba ne", "aa"), ("ba lo", "bb")])
+    filters = fit_language_filters(labelled)
+    monkeypatch.setattr("tillhouse.llm.language_id._MOST_MODEL_BYTES", 2**21)
+    known = fit_language_filters(labelled)
+    assert isinstance(known, LanguageTable)
+
+    answers = [*((text, "zh", 1.0) for text in texts), *[("LO lo ba qq", "bb", 3 / 8)] * 2, ("ba", "aa", 0.5)]
+    answers += [("qq", "aa", 0.0), ("12", "und", 0.0), ("", "und", 0.0), (None, "und", 0.0)]
+    expected = with_clashing_columns(table(spark, "text string, lang_pred string, share double", answers), "digest")
+    expected = expected.withColumn("score", expected.share).drop("share")
+    judged = with_languages(with_clashing_columns(expected, "lang_pred"), known)
+    assert judged.dtypes == expected.dtypes
+    assert_rows(judged, expected)
+    assert_rows(with_languages(expected, filters), expected)
+    assert with_languages(documents(spark, [(1, None)]), known).collect() == [(1, None, "und", 0.0)]
+    assert with_languages(documents(spark, []), known).collect() == []
+
+
 def test_without_labelled_texts_no_language_is_named(spark):
     filters = fit_language_filters(table(spark, LABELLED, []))
     assert with_languages(documents(spark, [(1, "text")]), filters).collect() == [(1, "text", "und", 0.0)]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import ideographs, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 from tests.support.rows import table
 from tillhouse.sources.batch_inputs import ChangedInputError
@@ -60,6 +60,14 @@ def test_packing_gives_null_and_empty_texts_their_end_token(spark, data_dir):
     assert_rows(packed.select("doc_id", "token_ids"), [(10, b"\1\0\0\0"), (11, b"\1\0\0\0")])
 
 
+@pytest.mark.parametrize("letters", [800_000, 1_050_000])
+def test_a_language_with_a_large_alphabet_keeps_its_documents_as_it_grows(spark, data_dir, letters):
+    clean = [*CLEAN, *(document(100 + n, text, "zh") for n, text in enumerate(ideographs(letters // 1000)))]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, clean + FOREIGN), data_dir)
+    assert kept.count() == len(clean)
+    assert_rows(kept, clean)
+
+
 def test_without_any_label_texts_with_letters_stay(spark, data_dir):
     unlabelled = table(spark, DOCUMENTS, [document(1, "text", None), document(2, "12", None)])
     assert_rows(corpus_pipeline.keep_known_languages(spark, unlabelled, data_dir), [document(1, "text", None)])

@@ -28,6 +28,9 @@ _PROBE_SHIFTS = (0, 32)
 # A prime above the greatest code point.
 _ALPHABET = np.uint64(1_114_117)
 _MOST_MODEL_BYTES = 2**28
+_LEAST_SLOT_BITS = 21
+# With two probes, this keeps a filter's false positives to about 1.4% or less.
+_SLOTS_PER_GRAM = 16
 
 
 @dataclass(frozen=True)
@@ -54,42 +57,67 @@ class LanguageFilters:
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1).clip(0, 1))], ["lang_pred", "score"])
 
 
+@dataclass(frozen=True)
+class LanguageTable:
+    """Stands in for filters too large to broadcast: ``typical`` has each ``gram`` with its language's ``index``."""
+
+    languages: tuple[str, ...]
+    typical: DataFrame
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """Add the ``lang_pred`` and ``score`` that filters without false positives would give, by a join on n-grams."""
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        texts = docs.select("text").distinct().select(digest, "text")
+        grams = texts.mapInArrow(_count_grams_per_text, "digest binary, letters bigint, gram bigint, uses bigint")
+        # N-grams of no language count as no hit for the first one, which so wins if all others have none either.
+        hits = F.sum(F.when(F.col("index").isNotNull(), F.col("uses")).otherwise(0))
+        matched = grams.join(self.typical, "gram", "left")
+        shares = matched.groupBy("digest", "index").agg((hits / F.max("letters")).alias("score"))
+        ranked = F.struct("score", (-F.zeroifnull("index")).alias("precedence"))
+        best = shares.groupBy("digest").agg(F.max(ranked).alias("best"))
+
+        name = F.coalesce(constant(list(self.languages), "array<string>")[-best.best.precedence], F.lit(UNDETERMINED))
+        row = F.col("row").withField("lang_pred", name).withField("score", F.zeroifnull(best.best.score))
+        judged = docs.select(digest, F.struct("*").alias("row")).join(best, "digest", "left")
+        return judged.select(row.alias("row")).select("row.*")
+
+
 def fit_language_filters(
-    docs: DataFrame, slot_bits: int = 21, least_rate: float = 1e-6, least_ratio: float = 0.2
-) -> LanguageFilters:
+    docs: DataFrame, slot_bits: int | None = None, least_ratio: float = 0.2
+) -> LanguageFilters | LanguageTable:
     """Learn from the ``text`` of all rows that have a ``lang`` and a letter. Repeated rows count each time.
 
-    A language's filter gets the n-grams that make up at least ``least_rate`` of its text, and are at least
-    ``least_ratio`` times as common in it as in any other. So quotations and mislabelled documents don't fill the
-    filters as the corpus grows. Each filter has ``2 ** slot_bits`` bits, and only the filters are collected.
+    A language's filter gets all its n-grams, however rare, that are at least ``least_ratio`` times as common in it as
+    in any other. So quotations and mislabelled documents don't teach it the n-grams of another known language.
+
+    Each filter has ``2 ** slot_bits`` bits, by default enough for the language with the most distinct n-grams. Only the
+    filters are collected. If they would be too large to broadcast, the n-grams stay in a table instead.
     """
     ship_library(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram bigint, uses bigint")
     counts = settled(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "language-grams")
-    most_languages = _MOST_MODEL_BYTES * 8 >> slot_bits
-    totals = dict(counts.groupBy("lang").agg(F.sum("uses")).orderBy("lang").take(most_languages + 1))
-    if len(totals) > most_languages:
-        raise ValueError(f"Filters of 2**{slot_bits} bits for over {most_languages} languages are too large")
-
+    least_bits = _LEAST_SLOT_BITS if slot_bits is None else slot_bits
+    most_languages = _MOST_MODEL_BYTES * 8 >> least_bits
+    per_language = counts.groupBy("lang").agg(F.sum("uses").alias("uses"), F.count("*").alias("grams"))
+    sizes = per_language.orderBy("lang").take(most_languages + 1)
+    if len(sizes) > most_languages:
+        raise ValueError(f"Filters of 2**{least_bits} bits for over {most_languages} languages are too large")
+
+    totals = {size.lang: size.uses for size in sizes}
     index = (F.array_position(constant(list(totals), "array<string>"), F.col("lang")) - 1).cast("int")
     rate = F.col("uses") / constant(list(totals.values()), "array<bigint>")[index]
     rated = counts.select("gram", index.alias("index"), rate.alias("rate"))
-    needed = F.greatest(F.max("rate").over(Window.partitionBy("gram")) * least_ratio, F.lit(least_rate))
-    probes = F.array(*(F.shiftrightunsigned("gram", shift).bitwiseAND(2**slot_bits - 1) for shift in _PROBE_SHIFTS))
-    slots = rated.withColumn("needed", needed).where("rate >= needed").select("index", F.explode(probes).alias("slot"))
-    # Eight neighbouring slots of a plane are gathered in one 64-bit word.
-    words = slots.groupBy(F.expr("index DIV 8 AS plane"), F.expr("slot DIV 8 AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(slot % 8 * 8 + index % 8)))")
-    )
-    plane, word, bits = (values.to_numpy() for values in words.toArrow().columns)
-    planes = np.zeros((-(-len(totals) // 8), 2**slot_bits), np.uint8)
-    planes.view("<i8")[plane, word] = bits
-    fills = np.array([(planes[index // 8] >> index % 8 & 1).mean() for index in range(len(totals))])
-    return LanguageFilters(tuple(totals), planes, fills ** len(_PROBE_SHIFTS))
+    needed = F.max("rate").over(Window.partitionBy("gram")) * least_ratio
+    typical = rated.withColumn("needed", needed).where("rate >= needed").select("gram", "index")
+    if slot_bits is None:
+        slot_bits = max([least_bits, *((size.grams * _SLOTS_PER_GRAM - 1).bit_length() for size in sizes)])
+        if -(-len(totals) // 8) * 2**slot_bits > _MOST_MODEL_BYTES:
+            return LanguageTable(tuple(totals), settled(typical, "typical-grams"))
+    return _collect_filters(tuple(totals), typical, slot_bits)
 
 
-def with_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+def with_languages(docs: DataFrame, filters: LanguageFilters | LanguageTable) -> DataFrame:
     """Add ``lang_pred`` and ``score``, which follow from each whole text alone.
 
     The language is the one whose filter holds most of the text's n-grams, after taking off the hits that chance would
@@ -97,6 +125,8 @@ def with_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     no letter gets ``und`` and 0, and so does every text if no language was learned. All rows and other columns stay,
     except those with the name of a result, and no rows give none.
     """
+    if isinstance(filters, LanguageTable):
+        return filters.judge(docs)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     result_type = "lang_pred string, score double"
     predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), result_type)
@@ -104,6 +134,21 @@ def with_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return predicted.withColumns({name: predicted["lang_pred"][name] for name in ("lang_pred", "score")})
 
 
+def _collect_filters(languages: tuple[str, ...], typical: DataFrame, slot_bits: int) -> LanguageFilters:
+    probes = F.array(*(F.shiftrightunsigned("gram", shift).bitwiseAND(2**slot_bits - 1) for shift in _PROBE_SHIFTS))
+    slots = typical.select("index", F.explode(probes).alias("slot"))
+    # Eight neighbouring slots of a plane are gathered in one 64-bit word. Words are numbered through all planes.
+    words = slots.groupBy(F.expr(f"int((shiftleft(index DIV 8, {slot_bits}) + slot) DIV 8) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 8 * 8 + index % 8)))")
+    )
+    planes = np.zeros((-(-len(languages) // 8), 2**slot_bits), np.uint8)
+    for batch in words.toArrow().to_batches():
+        word, bits = (values.to_numpy() for values in batch.columns)
+        planes.view("<i8").put(word, bits)
+    fills = np.array([(planes[index // 8] >> index % 8 & 1).mean() for index in range(len(languages))])
+    return LanguageFilters(languages, planes, fills ** len(_PROBE_SHIFTS))
+
+
 @cache
 def _letters() -> np.ndarray:
     """For each code point, that of its lower case if it is a letter, and otherwise 0."""
@@ -142,3 +187,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summed = parts.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
             columns = {"lang": pa.repeat(language, len(summed)), "gram": summed["gram"], "uses": summed["uses_sum"]}
             yield from pa.table(columns).to_batches()
+
+
+def _count_grams_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first = 0
+        for part in slices(batch["text"]):
+            grams, bounds = _grams(part)
+            letters = np.diff(bounds)
+            found = pa.table({"text": np.repeat(np.arange(len(part)), letters), "gram": grams.view(np.int64)})
+            counted = found.group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")])
+            owners = counted["text"].to_numpy()
+            columns = {"digest": batch["digest"].take(first + owners), "letters": letters[owners]}
+            yield from pa.table(columns | {"gram": counted["gram"], "uses": counted["count_all"]}).to_batches()
+            first += len(part)
