@@ -18,7 +18,7 @@ from tillhouse.functions.dates import date_key, each_day
 from tillhouse.operators.cleaning import stage_clean, where_converted
 from tillhouse.operators.dedup import dedup_keep_latest
 from tillhouse.operators.history import slices_for, version_periods
-from tillhouse.operators.joins import lookup, lookup_each, narrowed
+from tillhouse.operators.joins import hot_keys, lookup, lookup_each, narrowed
 from tillhouse.operators.numbering import Stored, assign_surrogate_keys
 from tillhouse.runtime import checkpointed
 
@@ -263,8 +263,20 @@ def resolve_keys(
 
 
 def load_fact(
-    loaded: DataFrame, accepted: DataFrame, key: str, surrogate_key: str, after: Stored | None = None
+    loaded: DataFrame,
+    accepted: DataFrame,
+    key: str,
+    surrogate_key: str,
+    after: Stored | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """The facts to append: the latest accepted row of each ``key`` that isn't ``loaded`` yet, numbered in key order."""
-    unloaded = dedup_keep_latest(accepted, key).join(loaded.select(key), key, "left_anti")
-    return assign_surrogate_keys(unloaded, surrogate_key, key, after=loaded if after is None else after)
+    """The facts to append: the latest accepted row of each ``key`` that isn't ``loaded`` yet, numbered in key order.
+
+    One shuffle into key ranges serves both to choose the rows and to number them. If a key is hot, every task reduces
+    its own rows before that. ``sample_from`` is a table that is cheaper to read and has the same spread of keys.
+    """
+    if hot_keys(accepted if sample_from is None else sample_from, key):
+        accepted = dedup_keep_latest(accepted, key)
+    unloaded = accepted.join(loaded.select(key), key, "left_anti").repartitionByRange(key)
+    in_order = dedup_keep_latest(unloaded, key).sortWithinPartitions(key)
+    return assign_surrogate_keys(in_order, surrogate_key, after=loaded if after is None else after)

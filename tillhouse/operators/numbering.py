@@ -18,7 +18,7 @@ Stored = DataFrame | Iterable[DataFrame]
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Ordering = ()) -> DataFrame:
-    """Add the column ``name``, counting up from 1 in the order of ``order_by``, or in any order.
+    """Add the column ``name``, counting up from 1 in the order of ``order_by``, or else as the partitions hold them.
 
     ``row_number`` over a whole table runs in one task. Here every partition numbers its own rows and adds the
     sizes of the partitions before it, and only those sizes are collected. The partitions are checkpointed first,

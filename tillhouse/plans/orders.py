@@ -12,7 +12,7 @@ from tillhouse.operators.data_contracts import quarantine
 from tillhouse.operators.dimensions import superseding_rows
 from tillhouse.operators.joins import fits_broadcast, lookup_each, narrowed, without_keys
 from tillhouse.operators.numbering import assign_surrogate_keys
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, materialized
 from tillhouse.sources.batch_inputs import BatchInputs, Fingerprint
 from tillhouse.sources.retail import SRC_ORDERS, Sources
 from tillhouse.sources.tables import AppendTable, UpsertTable
@@ -55,9 +55,18 @@ def examine_orders(orders: DataFrame, members: Mapping[str, DataFrame]) -> DataF
     """Prepare orders for ``split_orders`` by reading their dates and looking their ids up.
 
     ``members`` gives, by id column, a table with one row per known id. Its other columns are added to the orders.
+    A table of ids alone that is too large to broadcast is compared with the orders' distinct ids first. Only the
+    unknown ones are then looked up, so the orders are shuffled only if those are too many to broadcast as well.
     """
-    flagged = {key: table.withColumn(f"_has_{key}", F.lit(True)) for key, table in members.items()}
-    examined = lookup_each(orders, flagged, "left").withColumn("_date", parse_date("order_date"))
+    flagged, found = {}, {}
+    for key, table in members.items():
+        flagged[key] = table.withColumn(f"_has_{key}", F.lit(True))
+        if table.columns == [key] and not fits_broadcast(flagged[key]):
+            unknown = materialized(orders.select(key).distinct().join(table, key, "left_anti"), "unknown-ids")
+            flagged[key] = unknown.withColumn(f"_lacks_{key}", F.lit(True))
+            found[f"_has_{key}"] = F.when(F.col(key).isNotNull() & F.col(f"_lacks_{key}").isNull(), True)
+    examined = lookup_each(orders, flagged, "left").withColumns({**found, "_date": parse_date("order_date")})
+    examined = examined.drop(*(f"_lacks_{key}" for key in members))
     # Both halves of the split read this. Repeating broadcast joins is cheaper than storing it; shuffles are not.
     return examined if all(map(fits_broadcast, flagged.values())) else checkpointed(examined)
 

@@ -10,14 +10,16 @@ from tillhouse.functions.dates import date_of_key, month_start
 from tillhouse.functions.money import total_or_zero
 from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.dedup import dedup_keep_latest
-from tillhouse.operators.joins import lookup_each
+from tillhouse.operators.joins import hot_keys, lookup_each
 from tillhouse.operators.profiling import with_copies
 from tillhouse.plans.orders import examine_orders, known_ids, rejection_reason
+from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime import materialized
 from tillhouse.sources.retail import SRC_ORDERS, Sources
 
 LOADED, LOST, REPEATED, SUPERSEDED = "Loaded", "Lost", "Repeated", "Superseded"
+_COMPARED = [*SRC_ORDERS.columns, "outcome"]
 
 
 class Reconciliation(NamedTuple):
@@ -35,34 +37,86 @@ def reconcile_revenue(warehouse: Warehouse, sources: Sources) -> Reconciliation:
     values, is 'Lost'. Rows with an invalid date have no ``sales_month``. Nothing is loaded or changed.
     """
     judged = examine_orders(sources.orders, known_ids(sources.masters)).withColumn("outcome", rejection_reason())
-    judged = materialized(with_copies(SRC_ORDERS.conform(judged, "outcome")), "judged-orders")
-    accepted = judged.where("outcome IS NULL")
-    # A fact doesn't keep the time of its source row.
-    as_fact = {"updated_at": F.lit(None), "outcome": F.lit(LOADED)}
-    latest = dedup_keep_latest(accepted, "order_id").withColumns({**as_fact, "_copies": F.lit(1)})
-    due = judged.dropna(subset="outcome").unionByName(latest).withColumnRenamed("_copies", "due")
-
-    star = warehouse.star()
-    members = {"customer": star.customers, "product": star.products, "store": star.stores}
-    ids = {f"{name}_key": table.select(f"{name}_key", f"{name}_id") for name, table in members.items()}
-    facts = lookup_each(star.sales.drop("customer_id"), ids, "left")
-    facts = facts.withColumns({**as_fact, "order_date": date_of_key("date_key")})
-    rejects = warehouse.rejected_orders.read().withColumnRenamed("rejection_reason", "outcome")
-    stored = SRC_ORDERS.conform(facts, "outcome").union(SRC_ORDERS.conform(rejects, "outcome"))
-    both = due.unionByName(stored.withColumn("stored", F.lit(1)), allowMissingColumns=True).fillna(0, ["due", "stored"])
-    compared = both.groupBy(*stored.columns).agg(F.sum("due").alias("due"), F.sum("stored").alias("stored"))
+    judged, star = SRC_ORDERS.conform(judged, "outcome"), warehouse.star()
+    is_skewed = any(hot_keys(orders, "order_id") for orders in (sources.orders, star.sales))
+    accepted = _distinct_by_order(judged.where("outcome IS NULL").drop("outcome"), is_skewed)
+    latest = dedup_keep_latest(accepted, ["_order", "order_id"])
+    facts = _compare_facts(latest, _distinct_by_order(_stored_facts(star), is_skewed), is_skewed)
+    compared = facts.unionByName(_compare_rejects(judged.dropna(subset="outcome"), warehouse.rejected_orders.read()))
 
     # Every distinct accepted row first counts as superseded, and each latest row takes that back.
     found, is_fact = F.least("due", "stored"), F.col("outcome") == LOADED
-    traced = [(F.col("outcome"), found), (LOST, F.col("due") - found), (SUPERSEDED, F.when(is_fact, -F.col("due")))]
-    surplus = [(REPEATED, F.col("_copies") - 1), (SUPERSEDED, F.lit(1).cast("bigint"))]
+    traced = [
+        (F.col("outcome"), found, None),
+        (LOST, F.col("due") - found, None),
+        (SUPERSEDED, F.when(is_fact, -F.col("due")), None),
+        (F.col("outcome"), F.col("stored") - found, F.when(F.col("stored") > found, F.struct(*_COMPARED))),
+    ]
+    surplus = [(REPEATED, F.col("_copies") - 1, None), (SUPERSEDED, F.lit(1).cast("bigint"), None)]
     shares = _shares(compared, traced).union(_shares(accepted, surplus)).where("rows <> 0")
-    outcomes = shares.groupBy(month_start(parse_date("order_date")).alias("sales_month"), "outcome").agg(
+    totals = shares.groupBy(month_start(parse_date("order_date")).alias("sales_month"), "outcome", "unexplained").agg(
         F.sum("rows").alias("row_count"), total_or_zero(F.col("amount") * F.col("rows")).alias("total_amount")
     )
-    unexplained = compared.where("stored > due").selectExpr(*stored.columns, "stored - due AS row_count")
-    return Reconciliation(outcomes.where("row_count > 0"), unexplained)
+    # Both results are read from these totals, so the tables are compared once.
+    totals = materialized(totals.where("row_count > 0"), "reconciled-revenue")
+    return Reconciliation(
+        totals.where("unexplained IS NULL").drop("unexplained"),
+        totals.where("unexplained IS NOT NULL").select("unexplained.*", "row_count"),
+    )
+
+
+def _distinct_by_order(orders: DataFrame, is_skewed: bool) -> DataFrame:
+    """``with_copies``, partitioned by ``_order``, a never null order id, so that steps per order need no shuffle.
+
+    That would bring all rows of a hot id to one task, so skewed rows are left for each step to reduce and spread.
+    """
+    keyed = orders.withColumn("_order", F.coalesce("order_id", F.lit(0)))
+    return with_copies(keyed if is_skewed else keyed.repartition("_order"))
+
+
+def _stored_facts(star: Star) -> DataFrame:
+    """The facts in the source's columns, with the ids and the date that their keys stand for."""
+    # A fact also names its customer, so only the keys on which facts and dimension disagree need looking up.
+    customers = star.customers.select("customer_key", F.col("customer_id").alias("_member"))
+    pairs = star.sales.select("customer_key", "customer_id").distinct().join(customers, "customer_key", "left")
+    checked = pairs.groupBy("customer_key").agg(F.expr("count(*) = 1 AND every(customer_id <=> _member) AS _agrees"))
+    disputed = checked.where("NOT _agrees").join(customers, "customer_key", "left")
+    ids = {
+        "customer_key": materialized(disputed, "disputed-customers"),
+        "product_key": star.products.select("product_key", "product_id"),
+        "store_key": star.stores.select("store_key", "store_id"),
+    }
+    customer = F.expr("if(customer_key IS NULL OR NOT _agrees, _member, customer_id)")
+    restored = {"customer_id": customer, "order_date": date_of_key("date_key"), "updated_at": F.lit(None)}
+    return SRC_ORDERS.conform(lookup_each(star.sales, ids, "left").withColumns(restored))
+
+
+def _compare_facts(latest: DataFrame, facts: DataFrame, is_skewed: bool) -> DataFrame:
+    """Each distinct fact, with how often it is ``due`` by the orders' latest rows and how often it is ``stored``."""
+
+    def packed(orders: DataFrame) -> DataFrame:
+        # A fact doesn't keep the time of its source row.
+        as_fact = orders.withColumns({"updated_at": F.lit(None).cast("timestamp_ntz"), "outcome": F.lit(LOADED)})
+        return as_fact.select("_order", F.struct(*_COMPARED).alias("fact"), "_copies")
+
+    due, stored = F.col("due.fact"), F.col("stored.fact")
+    # Both sides lie by order already. As an equality, the whole fact would become a key to shuffle them by again.
+    same_in_order = (F.col("due._order") == F.col("stored._order")) & due.between(stored, stored)
+    same = due == stored if is_skewed else same_in_order
+    both = packed(latest).alias("due").join(packed(facts).alias("stored"), same, "full_outer")
+    return both.select(
+        F.coalesce(due, stored).alias("fact"),
+        due.isNotNull().cast("bigint").alias("due"),
+        F.coalesce("stored._copies", F.lit(0)).alias("stored"),
+    ).select("fact.*", "due", "stored")
+
+
+def _compare_rejects(rejected: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Each distinct reject, with how often it is ``due`` by the source and how often it is ``stored``."""
+    due = rejected.selectExpr("*", "1 AS due", "0 AS stored")
+    stored = SRC_ORDERS.conform(quarantined, "rejection_reason").selectExpr("*", "0 AS due", "1 AS stored")
+    return due.union(stored).groupBy(*_COMPARED).agg(F.sum("due").alias("due"), F.sum("stored").alias("stored"))
 
 
 def _shares(orders: DataFrame, rows_by_outcome: list[tuple]) -> DataFrame:
-    return orders.select("order_date", "amount", stack_rows(["outcome", "rows"], rows_by_outcome))
+    return orders.select("order_date", "amount", stack_rows(["outcome", "rows", "unexplained"], rows_by_outcome))

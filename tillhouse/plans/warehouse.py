@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import stage_clean
 from tillhouse.operators.constraints import integrity_report
 from tillhouse.operators.dimensions import Dimension, load_fact, raw_name, scd1, scd2
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.joins import lookup_each, narrowed
 from tillhouse.operators.reconciliation import layer_counts
 from tillhouse.operators.validation import require_columns
 from tillhouse.plans.audit import PIPELINE_AUDIT, RunProgress, audit_log
@@ -143,7 +143,7 @@ class Warehouse:
             try:
                 with run.progress.step("Source"):
                     self._admit(sources, run)
-                # Dimensions come first, so that one lookup per id both validates an order and finds its key.
+                # Dimensions come first, as they tell which of an order's ids are known and what their keys are.
                 self._stage_and_load_dimensions(sources, run)
                 self._load_orders(run)
             finally:
@@ -228,7 +228,8 @@ class Warehouse:
                 "product_id": star.products.select("product_id", "product_key"),
                 "store_id": star.stores.select("store_id", "store_key"),
             }
-            accepted, rejected = split_orders(examine_orders(staged, members), run.time)
+            ids = {key: table.select(key) for key, table in members.items()}
+            accepted, rejected = split_orders(examine_orders(staged, ids), run.time)
 
         def rejects() -> None:
             with run.progress.step("Rejected"):
@@ -238,7 +239,8 @@ class Warehouse:
             with run.progress.step("Fact"):
                 if not self.fct_sales.has_batch(run.batch_no):
                     loaded = narrowed(self.fct_sales.read().select("order_id"), staged, "order_id")
-                    new = load_fact(loaded, accepted, "order_id", "sales_key", after=self.fct_sales.newest_first())
+                    keyed, earlier = lookup_each(accepted, members, "left", staged), self.fct_sales.newest_first()
+                    new = load_fact(loaded, keyed, "order_id", "sales_key", after=earlier, sample_from=staged)
                     self.fct_sales.append(with_calendar_keys(new), run.batch_no)
 
         in_parallel(self.spark, rejects, facts)
